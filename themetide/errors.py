@@ -5,6 +5,10 @@ class ThemetideError(Exception):
     """Base of all errors that carry a message meant for the person running the job."""
 
 
+class BadSetting(ThemetideError, ValueError):
+    """A parameter is outside its range."""
+
+
 class NotEnoughData(ThemetideError, ValueError):
     """The input is sound, but too thin for the job: no prices, too few tickers, a single label."""
 

@@ -1,6 +1,10 @@
 """NumPy helpers for one tile: two bounded blocks of series, one series per row, NaN where a value is missing."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 from themetide.functions.numeric import COMPARE_DECIMALS, FLAT_DEVIATION
 
@@ -9,25 +13,28 @@ _TRUSTED_SHARE = 1e-3
 _RECHECKED_AT_ONCE = 20_000
 
 
-def _centred(series: np.ndarray) -> np.ndarray:
-    """Each row minus its own mean, with zeros in the gaps."""
-    present = ~np.isnan(series)
-    means = np.nansum(series, axis=1, keepdims=True) / np.maximum(present.sum(axis=1, keepdims=True), 1)
-    return np.where(present, series - means, 0.0)
+def _centred(series: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each row minus its own mean, with zeros in the gaps, and how many values it has."""
+    gaps = np.isnan(series)
+    counts = series.shape[1] - np.count_nonzero(gaps, axis=1)
+    centred = np.where(gaps, 0.0, series)
+    centred -= (centred.sum(axis=1) / np.maximum(counts, 1))[:, None]
+    centred[gaps] = 0.0
+    return centred, counts
 
 
 def unit_rows(series: np.ndarray) -> np.ndarray:
     """Centred rows of length one, whose dot products are correlations. A constant row is all NaN."""
-    centred = _centred(series)
-    squares = (centred**2).sum(axis=1, keepdims=True)
-    noise = (~np.isnan(series)).sum(axis=1, keepdims=True) * FLAT_DEVIATION**2
-    return centred / np.sqrt(np.where(squares > noise, squares, np.nan))
+    centred, counts = _centred(series)
+    squares = np.einsum("ij,ij->i", centred, centred)
+    centred /= np.sqrt(np.where(squares > counts * FLAT_DEVIATION**2, squares, np.nan))[:, None]
+    return centred
 
 
 def _pearson_with_gaps(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Correlations from sums over each pair's common columns; cells where that is imprecise are redone directly."""
     has_x, has_y = (~np.isnan(x)).astype(float), (~np.isnan(y)).astype(float).T
-    dx, dy = _centred(x), _centred(y).T
+    dx, dy = _centred(x)[0], _centred(y)[0].T
     common = has_x @ has_y
     sum_x, sum_y, squares_x, squares_y = dx @ has_y, has_x @ dy, dx**2 @ has_y, has_x @ dy**2
     with np.errstate(divide="ignore", invalid="ignore"):
@@ -69,6 +76,56 @@ def pearson(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.clip(correlation, -1.0, 1.0, out=correlation), common
 
 
+def rolling_pearson(x: np.ndarray, y: np.ndarray, window: int) -> np.ndarray:
+    """The correlation of two gap-free series over the window that ends at each place; NaN until a window is full."""
+    correlation = np.full(len(x), np.nan)
+    if len(x) >= window:
+        x_windows, y_windows = (unit_rows(sliding_window_view(series, window)) for series in (x, y))
+        correlation[window - 1 :] = np.einsum("ij,ij->i", x_windows, y_windows)
+    return np.clip(correlation, -1.0, 1.0)
+
+
+@dataclass(frozen=True)
+class Groups:
+    """Weighted series, sorted so that each group is a run of rows. ``starts`` holds the first row of each run."""
+
+    series: np.ndarray
+    weights: np.ndarray
+    starts: np.ndarray
+
+    def has_gaps(self) -> np.ndarray:
+        return np.isnan(self.series).any(axis=1)
+
+    def group_of(self, rows: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.starts, rows, side="right") - 1
+
+    def gap_free(self) -> "Groups":
+        return Groups(self.series, self.weights * ~self.has_gaps(), self.starts)
+
+    def total(self, per_row: np.ndarray) -> np.ndarray:
+        """The weighted sum of a matrix over each group's rows, with NaN as 0."""
+        return np.add.reduceat(np.where(np.isnan(per_row), 0.0, per_row) * self.weights[:, None], self.starts)
+
+
+def _add_gappy_rows(sums: np.ndarray, own: Groups, other: Groups) -> None:
+    rows = np.flatnonzero(own.has_gaps())
+    if len(rows):
+        to_groups = other.total(pearson(other.series, own.series[rows])[0]) * own.weights[rows]
+        np.add.at(sums, own.group_of(rows), to_groups.T)
+
+
+def summed_correlations(left: Groups, right: Groups) -> np.ndarray:
+    """For each left and each right group, the weighted sum of the defined correlations of all their cross pairs.
+
+    Without gaps a correlation is a dot product, so a whole group enters the product as one summed vector.
+    """
+    whole_left, whole_right = left.gap_free(), right.gap_free()
+    sums = whole_left.total(unit_rows(left.series)) @ whole_right.total(unit_rows(right.series)).T
+    _add_gappy_rows(sums, left, right)
+    _add_gappy_rows(sums.T, right, whole_left)
+    return sums
+
+
 def distance_of(correlation: np.ndarray) -> np.ndarray:
     """One minus the correlation, from 0 to 2. An undefined correlation counts as 0."""
     distance = 1.0 - correlation
@@ -89,3 +146,27 @@ def lowest_cells(costs: np.ndarray, per_row: int = 1) -> tuple[np.ndarray, np.nd
         columns.append(best[found])
         remaining[all_rows, best] = np.inf
     return np.concatenate(rows), np.concatenate(columns)
+
+
+def agglomerate(means: np.ndarray, sizes: np.ndarray) -> Iterator[tuple[int, int, np.float64]]:
+    """Merge the closest pair until one cluster is left. Yields survivor, absorbed and height before each merge.
+
+    Both arguments are updated in place. The diagonal of ``means`` must be infinite.
+    """
+    rounded = means.round(COMPARE_DECIMALS)
+    nearest, alive = rounded.argmin(axis=1), np.ones(len(sizes), dtype=bool)
+    for _ in range(len(sizes) - 1):
+        lowest = rounded[np.arange(len(sizes)), nearest]
+        survivor = lowest.argmin()
+        absorbed = nearest[survivor]
+        yield survivor, absorbed, means[survivor, absorbed]
+
+        pair = [survivor, absorbed]
+        merged = (means[pair] * sizes[pair, None]).sum(axis=0) / sizes[pair].sum()
+        sizes[survivor] += sizes[absorbed]
+        alive[absorbed] = False
+        for matrix, values in ((means, merged), (rounded, merged.round(COMPARE_DECIMALS))):
+            matrix[survivor] = matrix[:, survivor] = values
+            matrix[absorbed] = matrix[:, absorbed] = np.inf
+        stale = alive & ((nearest == survivor) | (nearest == absorbed) | (rounded[survivor] <= lowest))
+        nearest[stale] = rounded[stale].argmin(axis=1)

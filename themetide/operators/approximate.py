@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from themetide.functions.matrices import lowest_cells, unit_rows
 from themetide.operators.correlation import PAIR_SCHEMA, StrongLink, pair_columns, ticker_series
-from themetide.operators.linkage import build_tree, cut_tree
+from themetide.operators.linkage import build_tree
 from themetide.operators.panel import Residuals
-from themetide.operators.themes import require_tickers
 from themetide.operators.tiles import Tile, Tiling, map_tiles, map_tiles_between, series_matrix
+from themetide.operators.tree import cut_tree
 from themetide.settings import ClusterSettings
 from themetide.sources.frames import lookup_frame
 from themetide.sources.scratch import materialize
@@ -56,6 +56,7 @@ def _hashed_pairs(
 
     def first_meetings(tile: Tile) -> Iterator[dict]:
         """A pair is reported only by the first band in which it shares a bucket, so no shuffle has to drop repeats."""
+        tile = tile.correlate()
         cells = link.cells(tile)
         rows, columns = np.nonzero(cells)
         left, right = series_matrix(tile.left["buckets"]), series_matrix(tile.right["buckets"])
@@ -93,6 +94,7 @@ def approx_correlated_pairs(
         return pairs
 
     def strong_pairs(tile: Tile) -> Iterator[dict]:
+        tile = tile.correlate()
         yield pair_columns(tile, link.cells(tile))
 
     gappy = tiling.scatter(series.where("has_gaps"), n_gappy, "ticker")
@@ -140,7 +142,7 @@ def approx_themes(
     themes are recomputed, for as long as that clearly raises the summed correlation within themes. That sum is known
     without any pairs: it grows with the squared length of each theme's summed unit vectors.
     """
-    require_tickers(residuals, n_clusters)
+    residuals.require_tickers(n_clusters)
     n_seeds = max(n_seeds, n_clusters)
 
     @F.arrow_udf("array<bigint>")

@@ -8,49 +8,47 @@ from themetide.operators.indicators import is_usable_flow
 from themetide.operators.panel import session_numbers, trading_calendar
 
 
-def _bar_days(bar_deliveries: DataFrame) -> DataFrame:
-    """Per ticker and day, how much was delivered and what is wrong with the delivery that counts."""
+def _day_facts(bar_deliveries: DataFrame, flow_deliveries: DataFrame) -> DataFrame:
+    """Per ticker and day, what is true of the ``bar`` and the ``flow`` that count. An absent one is null."""
 
-    def of_latest(condition: Column) -> Column:
-        return F.max_by(condition, F.struct(*DELIVERY_ORDER))
+    def facts(deliveries: DataFrame, name: str, **conditions: Column) -> DataFrame:
+        flags = (condition.alias(flag) for flag, condition in conditions.items())
+        return deliveries.select(*DAY_KEY, F.struct(*DELIVERY_ORDER, *flags).alias(name))
 
-    deliveries = bar_deliveries.groupBy(*DAY_KEY, *DELIVERY_ORDER, "close_price", "volume").count()
-    return deliveries.groupBy(*DAY_KEY).agg(
-        F.sum("count").alias("n_rows"),
-        F.count("*").alias("n_deliveries"),
-        of_latest(F.col("close_price").isNull() | F.col("volume").isNull()).alias("is_null"),
-        of_latest(F.col("volume") == 0).alias("is_halted"),
-        of_latest(F.col("received_at").cast("date") > F.col("trade_date")).alias("is_late"),
+    bars = facts(
+        bar_deliveries,
+        "bar",
+        is_null=F.col("close_price").isNull() | F.col("volume").isNull(),
+        is_halted=F.col("volume") == 0,
+        is_late=F.col("received_at").cast("date") > F.col("trade_date"),
     )
+    both = bars.unionByName(facts(flow_deliveries, "flow", is_usable=is_usable_flow()), allowMissingColumns=True)
+    return both.groupBy(*DAY_KEY).agg(F.max("bar").alias("bar"), F.max("flow").alias("flow"))
 
 
-def audit_store(bar_deliveries: DataFrame, flows: DataFrame) -> DataFrame:
-    """Per ticker, the repeats, gaps, nulls, halts, late rows and missing flows that weaken its signals.
-
-    Takes every delivery of the bars, but only the flows that count.
-    """
-    flow_days = flows.select(*DAY_KEY, is_usable_flow().alias("has_flow"))
-    has_bar = F.col("n_rows").isNotNull()
-    tickers = (
-        _bar_days(bar_deliveries)
-        .join(flow_days, DAY_KEY, "full")
+def audit_store(bar_deliveries: DataFrame, flow_deliveries: DataFrame) -> DataFrame:
+    """Per ticker, the repeats, gaps, nulls, halts, late rows and missing flows that weaken its signals."""
+    delivered = bar_deliveries.groupBy("ticker").agg(
+        F.count("*").alias("bar_rows"), F.count_distinct("delivery_id").alias("bar_deliveries")
+    )
+    has_bar = F.col("bar").isNotNull()
+    days = (
+        _day_facts(bar_deliveries, flow_deliveries)
         .join(session_numbers(bar_deliveries.sparkSession, trading_calendar(bar_deliveries)), "trade_date", "left")
         .withColumns({"bar_date": F.when(has_bar, F.col("trade_date")), "session": F.when(has_bar, F.col("session"))})
-        .groupBy("ticker")
     )
-    return tickers.agg(
-        F.sum("n_rows").alias("bar_rows"),
-        F.sum("n_deliveries").alias("bar_deliveries"),
+    tickers = days.groupBy("ticker").agg(
         F.count("bar_date").alias("bar_days"),
         F.min("bar_date").alias("first_date"),
         F.max("bar_date").alias("last_date"),
         (F.max("session") - F.min("session") + 1 - F.count("bar_date")).alias("missing_days"),
-        F.count_if("is_null").alias("null_days"),
-        F.count_if("is_halted").alias("halted_days"),
-        F.count_if("is_late").alias("late_days"),
-        F.count_if("has_flow").alias("flow_days"),
-        F.count_if(F.col("has_flow") & ~has_bar).alias("flow_only_days"),
-    ).fillna(0)
+        F.count_if("bar.is_null").alias("null_days"),
+        F.count_if("bar.is_halted").alias("halted_days"),
+        F.count_if("bar.is_late").alias("late_days"),
+        F.count_if("flow.is_usable").alias("flow_days"),
+        F.count_if(F.col("flow.is_usable") & ~has_bar).alias("flow_only_days"),
+    )
+    return delivered.join(tickers, "ticker", "right").fillna(0)
 
 
 def compare_with_vendor(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from themetide.operators.correlation import StrongLink, ticker_blocks, ticker_series
 from themetide.operators.panel import Residuals
 from themetide.operators.tiles import Tile, Tiling, map_tiles
-from themetide.sources.scratch import materialize
+from themetide.sources.scratch import materialize, save_pass
 
 
 def _smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
@@ -30,7 +30,7 @@ def _smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) ->
 def _stars(link: StrongLink, tile: Tile) -> Iterator[dict]:
     """One row per linked ticker instead of one per link, so that a dense theme stays linear in size."""
     tickers = pa.chunked_array(tile.left["ticker"].chunks + tile.right["ticker"].chunks).unique().sort()
-    rows, columns = np.nonzero(link.cells(tile))
+    rows, columns = np.nonzero(link.cells(tile.correlate()))
     first = pc.index_in(tile.left["ticker"], tickers).to_numpy()[rows]
     second = pc.index_in(tile.right["ticker"], tickers).to_numpy()[columns]
     n_links = np.bincount(np.concatenate([first, second]), minlength=len(tickers))
@@ -48,7 +48,7 @@ def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
 def _point_at_roots(pointers: DataFrame) -> DataFrame:
     """Shorten chains of pointers to one step. Every jump halves their length."""
     while True:
-        jumped = materialize(_follow(pointers.withColumn("before", F.col("parent")), "parent", pointers))
+        jumped = save_pass(_follow(pointers.withColumn("before", F.col("parent")), "parent", pointers))
         pointers = jumped.select("node", "parent")
         if jumped.where(F.col("parent") != F.col("before")).isEmpty():
             return pointers
@@ -62,7 +62,7 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     def open_links(ends: DataFrame) -> DataFrame:
         ordered = ends.select(F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("parent"))
-        return materialize(ordered.where(F.col("node") != F.col("parent")).distinct())
+        return save_pass(ordered.where(F.col("node") != F.col("parent")).distinct())
 
     links = open_links(links.select("a", "b"))
     roots = links.limit(0)

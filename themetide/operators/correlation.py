@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from themetide.functions.matrices import lowest_cells
 from themetide.functions.numeric import comparable
 from themetide.operators.panel import Residuals
-from themetide.operators.tiles import Blocks, Tile, Tiling, map_tiles
+from themetide.operators.tiles import Blocks, Correlations, Tile, Tiling, map_tiles
 
 PAIR_SCHEMA = "ticker_a string, ticker_b string, n_dates int, correlation double"
 
@@ -26,7 +26,7 @@ class StrongLink:
     min_correlation: float = 0.7
     min_dates: int = MIN_DATES
 
-    def cells(self, tile: Tile) -> np.ndarray:
+    def cells(self, tile: Correlations) -> np.ndarray:
         return tile.once((tile.correlation >= self.min_correlation) & (tile.common >= self.min_dates))
 
 
@@ -38,7 +38,7 @@ def ticker_blocks(residuals: Residuals, tiling: Tiling) -> Blocks:
     return tiling.scatter(ticker_series(residuals), residuals.n_tickers, "ticker")
 
 
-def pair_columns(tile: Tile, cells: np.ndarray) -> dict:
+def pair_columns(tile: Correlations, cells: np.ndarray) -> dict:
     """The marked cells of a tile as rows of ``PAIR_SCHEMA``, the smaller ticker first."""
     rows, columns = np.nonzero(cells)
     left, right = tile.left["ticker"].take(rows), tile.right["ticker"].take(columns)
@@ -58,19 +58,20 @@ def pairwise_correlation(residuals: Residuals, tiling: Tiling = Tiling()) -> Dat
     """
 
     def all_pairs(tile: Tile) -> Iterator[dict]:
-        yield pair_columns(tile, tile.once(np.ones(tile.common.shape, dtype=bool)))
+        tile = tile.correlate()
+        yield pair_columns(tile, tile.every_pair())
 
     pairs = map_tiles(ticker_blocks(residuals, tiling), all_pairs, PAIR_SCHEMA)
     defined = pairs.withColumn("correlation", F.nanvl("correlation", F.lit(None)))
     return defined.withColumn("distance", 1 - F.coalesce("correlation", F.lit(0.0)))
 
 
-def best_partners(tile: Tile, eligible: np.ndarray, n_partners: int, left_key: str, right_key: str) -> dict:
+def best_partners(tile: Correlations, eligible: np.ndarray, n_partners: int, key: str) -> dict:
     """Each left row's most correlated eligible right rows within one tile."""
     rows, columns = lowest_cells(np.where(eligible, -tile.correlation, np.nan), n_partners)
     return {
-        "subject": tile.left[left_key].take(rows),
-        "partner": tile.right[right_key].take(columns),
+        "subject": tile.left[key].take(rows),
+        "partner": tile.right[key].take(columns),
         "n_common": tile.common[rows, columns],
         "correlation": tile.correlation[rows, columns],
     }
@@ -89,8 +90,8 @@ def correlated_peers(
     """For each ticker, the tickers that move most like it."""
 
     def peers_in(tile: Tile) -> Iterator[dict]:
-        for view in tile.both_ways():
-            yield best_partners(view, view.common >= min_dates, n_peers, "ticker", "ticker")
+        for view in tile.correlate().both_ways():
+            yield best_partners(view, view.common >= min_dates, n_peers, "ticker")
 
     schema = "subject string, partner string, n_common int, correlation double"
     candidates = map_tiles(ticker_blocks(residuals, tiling), peers_in, schema)

@@ -5,17 +5,23 @@ from pyspark.sql import functions as F
 
 DAY_KEY = ["ticker", "trade_date"]
 DELIVERY_ORDER = ["received_at", "delivery_id"]
+UNANALYSED_PRICES = ["open_price", "high_price", "low_price"]
 
 
 def latest_deliveries(deliveries: DataFrame) -> DataFrame:
     """The last delivery received for each ticker and day. It replaces the earlier ones whole, nulls included.
 
-    Each task reduces its own rows before the shuffle, so a ticker that is polled all day makes no hot partition.
-    One aggregate per column lets Spark leave out of the scan the columns that nothing downstream reads.
+    Each task reduces its own rows before the shuffle, so a ticker that is polled all day makes no hot partition. The
+    row travels as a whole, so drop the columns that are not needed first.
     """
-    order = F.struct(*DELIVERY_ORDER)
-    values = [F.max_by(name, order).alias(name) for name in deliveries.columns if name not in DAY_KEY]
-    return deliveries.groupBy(*DAY_KEY).agg(*values)
+    values = [name for name in deliveries.columns if name not in DAY_KEY + DELIVERY_ORDER]
+    days = deliveries.groupBy(*DAY_KEY).agg(F.max(F.struct(*DELIVERY_ORDER, *values)).alias("latest"))
+    return days.select(*DAY_KEY, "latest.*").select(*deliveries.columns)
+
+
+def current_days(deliveries: DataFrame) -> DataFrame:
+    """The latest deliveries of bars or flows with only the columns that the analyses read."""
+    return latest_deliveries(deliveries.drop(*UNANALYSED_PRICES))
 
 
 def arrived_before(moment: str, column: str = "received_at") -> Column:

@@ -18,7 +18,8 @@ def trading_value() -> Column:
 
 def net_buying() -> Column:
     """What institutions and foreigners bought beyond what they sold."""
-    return (F.col("institution").cast("decimal(20)") + F.col("foreigner")).cast("double")
+    exact = F.try_add("institution", "foreigner")
+    return F.coalesce(as_double(exact), as_double("institution") + F.col("foreigner"))
 
 
 def ticker_indicators(bars: DataFrame, surge_window: int = SignalSettings.surge_window) -> DataFrame:

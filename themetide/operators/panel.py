@@ -12,6 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
+from themetide.errors import NotEnoughData
 from themetide.functions.numeric import growth, history_of, latest_known
 from themetide.settings import ClusterSettings
 from themetide.sources.frames import lookup_frame
@@ -101,6 +102,12 @@ class Residuals:
         """The size of the largest lookback's market."""
         return max((lookback.n_tickers for lookback in self.lookbacks), default=0)
 
+    def require_tickers(self, n_clusters: int) -> None:
+        if self.n_tickers == 0:
+            raise NotEnoughData("No prices are stored. Run the 'collect' job first.")
+        if self.n_tickers < n_clusters:
+            raise NotEnoughData(f"Cannot form {n_clusters} themes from {self.n_tickers} tickers.")
+
     def only(self, wanted: Callable[[Lookback], bool]) -> "Residuals":
         return Residuals(self.returns, [lookback for lookback in self.lookbacks if wanted(lookback)])
 

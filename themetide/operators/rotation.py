@@ -74,8 +74,9 @@ def lead_lag(signals: DataFrame, n_followers: int = 3, min_weeks: int = 10, tili
     """For each theme, the themes whose value surge one week later correlates most with its own."""
 
     def followers_in(tile: Tile) -> Iterator[dict]:
+        tile = tile.correlate()
         different = tile.left["cluster_id"].to_numpy()[:, None] != tile.right["cluster_id"].to_numpy()
-        yield best_partners(tile, different & (tile.common >= min_weeks), n_followers, "cluster_id", "cluster_id")
+        yield best_partners(tile, different & (tile.common >= min_weeks), n_followers, "cluster_id")
 
     in_week_order = F.sort_array(F.collect_list(F.struct("week_end", "surge")))["surge"]
     themes = materialize(weekly_heatmap(signals).groupBy("cluster_id").agg(in_week_order.alias("weeks")))

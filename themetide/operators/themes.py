@@ -5,11 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from themetide.errors import NotEnoughData
 from themetide.functions.dates import period_ends
+from themetide.operators.approximate import approx_themes
 from themetide.operators.correlation import MIN_DATES
-from themetide.operators.linkage import build_tree, cut_tree
+from themetide.operators.linkage import build_tree
 from themetide.operators.panel import Residuals, market_residuals
+from themetide.operators.tree import cut_tree
 from themetide.settings import ClusterSettings
 from themetide.sources.scratch import materialize
 
@@ -29,13 +30,6 @@ def with_sizes(members: DataFrame, min_size: int = 1) -> DataFrame:
     return members.join(sizes, _theme_key(members)).select(*members.columns, "n_members")
 
 
-def require_tickers(residuals: Residuals, n_clusters: int) -> None:
-    if residuals.n_tickers == 0:
-        raise NotEnoughData("No prices are stored. Run the 'collect' job first.")
-    if residuals.n_tickers < n_clusters:
-        raise NotEnoughData(f"Cannot form {n_clusters} themes from {residuals.n_tickers} tickers.")
-
-
 def _cluster(residuals: Residuals, settings: ClusterSettings) -> DataFrame:
     members = cut_tree(build_tree(residuals), [settings.n_clusters])
     return with_sizes(members, settings.min_size).select("as_of", "ticker", "cluster_id")
@@ -47,8 +41,11 @@ def residuals_as_of(bars: DataFrame, settings: ClusterSettings, as_of: date | No
 
 
 def find_themes(residuals: Residuals, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
-    """The cluster map: average linkage down to ``n_clusters`` themes, without those that are too small."""
-    require_tickers(residuals, settings.n_clusters)
+    """The cluster map: ``n_clusters`` themes, without those that are too small."""
+    residuals.require_tickers(settings.n_clusters)
+    if settings.approximate:
+        themes = approx_themes(residuals, settings.n_clusters)
+        return themes.where(F.col("n_members") >= settings.min_size).drop("n_members")
     return _cluster(residuals, settings).drop("as_of")
 
 

@@ -7,7 +7,8 @@ them: a few best partners, a sum, a count. The shuffle carries one copy of each
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import themetide
-from themetide.functions.matrices import distance_of, pearson
+from themetide.functions.matrices import Groups, pearson
 
 # Task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(themetide)
@@ -80,47 +81,54 @@ def series_matrix(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(series), len(values) // max(len(series), 1))
 
 
-def run_starts(sorted_column: pa.ChunkedArray) -> np.ndarray:
-    """The rows at which a new value begins."""
-    changes = pc.not_equal(sorted_column[1:], sorted_column[:-1]).to_numpy(zero_copy_only=False)
-    return np.concatenate([[0], np.flatnonzero(changes) + 1])
+def groups_of(block: pa.Table, key: str, weight: str | None = None) -> Groups:
+    """The series of a block in which equal values of ``key`` are neighbours."""
+    changes = pc.not_equal(block[key][1:], block[key][:-1]).to_numpy(zero_copy_only=False)
+    weights = block[weight].to_numpy() if weight else np.ones(len(block))
+    return Groups(series_matrix(block["series"]), weights, np.concatenate([[0], np.flatnonzero(changes) + 1]))
 
 
 @dataclass(frozen=True)
 class Tile:
-    """Two blocks, the correlation of each left row with each right row, and how many values each pair has in common.
-
-    In a ``diagonal`` tile both sides are the same block, and a row's correlation with itself is NaN.
-    """
+    """Two blocks of rows that hold a ``series``. In a diagonal tile both sides are the same block."""
 
     left: pa.Table
     right: pa.Table
-    diagonal: bool
-    correlation: np.ndarray
-    common: np.ndarray
 
-    @classmethod
-    def of(cls, left: pa.Table, right: pa.Table) -> "Tile":
-        correlation, common = pearson(series_matrix(left["series"]), series_matrix(right["series"]))
-        if left is right:
-            np.fill_diagonal(correlation, np.nan)
-        return cls(left.drop_columns("series"), right.drop_columns("series"), left is right, correlation, common)
+    @property
+    def diagonal(self) -> bool:
+        return self.left is self.right
 
-    def both_ways(self) -> Iterator["Tile"]:
+    def mirrored(self) -> Self:
+        return replace(self, left=self.right, right=self.left)
+
+    def both_ways(self) -> list[Self]:
         """Over all tiles, this shows every row on the left of every other row exactly once."""
-        yield self
-        if not self.diagonal:
-            yield Tile(self.right, self.left, False, self.correlation.T, self.common.T)
+        return [self] if self.diagonal else [self, self.mirrored()]
 
     def once(self, cells: np.ndarray) -> np.ndarray:
         """A mask without the mirror images that a diagonal tile has of each pair."""
         return np.triu(cells, 1) if self.diagonal else cells
 
-    def distance(self) -> np.ndarray:
-        distance = distance_of(self.correlation)
+    def correlate(self) -> "Correlations":
+        correlation, common = pearson(series_matrix(self.left["series"]), series_matrix(self.right["series"]))
         if self.diagonal:
-            np.fill_diagonal(distance, 0.0)
-        return distance
+            np.fill_diagonal(correlation, np.nan)
+        return Correlations(self.left, self.right, correlation, common)
+
+
+@dataclass(frozen=True)
+class Correlations(Tile):
+    """The correlation of each left row with each right row, NaN with itself, and how many values the two share."""
+
+    correlation: np.ndarray
+    common: np.ndarray
+
+    def mirrored(self) -> Self:
+        return Correlations(self.right, self.left, self.correlation.T, self.common.T)
+
+    def every_pair(self) -> np.ndarray:
+        return self.once(np.ones(self.common.shape, dtype=bool))
 
 
 Summary = Callable[[Tile], Iterable[dict]]
@@ -156,9 +164,9 @@ def map_tiles(blocks: Blocks, summarize: Summary, schema: str, scope: Sequence[s
     def make(rows: pa.Table) -> Tile | None:
         left = rows.filter(pc.equal(rows["block"], rows["left_block"])).sort_by(order)
         if rows["left_block"][0] == rows["right_block"][0]:
-            return Tile.of(left, left)
+            return Tile(left, left)
         right = rows.filter(pc.equal(rows["block"], rows["right_block"])).sort_by(order)
-        return Tile.of(left, right) if len(left) and len(right) else None
+        return Tile(left, right) if len(left) and len(right) else None
 
     copies = (
         blocks.rows.withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
@@ -176,7 +184,7 @@ def map_tiles_between(left: Blocks, right: Blocks, summarize: Summary, schema: s
     def make(rows: pa.Table) -> Tile | None:
         lefts = rows.filter(rows["is_left"]).sort_by(left_order)
         rights = rows.filter(pc.invert(rows["is_left"])).sort_by(right_order)
-        return Tile.of(lefts, rights) if len(lefts) and len(rights) else None
+        return Tile(lefts, rights) if len(lefts) and len(rights) else None
 
     def copy(side: Blocks, own: str, other: str, n_other: int) -> DataFrame:
         rows = side.rows.drop("n_blocks").withColumnRenamed("block", own).withColumn("is_left", F.lit(side is left))

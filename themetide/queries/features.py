@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from themetide.operators import evaluation, features, folds
 from themetide.operators.signals import THEME_DAY
-from themetide.queries.signals import CLUSTER_SIGNALS_SQL, theme_signals
+from themetide.queries._stages import theme_signals
+from themetide.queries.signals import CLUSTER_SIGNALS_SQL
 from themetide.sources.scratch import materialize
 
 

@@ -11,8 +11,8 @@ from themetide.plans.dashboard import build_dashboard
 from themetide.plans.replay import replay_history
 from themetide.plans.themes import adopt_cluster_map
 from themetide.plans.training import predict, rebuild_and_train, train
+from themetide.queries._stages import theme_signals, workspace_with_signals
 from themetide.queries.features import training_set
-from themetide.queries.signals import theme_signals, workspace_with_signals
 from themetide.sources.market import Market
 from themetide.sources.scratch import materialize
 from themetide.sources.workspace import Workspace

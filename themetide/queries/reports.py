@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from themetide.operators import reports
+from themetide.queries._stages import theme_signals
 from themetide.queries.correlations import PANEL_RETURNS_SQL
-from themetide.queries.signals import CLUSTER_SIGNALS_SQL, theme_signals
+from themetide.queries.signals import CLUSTER_SIGNALS_SQL
 from themetide.queries.stocks import TICKER_SNAPSHOT_SQL, ticker_snapshot
 from themetide.sources.market import Market
 

@@ -7,25 +7,13 @@ from pyspark.sql import functions as F
 
 from themetide.operators import signals
 from themetide.operators.deliveries import split_at
-from themetide.plans.signals import build_signals, refresh_signals
+from themetide.plans.signals import refresh_signals
+from themetide.queries._stages import workspace_with_signals
 from themetide.queries.stocks import INSTITUTIONAL_RATIO_SQL, TICKER_INDICATORS_SQL
 from themetide.sources.market import Market
 from themetide.sources.workspace import Workspace
 
 
-def theme_signals(spark: SparkSession, folder: str) -> DataFrame:
-    """The signal table as an input to other queries, without saving it."""
-    market = Market(spark, folder)
-    return signals.cluster_signals(market.bars(), market.flows(), market.members())
-
-
-def workspace_with_signals(spark: SparkSession, folder: str) -> Workspace:
-    market = Market(spark, folder)
-    workspace = Workspace.scratch(spark, market)
-    build_signals(workspace, market.members())
-    return workspace
-
-
 def member_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Each theme member's daily price and flow metrics side by side, to drill down from a theme's signal."""
     market = Market(spark, folder)

@@ -39,7 +39,7 @@ def bars_upsert(spark: SparkSession, folder: str, cut: str = "2024-12-01") -> Da
     for batch in (earlier, later, later):
         store.merge(batch)
     action = F.when(arrived_before(cut), "kept").when(F.col("has_earlier"), "replaced").otherwise("inserted")
-    stored = _with_earlier_flag(store.current(), earlier)
+    stored = _with_earlier_flag(store.table.read(), earlier)
     return stored.select(*DAY_KEY, "delivery_id", *BAR_VALUES, action.alias("merge_action"))
 
 
@@ -64,7 +64,7 @@ def flows_backfill(spark: SparkSession, folder: str, cut: str = "2024-10-01") ->
     for batch in (later, earlier):
         store.merge(batch)
     action = F.when(arrived_before(cut), "backfilled").when(F.col("has_earlier"), "protected").otherwise("kept")
-    stored = _with_earlier_flag(store.current(), earlier)
+    stored = _with_earlier_flag(store.table.read(), earlier)
     return stored.select(*DAY_KEY, "delivery_id", *INVESTOR_CLASSES, action.alias("merge_action"))
 
 
@@ -85,7 +85,7 @@ FROM ({LATEST_FLOWS_SQL}) JOIN (
 def store_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored ticker's gaps, nulls, halts, late rows and missing flows."""
     market = Market(spark, folder)
-    return audit_store(market.table("price_bars"), market.flows())
+    return audit_store(market.table("price_bars"), market.table("investor_flows"))
 
 
 STORE_AUDIT_SQL = f"""

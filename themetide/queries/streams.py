@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themetide.operators.deliveries import DAY_KEY, arrived_before, latest_deliveries
+from themetide.operators.deliveries import DAY_KEY, arrived_before, current_days
 from themetide.operators.features import training_set
 from themetide.operators.model import fit_model
 from themetide.operators.signals import cluster_signals
@@ -35,7 +35,7 @@ def stream_current_bars(spark: SparkSession, folder: str) -> DataFrame:
     """The current daily bars, kept from a feed of running, final, repeated and corrected deliveries."""
     workspace = Workspace.scratch(spark)
     catch_up(stocks.keep_bars(workspace, Market(spark, folder).feed("price_bars")))
-    return workspace.bars.current().select(*DAY_KEY, "delivery_id", *BAR_VALUES)
+    return workspace.bars.table.read().select(*DAY_KEY, "delivery_id", *BAR_VALUES)
 
 
 CURRENT_BARS_SQL = f"""
@@ -116,7 +116,7 @@ def stream_surge_scores(spark: SparkSession, folder: str, trained_before: str =
     """Every theme's surge probability on the live feeds, from a model saved on the deliveries before a date."""
     market, workspace = Market(spark, folder), Workspace.scratch(spark)
     bars, flows = (
-        latest_deliveries(market.table(name).where(arrived_before(trained_before)))
+        current_days(market.table(name).where(arrived_before(trained_before)))
         for name in ("price_bars", "investor_flows")
     )
     workspace.save_model(fit_model(materialize(training_set(cluster_signals(bars, flows, market.members())))))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from themetide.operators import rotation, studies
+from themetide.queries._stages import theme_signals
 from themetide.queries.features import LABELLED_SIGNALS_SQL
 from themetide.queries.reports import WEEK_END_SQL, WEEKLY_SURGES_SQL
-from themetide.queries.signals import CLUSTER_SIGNALS_SQL, theme_signals
+from themetide.queries.signals import CLUSTER_SIGNALS_SQL
 from themetide.queries.stocks import LATEST_BARS_SQL, TICKER_INDICATORS_SQL, ticker_indicators
 from themetide.sources.market import Market
 

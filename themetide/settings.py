@@ -3,13 +3,15 @@
 from dataclasses import dataclass
 from datetime import date
 
+from themetide.errors import BadSetting
+
 SURGE_BASES = ("volume_surge", "trading_value_surge")
 FOLD_ORDERS = ("position", "date")
 
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
-        raise ValueError(message)
+        raise BadSetting(message)
 
 
 @dataclass(frozen=True)
@@ -26,11 +28,15 @@ class CollectSettings:
 
 @dataclass(frozen=True)
 class ClusterSettings:
-    """Sessions to correlate over, themes to form, and the fewest members a theme needs to be kept."""
+    """Sessions to correlate over, themes to form, and the fewest members a theme needs to be kept.
+
+    Exact linkage compares all tickers with each other; ``approximate`` takes time in proportion to their number.
+    """
 
     correlation_window: int = 60
     n_clusters: int = 15
     min_size: int = 2
+    approximate: bool = False
 
     def __post_init__(self) -> None:
         _require(self.correlation_window >= 2, "correlation_window must be at least 2")
@@ -76,5 +82,15 @@ class ModelSettings:
         _require(self.fold_order in FOLD_ORDERS, f"fold_order must be one of {FOLD_ORDERS}")
 
 
+@dataclass(frozen=True)
+class RunSettings:
+    """The settings of all four stages."""
+
+    collect: CollectSettings = CollectSettings()
+    cluster: ClusterSettings = ClusterSettings()
+    signals: SignalSettings = SignalSettings()
+    model: ModelSettings = ModelSettings()
+
+
 # A short ticker list supports only a few broad themes.
 BROAD_THEMES = ClusterSettings(n_clusters=5)

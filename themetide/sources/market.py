@@ -5,18 +5,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themetide.operators.deliveries import latest_deliveries
+from themetide.errors import MissingInput
+from themetide.operators.deliveries import current_days
 from themetide.sources import schemas
-
-_SCHEMAS = {
-    "price_bars": schemas.PRICE_BARS,
-    "investor_flows": schemas.INVESTOR_FLOWS,
-    "vendor_responses": schemas.VENDOR_RESPONSES,
-    "listings": schemas.LISTINGS,
-    "watchlist": schemas.WATCHLIST,
-    "security_names": schemas.SECURITY_NAMES,
-    "theme_members": schemas.THEME_MEMBERS,
-}
+from themetide.sources.versions import Folder
 
 
 @dataclass(frozen=True)
@@ -26,12 +18,17 @@ class Market:
     spark: SparkSession
     folder: str
 
+    def has(self, name: str) -> bool:
+        return Folder(self.spark, self.folder).exists(f"{name}.parquet")
+
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        if not self.has(name):
+            raise MissingInput(f"There is no {name}.parquet in {self.folder}.")
+        return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(_SCHEMAS[name])
+        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.
@@ -40,11 +37,11 @@ class Market:
 
     def bars(self) -> DataFrame:
         """The price bar that counts for each ticker and day."""
-        return latest_deliveries(self.table("price_bars"))
+        return current_days(self.table("price_bars"))
 
     def flows(self) -> DataFrame:
         """The investor flow that counts for each ticker and day."""
-        return latest_deliveries(self.table("investor_flows"))
+        return current_days(self.table("investor_flows"))
 
     def members(self) -> DataFrame:
         """The hand-kept map of tickers to themes."""

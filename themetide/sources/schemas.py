@@ -15,6 +15,15 @@ LISTINGS = "list_date date, market string, ticker string"
 WATCHLIST = "list_pos bigint, ticker string"
 SECURITY_NAMES = "ticker string, issuer_name string"
 THEME_MEMBERS = "ticker string, cluster_id bigint"
+INPUT_TABLES = {
+    "price_bars": PRICE_BARS,
+    "investor_flows": INVESTOR_FLOWS,
+    "vendor_responses": VENDOR_RESPONSES,
+    "listings": LISTINGS,
+    "watchlist": WATCHLIST,
+    "security_names": SECURITY_NAMES,
+    "theme_members": THEME_MEMBERS,
+}
 
 QUARANTINE = f"{VENDOR_RESPONSES}, reason string, bad_lines bigint"
 SIGNALS = (

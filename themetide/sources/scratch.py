@@ -27,6 +27,17 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows now and keep them in the shared folder, for reuse or to cut a growing lineage."""
+    """Compute the rows now and keep them in the shared folder, so that several steps can use them."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def save_pass(rows: DataFrame) -> DataFrame:
+    """Keep the state of a loop in the shared folder as a table.
+
+    A checkpoint would inherit its plan's size estimate. Each self-join squares that number, and after some twenty
+    passes the driver does little else than multiply it. A table has its real size.
+    """
+    path = scratch_folder(rows.sparkSession)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

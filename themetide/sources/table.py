@@ -1,5 +1,6 @@
 """A saved Parquet table in which every write happens wholly or not at all."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
@@ -7,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from themetide.sources.frames import empty_frame
+from themetide.sources.frames import broadcast_if_small, empty_frame
+from themetide.sources.scratch import materialize
 from themetide.sources.versions import VersionedFolder
 
 _PARTITION = "quarter"
@@ -72,10 +74,30 @@ class Table:
         quarters = self.quarters_of(batch) if self.dated_by and self.exists() else None
         self.rewrite(lambda stored: resolve(stored.unionByName(batch)), quarters)
 
-    def upsert(self, batch: DataFrame, key: list[str]) -> None:
-        """Insert the batch's rows, replacing stored rows with the same key."""
-        quarters = self.quarters_of(batch) if self.dated_by and self.exists() else None
-        self.rewrite(lambda stored: stored.join(batch, key, "left_anti").unionByName(batch), quarters)
+    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Remove the stored rows that equal one of the materialized ``keys`` in its columns, and add ``rows``.
+
+        Only quarters that lose a row are rewritten, so rows with new keys are simply appended.
+        """
+        on, keys = keys.columns, broadcast_if_small(keys)
+        quarters = self.quarters_of(self.read().join(keys, on, "left_semi")) if self.dated_by else None
+        self.rewrite(lambda stored: stored.join(keys, on, "left_anti").unionByName(rows), quarters)
+
+    def upsert(self, rows: DataFrame, key: list[str]) -> None:
+        """Add the rows in place of the stored ones with the same key."""
+        if not self.exists():
+            self.overwrite(rows)
+            return
+        rows = materialize(rows.select(*self.columns))
+        if not rows.isEmpty():
+            self.replace(rows.select(*key), rows)
+
+    def compact(self) -> None:
+        """Rewrite the quarters that appends have left in several pieces."""
+        parts = self.folder.current().parts
+        scattered = {first for first, n in Counter(map(_quarter_of, parts)).items() if n > 1} if self.dated_by else None
+        if scattered or (scattered is None and len(parts) > 1):
+            self.rewrite(lambda stored: stored, scattered)
 
     def quarters_since(self, day: date) -> set[date]:
         """The first days of the stored quarters that may hold that day or later ones."""

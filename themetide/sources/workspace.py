@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.errors import MissingInput
-from themetide.operators.deliveries import latest_deliveries
+from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER, UNANALYSED_PRICES, current_days, latest_deliveries
 from themetide.operators.model import SurgeModel
 from themetide.settings import ModelSettings
 from themetide.sources import csv_files, schemas
-from themetide.sources.frames import empty_frame
+from themetide.sources.frames import broadcast_if_small, empty_frame
 from themetide.sources.market import Market
-from themetide.sources.scratch import scratch_folder
+from themetide.sources.scratch import materialize, scratch_folder
 from themetide.sources.table import Table
 from themetide.sources.versions import Folder, VersionedFolder
 
@@ -29,19 +29,27 @@ class DeliveryStore:
         self._history = history
 
     def current(self, start: date | None = None) -> DataFrame:
-        """The delivery that counts for each ticker and day, from ``start`` on if given."""
+        """The delivery that counts for each ticker and day as the analyses read it, from ``start`` on if given."""
         own = self.table.read(start)
         if self._history is None:
-            return own
+            return own.drop(*UNANALYSED_PRICES)
         history = self._history.where(F.col("trade_date") >= start) if start else self._history
-        return latest_deliveries(history.unionByName(own))
+        return current_days(history.unionByName(own))
 
     def tickers(self) -> DataFrame:
         return self.current().select("ticker").distinct()
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in new, late and corrected deliveries. The latest wins, so order and replays do not matter."""
-        self.table.merge(deliveries, latest_deliveries)
+        offered = latest_deliveries(deliveries)
+        self.table.upsert(self._newer_than_stored(materialize(offered)) if self.table.exists() else offered, DAY_KEY)
+
+    def _newer_than_stored(self, offered: DataFrame) -> DataFrame:
+        """A small batch is checked where the stored rows lie, without shuffling them."""
+        order = F.struct(*DELIVERY_ORDER)
+        stored = self.table.read(*offered.agg(F.min("trade_date"), F.max("trade_date")).first())
+        offers = broadcast_if_small(offered.select(*DAY_KEY, order.alias("offer")))
+        return offered.join(stored.join(offers, DAY_KEY).where(order >= F.col("offer")), DAY_KEY, "left_anti")
 
 
 class Workspace:
@@ -66,14 +74,16 @@ class Workspace:
     def result(self, name: str) -> VersionedFolder:
         return VersionedFolder(self.spark, f"{self.folder}/{name}")
 
-    def result_names(self) -> list[str]:
-        return [name for name in Folder(self.spark, self.folder).names_in("") if not name.startswith("_")]
+    def superseded_paths(self) -> list[str]:
+        """The data folders of all results that only earlier versions use."""
+        names = Folder(self.spark, self.folder).names_in("")
+        return [path for name in names for path in self.result(name).superseded_paths()]
 
     def stream_checkpoint(self, name: str) -> str:
         return f"{self.folder}/_streams/{name}"
 
     def _store(self, name: str, schema: str) -> DeliveryStore:
-        history = self._history.table(name) if self._history else None
+        history = self._history.table(name) if self._history and self._history.has(name) else None
         return DeliveryStore(self.table(name, schema, "trade_date"), history)
 
     @cached_property

@@ -10,7 +10,6 @@ from themetide.operators.responses import PAIR, RESPONSE_ORDER, best_responses,
 from themetide.plans.collect import quarantine, stored_pairs
 from themetide.session import run_side_by_side
 from themetide.settings import CollectSettings
-from themetide.sources.frames import broadcast_if_small
 from themetide.sources.schemas import DATASETS
 from themetide.sources.scratch import materialize
 from themetide.sources.table import Table
@@ -34,10 +33,8 @@ def _new_winners(judged: DataFrame, seen: DataFrame) -> DataFrame:
 
 def _store(table: Table, winners: DataFrame, dataset: str, settings: CollectSettings) -> None:
     """Put the winners' rows in place of anything stored for their tickers. Usually that is a plain append."""
-    tickers = broadcast_if_small(winners.where(F.col("dataset") == dataset).select("ticker"))
-    rows = parse_responses(winners, dataset, settings)
-    quarters = table.quarters_of(table.read().join(tickers, "ticker", "left_semi"))
-    table.rewrite(lambda stored: stored.join(tickers, "ticker", "left_anti").unionByName(rows), quarters)
+    tickers = winners.where(F.col("dataset") == dataset).select("ticker")
+    table.replace(tickers, parse_responses(winners, dataset, settings))
 
 
 def collect_responses(workspace: Workspace, feed: DataFrame, settings: CollectSettings = CollectSettings()) -> DataStreamWriter:

@@ -41,7 +41,7 @@ def keep_weekly_flows(workspace: Workspace, flow_feed: DataFrame, members: DataF
         if first_week is not None:
             flows = workspace.flows.current(first_week - timedelta(6))
             totals = weekly_flows(flows, members).join(broadcast_if_small(touched), THEME_WEEK, "left_semi")
-            weekly_flow_table(workspace).upsert(materialize(totals), THEME_WEEK)
+            weekly_flow_table(workspace).upsert(totals, THEME_WEEK)
 
     return on_each_batch(workspace, "weekly_flows", flow_feed, apply)
 
@@ -114,6 +114,6 @@ def keep_scores(
             tickers = bars.select("ticker").unionByName(flows.select("ticker")).distinct()
             touched = materialize(members.join(tickers, "ticker").select("cluster_id").distinct())
             signals = signals.join(broadcast_if_small(touched), "cluster_id", "left_semi")
-        scores.upsert(materialize(model.score(scoring_features(signals, model.settings))), ["cluster_id"])
+        scores.upsert(model.score(scoring_features(signals, model.settings)), ["cluster_id"])
 
     return on_each_batch_of_both(workspace, "scores", bar_feed, flow_feed, apply)
