@@ -59,3 +59,11 @@ def empty_folder(tmp_path_factory) -> str:
 def folder(request) -> str:
     """Each of the two markets on which every result is checked."""
     return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture
+def many_partitions(spark):
+    """Keep Spark from folding the shuffles of a small test into one partition."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")

@@ -155,7 +155,7 @@ def planted_market() -> dict[str, list]:
 
 AWKWARD_TICKERS = [
     *("005930", "5930", "000000", "00593A", "00593a", "", " ", " 00010", "00010 ", "NA", "null", "1e5"),
-    *("a/b", "x,y", 'q"t', "_u", ".d", "%", "%41", "a+b", "b\\s", "l\nf", "*", "é", "가나다", "￮", "😀"),
+    *("a/b", "x,y", 'q"t', "_u", ".d", "%", "%41", "a+b", "b\\s", "l\nf", "*", "é", "가나다", "\uffee", "😀"),
 ]
 AWKWARD_NAMES = [None, "", " padded ", "NA", "0042", 'say "hi"', "a,b", "back\\", "two\nlines", "cr\r\nlf", "\r", "😀"]
 
@@ -228,7 +228,7 @@ def _awkward_responses() -> list[tuple]:
     sound = payload_of([bar("", number, 100 + number) for number in range(250, 266)])
     payloads = [
         sound,
-        "﻿" + sound.replace("\n", "\r\n\r\n").strip(),
+        "\ufeff" + sound.replace("\n", "\r\n\r\n").strip(),
         "종가,거래량,extra,종가,종가\n2024-03-04,-5,,7,8\n2024-03-04,6,1,,9\n2021-12-31,1,1,1,1",
         "날짜\n2022-01-01\n2024-12-31",
         f"{FLOW_HEADER}\n2024-02-29,-0,007,,999999999999999999",

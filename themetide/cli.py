@@ -63,6 +63,10 @@ class Jobs:
             report = collect.collect_list(self.workspace, tickers, responses, settings)
         return collect.unmet_requests(report)
 
+    def top_up(self) -> DataFrame:
+        """Extend the stored tickers by the vendor's days that they lack."""
+        return collect.top_up(self.workspace, self.market.table("vendor_responses"), self._settings(CollectSettings()))
+
     def quarantine(self) -> DataFrame:
         """Set aside the vendor responses that failed, are malformed or hold no data."""
         judged = judge_responses(self.market.table("vendor_responses"), self._settings(CollectSettings()))
@@ -194,6 +198,7 @@ def build_parser() -> ArgumentParser:
         choice = own.add_mutually_exclusive_group()
         choice.add_argument("--tickers", nargs="+", help="collect these instead of the listed market")
         choice.add_argument("--watchlist", action="store_true", help="collect the watchlist table instead")
+    command(Jobs.top_up, CollectSettings)
     command(Jobs.quarantine, CollectSettings)
     command(Jobs.import_files, folders=("cache", "workspace"))
     command(Jobs.names)

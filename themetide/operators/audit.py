@@ -1,12 +1,16 @@
 """Checks on the stored data itself."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from themetide.functions.numeric import comparable, growth, history_of
 from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER
 from themetide.operators.indicators import is_usable_flow
 from themetide.operators.panel import session_numbers, trading_calendar
 
+# The exchange lets a price move by at most this much in one session.
+DAILY_PRICE_LIMIT = 0.3
+
 
 def _day_facts(bar_deliveries: DataFrame, flow_deliveries: DataFrame) -> DataFrame:
     """Per ticker and day, what is true of the ``bar`` and the ``flow`` that count. An absent one is null."""
@@ -73,3 +77,47 @@ def compare_with_vendor(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
         .withColumn("is_stale", F.col("same_days") < F.col("vendor_days"))
         .drop("stored_days")
     )
+
+
+def price_anomalies(bars: DataFrame, daily_limit: float = DAILY_PRICE_LIMIT) -> DataFrame:
+    """One row per bar and rule that it breaks. A single such bar can dominate a ticker's correlations for months.
+
+    ``move`` is measured from the last positive close, so a jump points to a split, a bad tick or a long gap. Halted
+    days carry no range and are not checked for one.
+    """
+    close, high, low = F.col("close_price"), F.col("high_price"), F.col("low_price")
+    before = history_of("ticker").rowsBetween(Window.unboundedPreceding, -1)
+    traded = F.col("volume") > 0
+    rules = {
+        "close_not_positive": close <= 0,
+        "volume_negative": F.col("volume") < 0,
+        "high_below_low": traded & (high < low),
+        "close_outside_range": traded & (close > 0) & (high >= low) & ~close.between(low, high),
+        "jump": (close > 0) & (comparable(F.abs("move")) > daily_limit),
+    }
+    broken = F.array(*(F.when(condition, name) for name, condition in rules.items()))
+    return (
+        bars.withColumn("move", growth(close, F.last(F.when(close > 0, close), ignorenulls=True).over(before)))
+        .select(*DAY_KEY, F.explode(broken).alias("anomaly"), "delivery_id", "close_price", "move")
+        .where(F.col("anomaly").isNotNull())
+    )
+
+
+def feed_timeliness(deliveries: DataFrame) -> DataFrame:
+    """Per month, how many ticker-days came late or were delivered again on a later day, and how long they stayed open.
+
+    This tells for how long a day's signals should be taken as provisional.
+    """
+    delay = F.datediff(F.col("received_at").cast("date"), "trade_date")
+    return (
+        deliveries.groupBy(*DAY_KEY)
+        .agg(F.min(delay).alias("first_delay"), F.max(delay).alias("last_delay"))
+        .groupBy(F.trunc("trade_date", "month").alias("month_start"))
+        .agg(
+            F.count("*").alias("n_days"),
+            F.count_if(F.col("first_delay") > 0).alias("late_days"),
+            F.count_if(F.col("last_delay") > F.col("first_delay")).alias("revised_days"),
+            F.avg("last_delay").alias("mean_days_open"),
+            F.max("last_delay").alias("max_days_open"),
+        )
+    )

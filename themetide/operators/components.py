@@ -42,7 +42,7 @@ def _stars(link: StrongLink, tile: Tile) -> Iterator[dict]:
 def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
     """Replace each node in the column by the node that it points to, if any."""
     step = pointers.select(F.col("node").alias(column), F.col("parent").alias("_next"))
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).drop("_next")
+    return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
 
 
 def _point_at_roots(pointers: DataFrame) -> DataFrame:

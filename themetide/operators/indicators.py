@@ -110,3 +110,22 @@ def intraday_surges(deliveries: DataFrame, bars: DataFrame, settings: SignalSett
         .agg(first.alias("first"))
         .select(*DAY_KEY, "first.*")
     )
+
+
+def buying_streaks(flows: DataFrame) -> DataFrame:
+    """Each ticker's runs of flows in which institutions and foreigners were net buyers: the open one and the longest."""
+    so_far = history_of("ticker").rowsBetween(Window.unboundedPreceding, 0)
+    bought = F.when(F.col("net_buying") > 0, F.col("net_buying"))
+    return (
+        institutional_ratio(flows)
+        .withColumn("run", F.count_if(bought.isNull()).over(so_far))
+        .groupBy("ticker", "run")
+        .agg(F.max("trade_date").alias("last_date"), F.count(bought).alias("n_days"), F.sum(bought).alias("bought"))
+        .groupBy("ticker")
+        .agg(
+            F.max("last_date").alias("last_date"),
+            F.max_by("n_days", "run").alias("streak_days"),
+            F.coalesce(F.max_by("bought", "run"), F.lit(0.0)).alias("streak_buying"),
+            F.max("n_days").alias("longest_days"),
+        )
+    )

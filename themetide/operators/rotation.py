@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themetide.functions.dates import week_end
-from themetide.functions.numeric import comparable
+from themetide.functions.numeric import comparable, history_of
 from themetide.operators.correlation import best_partners, rank_partners
 from themetide.operators.indicators import trading_value
 from themetide.operators.reports import weekly_heatmap, weekly_surges
@@ -15,6 +15,7 @@ from themetide.sources.schemas import INVESTOR_CLASSES
 from themetide.sources.scratch import materialize
 
 THEME_WEEK = ["cluster_id", "week_end"]
+SESSIONS_PER_YEAR = 250
 
 
 def with_theme_week(rows: DataFrame, members: DataFrame) -> DataFrame:
@@ -93,3 +94,21 @@ def lead_lag(signals: DataFrame, n_followers: int = 3, min_weeks: int = 10, tili
     )
     ranked = rank_partners(candidates, n_followers)
     return ranked.toDF("leader_id", "follower_rank", "follower_id", "n_weeks", "correlation")
+
+
+def theme_performance(signals: DataFrame) -> DataFrame:
+    """What holding each theme at equal weights gave: total return, yearly volatility and the deepest fall from a peak."""
+    so_far = history_of("cluster_id").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        signals.where(F.col("cluster_return").isNotNull())
+        .withColumn("value", F.product(1 + F.col("cluster_return")).over(so_far))
+        .withColumn("drawdown", 1 - F.col("value") / F.greatest(F.max("value").over(so_far), F.lit(1.0)))
+        .groupBy("cluster_id")
+        .agg(
+            F.count("*").alias("n_days"),
+            (F.max_by("value", "trade_date") - 1).alias("total_return"),
+            (F.stddev_pop("cluster_return") * SESSIONS_PER_YEAR**0.5).alias("volatility"),
+            F.max("drawdown").alias("max_drawdown"),
+            F.max_by("drawdown", "trade_date").alias("last_drawdown"),
+        )
+    )

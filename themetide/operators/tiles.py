@@ -6,7 +6,7 @@ them: a few best partners, a sum, a count. The shuffle carries one copy of each
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 

@@ -9,7 +9,7 @@ from themetide.operators.universe import listed_tickers, watchlist_queue
 from themetide.plans import collect
 from themetide.settings import CollectSettings
 from themetide.sources.market import Market
-from themetide.sources.schemas import BARS_DATASET, DATASETS, FLOWS_DATASET, VENDOR_HEADINGS
+from themetide.sources.schemas import BARS_DATASET, FLOWS_DATASET, VENDOR_HEADINGS
 from themetide.sources.workspace import Workspace
 
 
@@ -194,6 +194,24 @@ FROM ({RESPONSE_PAIRS_SQL})
 """
 
 
+def collect_top_up(spark: SparkSession, folder: str) -> DataFrame:
+    """Extend the stored tickers by the vendor's days that they lack, and report what was added."""
+    market = Market(spark, folder)
+    return collect.top_up(Workspace.scratch(spark, market), market.table("vendor_responses"))
+
+
+TOP_UP_SQL = f"""
+WITH {_RESPONSE_TABLES},
+store AS (
+    SELECT ticker, 'ohlcv' AS dataset, trade_date FROM price_bars
+    UNION SELECT ticker, 'investor', trade_date FROM investor_flows
+)
+SELECT ticker, dataset, count(*) AS rows_loaded, min(trade_date) AS first_date, max(trade_date) AS last_date
+FROM loaded SEMI JOIN store USING (ticker, dataset) ANTI JOIN store AS days USING (ticker, dataset, trade_date)
+GROUP BY ALL
+"""
+
+
 def build_ticker_names(spark: SparkSession, folder: str) -> DataFrame:
     """Write the name file for all stored tickers, with the code where no name is known, and read it back."""
     market = Market(spark, folder)

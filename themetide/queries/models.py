@@ -94,6 +94,11 @@ def model_pick_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.pick_backtest(_walk_forward(signals), features.with_labels(signals))
 
 
+def score_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """How often themes really rose at each level of probability, from models that saw only earlier dates."""
+    return evaluation.calibration(model.cross_validate(folds.split_by_date(materialize(training_set(spark, folder)))))
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """How much the surge model relies on each of its six features."""
     rows = materialize(training_set(spark, folder))

@@ -58,6 +58,26 @@ QUALIFY count(*) OVER (PARTITION BY ticker) >= 20 AND trade_date = max(trade_dat
 """
 
 
+def buying_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    """For how many sessions in a row institutions and foreigners have been buying each ticker, for screening."""
+    return indicators.buying_streaks(Market(spark, folder).flows())
+
+
+BUYING_STREAKS_SQL = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY trade_date) AS row_no FROM ({INSTITUTIONAL_RATIO_SQL})
+),
+measured AS (
+    SELECT *, row_no - max(if(net_buying > 0, 0, row_no)) OVER (PARTITION BY ticker ORDER BY trade_date) AS run_days,
+        row_no > max(if(net_buying > 0, 0, row_no)) OVER (PARTITION BY ticker) AS is_open
+    FROM numbered
+)
+SELECT ticker, max(trade_date) AS last_date, count(*) FILTER (is_open) AS streak_days,
+    coalesce(sum(net_buying) FILTER (is_open), 0) AS streak_buying, max(run_days) AS longest_days
+FROM measured GROUP BY ticker
+"""
+
+
 def approx_surge_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated monthly distribution of volume surges, to see how rare the signal threshold is."""
     return breadth.surge_quantiles(ticker_indicators(spark, folder))

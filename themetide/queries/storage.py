@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.operators.audit import audit_store, compare_with_vendor
-from themetide.operators.deliveries import DAY_KEY, arrived_before, split_at
+from themetide.operators import audit
+from themetide.operators.deliveries import DAY_KEY, arrived_before, latest_deliveries, split_at
 from themetide.operators.responses import vendor_deliveries
 from themetide.operators.themes import with_sizes
 from themetide.plans.themes import adopt_cluster_map
@@ -12,7 +12,7 @@ from themetide.queries.collecting import VENDOR_BARS_SQL
 from themetide.queries.stocks import INSTITUTIONAL_RATIO_SQL, LATEST_BARS_SQL, LATEST_FLOWS_SQL
 from themetide.settings import ClusterSettings
 from themetide.sources.market import Market
-from themetide.sources.schemas import BAR_VALUES, BARS_DATASET, INVESTOR_CLASSES
+from themetide.sources.schemas import BAR_VALUES, BARS_DATASET, FLOWS_DATASET, INVESTOR_CLASSES
 from themetide.sources.workspace import Workspace
 
 
@@ -85,7 +85,7 @@ FROM ({LATEST_FLOWS_SQL}) JOIN (
 def store_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every stored ticker's gaps, nulls, halts, late rows and missing flows."""
     market = Market(spark, folder)
-    return audit_store(market.table("price_bars"), market.table("investor_flows"))
+    return audit.audit_store(market.table("price_bars"), market.table("investor_flows"))
 
 
 STORE_AUDIT_SQL = f"""
@@ -118,7 +118,7 @@ FROM bar_facts LEFT JOIN flow_facts USING (ticker)
 def stale_store_check(spark: SparkSession, folder: str) -> DataFrame:
     """The stored tickers that collecting would skip, and whether the vendor now has more or other prices for them."""
     market = Market(spark, folder)
-    return compare_with_vendor(market.bars(), vendor_deliveries(market.table("vendor_responses"), BARS_DATASET))
+    return audit.compare_with_vendor(market.bars(), vendor_deliveries(market.table("vendor_responses"), BARS_DATASET))
 
 
 STALE_TICKERS_SQL = f"""
@@ -133,3 +133,57 @@ FROM ({VENDOR_BARS_SQL}) AS vendor LEFT JOIN ({LATEST_BARS_SQL}) AS store USING
 WHERE ticker IN (SELECT ticker FROM price_bars)
 GROUP BY ticker
 """
+
+
+def price_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored bars that cannot be right as they stand, before they distort returns and correlations."""
+    return audit.price_anomalies(latest_deliveries(Market(spark, folder).table("price_bars")))
+
+
+PRICE_ANOMALIES_SQL = f"""
+WITH moves AS (
+    SELECT *, close_price / last_value(if(close_price > 0, close_price, NULL) IGNORE NULLS) OVER earlier - 1 AS move
+    FROM ({LATEST_BARS_SQL})
+    WINDOW earlier AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+checked AS (
+    SELECT ticker, trade_date,
+        unnest([
+            if(close_price <= 0, 'close_not_positive', NULL),
+            if(volume < 0, 'volume_negative', NULL),
+            if(volume > 0 AND high_price < low_price, 'high_below_low', NULL),
+            if(volume > 0 AND close_price > 0 AND high_price >= low_price
+                AND close_price NOT BETWEEN low_price AND high_price, 'close_outside_range', NULL),
+            if(close_price > 0 AND round(abs(move), 9) > 0.3, 'jump', NULL)
+        ]) AS anomaly,
+        delivery_id, close_price, move
+    FROM moves
+)
+SELECT * FROM checked WHERE anomaly IS NOT NULL
+"""
+
+
+def feed_timeliness(spark: SparkSession, folder: str) -> DataFrame:
+    """How late each month's prices and flows came and were revised, to know how long signals stay provisional."""
+    market = Market(spark, folder)
+    bars, flows = (
+        audit.feed_timeliness(market.table(name)).select(F.lit(dataset).alias("dataset"), "*")
+        for dataset, name in ((BARS_DATASET, "price_bars"), (FLOWS_DATASET, "investor_flows"))
+    )
+    return bars.unionByName(flows)
+
+
+FEED_TIMELINESS_SQL = """
+WITH days AS (
+    SELECT dataset, ticker, trade_date, min(received_at)::DATE AS first_seen, max(received_at)::DATE AS last_seen
+    FROM (
+        SELECT 'ohlcv' AS dataset, ticker, trade_date, received_at FROM price_bars
+        UNION ALL SELECT 'investor', ticker, trade_date, received_at FROM investor_flows
+    )
+    GROUP BY ALL
+)
+SELECT dataset, date_trunc('month', trade_date)::DATE AS month_start, count(*) AS n_days,
+    count(*) FILTER (first_seen > trade_date) AS late_days, count(*) FILTER (last_seen > first_seen) AS revised_days,
+    avg(last_seen - trade_date) AS mean_days_open, max(last_seen - trade_date)::INT AS max_days_open
+FROM days GROUP BY ALL
+"""

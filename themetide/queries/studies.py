@@ -144,6 +144,27 @@ FROM (SELECT *, trading_value / nullif(sum(trading_value) OVER (PARTITION BY wee
 """
 
 
+def theme_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each theme's total return, volatility and deepest fall, to weigh a recommendation against its risk."""
+    return rotation.theme_performance(theme_signals(spark, folder))
+
+
+THEME_PERFORMANCE_SQL = f"""
+WITH held AS (
+    SELECT *, product(1 + cluster_return) OVER (PARTITION BY cluster_id ORDER BY trade_date) AS worth
+    FROM ({CLUSTER_SIGNALS_SQL}) WHERE cluster_return IS NOT NULL
+)
+SELECT cluster_id, count(*) AS n_days, product(1 + cluster_return) - 1 AS total_return,
+    stddev_pop(cluster_return) * sqrt(250) AS volatility, max(drawdown) AS max_drawdown,
+    arg_max(drawdown, trade_date) AS last_drawdown
+FROM (
+    SELECT *, 1 - worth / greatest(max(worth) OVER (PARTITION BY cluster_id ORDER BY trade_date), 1) AS drawdown
+    FROM held
+)
+GROUP BY cluster_id
+"""
+
+
 def rotation_path(spark: SparkSession, folder: str) -> DataFrame:
     """Each week's leading theme, whom it took over from and how long it has led."""
     return rotation.rotation_path(theme_signals(spark, folder))

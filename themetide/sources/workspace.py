@@ -147,3 +147,10 @@ class Workspace:
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named report, and return it as saved."""
         return Table(self.spark, f"{self.folder}/{name}", rows.schema).overwrite(rows)
+
+    def load_report(self, name: str) -> DataFrame:
+        """Any saved Parquet result, by the name of its subfolder."""
+        paths = self.result(name).current_paths()
+        if not paths:
+            raise MissingInput(f"No rows are saved in {self.folder}/{name}.")
+        return self.spark.read.parquet(*paths)
