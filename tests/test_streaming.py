@@ -25,11 +25,11 @@ BARS, FLOWS, BOTH = ["price_bars"], ["investor_flows"], ["price_bars", "investor
 
 
 class Job(NamedTuple):
-    """A stream, its inputs, the table that it saves last in a batch, and how to read each result that it keeps."""
+    """A stream, its inputs, the table whose saving the test interrupts, and how to read each result that it keeps."""
 
     keep: Callable
     feeds: list[str]
-    saved_last: str
+    stopped_at: str
     results: dict[str, Callable] = {}
 
     def run(self, workspace, market):
@@ -62,6 +62,7 @@ JOBS = [
     Job(stocks.keep_intraday_surges, BARS, "intraday_surges", {streams.INTRADAY_SURGES_SQL: reading(stocks.intraday_table)}),
     Job(themes.keep_weekly_flows, FLOWS, "weekly_flows", {streams.WEEKLY_FLOWS_SQL: reading(themes.weekly_flow_table)}),
     ALERTS,
+    ALERTS._replace(stopped_at="signals"),
 ]
 
 
@@ -76,13 +77,13 @@ def rough_batches(folder, name) -> list[list[tuple]]:
 
 
 def run_roughly(job, workspace, folder, landing):
-    """Feed the job three batches with a restart before each, and kill it once just before it ends the second."""
+    """Feed the job three batches with a restart before each, and kill it once in the middle of the second."""
     market = Market(workspace.spark, write_market(landing, theme_members=sql_rows(folder, "FROM theme_members")))
     for number, batch in enumerate(zip(*(rough_batches(folder, name) for name in job.feeds))):
         for name, rows in zip(job.feeds, batch):
             land(landing, name, rows)
         if number == 1:
-            with stop_before_save(job.saved_last), pytest.raises(StreamingQueryException, match="Stopped"):
+            with stop_before_save(job.stopped_at), pytest.raises(StreamingQueryException, match="Stopped"):
                 job.run(workspace, market)
         job.run(workspace, market)
 

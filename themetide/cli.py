@@ -13,8 +13,9 @@ from themetide.errors import ThemetideError
 from themetide.operators.responses import judge_responses
 from themetide.plans import collect, full_run, training
 from themetide.plans.dashboard import build_dashboard
+from themetide.plans.refresh import refresh_signals
 from themetide.plans.replay import replay_history
-from themetide.plans.signals import build_signals, refresh_signals
+from themetide.plans.signals import build_signals
 from themetide.plans.themes import adopt_cluster_map, cluster
 from themetide.queries import all_queries
 from themetide.session import start_session

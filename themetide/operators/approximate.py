@@ -41,11 +41,17 @@ def hashing_plan(n_tickers: int, bucket_rows: int, min_correlation: float, miss_
     return n_bits, 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
 
+def _is_crowd(series: DataFrame, min_copies: float) -> Column:
+    """Whether more than that many tickers have this very series, as all do that have stopped trading."""
+    fingerprint = F.xxhash64("series")
+    crowds = series.groupBy(fingerprint).count().where(F.col("count") > min_copies).collect()
+    return fingerprint.isin([row[0] for row in crowds])
+
+
 def _hashed_pairs(
-    series: DataFrame, n_tickers: int, link: StrongLink, bucket_rows: int, miss_rate: float, tiling: Tiling
+    series: DataFrame, n_tickers: int, n_bits: int, n_bands: int, link: StrongLink, tiling: Tiling
 ) -> DataFrame:
     """Strong pairs among gap-free series that share a bucket of random-hyperplane hashes (Charikar, 2002)."""
-    n_bits, n_bands = hashing_plan(n_tickers, bucket_rows, link.min_correlation, miss_rate)
 
     @F.arrow_udf("array<int>")
     def buckets_of(values: pa.Array) -> pa.Array:
@@ -82,24 +88,27 @@ def approx_correlated_pairs(
 ) -> DataFrame:
     """Strongly correlated pairs with their true values. One right at the threshold is missed with ``miss_rate``.
 
-    Hashes describe whole series, so tickers with gaps are compared with all others directly and miss nothing.
+    Two kinds of ticker are compared with all others directly, and miss nothing: those with gaps, because hashes
+    describe whole series, and large crowds of copies, which would meet again in every band. There are fewer such
+    crowds than bands.
     """
+    n_bits, n_bands = hashing_plan(residuals.n_tickers, bucket_rows, link.min_correlation, miss_rate)
     n_known = F.size(F.array_compact("series"))
-    series = ticker_series(residuals).withColumn("has_gaps", n_known < F.size("series"))
-    series = materialize(series.where(n_known >= link.min_dates))
-    n_gappy, n_whole = series.agg(F.count_if("has_gaps"), F.count_if(~F.col("has_gaps"))).first()
-    whole = series.where(~F.col("has_gaps"))
-    pairs = _hashed_pairs(whole, n_whole, link, bucket_rows, miss_rate, tiling)
-    if not n_gappy:
+    series = materialize(ticker_series(residuals).where(n_known >= link.min_dates))
+    is_direct = (n_known < F.size("series")) | _is_crowd(series, 2 * residuals.n_tickers / n_bands)
+    n_direct, n_hashed = series.agg(F.count_if(is_direct), F.count_if(~is_direct)).first()
+    hashed = series.where(~is_direct)
+    pairs = _hashed_pairs(hashed, n_hashed, n_bits, n_bands, link, tiling)
+    if not n_direct:
         return pairs
 
     def strong_pairs(tile: Tile) -> Iterator[dict]:
         tile = tile.correlate()
         yield pair_columns(tile, link.cells(tile))
 
-    gappy = tiling.scatter(series.where("has_gaps"), n_gappy, "ticker")
-    with_whole = map_tiles_between(gappy, tiling.scatter(whole, n_whole, "ticker"), strong_pairs, PAIR_SCHEMA)
-    return pairs.unionByName(with_whole).unionByName(map_tiles(gappy, strong_pairs, PAIR_SCHEMA))
+    direct = tiling.scatter(series.where(is_direct), n_direct, "ticker")
+    with_hashed = map_tiles_between(direct, tiling.scatter(hashed, n_hashed, "ticker"), strong_pairs, PAIR_SCHEMA)
+    return pairs.unionByName(with_hashed).unionByName(map_tiles(direct, strong_pairs, PAIR_SCHEMA))
 
 
 def _seed_themes(residuals: Residuals, n_clusters: int, n_seeds: int) -> DataFrame:

@@ -52,19 +52,20 @@ def label_distribution(training: DataFrame) -> DataFrame:
 def latest_features(signals: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """One row per theme: the last known value of each signal, and its mean over the theme's last rows.
 
-    Unlike in training, gaps are skipped, so that every theme can be scored. A feature without any value is null.
+    Unlike in training, gaps are skipped, so that every theme can be scored. A feature without any value is null. Both
+    halves shrink to a few rows per theme before the shuffle.
     """
-    newest_first = Window.partitionBy("cluster_id").orderBy(F.desc("trade_date"))
-    recent = F.col("age") <= settings.feature_window
-    return (
-        signals.withColumn("age", F.row_number().over(newest_first))
+    age = F.row_number().over(Window.partitionBy("cluster_id").orderBy(F.desc("trade_date")))
+    latest = signals.groupBy("cluster_id").agg(
+        F.max("trade_date").alias("last_date"), *(latest_known(base).alias(base) for base in MOVING_AVERAGES)
+    )
+    means = (
+        signals.withColumn("age", age)
+        .where(F.col("age") <= settings.feature_window)
         .groupBy("cluster_id")
-        .agg(
-            F.max("trade_date").alias("last_date"),
-            *(latest_known(base).alias(base) for base in MOVING_AVERAGES),
-            *(F.avg(F.when(recent, F.col(base))).alias(name) for base, name in MOVING_AVERAGES.items()),
-        )
+        .agg(*(F.avg(base).alias(name) for base, name in MOVING_AVERAGES.items()))
     )
+    return latest.join(means, "cluster_id")
 
 
 def scoring_features(signals: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from themetide.operators import signals
 from themetide.operators.deliveries import split_at
-from themetide.plans.signals import refresh_signals
+from themetide.plans.refresh import refresh_signals
 from themetide.queries._stages import workspace_with_signals
 from themetide.queries.stocks import INSTITUTIONAL_RATIO_SQL, TICKER_INDICATORS_SQL
 from themetide.sources.market import Market

@@ -8,23 +8,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from themetide.functions.dates import quarter_start
 from themetide.sources.frames import broadcast_if_small, empty_frame
 from themetide.sources.scratch import materialize
 from themetide.sources.versions import VersionedFolder
 
 _PARTITION = "quarter"
 
-
-def quarter_start(day: date) -> date:
-    return date(day.year, day.month - (day.month - 1) % 3, 1)
+# The first days of some quarters, or None for the whole table.
+Quarters = Collection[date] | None
 
 
 def _quarter_of(part: str) -> date:
     return date.fromisoformat(part.rpartition("=")[2])
 
 
+def _within(parts: Iterable[str], quarters: Quarters) -> list[str]:
+    return [part for part in parts if quarters is None or _quarter_of(part) in quarters]
+
+
 class Table:
-    """With ``dated_by``, rows are filed by the quarter of that date column, and a change rewrites only its quarters."""
+    """With ``dated_by``, rows are filed by the quarter of that column, and a change rewrites only its own quarters."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, dated_by: str | None = None):
         self.spark = spark
@@ -55,6 +59,14 @@ class Table:
         self.folder.publish(before, written)
         return self._scan(written)
 
+    def overwrite_from(self, start: date | None, rows: DataFrame) -> None:
+        """Replace the rows from that date on, or all rows."""
+        if start is None:
+            self.overwrite(rows)
+            return
+        quarters = {first for first in map(_quarter_of, self.folder.current().parts) if first >= quarter_start(start)}
+        self.rewrite(lambda stored: stored.where(F.col(self.dated_by) < start).unionByName(rows), quarters)
+
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added ones as saved."""
         before, written = self.folder.current(), self._write(rows)
@@ -62,54 +74,61 @@ class Table:
             self.folder.publish(before, [*before.parts, *written])
         return self._scan(written)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], quarters: Collection[date] | None = None) -> None:
-        """Replace the rows of the given quarters, or all rows, by what ``change`` makes of them."""
+    def rewrite(self, change: Callable[[DataFrame], DataFrame], quarters: Quarters = None) -> None:
+        """Replace the rows of the given quarters by what ``change`` makes of them. It may add rows to any quarter."""
         before = self.folder.current()
-        touched = {part for part in before.parts if quarters is None or _quarter_of(part) in quarters}
-        written = self._write(change(self._scan(sorted(touched))))
+        touched = _within(before.parts, quarters)
+        written = self._write(change(self._scan(touched)))
         self.folder.publish(before, [*(part for part in before.parts if part not in touched), *written])
 
-    def merge(self, batch: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Pool the batch with the stored rows of its quarters, and store what ``resolve`` keeps of them."""
-        quarters = self.quarters_of(batch) if self.dated_by and self.exists() else None
-        self.rewrite(lambda stored: resolve(stored.unionByName(batch)), quarters)
-
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Remove the stored rows that equal one of the materialized ``keys`` in its columns, and add ``rows``.
-
-        Only quarters that lose a row are rewritten, so rows with new keys are simply appended.
-        """
-        on, keys = keys.columns, broadcast_if_small(keys)
-        quarters = self.quarters_of(self.read().join(keys, on, "left_semi")) if self.dated_by else None
-        self.rewrite(lambda stored: stored.join(keys, on, "left_anti").unionByName(rows), quarters)
+        """Remove the stored rows that equal one of the materialized ``keys`` in its columns, and add ``rows``."""
+        keys = broadcast_if_small(keys)
+        self._swap(keys, rows, self._quarters_of(self._matching(keys)))
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows in place of the stored ones with the same key."""
-        if not self.exists():
+        if self.exists():
+            rows = materialize(rows)
+            self.replace(rows.select(*key), rows)
+        else:
             self.overwrite(rows)
+
+    def merge(self, batch: DataFrame, key: list[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Let ``resolve`` reduce the batch and the stored rows with its keys to one row per key, and store that.
+
+        A batch that changes no row writes nothing.
+        """
+        if not self.exists():
+            self.overwrite(resolve(batch))
             return
-        rows = materialize(rows.select(*self.columns))
-        if not rows.isEmpty():
-            self.replace(rows.select(*key), rows)
+        offered = materialize(resolve(batch))
+        stored = materialize(self._matching(broadcast_if_small(offered.select(*key))))
+        changed = materialize(resolve(stored.unionByName(offered)).select(*stored.columns).subtract(stored))
+        if not changed.isEmpty():
+            keys = broadcast_if_small(changed.select(*key))
+            self._swap(keys, changed, self._quarters_of(stored.join(keys, key, "left_semi")))
 
     def compact(self) -> None:
         """Rewrite the quarters that appends have left in several pieces."""
-        parts = self.folder.current().parts
-        scattered = {first for first, n in Counter(map(_quarter_of, parts)).items() if n > 1} if self.dated_by else None
-        if scattered or (scattered is None and len(parts) > 1):
+        pieces = Counter(map(_quarter_of, self.folder.current().parts))
+        if scattered := {first for first, n_pieces in pieces.items() if n_pieces > 1}:
             self.rewrite(lambda stored: stored, scattered)
 
-    def quarters_since(self, day: date) -> set[date]:
-        """The first days of the stored quarters that may hold that day or later ones."""
-        return {first for first in map(_quarter_of, self.folder.current().parts) if first >= quarter_start(day)}
+    def _matching(self, keys: DataFrame) -> DataFrame:
+        quarters = self._quarters_of(keys) if self.dated_by in keys.columns else None
+        return self._scan(_within(self.folder.current().parts, quarters)).join(keys, keys.columns, "left_semi")
 
-    def quarters_of(self, rows: DataFrame) -> set[date]:
-        """The first days of the quarters under which these rows would be filed."""
-        return {row[0] for row in rows.select(self._quarter()).distinct().collect()}
+    def _swap(self, keys: DataFrame, rows: DataFrame, losing_rows: Quarters) -> None:
+        """Only the quarters that lose a row are rewritten, so rows with new keys are simply appended."""
+        self.rewrite(lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows), losing_rows)
 
     def _quarter(self) -> Column:
         return F.trunc(self.dated_by, "quarter")
 
+    def _quarters_of(self, rows: DataFrame) -> Quarters:
+        return {row[0] for row in rows.select(self._quarter()).distinct().collect()} if self.dated_by else None
+
     def _scan(self, parts: Iterable[str]) -> DataFrame:
         paths = [f"{self.folder.path}/{part}" for part in parts]
         return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)

@@ -91,6 +91,11 @@ class VersionedFolder(Folder):
         write(f"{self.path}/{part}")
         self.publish(before, [part])
 
+    def clear(self) -> None:
+        """Put a version without any data in force."""
+        if (before := self.current()).parts:
+            self.publish(before, [])
+
     def current_paths(self) -> list[str]:
         return [f"{self.path}/{part}" for part in self.current().parts]
 

@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.errors import MissingInput
-from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER, UNANALYSED_PRICES, current_days, latest_deliveries
+from themetide.operators.deliveries import DAY_KEY, UNANALYSED_PRICES, current_days, latest_deliveries
 from themetide.operators.model import SurgeModel
 from themetide.settings import ModelSettings
 from themetide.sources import csv_files, schemas
-from themetide.sources.frames import broadcast_if_small, empty_frame
+from themetide.sources.frames import empty_frame
 from themetide.sources.market import Market
-from themetide.sources.scratch import materialize, scratch_folder
+from themetide.sources.scratch import scratch_folder
 from themetide.sources.table import Table
 from themetide.sources.versions import Folder, VersionedFolder
 
@@ -41,15 +41,7 @@ class DeliveryStore:
 
     def merge(self, deliveries: DataFrame) -> None:
         """Take in new, late and corrected deliveries. The latest wins, so order and replays do not matter."""
-        offered = latest_deliveries(deliveries)
-        self.table.upsert(self._newer_than_stored(materialize(offered)) if self.table.exists() else offered, DAY_KEY)
-
-    def _newer_than_stored(self, offered: DataFrame) -> DataFrame:
-        """A small batch is checked where the stored rows lie, without shuffling them."""
-        order = F.struct(*DELIVERY_ORDER)
-        stored = self.table.read(*offered.agg(F.min("trade_date"), F.max("trade_date")).first())
-        offers = broadcast_if_small(offered.select(*DAY_KEY, order.alias("offer")))
-        return offered.join(stored.join(offers, DAY_KEY).where(order >= F.col("offer")), DAY_KEY, "left_anti")
+        self.table.merge(deliveries, DAY_KEY, latest_deliveries)
 
 
 class Workspace:
@@ -107,6 +99,10 @@ class Workspace:
     def signals(self) -> Table:
         return self.table("signals", schemas.SIGNALS, "trade_date")
 
+    @cached_property
+    def first_days(self) -> Table:
+        return self.table("first_days", "ticker string, first_bar date, first_flow date")
+
     def _saved(self, name: str, made_by: str) -> list[str]:
         result = self.result(name)
         if not result.current().number:

@@ -13,7 +13,7 @@ from themetide.operators.indicators import (
     ticker_snapshot,
     trading_value,
 )
-from themetide.plans.signals import bars_with_warm_up
+from themetide.plans.refresh import bars_with_warm_up, earliest_since, first_days, not_redone, take_stock
 from themetide.session import run_side_by_side
 from themetide.settings import SignalSettings
 from themetide.sources.frames import broadcast_if_small
@@ -45,7 +45,7 @@ def keep_snapshot(workspace: Workspace, bar_feed: DataFrame, settings: SignalSet
     window = settings.surge_window
 
     def apply(batch: DataFrame) -> None:
-        recent.merge(batch, lambda pooled: last_bars(latest_deliveries(pooled), snapshot_depth(window)))
+        recent.rewrite(lambda stored: last_bars(latest_deliveries(stored.unionByName(batch)), snapshot_depth(window)))
         snapshot_table(workspace).overwrite(ticker_snapshot(recent.read(), window))
 
     return on_each_batch(workspace, "snapshot", bar_feed.select(*recent.columns), apply)
@@ -75,7 +75,7 @@ def keep_pairs(workspace: Workspace, bar_feed: DataFrame, flow_feed: DataFrame)
 
     bars = side(bar_feed, "bar", trading_value().alias("trading_value"))
     both = bars.unionByName(side(flow_feed, "flow", net_buying().alias("net_buying")), allowMissingColumns=True)
-    return on_each_batch(workspace, "pairs", both, lambda batch: paired_table(workspace).merge(batch, pair_up))
+    return on_each_batch(workspace, "pairs", both, lambda batch: paired_table(workspace).merge(batch, DAY_KEY, pair_up))
 
 
 def intraday_table(workspace: Workspace) -> Table:
@@ -94,21 +94,19 @@ def keep_intraday_surges(
     flags = intraday_table(workspace)
 
     def apply(batch: DataFrame) -> None:
-        scope = materialize(batch.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-        (earliest,) = scope.agg(F.min("since")).first()
-        if earliest is None:
+        delivered = materialize(batch.groupBy("ticker").agg(F.min("trade_date").alias("since")))
+        start = earliest_since(delivered)
+        if start is None:
             return
+        take_stock(workspace)
         # A repeated batch appends copies, which change no flag.
         run_side_by_side(workspace.spark, [lambda: volumes.append(batch), lambda: workspace.bars.merge(batch)])
+        firsts = workspace.first_days.overwrite(first_days(workspace, start))
 
-        scope = broadcast_if_small(scope)
-        due = volumes.read(earliest).join(scope, "ticker").where(F.col("trade_date") >= F.col("since"))
-        bars = bars_with_warm_up(workspace.bars, scope, earliest, settings.surge_window - 1)
-
-        def updated(saved: DataFrame) -> DataFrame:
-            replaced = (saved.ticker == scope.ticker) & (saved.trade_date >= scope.since)
-            return saved.join(scope, replaced, "left_anti").unionByName(intraday_surges(due, bars, settings))
-
-        flags.rewrite(updated, flags.quarters_since(earliest))
+        scope = broadcast_if_small(delivered.join(firsts, "ticker"))
+        due = volumes.read(start).join(scope, "ticker").where(F.col("trade_date") >= F.col("since"))
+        bars = bars_with_warm_up(workspace.bars, scope, start, settings.surge_window - 1)
+        kept = not_redone(flags.read(start), scope, "ticker")
+        flags.overwrite_from(start, kept.unionByName(intraday_surges(due, bars, settings)))
 
     return on_each_batch(workspace, "intraday", bar_feed, apply)

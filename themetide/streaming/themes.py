@@ -1,6 +1,7 @@
 """Live tables about themes. The cluster map stays fixed while a stream runs."""
 
-from datetime import timedelta
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from themetide.operators.deliveries import DAY_KEY
 from themetide.operators.features import FEATURES, scoring_features
 from themetide.operators.rotation import THEME_WEEK, weekly_flows, with_theme_week
 from themetide.operators.signals import THEME_DAY
-from themetide.plans.signals import refresh_signals
+from themetide.plans.refresh import refresh_signals
 from themetide.settings import SignalSettings
 from themetide.sources.frames import broadcast_if_small
 from themetide.sources.schemas import INVESTOR_CLASSES
@@ -48,12 +49,12 @@ def keep_weekly_flows(workspace: Workspace, flow_feed: DataFrame, members: DataF
 
 def alert_log(workspace: Workspace) -> Table:
     """Every time an alert was 'raised' or 'withdrawn'. ``revision`` counts the events of one theme-day."""
-    schema = f"cluster_id bigint, trade_date date, revision int, event string, {_doubles(_ALERT_VALUES)}, logged_at timestamp"
-    return workspace.table("alert_log", schema)
+    event = "cluster_id bigint, trade_date date, revision int, event string, logged_at timestamp"
+    return workspace.table("alert_log", f"{event}, {_doubles(_ALERT_VALUES)}", "trade_date")
 
 
-def _last_events(workspace: Workspace) -> DataFrame:
-    events = alert_log(workspace).read().groupBy(*THEME_DAY)
+def _last_events(workspace: Workspace, start: date | None = None) -> DataFrame:
+    events = alert_log(workspace).read(start).groupBy(*THEME_DAY)
     return events.agg(F.max("revision").alias("revision"), (F.max_by("event", "revision") == "raised").alias("stands"))
 
 
@@ -63,10 +64,10 @@ def standing_alerts(workspace: Workspace) -> DataFrame:
     return workspace.signals.read().join(standing, THEME_DAY, "left_semi").select(*THEME_DAY, *_ALERT_VALUES)
 
 
-def _log_alert_changes(workspace: Workspace) -> None:
+def _log_alert_changes(workspace: Workspace, start: date | None, signals: DataFrame) -> None:
     """Log the difference between what fires and what stands. Run twice, it finds none the second time."""
-    firing = workspace.signals.read().where("combined_signal")
-    compared = firing.join(_last_events(workspace), THEME_DAY, "full").fillna(False).fillna(0, ["revision"])
+    firing = signals.where("combined_signal")
+    compared = firing.join(_last_events(workspace, start), THEME_DAY, "full").fillna(False).fillna(0, ["revision"])
     events = compared.where(F.col("combined_signal") != F.col("stands")).withColumns(
         {
             "revision": F.col("revision") + 1,
@@ -87,8 +88,7 @@ def keep_alerts(
     """Keep bars, flows and signals; raise an alert when a combined signal fires and withdraw it if data undoes it."""
 
     def apply(bars: DataFrame, flows: DataFrame) -> None:
-        refresh_signals(workspace, members, bars, flows, settings)
-        _log_alert_changes(workspace)
+        refresh_signals(workspace, members, bars, flows, settings, partial(_log_alert_changes, workspace))
 
     return on_each_batch_of_both(workspace, "alerts", bar_feed, flow_feed, apply)
 
