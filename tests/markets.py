@@ -11,7 +11,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from themetide.operators.panel import Residuals, market_residuals
 from themetide.sources import schemas
+from themetide.sources.market import Market
 
 BAR_HEADER = "날짜,시가,고가,저가,종가,거래량"
 FLOW_HEADER = "날짜,기관합계,외국인합계,기타법인,개인"
@@ -74,6 +76,10 @@ def flow(ticker: str, number: int, *amounts: int | None, days_late: float = 0) -
     return Flow(_next_id(), ticker, session(number), *amounts, _evening(number, days_late))
 
 
+def redelivered(row: Bar | Flow, later: timedelta, **changes: int) -> Bar | Flow:
+    return row._replace(delivery_id=_next_id(), received_at=row.received_at + later, **changes)
+
+
 def response(number: int, ticker: str, dataset: str, payload: str | None, error: str | None = None, hour: int = 0):
     return number, ticker, dataset, datetime(2025, 1, 9) + timedelta(hours=hour), error, payload
 
@@ -122,6 +128,21 @@ def closes_from(returns: np.ndarray, start: int = 1_000_000) -> list[int]:
     return np.rint(start * np.cumprod(1 + returns)).astype(int).tolist()
 
 
+def market_of(folder: Path, returns: Mapping[str, np.ndarray]) -> str:
+    """A market in which every ticker trades up to the last session, so that shorter series start later."""
+    longest = max(map(len, returns.values()))
+    bars = [
+        bar(ticker, number, close)
+        for ticker, series in returns.items()
+        for number, close in enumerate(closes_from(series), start=longest - len(series))
+    ]
+    return write_market(folder, price_bars=bars)
+
+
+def residuals_of(spark: SparkSession, folder: str) -> Residuals:
+    return market_residuals(Market(spark, folder).bars())
+
+
 PLANTED_THEMES = {f"{theme}{member:05d}": theme for theme in range(5) for member in range(6)}
 PLANTED_SESSIONS = 260
 
@@ -193,7 +214,7 @@ def _awkward_bars(random: np.random.Generator) -> list[Bar]:
                 bars.append(bar(ticker, number, close, None if chance < 0.025 else volume, 50 * (chance < 0.05)))
     polled = [row for row in bars if row.ticker == "005930" and row.volume]
     bars += [
-        row._replace(delivery_id=_next_id(), volume=row.volume // poll, received_at=row.received_at - poll * timedelta(minutes=9))
+        redelivered(row, timedelta(minutes=-9 * poll), volume=row.volume // poll)
         for row in polled
         for poll in range(1, 16)
     ]
@@ -217,7 +238,7 @@ def _with_corrections(random: np.random.Generator, rows: list, column: str) -> l
     """Add exact copies, and corrections that come in the same instant or months later; then shuffle."""
     chosen = [rows[place] for place in random.choice(len(rows), 120, replace=False)]
     corrections = [
-        row._replace(delivery_id=_next_id(), received_at=row.received_at + timedelta(place % 3 * 80), **{column: 97 * place})
+        redelivered(row, timedelta(days=place % 3 * 80), **{column: 97 * place})
         for place, row in enumerate(chosen[:80])
     ]
     rows = rows + corrections + chosen[60:]

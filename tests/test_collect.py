@@ -80,7 +80,8 @@ def test_failures_are_reported_and_retried_while_stored_pairs_are_left_alone(spa
     assert statuses(spark, workspace, "AB", responses) == first | {"A investor": "skipped"}
     assert [store.table.folder.current() for store in workspace.stores.values()] == versions
 
-    assert statuses(spark, workspace, "B", [*responses, response(6, "B", "investor", FLOWS, hour=2)])["B investor"] == "loaded"
+    repaired = [*responses, response(6, "B", "investor", FLOWS, hour=2)]
+    assert statuses(spark, workspace, "B", repaired)["B investor"] == "loaded"
     expected = [("A", "ohlcv", stored.delivery_id, 1), ("A", "investor", 2, 1), ("B", "investor", 6, 1)]
     assert_rows(stored_pairs(workspace), expected)
 
@@ -103,5 +104,6 @@ def test_only_the_history_range_is_stored(spark, workspace):
 def test_the_quarantine_holds_each_response_once_with_its_evidence(spark, workspace):
     failed = response(1, "A", "unknown dataset", "partial", error="reset\nby peer")
     for _ in range(2):
-        held = quarantine(workspace, judge_responses(responses_frame(spark, [failed, failed, response(2, "A", "ohlcv", BARS)])))
+        responses = responses_frame(spark, [failed, failed, response(2, "A", "ohlcv", BARS)])
+        held = quarantine(workspace, judge_responses(responses))
         assert_rows(held, [(*failed, "failed", None)])

@@ -5,7 +5,7 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.markets import bar, bars_frame, frame, session
+from tests.markets import bar, bars_frame, frame, market_of, residuals_of, session
 from themetide.errors import NotEnoughData
 from themetide.operators import approximate, components, correlation, panel, rotation, theme_quality
 from themetide.operators.signals import cluster_signals
@@ -19,10 +19,6 @@ SELECT * EXCLUDE (distance) FROM ({correlations.PAIRWISE_CORRELATION_SQL}) WHERE
 """
 
 
-def residuals_of(spark, folder):
-    return panel.market_residuals(Market(spark, folder).bars())
-
-
 def test_gaps_return_zero_and_late_listings_nothing(spark):
     bars = [bar("A", 0, 100), bar("A", 2, 110), bar("B", 1, 50), bar("B", 2, 0), bar("B", 3, 55)]
     assert_rows(
@@ -96,6 +92,13 @@ def test_hashing_with_many_small_buckets(spark, folder):
     assert_nearly_all_strong_pairs(found, folder)
 
 
+def test_a_crowd_of_copies_is_paired_once(spark, tmp_path):
+    random = np.random.default_rng(5)
+    folder = market_of(tmp_path, {f"{n:06d}": random.normal(0, 0.02, 61) * (n % 3 > 0) for n in range(45)})
+    found = approximate.approx_correlated_pairs(residuals_of(spark, folder), bucket_rows=2, tiling=SMALL_TILES)
+    assert_matches_sql(found, folder, STRONG_PAIRS_SQL)
+
+
 def assert_nearly_as_coherent(found, folder):
     tickers, distances = brute_force.distance_matrix(folder)
     named, ids, sizes = zip(*sorted(rows_of(found)))
@@ -114,7 +117,16 @@ def test_approximate_themes_grown_from_seeds_do_not_depend_on_the_partitioning(s
     found = themes.approx_theme_clusters(spark, large_folder)
     assert_nearly_as_coherent(found, large_folder)
     reshuffled = panel.market_residuals(Market(spark, large_folder).bars().repartition(5))
-    assert_rows(approximate.approx_themes(panel.Residuals(reshuffled.returns.repartition(3), reshuffled.lookbacks)), found)
+    repacked = panel.Residuals(reshuffled.returns.repartition(3), reshuffled.lookbacks)
+    assert_rows(approximate.approx_themes(repacked), found)
+
+
+def test_approximate_themes_do_not_cut_up_large_themes(spark, tmp_path):
+    random = np.random.default_rng(4)
+    factors = random.normal(0, 0.01, (4, 61))
+    returns = {f"{n:06d}": factors[n % 4] * (n >= 12) + random.normal(0, 0.02, 61) for n in range(600)}
+    folder = market_of(tmp_path, returns)
+    assert_nearly_as_coherent(approximate.approx_themes(residuals_of(spark, folder), n_seeds=48), folder)
 
 
 def test_approximate_themes_need_enough_tickers(spark):

@@ -36,12 +36,14 @@ def test_the_label_sums_the_next_five_returns(spark):
 
 @pytest.mark.parametrize("drop_unlabeled, kept", [(False, [4, *range(10, 17)]), (True, [10, 11])])
 def test_training_needs_five_values_in_a_row(spark, drop_unlabeled, kept):
-    rows = features.training_set(signals_with(spark, [1.0] * 5 + [None] + [1.0] * 11), ModelSettings(drop_unlabeled=drop_unlabeled))
+    signals = signals_with(spark, [1.0] * 5 + [None] + [1.0] * 11)
+    rows = features.training_set(signals, ModelSettings(drop_unlabeled=drop_unlabeled))
     assert_rows(rows.select("trade_date"), [(session(number),) for number in kept])
 
 
 @pytest.mark.parametrize(
-    "values, latest, mean", [([9.0, 1.0, 2.0, 3.0, 4.0, None], 4.0, 2.5), ([7.0] + [None] * 5, 7.0, 0.0), ([None], 0.0, 0.0)]
+    "values, latest, mean",
+    [([9.0, 1.0, 2.0, 3.0, 4.0, None], 4.0, 2.5), ([7.0] + [None] * 5, 7.0, 0.0), ([None], 0.0, 0.0)],
 )
 def test_scoring_skips_gaps(spark, values, latest, mean):
     expected = (1, session(len(values) - 1), *[latest] * 3, *[mean] * 3)
@@ -55,13 +57,16 @@ def test_weights_give_each_label_the_same_mass(spark):
 
 
 def test_folds_by_position_give_the_remainder_to_the_first_training_set(spark):
-    split = folds.split_by_position(labelled(spark, [(theme, number, int(theme == 9)) for theme in (9, -1) for number in range(10)]))
-    assert [(fold.train_end, fold.validated) for fold in split.folds] == [(at, range(at, at + 3)) for at in (5, 8, 11, 14, 17)]
+    rows = [(theme, number, int(theme == 9)) for theme in (9, -1) for number in range(10)]
+    split = folds.split_by_position(labelled(spark, rows))
+    expected = [(start, range(start, start + 3)) for start in (5, 8, 11, 14, 17)]
+    assert [(fold.train_end, fold.validated) for fold in split.folds] == expected
     assert [fold.number for fold in split.fittable_folds] == [3, 4, 5]
 
 
 def test_folds_by_date_leave_out_the_days_whose_label_looks_into_the_validation(spark):
-    rows = folds.fold_rows(folds.split_by_date(labelled(spark, [(theme, number, 0) for theme in (1, 2) for number in range(18)])))
+    training = labelled(spark, [(theme, number, 0) for theme in (1, 2) for number in range(18)])
+    rows = folds.fold_rows(folds.split_by_date(training))
     spans = rows.groupBy("fold", "fold_role").agg(F.min("trade_date"), F.max("trade_date")).where("fold in (1, 5)")
     expected = [(1, "validate", 3, 5), (5, "train", 0, 9), (5, "validate", 15, 17)]
     assert_rows(spans, [(fold, role, session(first), session(last)) for fold, role, first, last in expected])
@@ -89,7 +94,8 @@ def test_a_class_that_is_never_predicted_or_never_true_scores_zero(spark):
 
 
 def test_the_heatmap_keeps_empty_weeks(spark):
-    days = [(7, date(2024, 1, 5), 1.0), (7, date(2024, 1, 7), 3.0), (7, date(2024, 1, 15), 4.0), (8, date(2024, 3, 1), None)]
+    days = [(7, date(2024, 1, day), surge) for day, surge in [(5, 1.0), (7, 3.0), (15, 4.0)]]
+    days.append((8, date(2024, 3, 1), None))
     heatmap = weekly_heatmap(frame(spark, days, "cluster_id bigint, trade_date date, trading_value_surge double"))
     assert_rows(heatmap, [(7, date(2024, 1, day), "클러스터 7", surge) for day, surge in [(7, 2.0), (14, None), (21, 4.0)]])
 

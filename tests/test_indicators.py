@@ -27,7 +27,8 @@ def test_the_latest_delivery_replaces_the_others_whole(spark):
 
 
 def test_a_surge_needs_twenty_values_and_some_volume(spark):
-    bars = with_volumes("A", [100] * 19 + [300]) + with_volumes("halted", [0] * 20) + with_volumes("gap", [None] + [1] * 20)
+    bars = with_volumes("A", [100] * 19 + [300])
+    bars += with_volumes("halted", [0] * 20) + with_volumes("gap", [None] + [1] * 20)
     surges = ticker_indicators(bars_frame(spark, bars)).select("ticker", "trade_date", "volume_surge").dropna()
     assert_rows(surges, [("A", session(19), 300 / 110), ("gap", session(20), 1.0)])
 
@@ -52,7 +53,8 @@ def test_returns_count_rows_and_carry_nothing_forward(spark):
     ],
 )
 def test_institutional_ratio(spark, amounts, expected):
-    assert_rows(institutional_ratio(flows_frame(spark, [flow("A", 0, *amounts)])).drop("ticker", "trade_date"), expected)
+    ratios = institutional_ratio(flows_frame(spark, [flow("A", 0, *amounts)]))
+    assert_rows(ratios.drop("ticker", "trade_date"), expected)
 
 
 def test_a_snapshot_describes_the_last_bar_even_if_that_is_null(spark):
@@ -70,7 +72,13 @@ def test_price_anomalies(spark):
         bar("A", 5, 65)._replace(high_price=64, low_price=60),
         bar("A", 6, None, volume=-1),
     ]
-    found = [(2, "close_not_positive"), (4, "high_below_low"), (4, "jump"), (5, "close_outside_range"), (6, "volume_negative")]
+    found = [
+        (2, "close_not_positive"),
+        (4, "high_below_low"),
+        (4, "jump"),
+        (5, "close_outside_range"),
+        (6, "volume_negative"),
+    ]
     anomalies = price_anomalies(bars_frame(spark, bars)).select("trade_date", "anomaly")
     assert_rows(anomalies, [(session(number), anomaly) for number, anomaly in found])
 

@@ -12,7 +12,8 @@ from themetide.functions.matrices import Groups, lowest_cells, pearson, rolling_
 
 # Few distinct values make constant stretches common; the outlier invites cancellation.
 VALUES = [0.0, 0.1, 0.3, -0.2, 0.100001, 5000.0]
-blocks = arrays(float, st.tuples(st.integers(1, 6), st.just(5)), elements=st.sampled_from([*VALUES, np.nan]), fill=st.nothing())
+shapes = st.tuples(st.integers(1, 6), st.just(5))
+blocks = arrays(float, shapes, elements=st.sampled_from([*VALUES, np.nan]), fill=st.nothing())
 histories = arrays(float, 12, elements=st.sampled_from(VALUES))
 repeatable = settings(deadline=None, derandomize=True, max_examples=300)
 
@@ -50,7 +51,8 @@ def test_group_sums_equal_the_sums_of_their_pairs(x, y):
 @repeatable
 @given(histories, histories, st.integers(2, 14))
 def test_rolling_pearson(x, y, window):
-    expected = [exact_pearson(x[:end][-window:], y[:end][-window:]) if end >= window else np.nan for end in range(1, 13)]
+    full = [exact_pearson(x[end - window : end], y[end - window : end]) for end in range(window, len(x) + 1)]
+    expected = [np.nan] * (len(x) - len(full)) + full
     np.testing.assert_allclose(rolling_pearson(x, y, window), expected, rtol=0, atol=1e-9)
 
 

@@ -109,7 +109,8 @@ def test_importance_goes_to_the_only_feature_that_varies(training):
     rows = training.withColumns({name: F.lit(1.0) for name in FEATURES if name != "surge_ma5"})
     means = dict(rows.groupBy("label").avg("surge_ma5").collect())
     idle = [(name, 1.0, 1.0, 0.0, rank) for rank, name in enumerate(sorted(set(FEATURES) - {"surge_ma5"}), start=2)]
-    assert_rows(feature_importance(rows, fit_model(rows, FEW_TREES)), [("surge_ma5", means[1], means[0], 1.0, 1), *idle])
+    found = feature_importance(rows, fit_model(rows, FEW_TREES))
+    assert_rows(found, [("surge_ma5", means[1], means[0], 1.0, 1), *idle])
 
 
 def test_features_that_say_nothing_give_even_odds(training):

@@ -31,7 +31,8 @@ def test_trades_start_the_session_after_the_decision_and_must_end_within_the_cal
 
 def test_picks_are_measured_against_the_whole_universe(picks):
     closes = {(row.ticker, row.trade_date): row.close_price for row in planted_market()["price_bars"]}
-    returns = {ticker: closes[ticker, MID_YEAR.exit_date] / closes[ticker, MID_YEAR.entry_date] - 1 for ticker, _ in closes}
+    entry, end = MID_YEAR.entry_date, MID_YEAR.exit_date
+    returns = {ticker: closes[ticker, end] / closes[ticker, entry] - 1 for ticker, _ in closes}
     rows = picks.orderBy("pick_rank").collect()
     assert [(row.as_of, row.pick_rank) for row in rows] == [(MID_YEAR.as_of, rank) for rank in range(1, 6)]
     for row in rows:

@@ -110,7 +110,8 @@ def test_a_cluster_map_may_leave_its_first_heading_empty(spark, tmp_path):
 
 def test_names_survive_their_file(spark, workspace):
     assert workspace.load_names().isEmpty()
-    texts = [*filter(None, AWKWARD_NAMES), '"', '""', '\\"', "#1", "\t", "\ufeffmarked", "nul\0", "\u1100\u1161", "가" * 9000]
+    texts = [*filter(None, AWKWARD_NAMES), '"', '""', '\\"', "#1", "\t"]
+    texts += ["\ufeffmarked", "nul\0", "\u1100\u1161", "가" * 9000]
     names = [(text, text) for text in texts]
     workspace.save_names(frame(spark, names, schemas.SECURITY_NAMES))
     assert_rows(workspace.load_names(), names)

@@ -49,18 +49,18 @@ COLLECTED = {
 }
 
 
-def reading(table_of):
-    return lambda workspace: table_of(workspace).read()
+def saved(name):
+    return lambda workspace: workspace.load_report(name)
 
 
 ALERTS = Job(themes.keep_alerts, BOTH, "alert_log", {streams.STANDING_ALERTS_SQL: themes.standing_alerts})
 JOBS = [
     Job(collect.collect_responses, ["vendor_responses"], "response_log", COLLECTED),
-    Job(stocks.keep_bars, BARS, "price_bars", {streams.CURRENT_BARS_SQL: lambda workspace: workspace.bars.table.read()}),
-    Job(stocks.keep_snapshot, BARS, "snapshot", {TICKER_SNAPSHOT_SQL: reading(stocks.snapshot_table)}),
-    Job(stocks.keep_pairs, BOTH, "paired_days", {streams.PAIRED_DAYS_SQL: reading(stocks.paired_table)}),
-    Job(stocks.keep_intraday_surges, BARS, "intraday_surges", {streams.INTRADAY_SURGES_SQL: reading(stocks.intraday_table)}),
-    Job(themes.keep_weekly_flows, FLOWS, "weekly_flows", {streams.WEEKLY_FLOWS_SQL: reading(themes.weekly_flow_table)}),
+    Job(stocks.keep_bars, BARS, "price_bars", {streams.CURRENT_BARS_SQL: saved("price_bars")}),
+    Job(stocks.keep_snapshot, BARS, "snapshot", {TICKER_SNAPSHOT_SQL: saved("snapshot")}),
+    Job(stocks.keep_pairs, BOTH, "paired_days", {streams.PAIRED_DAYS_SQL: saved("paired_days")}),
+    Job(stocks.keep_intraday_surges, BARS, "intraday_surges", {streams.INTRADAY_SURGES_SQL: saved("intraday_surges")}),
+    Job(themes.keep_weekly_flows, FLOWS, "weekly_flows", {streams.WEEKLY_FLOWS_SQL: saved("weekly_flows")}),
     ALERTS,
     ALERTS._replace(stopped_at="signals"),
 ]
@@ -68,7 +68,8 @@ JOBS = [
 
 def rough_batches(folder, name) -> list[list[tuple]]:
     """Most of the early rows first, then a random half of everything, then what is still missing."""
-    rows = sql_rows(folder, f"FROM {name} ORDER BY {'fetched_at DESC' if name == 'vendor_responses' else 'received_at'}, 1")
+    order = "fetched_at DESC" if name == "vendor_responses" else "received_at"
+    rows = sql_rows(folder, f"FROM {name} ORDER BY {order}, 1")
     chance = random.Random(5).random
     first = [row for row in rows[: len(rows) // 2] if chance() < 0.99]
     second = [row for row in rows if chance() < 0.5]

@@ -19,10 +19,18 @@ from themetide.plans.signals import build_signals
 from themetide.plans.themes import adopt_cluster_map, cluster
 from themetide.queries import all_queries
 from themetide.session import start_session
-from themetide.settings import BROAD_THEMES, ClusterSettings, CollectSettings, ModelSettings, RunSettings, SignalSettings
+from themetide.settings import (
+    BROAD_THEMES,
+    ClusterSettings,
+    CollectSettings,
+    ModelSettings,
+    RunSettings,
+    SignalSettings,
+)
 from themetide.sources import schemas
 from themetide.sources.csv_files import read_cluster_map
 from themetide.sources.market import Market
+from themetide.sources.scratch import shared_folder
 from themetide.sources.workspace import Workspace
 from themetide.streaming import stocks, themes
 from themetide.streaming.collect import collect_responses
@@ -35,6 +43,7 @@ class Jobs:
     """One method per command. Its docstring is the command's help, and the table that it returns is printed."""
 
     def __init__(self, spark: SparkSession, options: Namespace):
+        shared_folder(spark)
         self.spark, self.options = spark, options
         self.market = Market(spark, options.market) if "market" in options else None
 
@@ -134,14 +143,15 @@ class Jobs:
 
     def stream(self) -> None:
         """Keep a table up to date from the files that land in the market folder."""
-        workspace, settings = Workspace(self.spark, self.options.workspace), self._settings(SignalSettings())
+        workspace = Workspace(self.spark, self.options.workspace)
+        history, settings = self._settings(CollectSettings()), self._settings(SignalSettings())
 
         def feeds(*names: str) -> list[DataFrame]:
             return [self.market.feed(name, self.options.files_per_batch) for name in names]
 
         both, members = ("price_bars", "investor_flows"), workspace.load_cluster_map
         stream = {
-            "collect": lambda: collect_responses(workspace, *feeds("vendor_responses"), self._settings(CollectSettings())),
+            "collect": lambda: collect_responses(workspace, *feeds("vendor_responses"), history),
             "bars": lambda: stocks.keep_bars(workspace, *feeds("price_bars")),
             "snapshot": lambda: stocks.keep_snapshot(workspace, *feeds("price_bars"), settings),
             "pairs": lambda: stocks.keep_pairs(workspace, *feeds(*both)),
@@ -176,7 +186,8 @@ def _add_settings(parser: ArgumentParser, kind: type) -> None:
         if field.type is bool:
             group.add_argument(flag, action="store_const", const=True)
         else:
-            group.add_argument(flag, type=date.fromisoformat if field.type is date else field.type, metavar=str(field.default))
+            parse = date.fromisoformat if field.type is date else field.type
+            group.add_argument(flag, type=parse, metavar=str(field.default))
 
 
 def build_parser() -> ArgumentParser:
@@ -186,7 +197,9 @@ def build_parser() -> ArgumentParser:
 
     def command(job: Callable, *settings: type, folders: Sequence[str] = ("market", "workspace")) -> ArgumentParser:
         name = job.__name__.replace("_", "-")
-        own = commands.add_parser(name, help=job.__doc__, description=job.__doc__, formatter_class=ArgumentDefaultsHelpFormatter)
+        own = commands.add_parser(
+            name, help=job.__doc__, description=job.__doc__, formatter_class=ArgumentDefaultsHelpFormatter
+        )
         own.set_defaults(job=job)
         for folder in folders:
             own.add_argument(f"--{folder}", required=True, metavar="FOLDER")
@@ -226,7 +239,7 @@ def build_parser() -> ArgumentParser:
 
     own = command(Jobs.stream, CollectSettings, SignalSettings)
     own.add_argument("name", choices=STREAMS)
-    own.add_argument("--every", metavar="INTERVAL", help="keep running, such as every '1 minute', instead of catching up once")
+    own.add_argument("--every", metavar="INTERVAL", help="such as '1 minute'; without it, catch up once and stop")
     own.add_argument("--files-per-batch", type=int, help="the most files in one micro-batch")
 
     command(Jobs.compact, folders=("workspace",))

@@ -82,7 +82,7 @@ def _hashed_pairs(
 def approx_correlated_pairs(
     residuals: Residuals,
     link: StrongLink = StrongLink(),
-    miss_rate: float = 0.02,
+    miss_rate: float = 0.01,
     bucket_rows: int = 256,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
@@ -131,9 +131,13 @@ def _theme_sums(tickers: DataFrame, theme: Column, shape: tuple[int, int]) -> np
 
 
 def _nearest_theme(sums: np.ndarray) -> Column:
-    """The theme whose direction is closest. Each theme's anchor stays put, so that no theme runs empty."""
+    """The theme that pulls hardest. Each theme's anchor stays put, so that no theme runs empty.
+
+    The pull grows with the square root of a theme's length. Going by direction alone would cut a large theme into
+    pieces, and going by the full sum would let a few themes swallow the market.
+    """
     lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    centres = sums / np.where(lengths > 0, lengths, 1) / _FIXED_POINT
+    centres = sums / np.where(lengths > 0, np.sqrt(lengths), 1) / _FIXED_POINT
 
     @F.arrow_udf("bigint")
     def nearest(direction: pa.Array) -> pa.Array:

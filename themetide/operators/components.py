@@ -73,7 +73,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return roots
 
 
-def correlation_components(residuals: Residuals, link: StrongLink = StrongLink(), tiling: Tiling = Tiling()) -> DataFrame:
+def correlation_components(
+    residuals: Residuals, link: StrongLink = StrongLink(), tiling: Tiling = Tiling()
+) -> DataFrame:
     """Every ticker with the smallest ticker of its group, the group's size and its own number of links."""
     schema = "ticker string, anchor string, n_links bigint"
     stars = materialize(map_tiles(ticker_blocks(residuals, tiling), partial(_stars, link), schema))

@@ -43,7 +43,8 @@ def is_usable_flow() -> Column:
 def institutional_ratio(flows: DataFrame) -> DataFrame:
     """Net buying by institutions and foreigners as a share, from -1 to 1, of all investor flow that day."""
     gross = sum(F.coalesce(F.abs(as_double(name)), F.lit(0.0)) for name in INVESTOR_CLASSES)
-    amounts = flows.where(is_usable_flow()).select(*DAY_KEY, net_buying().alias("net_buying"), gross.alias("gross_flow"))
+    usable = flows.where(is_usable_flow())
+    amounts = usable.select(*DAY_KEY, net_buying().alias("net_buying"), gross.alias("gross_flow"))
     return amounts.withColumn("net_institutional", F.try_divide("net_buying", "gross_flow"))
 
 
@@ -98,7 +99,8 @@ def intraday_surges(deliveries: DataFrame, bars: DataFrame, settings: SignalSett
 
     earlier = full_sum(as_double("volume"), history_of("ticker"), 1 - window, -1)
     confirmed = F.coalesce(surge_of("volume") >= settings.energy_threshold, F.lit(False))
-    days = bars.withColumn("earlier_volume", earlier).select(*DAY_KEY, "earlier_volume", confirmed.alias("is_confirmed"))
+    days = bars.withColumn("earlier_volume", earlier)
+    days = days.select(*DAY_KEY, "earlier_volume", confirmed.alias("is_confirmed"))
     first = F.min_by(F.struct("delivery_id", "volume_surge", "is_confirmed"), F.struct(*DELIVERY_ORDER))
     return (
         deliveries.join(days, DAY_KEY)
@@ -113,7 +115,7 @@ def intraday_surges(deliveries: DataFrame, bars: DataFrame, settings: SignalSett
 
 
 def buying_streaks(flows: DataFrame) -> DataFrame:
-    """Each ticker's runs of flows in which institutions and foreigners were net buyers: the open one and the longest."""
+    """Each ticker's open and longest run of flows in which institutions and foreigners were net buyers."""
     so_far = history_of("ticker").rowsBetween(Window.unboundedPreceding, 0)
     bought = F.when(F.col("net_buying") > 0, F.col("net_buying"))
     return (

@@ -49,7 +49,7 @@ class SurgeModel:
 def require_both_labels(balance: ClassBalance) -> None:
     if balance.n_classes < 2:
         raise NotEnoughData(
-            f"Training needs both labels, but found {balance.n_positive} positive and {balance.n_negative} negative rows."
+            f"Training needs both labels; found {balance.n_positive} positive and {balance.n_negative} negative rows."
         )
 
 

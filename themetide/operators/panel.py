@@ -3,13 +3,13 @@
 Prices are carried forward over gaps, so a ticker that is halted or has stopped trading returns 0.
 """
 
-import json
 from bisect import bisect_right
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from themetide.errors import NotEnoughData
@@ -81,13 +81,31 @@ def market_returns(bars: DataFrame) -> DataFrame:
     )
 
 
+class Session(NamedTuple):
+    """A date, its place in every ticker's array of returns, their mean, and how many tickers had bars by then."""
+
+    trade_date: date
+    slot: int
+    market_return: float | None
+    n_listed: int
+
+
+_SESSION = "struct<trade_date: date, slot: int, market_return: double, n_listed: bigint>"
+
+
 @dataclass(frozen=True)
 class Lookback:
-    """The sessions that are correlated at one date. Each has a ``slot``, a ``trade_date`` and a ``market_return``."""
+    """The sessions that are correlated at one date."""
 
     as_of: date
     n_tickers: int
-    sessions: list[Row]
+    sessions: list[Session]
+
+    @classmethod
+    def at(cls, as_of: date, sessions: Sequence[Session], window: int) -> "Lookback":
+        past = [session for session in sessions if session.trade_date <= as_of]
+        with_returns = [session for session in past if session.market_return is not None]
+        return cls(as_of, past[-1].n_listed, with_returns[-window:])
 
 
 @dataclass(frozen=True)
@@ -112,10 +130,10 @@ class Residuals:
         return Residuals(self.returns, [lookback for lookback in self.lookbacks if wanted(lookback)])
 
     def _by_lookback(self) -> DataFrame:
-        described = [{"as_of": each.as_of, "sessions": [row.asDict() for row in each.sessions]} for each in self.lookbacks]
-        schema = "array<struct<as_of: date, sessions: array<struct<slot: int, trade_date: date, market_return: double>>>>"
-        lookbacks = F.from_json(F.lit(json.dumps(described, default=str)), schema)
-        return self.returns.select("*", F.inline(lookbacks)).where(F.col("listed_on") <= F.col("as_of"))
+        windows = {lookback.as_of: lookback.sessions for lookback in self.lookbacks}
+        sessions = lookup_frame(self.returns.sparkSession, windows.items(), f"as_of date, sessions array<{_SESSION}>")
+        listed = self.returns.withColumn("as_of", F.explode(F.lit(list(windows)).cast("array<date>")))
+        return listed.where(F.col("listed_on") <= F.col("as_of")).join(sessions, "as_of")
 
     def series(self) -> DataFrame:
         """``as_of``, ``ticker`` and ``series``: a ticker's residuals in date order, null where it has no return."""
@@ -156,21 +174,14 @@ def _packed_returns(bars: DataFrame, calendar: Sequence[date]) -> DataFrame:
     )
 
 
-def _lookbacks(returns: DataFrame, calendar: Sequence[date], as_of_dates: Sequence[date], window: int) -> list[Lookback]:
-    sessions = session_numbers(returns.sparkSession, calendar).withColumnRenamed("session", "slot")
-    market = sorted(
-        returns.select("listed_on", F.posexplode("returns").alias("slot", "ret"))
-        .join(sessions, "slot")
-        .groupBy("slot", "trade_date")
-        .agg(F.avg("ret").alias("mean"), F.count_if(F.col("listed_on") <= F.col("trade_date")).alias("n_listed"))
-        .collect()
+def _market_sessions(returns: DataFrame, calendar: Sequence[date]) -> list[Session]:
+    days = (
+        returns.select("listed_on", F.posexplode("returns").alias("session", "ret"))
+        .join(session_numbers(returns.sparkSession, calendar), "session")
+        .groupBy("trade_date", "session")
+        .agg(F.avg("ret"), F.count_if(F.col("listed_on") <= F.col("trade_date")))
     )
-    lookbacks = []
-    for as_of in as_of_dates:
-        past = [day for day in market if day.trade_date <= as_of]
-        moved = [Row(slot=day.slot, trade_date=day.trade_date, market_return=day.mean) for day in past if day.mean is not None]
-        lookbacks.append(Lookback(as_of, past[-1].n_listed, moved[-window:]))
-    return lookbacks
+    return sorted(Session(*row) for row in days.collect())
 
 
 def market_residuals(
@@ -193,7 +204,8 @@ def market_residuals(
     while True:
         stretch = calendar[max(first_end - reach, 0) : last_end]
         returns = materialize(_packed_returns(bars, stretch))
-        lookbacks = _lookbacks(returns, stretch, as_of_dates, window)
+        sessions = _market_sessions(returns, stretch)
+        lookbacks = [Lookback.at(as_of, sessions, window) for as_of in as_of_dates]
         if reach >= first_end or len(lookbacks[0].sessions) == window:
             return Residuals(returns, lookbacks)
         # Some dates had no return at all, so the window starts earlier than the calendar suggested.

@@ -97,7 +97,7 @@ def lead_lag(signals: DataFrame, n_followers: int = 3, min_weeks: int = 10, tili
 
 
 def theme_performance(signals: DataFrame) -> DataFrame:
-    """What holding each theme at equal weights gave: total return, yearly volatility and the deepest fall from a peak."""
+    """What holding each theme at equal weights gave: total return, yearly volatility and falls from a peak."""
     so_far = history_of("cluster_id").rowsBetween(Window.unboundedPreceding, 0)
     return (
         signals.where(F.col("cluster_return").isNotNull())

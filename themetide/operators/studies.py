@@ -47,7 +47,9 @@ def signal_contributors(signals: DataFrame, indicators: DataFrame, members: Data
     rank = F.row_number().over(Window.partitionBy(*THEME_DAY).orderBy(comparable("volume_surge").desc(), "ticker"))
     leaders = surges.withColumn("member_rank", rank).where(F.col("member_rank") <= n_top)
     share = F.try_divide("volume_surge", "total").alias("surge_share")
-    return leaders.join(totals, THEME_DAY).select(*THEME_DAY, "member_rank", "ticker", "volume_surge", share, "n_members")
+    return leaders.join(totals, THEME_DAY).select(
+        *THEME_DAY, "member_rank", "ticker", "volume_surge", share, "n_members"
+    )
 
 
 def _with_known_outcome(signals: DataFrame, settings: ModelSettings) -> DataFrame:

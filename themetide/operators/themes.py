@@ -49,7 +49,9 @@ def find_themes(residuals: Residuals, settings: ClusterSettings = ClusterSetting
     return _cluster(residuals, settings).drop("as_of")
 
 
-def rolling_themes(bars: DataFrame, settings: ClusterSettings = ClusterSettings(), min_dates: int = MIN_DATES) -> DataFrame:
+def rolling_themes(
+    bars: DataFrame, settings: ClusterSettings = ClusterSettings(), min_dates: int = MIN_DATES
+) -> DataFrame:
     """A fresh cluster map at the end of every quarter that has enough tickers and returns behind it."""
     quarters = market_residuals(bars, settings.correlation_window, period_ends)
     usable = quarters.only(lambda past: past.n_tickers >= settings.n_clusters and len(past.sessions) >= min_dates)

@@ -134,7 +134,14 @@ class Correlations(Tile):
 Summary = Callable[[Tile], Iterable[dict]]
 
 
-def _run(copies: DataFrame, scope: Sequence[str], n_tiles: int, make: Callable, summarize: Summary, schema: str) -> DataFrame:
+def _run(
+    copies: DataFrame,
+    scope: Sequence[str],
+    n_tiles: int,
+    make: Callable[[pa.Table], Tile | None],
+    summarize: Summary,
+    schema: str,
+) -> DataFrame:
     output = StructType([*copies.select(*scope).schema, *StructType.fromDDL(schema)])
     arrow_schema = to_arrow_schema(output)
 

@@ -55,7 +55,8 @@ data_lines AS (
         if(regexp_full_match(fields[1], '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND fields[1] >= '0001',
             try_cast(fields[1] AS DATE), NULL) AS trade_date,
         trade_date IS NULL OR len(fields) <> len(header)
-            OR len(list_filter(fields[2:], lambda field: NOT regexp_full_match(field, '(-?[0-9]{1,18})?'))) > 0 AS is_bad
+            OR len(list_filter(fields[2:], lambda field: NOT regexp_full_match(field, '(-?[0-9]{1,18})?'))) > 0
+            AS is_bad
     FROM (
         SELECT response_id, string_split(lines[1], ',') AS header, unnest(lines[2:]) AS line,
             generate_subscripts(lines[2:], 1) AS line_no
@@ -114,7 +115,9 @@ def _parsed_sql(dataset: str) -> str:
         f"nullif(fields[1 + list_position(header[2:], '{heading}')], '')::BIGINT AS {column}"
         for column, heading in VENDOR_HEADINGS[dataset].items()
     )
-    return f"WITH {_RESPONSE_TABLES} SELECT ticker, trade_date, {values}, response_id FROM loaded WHERE dataset = '{dataset}'"
+    return f"""
+    WITH {_RESPONSE_TABLES} SELECT ticker, trade_date, {values}, response_id FROM loaded WHERE dataset = '{dataset}'
+    """
 
 
 def ingest_bars(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,7 +143,8 @@ def _collect_report_sql(tickers_sql: str) -> str:
         UNION SELECT ticker, 'investor', true FROM investor_flows
     )
     SELECT requests.*,
-        CASE WHEN is_stored THEN 'skipped' WHEN n_rows > 0 THEN 'loaded' ELSE coalesce(last_reason, 'missing') END AS status,
+        CASE WHEN is_stored THEN 'skipped' WHEN n_rows > 0 THEN 'loaded' ELSE coalesce(last_reason, 'missing') END
+            AS status,
         if(is_stored, NULL, response_id) AS response_id,
         if(is_stored, 0, coalesce(n_rows, 0)) AS rows_loaded,
         if(is_stored, NULL, first_date) AS first_date,

@@ -86,7 +86,8 @@ def _folds_sql(order: str, gap: int) -> str:
         FROM numbered JOIN bounds ON place < opens - {gap} OR place BETWEEN opens AND opens + step - 1
     )
     SELECT *,
-        if(fold_role = 'train', count(*) OVER part / (count(DISTINCT label) OVER part * count(*) OVER alike), NULL) AS weight
+        if(fold_role = 'train', count(*) OVER part / (count(DISTINCT label) OVER part * count(*) OVER alike), NULL)
+            AS weight
     FROM used
     WINDOW part AS (PARTITION BY fold, fold_role), alike AS (PARTITION BY fold, fold_role, label)
     """

@@ -20,7 +20,8 @@ from themetide.sources.workspace import Workspace
 
 def train_surge_model(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate, fit and save the model, and score its own training rows with it."""
-    return train(workspace_with_signals(spark, folder)).scored_rows().select(*THEME_DAY, "label", "weight", "surge_prob")
+    training = train(workspace_with_signals(spark, folder))
+    return training.scored_rows().select(*THEME_DAY, "label", "weight", "surge_prob")
 
 
 def retrain(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,7 +38,8 @@ CLUSTER_SIGNALS_SQL = f"""
 WITH metrics AS MATERIALIZED ({MEMBER_METRICS_SQL}),
 days AS (
     SELECT cluster_id, trade_date, avg(volume_surge) AS volume_surge, avg(trading_value_surge) AS trading_value_surge,
-        if(cluster_id IN (SELECT cluster_id FROM metrics WHERE has_flow), avg(net_institutional), 0) AS net_institutional,
+        if(cluster_id IN (SELECT cluster_id FROM metrics WHERE has_flow), avg(net_institutional), 0)
+            AS net_institutional,
         avg(daily_return) AS cluster_return
     FROM metrics
     WHERE cluster_id IN (SELECT cluster_id FROM metrics WHERE has_bar)

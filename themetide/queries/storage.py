@@ -23,7 +23,8 @@ def cluster_map_io(spark: SparkSession, folder: str) -> DataFrame:
 
 
 SIZED_MEMBERS_SQL = """
-SELECT ticker, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS n_members FROM theme_members QUALIFY n_members >= 2
+SELECT ticker, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS n_members
+FROM theme_members QUALIFY n_members >= 2
 """
 
 
@@ -110,7 +111,8 @@ flow_facts AS (
 SELECT ticker, bar_rows, bar_deliveries, bar_days, first_date, last_date,
     (SELECT count(*) FROM (SELECT DISTINCT trade_date FROM bars) WHERE trade_date BETWEEN first_date AND last_date)
         - bar_days AS missing_days,
-    null_days, halted_days, late_days, coalesce(flow_days, 0) AS flow_days, coalesce(flow_only_days, 0) AS flow_only_days
+    null_days, halted_days, late_days,
+    coalesce(flow_days, 0) AS flow_days, coalesce(flow_only_days, 0) AS flow_only_days
 FROM bar_facts LEFT JOIN flow_facts USING (ticker)
 """
 

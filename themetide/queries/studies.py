@@ -24,7 +24,8 @@ def signal_episodes(spark: SparkSession, folder: str) -> DataFrame:
 
 SIGNAL_EPISODES_SQL = f"""
 SELECT cluster_id, min(trade_date) AS start_date, max(trade_date) AS end_date, count(*) AS n_days,
-    max(volume_surge) AS peak_surge, last(fwd_return ORDER BY trade_date) AS fwd_return, bool_or(row_no = n_rows) AS is_open
+    max(volume_surge) AS peak_surge, last(fwd_return ORDER BY trade_date) AS fwd_return,
+    bool_or(row_no = n_rows) AS is_open
 FROM (
     SELECT *, row_no - row_number() OVER (PARTITION BY cluster_id ORDER BY trade_date) AS episode
     FROM ({_NUMBERED_SIGNALS_SQL}) WHERE combined_signal

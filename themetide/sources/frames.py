@@ -1,6 +1,6 @@
 """Frames that are known to be small."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,7 +18,7 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
     return spark.range(1).select([F.lit(None).cast(field.dataType).alias(field.name) for field in fields]).limit(0)
 
 
-def lookup_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+def lookup_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A broadcast table of a few values worked out in Python, such as the trading calendar."""
     fields = StructType.fromDDL(schema)
     table = pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], to_arrow_schema(fields))

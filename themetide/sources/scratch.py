@@ -36,7 +36,7 @@ def save_pass(rows: DataFrame) -> DataFrame:
     """Keep the state of a loop in the shared folder as a table.
 
     A checkpoint would inherit its plan's size estimate. Each self-join squares that number, and after some twenty
-    passes the driver does little else than multiply it. A table has its real size.
+    passes planning does little else than multiply it. A table has its real size.
     """
     path = scratch_folder(rows.sparkSession)
     rows.write.parquet(path)

@@ -67,6 +67,9 @@ class VersionedFolder(Folder):
     def _listing(number: int) -> str:
         return f"_versions/{number:010d}.json"
 
+    def _version(self, number: int) -> Version:
+        return Version(number, tuple(json.loads(self.read_text(self._listing(number)))) if number else ())
+
     def current(self) -> Version:
         """Versions are numbered without gaps, so bisection finds the last without listing a stream's long history."""
         saved, unsaved = 0, 1
@@ -75,7 +78,7 @@ class VersionedFolder(Folder):
         while unsaved - saved > 1:
             middle = (saved + unsaved) // 2
             saved, unsaved = (middle, unsaved) if self.exists(self._listing(middle)) else (saved, middle)
-        return Version(saved, tuple(json.loads(self.read_text(self._listing(saved)))) if saved else ())
+        return self._version(saved)
 
     @staticmethod
     def new_part() -> str:
@@ -102,5 +105,5 @@ class VersionedFolder(Folder):
     def superseded_paths(self) -> list[str]:
         """Folders that only earlier versions use, for a retention job to clear once no reader needs them."""
         now = self.current()
-        earlier = {part for number in range(1, now.number) for part in json.loads(self.read_text(self._listing(number)))}
+        earlier = {part for number in range(1, now.number) for part in self._version(number).parts}
         return [f"{self.path}/{part}" for part in sorted(earlier - set(now.parts))]

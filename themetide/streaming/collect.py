@@ -37,14 +37,16 @@ def _store(table: Table, winners: DataFrame, dataset: str, settings: CollectSett
     table.replace(tickers, parse_responses(winners, dataset, settings))
 
 
-def collect_responses(workspace: Workspace, feed: DataFrame, settings: CollectSettings = CollectSettings()) -> DataStreamWriter:
+def collect_responses(
+    workspace: Workspace, feed: DataFrame, settings: CollectSettings = CollectSettings()
+) -> DataStreamWriter:
     """Keep each ticker's bars and flows at its earliest usable response, and quarantine the unusable ones."""
     seen = response_log(workspace)
 
     def apply(batch: DataFrame) -> None:
         judged = materialize(judge_responses(batch, settings))
         winners = materialize(_new_winners(judged, seen.read()))
-        stores = [partial(_store, store.table, winners, dataset, settings) for dataset, store in workspace.stores.items()]
+        stores = [partial(_store, store.table, winners, name, settings) for name, store in workspace.stores.items()]
         run_side_by_side(workspace.spark, [*stores, partial(quarantine, workspace, judged)])
         # Logged last: a batch that is repeated after a stop then finds the same winners again.
         verdicts = judged.select(*PAIR, *RESPONSE_ORDER, "reason").distinct()

@@ -9,14 +9,20 @@ from pyspark.sql.streaming import DataStreamWriter
 from themetide.sources.workspace import Workspace
 
 
-def on_each_batch(workspace: Workspace, name: str, feed: DataFrame, apply: Callable[[DataFrame], None]) -> DataStreamWriter:
+def on_each_batch(
+    workspace: Workspace, name: str, feed: DataFrame, apply: Callable[[DataFrame], None]
+) -> DataStreamWriter:
     """A stream that resumes where the last one of that name in the workspace stopped."""
     stream = feed.writeStream.option("checkpointLocation", workspace.stream_checkpoint(name))
     return stream.foreachBatch(lambda batch, _: apply(batch))
 
 
 def on_each_batch_of_both(
-    workspace: Workspace, name: str, bar_feed: DataFrame, flow_feed: DataFrame, apply: Callable[[DataFrame, DataFrame], None]
+    workspace: Workspace,
+    name: str,
+    bar_feed: DataFrame,
+    flow_feed: DataFrame,
+    apply: Callable[[DataFrame, DataFrame], None],
 ) -> DataStreamWriter:
     """Follow both feeds in one stream, so that its tables have a single writer."""
     bars, flows = bar_feed.withColumn("is_bar", F.lit(True)), flow_feed.withColumn("is_bar", F.lit(False))

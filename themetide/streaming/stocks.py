@@ -35,7 +35,9 @@ def snapshot_table(workspace: Workspace) -> Table:
     return workspace.table("snapshot", schema)
 
 
-def keep_snapshot(workspace: Workspace, bar_feed: DataFrame, settings: SignalSettings = SignalSettings()) -> DataStreamWriter:
+def keep_snapshot(
+    workspace: Workspace, bar_feed: DataFrame, settings: SignalSettings = SignalSettings()
+) -> DataStreamWriter:
     """Keep every ticker's latest surges, five-day return and price.
 
     A date never leaves a ticker's history, so a bar that has dropped out of the window cannot matter again. The state

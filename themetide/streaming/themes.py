@@ -37,7 +37,8 @@ def keep_weekly_flows(workspace: Workspace, flow_feed: DataFrame, members: DataF
 
     def apply(batch: DataFrame) -> None:
         workspace.flows.merge(batch)
-        touched = materialize(with_theme_week(batch.select(*DAY_KEY).distinct(), members).select(*THEME_WEEK).distinct())
+        delivered = with_theme_week(batch.select(*DAY_KEY).distinct(), members)
+        touched = materialize(delivered.select(*THEME_WEEK).distinct())
         (first_week,) = touched.agg(F.min("week_end")).first()
         if first_week is not None:
             flows = workspace.flows.current(first_week - timedelta(6))
@@ -94,7 +95,8 @@ def keep_alerts(
 
 
 def score_table(workspace: Workspace) -> Table:
-    return workspace.table("surge_scores", f"cluster_id bigint, last_date date, {_doubles(FEATURES)}, surge_prob double")
+    schema = f"cluster_id bigint, last_date date, {_doubles(FEATURES)}, surge_prob double"
+    return workspace.table("surge_scores", schema)
 
 
 def keep_scores(
