@@ -71,10 +71,10 @@ def test_the_page_picks_from_the_two_most_probable_themes(finished, planted_fold
     FROM ({THEME_TOP_STOCKS_SQL}) WHERE cluster_id IN {ids[:2]} QUALIFY place <= 5
     """
     timeline = f"FROM ({SIGNAL_TIMELINE_SQL}) WHERE trade_date BETWEEN '{session(100)}' AND '{session(129)}'"
-    members = f"FROM ({MEMBER_LISTS_SQL}) WHERE cluster_id IN {ids[:3]}"
+    members = [(theme, 6, f"회사 {ticker} ({ticker})") for ticker, theme in PLANTED_THEMES.items() if theme in ids[:3]]
     assert_rows(page.themes, ranked[:3])
     assert_rows(page.picks.drop("surge_prob"), sql_rows(planted_folder, picks))
-    assert_rows(page.members.select("cluster_id", "n_members", "members"), sql_rows(planted_folder, members))
+    assert_rows(page.members.select("cluster_id", "n_members", "display_label"), members)
     assert_rows(page.timeline, sql_rows(planted_folder, timeline))
     assert (page.timeline.count(), page.heatmap.count()) == (5, 5 * 6)
 

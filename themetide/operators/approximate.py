@@ -13,6 +13,7 @@ from themetide.functions.matrices import lowest_cells, unit_rows
 from themetide.operators.correlation import PAIR_SCHEMA, StrongLink, pair_columns, ticker_series
 from themetide.operators.linkage import build_tree
 from themetide.operators.panel import Residuals
+from themetide.operators.skew import with_group_size
 from themetide.operators.tiles import Tile, Tiling, map_tiles, map_tiles_between, series_matrix
 from themetide.operators.tree import cut_tree
 from themetide.settings import ClusterSettings
@@ -75,7 +76,7 @@ def _hashed_pairs(
     bucket = ["band", "bucket"]
     hashed = materialize(series.withColumn("buckets", buckets_of("series")))
     copies = hashed.select("*", F.posexplode("buckets").alias(*bucket))
-    sized = copies.join(copies.groupBy(*bucket).count(), bucket)
+    sized = with_group_size(copies, "count", bucket)
     return map_tiles(tiling.per_group(sized, n_tickers, "count"), first_meetings, PAIR_SCHEMA, bucket).drop(*bucket)
 
 

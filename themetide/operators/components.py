@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from themetide.operators.correlation import StrongLink, ticker_blocks, ticker_series
 from themetide.operators.panel import Residuals
+from themetide.operators.skew import salted_join, with_group_size
 from themetide.operators.tiles import Tile, Tiling, map_tiles
 from themetide.sources.scratch import materialize, save_pass
 
@@ -39,16 +40,16 @@ def _stars(link: StrongLink, tile: Tile) -> Iterator[dict]:
     yield {"ticker": tickers.take(linked), "anchor": tickers.take(anchors), "n_links": n_links[linked]}
 
 
-def _follow(rows: DataFrame, column: str, pointers: DataFrame) -> DataFrame:
-    """Replace each node in the column by the node that it points to, if any."""
-    step = pointers.select(F.col("node").alias(column), F.col("parent").alias("_next"))
-    return rows.join(step, column, "left").withColumn(column, F.coalesce("_next", column)).select(*rows.columns)
+def _follow(links: DataFrame, pointers: DataFrame) -> DataFrame:
+    """Replace each ``parent`` by the node that it points to, if any. Most nodes may have the same parent."""
+    followed = salted_join(links, pointers.toDF("parent", "next"), ["parent"], "node", "left")
+    return followed.withColumn("parent", F.coalesce("next", "parent")).select(*links.columns)
 
 
 def _point_at_roots(pointers: DataFrame) -> DataFrame:
     """Shorten chains of pointers to one step. Every jump halves their length."""
     while True:
-        jumped = save_pass(_follow(pointers.withColumn("before", F.col("parent")), "parent", pointers))
+        jumped = save_pass(_follow(pointers.withColumn("before", F.col("parent")), pointers))
         pointers = jumped.select("node", "parent")
         if jumped.where(F.col("parent") != F.col("before")).isEmpty():
             return pointers
@@ -64,13 +65,14 @@ def connected_components(links: DataFrame) -> DataFrame:
         ordered = ends.select(F.greatest(*ends.columns).alias("node"), F.least(*ends.columns).alias("parent"))
         return save_pass(ordered.where(F.col("node") != F.col("parent")).distinct())
 
-    links = open_links(links.select("a", "b"))
-    roots = links.limit(0)
+    links, roots = open_links(links.select("a", "b")), None
     while not links.isEmpty():
         merged = _point_at_roots(links.groupBy("node").agg(F.min("parent").alias("parent")))
-        roots = _follow(roots, "parent", merged).unionByName(merged)
-        links = open_links(_follow(_follow(links, "node", merged), "parent", merged))
-    return roots
+        roots = merged if roots is None else save_pass(_follow(roots, merged).unionByName(merged))
+        # Every open link's node has just been merged, so only the parent's end may be left as it is.
+        ends = _follow(links, merged)
+        links = open_links(salted_join(ends, merged.toDF("node", "root"), ["node"], "parent").drop("node"))
+    return links if roots is None else roots
 
 
 def correlation_components(
@@ -87,6 +89,7 @@ def correlation_components(
         .groupBy("ticker")
         .agg(F.sum("n_links").alias("n_links"))
     )
-    grouped = _follow(tickers.withColumn("root_ticker", F.col("ticker")), "root_ticker", roots)
-    sizes = grouped.groupBy("root_ticker").agg(F.count("*").alias("n_members"))
-    return grouped.join(sizes, "root_ticker").select("ticker", "root_ticker", "n_members", "n_links")
+    grouped = tickers.join(roots.toDF("ticker", "parent"), "ticker", "left")
+    grouped = grouped.withColumn("root_ticker", F.coalesce("parent", "ticker"))
+    sized = with_group_size(grouped, "n_members", ["root_ticker"])
+    return sized.select("ticker", "root_ticker", "n_members", "n_links")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from themetide.functions.numeric import as_double, full_sum, growth, history_of, round_half_even, surge
 from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER
+from themetide.operators.skew import salted_join
 from themetide.settings import SignalSettings
 from themetide.sources.schemas import INVESTOR_CLASSES
 
@@ -103,11 +104,9 @@ def intraday_surges(deliveries: DataFrame, bars: DataFrame, settings: SignalSett
     days = days.select(*DAY_KEY, "earlier_volume", confirmed.alias("is_confirmed"))
     first = F.min_by(F.struct("delivery_id", "volume_surge", "is_confirmed"), F.struct(*DELIVERY_ORDER))
     return (
-        deliveries.join(days, DAY_KEY)
+        salted_join(deliveries, days, DAY_KEY, "delivery_id")
         .withColumn("volume_surge", surge_of("volume"))
         .where(F.col("volume_surge") >= settings.energy_threshold)
-        # Spark splits a hot day of the join only if the next step does not count on the join's partitioning.
-        .hint("rebalance")
         .groupBy(*DAY_KEY)
         .agg(first.alias("first"))
         .select(*DAY_KEY, "first.*")

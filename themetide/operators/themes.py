@@ -10,29 +10,31 @@ from themetide.operators.approximate import approx_themes
 from themetide.operators.correlation import MIN_DATES
 from themetide.operators.linkage import build_tree
 from themetide.operators.panel import Residuals, market_residuals
+from themetide.operators.skew import with_group_size
 from themetide.operators.tree import cut_tree
 from themetide.settings import ClusterSettings
 from themetide.sources.scratch import materialize
 
 
-def _theme_key(members: DataFrame) -> list[str]:
-    return [name for name in ("as_of", "cluster_id") if name in members.columns]
-
-
 def cluster_sizes(members: DataFrame) -> DataFrame:
-    """``n_members`` per theme, and per ``as_of`` if the map has several."""
-    return members.groupBy(*_theme_key(members)).agg(F.count("*").alias("n_members"))
+    return members.groupBy("cluster_id").agg(F.count("*").alias("n_members"))
 
 
 def with_sizes(members: DataFrame, min_size: int = 1) -> DataFrame:
     """Add ``n_members`` and drop the themes that are too small. The others keep their ids."""
-    sizes = cluster_sizes(members).where(F.col("n_members") >= min_size)
-    return members.join(sizes, _theme_key(members)).select(*members.columns, "n_members")
+    return with_group_size(members, "n_members", ["cluster_id"]).where(F.col("n_members") >= min_size)
+
+
+def _with_sizes_by_date(members: DataFrame) -> DataFrame:
+    """A clustering has a set number of themes per date, so their sizes can be broadcast."""
+    sizes = members.groupBy("as_of", "cluster_id").agg(F.count("*").alias("n_members"))
+    sized = members.join(F.broadcast(sizes), ["as_of", "cluster_id"])
+    return sized.select("as_of", "ticker", "cluster_id", "n_members")
 
 
 def _cluster(residuals: Residuals, settings: ClusterSettings) -> DataFrame:
-    members = cut_tree(build_tree(residuals), [settings.n_clusters])
-    return with_sizes(members, settings.min_size).select("as_of", "ticker", "cluster_id")
+    members = _with_sizes_by_date(cut_tree(build_tree(residuals), [settings.n_clusters]))
+    return members.where(F.col("n_members") >= settings.min_size).drop("n_members")
 
 
 def residuals_as_of(bars: DataFrame, settings: ClusterSettings, as_of: date | None = None) -> Residuals:
@@ -59,12 +61,12 @@ def rolling_themes(
 
 
 def theme_lineage(rolling: DataFrame) -> DataFrame:
-    """For each theme, the theme of the date before with which it overlaps most (shared over pooled members)."""
+    """For each of the ``rolling_themes``, the one of the date before that it overlaps most (shared over pooled)."""
     rolling = materialize(rolling)
     one_row_per_date = (
         rolling.select("as_of").distinct().withColumn("previous", F.lag("as_of").over(Window.orderBy("as_of"))).dropna()
     )
-    sized = with_sizes(rolling.select("as_of", "ticker", "cluster_id"))
+    sized = _with_sizes_by_date(rolling)
     before = sized.toDF("previous", "ticker", "parent_id", "n_parent_members")
     overlap = F.col("n_shared") / (F.col("n_members") + F.col("n_parent_members") - F.col("n_shared"))
     best_first = F.when(F.col("parent_id").isNotNull(), F.struct(-overlap, "parent_id"))

@@ -154,11 +154,12 @@ def _run(
             tables.append(pa.table(constants | columns).select(arrow_schema.names).cast(arrow_schema))
         return pa.concat_tables(tables)
 
-    # A tile is much work for few bytes, so the task count is fixed here and not left to adaptive coalescing.
+    # A tile is much work for few bytes, so tiles are dealt out in turn and not left to hashing and coalescing.
     cores = copies.sparkSession.sparkContext.defaultParallelism
     n_tasks = max(min(n_tiles, cores), n_tiles // _TILES_PER_TASK)
-    tile_key = [*scope, "left_block", "right_block"]
-    return copies.repartition(n_tasks, *tile_key).groupBy(*tile_key).applyInArrow(run_tile, output)
+    first_task = F.hash(*scope) if scope else F.lit(0)
+    dealt = copies.withColumn("task", F.pmod(F.col("tile") + first_task, F.lit(n_tasks)).cast("int"))
+    return dealt.repartitionById(n_tasks, "task").groupBy(*scope, "tile", "task").applyInArrow(run_tile, output)
 
 
 def map_tiles(blocks: Blocks, summarize: Summary, schema: str, scope: Sequence[str] = ()) -> DataFrame:
@@ -179,6 +180,7 @@ def map_tiles(blocks: Blocks, summarize: Summary, schema: str, scope: Sequence[s
         blocks.rows.withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("left_block", F.least("block", "partner_block"))
         .withColumn("right_block", F.greatest("block", "partner_block"))
+        .withColumn("tile", F.expr("bigint(right_block) * (right_block + 1) div 2 + left_block"))
         .drop("partner_block", "n_blocks")
     )
     return _run(copies, scope, blocks.count * (blocks.count + 1) // 2, make, summarize, schema)
@@ -199,5 +201,6 @@ def map_tiles_between(left: Blocks, right: Blocks, summarize: Summary, schema: s
 
     lefts = copy(left, "left_block", "right_block", right.count)
     rights = copy(right, "right_block", "left_block", left.count)
-    copies = lefts.unionByName(rights, allowMissingColumns=True)
+    tile = F.col("left_block").cast("bigint") * right.count + F.col("right_block")
+    copies = lefts.unionByName(rights, allowMissingColumns=True).withColumn("tile", tile)
     return _run(copies, (), left.count * right.count, make, summarize, schema)

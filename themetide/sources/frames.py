@@ -25,10 +25,15 @@ def lookup_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return F.broadcast(spark.createDataFrame(table, fields))
 
 
-def fits_broadcast(keys: DataFrame) -> bool:
-    """Count a materialized table of keys, whose size Spark can only guess at."""
+def _fits_broadcast(keys: DataFrame) -> bool:
     return keys.count() <= BROADCAST_ROWS
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:
-    return F.broadcast(keys) if fits_broadcast(keys) else keys
+    """Count a materialized table of keys, whose size Spark can only guess at, and broadcast it if it is small."""
+    return F.broadcast(keys) if _fits_broadcast(keys) else keys
+
+
+def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Spare later steps the rows with other keys, if that takes no shuffle. Otherwise all rows stay."""
+    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else rows

@@ -90,7 +90,7 @@ class Table:
         """Add the rows in place of the stored ones with the same key."""
         if self.exists():
             rows = materialize(rows)
-            self.replace(rows.select(*key), rows)
+            self.replace(rows.select(*key).distinct(), rows)
         else:
             self.overwrite(rows)
 

@@ -16,7 +16,7 @@ from themetide.operators.indicators import (
 from themetide.plans.refresh import bars_with_warm_up, earliest_since, first_days, not_redone, take_stock
 from themetide.session import run_side_by_side
 from themetide.settings import SignalSettings
-from themetide.sources.frames import broadcast_if_small
+from themetide.sources.frames import broadcast_if_small, narrowed_to
 from themetide.sources.scratch import materialize
 from themetide.sources.table import Table
 from themetide.sources.workspace import Workspace
@@ -47,8 +47,11 @@ def keep_snapshot(
     window = settings.surge_window
 
     def apply(batch: DataFrame) -> None:
-        recent.rewrite(lambda stored: last_bars(latest_deliveries(stored.unionByName(batch)), snapshot_depth(window)))
-        snapshot_table(workspace).overwrite(ticker_snapshot(recent.read(), window))
+        if recent.exists():
+            batch = batch.unionByName(narrowed_to(recent.read(), materialize(batch.select("ticker").distinct())))
+        windows = materialize(last_bars(latest_deliveries(batch), snapshot_depth(window)).drop("age"))
+        recent.upsert(windows, ["ticker"])
+        snapshot_table(workspace).upsert(ticker_snapshot(windows, window), ["ticker"])
 
     return on_each_batch(workspace, "snapshot", bar_feed.select(*recent.columns), apply)
 
@@ -101,14 +104,15 @@ def keep_intraday_surges(
         if start is None:
             return
         take_stock(workspace)
-        # A repeated batch appends copies, which change no flag.
-        run_side_by_side(workspace.spark, [lambda: volumes.append(batch), lambda: workspace.bars.merge(batch)])
+        # A repeated batch appends its rows again, which changes no flag.
+        running = batch.select(*volumes.columns).distinct()
+        run_side_by_side(workspace.spark, [lambda: volumes.append(running), lambda: workspace.bars.merge(batch)])
         firsts = workspace.first_days.overwrite(first_days(workspace, start))
 
         scope = broadcast_if_small(delivered.join(firsts, "ticker"))
-        due = volumes.read(start).join(scope, "ticker").where(F.col("trade_date") >= F.col("since"))
         bars = bars_with_warm_up(workspace.bars, scope, start, settings.surge_window - 1)
-        kept = not_redone(flags.read(start), scope, "ticker")
-        flags.overwrite_from(start, kept.unionByName(intraday_surges(due, bars, settings)))
+        surges = intraday_surges(narrowed_to(volumes.read(start), delivered.select("ticker")), bars, settings)
+        redone = surges.join(scope, "ticker").where(F.col("trade_date") >= F.col("since")).select(*flags.columns)
+        flags.overwrite_from(start, not_redone(flags.read(start), scope, "ticker").unionByName(redone))
 
     return on_each_batch(workspace, "intraday", bar_feed, apply)
