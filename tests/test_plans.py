@@ -8,7 +8,7 @@ from tests.comparing import assert_rows
 from tests.markets import residuals_of
 from themetide.operators import linkage
 from themetide.operators.skew import salted_join, with_group_size
-from themetide.operators.tiles import Tiling, map_tiles
+from themetide.operators.tiles import Tiling, map_group_tiles, map_tiles
 from themetide.queries import collecting, reports, signals, stocks
 
 
@@ -54,6 +54,12 @@ def test_tiles_are_dealt_out_evenly(spark):
     assert max(per_task) - min(per_task) <= 1
 
 
+def test_many_small_groups_get_tasks_by_their_rows_and_not_by_all_pairs(spark):
+    rows = spark.range(2000).selectExpr("id AS ticker", "id % 1000 AS theme", "2 AS n")
+    tiles = map_group_tiles(rows, ["theme"], "n", lambda tile: [], "n_rows bigint", Tiling(block_rows=10))
+    assert tiles.rdd.getNumPartitions() <= max(spark.sparkContext.defaultParallelism, 10)
+
+
 def test_deliveries_are_pruned_and_reduced_before_the_shuffle(spark, sample_folder, plan_of):
     plan = plan_of(stocks.ticker_indicators(spark, sample_folder))
     assert "open_price" not in plan

@@ -84,6 +84,16 @@ def test_compacting_joins_the_pieces_and_lists_what_is_left_over(spark, workspac
     assert workspace.superseded_paths() == sorted(pieces[:2])
 
 
+@pytest.mark.parametrize("dated_by", [None, "trade_date"])
+def test_appends_do_not_pile_up(spark, workspace, monkeypatch, dated_by):
+    monkeypatch.setattr("themetide.sources.table.MOST_PIECES", 2)
+    table, days = workspace.table("log", schemas.PRICE_BARS, dated_by), [bar("A", number) for number in range(4)]
+    for day in days:
+        table.append(bars_frame(spark, [day]))
+        assert len(table.folder.current().parts) <= 2
+    assert_rows(table.read(), days)
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark).startswith(spark.conf.get("spark.checkpoint.dir"))
 

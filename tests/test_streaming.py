@@ -89,13 +89,24 @@ def run_roughly(job, workspace, folder, landing):
         job.run(workspace, market)
 
 
-@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.keep.__name__)
-def test_a_rough_feed_ends_at_the_batch_result(workspace, folder, tmp_path, job):
+def assert_ends_at_the_batch_result(job, workspace, folder, tmp_path):
     run_roughly(job, workspace, folder, tmp_path / "landing")
     for sql, read in job.results.items():
         assert_rows(read(workspace).select(connect(folder).sql(sql).columns), sql_rows(folder, sql))
 
 
+@pytest.mark.parametrize("job", JOBS, ids=lambda job: job.keep.__name__)
+def test_a_rough_feed_ends_at_the_batch_result(workspace, folder, tmp_path, job):
+    assert_ends_at_the_batch_result(job, workspace, folder, tmp_path)
+
+
+@pytest.mark.parametrize("job", JOBS[:-1], ids=lambda job: job.keep.__name__)
+def test_the_paths_for_large_batches_end_there_too(workspace, awkward_folder, tmp_path, monkeypatch, job):
+    monkeypatch.setattr("themetide.sources.frames.BROADCAST_ROWS", 0)
+    monkeypatch.setattr("themetide.operators.skew.HOT_ROWS", 500)
+    assert_ends_at_the_batch_result(job, workspace, awkward_folder, tmp_path)
+
+
 def test_live_scores_equal_batch_scores(spark, workspace, awkward_folder, tmp_path):
     market = Market(spark, awkward_folder)
     signals = cluster_signals(market.bars(), market.flows(), market.members())

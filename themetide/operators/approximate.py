@@ -14,7 +14,7 @@ from themetide.operators.correlation import PAIR_SCHEMA, StrongLink, pair_column
 from themetide.operators.linkage import build_tree
 from themetide.operators.panel import Residuals
 from themetide.operators.skew import with_group_size
-from themetide.operators.tiles import Tile, Tiling, map_tiles, map_tiles_between, series_matrix
+from themetide.operators.tiles import Tile, Tiling, map_group_tiles, map_tiles, map_tiles_between, series_matrix
 from themetide.operators.tree import cut_tree
 from themetide.settings import ClusterSettings
 from themetide.sources.frames import lookup_frame
@@ -25,6 +25,9 @@ _SEED = 42
 # Centres are summed as whole multiples of one over this, so that they do not depend on the order of the rows.
 _FIXED_POINT = 2**24
 
+# Reassigning tickers stops once it raises the score by less than this share.
+_CLEAR_GAIN = 0.005
+
 
 def _directions(series: pa.Array) -> np.ndarray:
     return np.nan_to_num(unit_rows(series_matrix(series)))
@@ -49,9 +52,7 @@ def _is_crowd(series: DataFrame, min_copies: float) -> Column:
     return fingerprint.isin([row[0] for row in crowds])
 
 
-def _hashed_pairs(
-    series: DataFrame, n_tickers: int, n_bits: int, n_bands: int, link: StrongLink, tiling: Tiling
-) -> DataFrame:
+def _hashed_pairs(series: DataFrame, n_bits: int, n_bands: int, link: StrongLink, tiling: Tiling) -> DataFrame:
     """Strong pairs among gap-free series that share a bucket of random-hyperplane hashes (Charikar, 2002)."""
 
     @F.arrow_udf("array<int>")
@@ -77,7 +78,7 @@ def _hashed_pairs(
     hashed = materialize(series.withColumn("buckets", buckets_of("series")))
     copies = hashed.select("*", F.posexplode("buckets").alias(*bucket))
     sized = with_group_size(copies, "count", bucket)
-    return map_tiles(tiling.per_group(sized, n_tickers, "count"), first_meetings, PAIR_SCHEMA, bucket).drop(*bucket)
+    return map_group_tiles(sized, bucket, "count", first_meetings, PAIR_SCHEMA, tiling).drop(*bucket)
 
 
 def approx_correlated_pairs(
@@ -99,7 +100,7 @@ def approx_correlated_pairs(
     is_direct = (n_known < F.size("series")) | _is_crowd(series, 2 * residuals.n_tickers / n_bands)
     n_direct, n_hashed = series.agg(F.count_if(is_direct), F.count_if(~is_direct)).first()
     hashed = series.where(~is_direct)
-    pairs = _hashed_pairs(hashed, n_hashed, n_bits, n_bands, link, tiling)
+    pairs = _hashed_pairs(hashed, n_bits, n_bands, link, tiling)
     if not n_direct:
         return pairs
 
@@ -171,7 +172,7 @@ def approx_themes(
         for pass_no in range(max_passes):
             proposal = _nearest_theme(sums)
             sums = _theme_sums(tickers, proposal, sums.shape)
-            if pass_no and (sums**2).sum() <= 1.005 * score:
+            if pass_no and (sums**2).sum() <= (1 + _CLEAR_GAIN) * score:
                 break
             theme, score = proposal, (sums**2).sum()
 

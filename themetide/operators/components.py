@@ -69,9 +69,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     while not links.isEmpty():
         merged = _point_at_roots(links.groupBy("node").agg(F.min("parent").alias("parent")))
         roots = merged if roots is None else save_pass(_follow(roots, merged).unionByName(merged))
-        # Every open link's node has just been merged, so only the parent's end may be left as it is.
-        ends = _follow(links, merged)
-        links = open_links(salted_join(ends, merged.toDF("node", "root"), ["node"], "parent").drop("node"))
+        ends = salted_join(_follow(links, merged), merged.toDF("node", "merged_node"), ["node"], "parent")
+        links = open_links(ends.select("merged_node", "parent"))
     return links if roots is None else roots
 
 

@@ -25,9 +25,27 @@ from themetide.functions.matrices import Groups, pearson
 # Task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(themetide)
 
+# With full tiles, a few seconds of work and some 60 MB of input.
 _TILES_PER_TASK = 32
 
 
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism
+
+
+def _placed(rows: DataFrame, hashed: Column, n_blocks: Column) -> DataFrame:
+    return rows.withColumns({"block": F.pmod(hashed, n_blocks).cast("int"), "n_blocks": n_blocks.cast("int")})
+
+
+@dataclass(frozen=True)
+class Blocks:
+    """Rows with their ``block``, of which there are ``count``. Tasks see each block sorted by ``order``."""
+
+    rows: DataFrame
+    order: str
+    count: int
+
+
 @dataclass(frozen=True)
 class Tiling:
     """How large blocks may be. At the default, one matrix of a full tile takes 32 MB."""
@@ -39,40 +57,23 @@ class Tiling:
         """The most rows that are placed together: few enough for blocks to come out even."""
         return max(self.block_rows // 16, 2)
 
-    def n_blocks(self, rows: DataFrame, n_rows: int) -> int:
-        """As few blocks as their size allows, but enough to give every core a few tiles."""
-        for_all_cores = math.ceil(math.sqrt(4 * rows.sparkSession.sparkContext.defaultParallelism))
-        return max(math.ceil(n_rows / self.block_rows), min(n_rows // self.shard_rows, for_all_cores), 1)
+    def n_pieces(self, n_rows: int, wanted: int) -> int:
+        """As few pieces as the block size allows, or up to ``wanted`` if there are rows enough to share out."""
+        return max(math.ceil(n_rows / self.block_rows), min(n_rows // self.shard_rows, wanted), 1)
 
-    def scatter(self, rows: DataFrame, n_rows: int, key: str) -> "Blocks":
+    def scatter(self, rows: DataFrame, n_rows: int, key: str) -> Blocks:
         """Spread the rows evenly."""
-        n_blocks = self.n_blocks(rows, n_rows)
-        return Blocks.of(rows, F.xxhash64(key), F.lit(n_blocks), key, n_blocks)
+        return self._blocks(rows, n_rows, F.xxhash64(key), key)
 
-    def gather(self, rows: DataFrame, n_rows: int, group: str, size: str) -> "Blocks":
+    def gather(self, rows: DataFrame, n_rows: int, group: str, size: str) -> Blocks:
         """Keep the tickers of a group in one block. A group above ``shard_rows`` is split over several."""
-        n_blocks = self.n_blocks(rows, n_rows)
         shard = F.pmod(F.xxhash64("ticker"), F.ceil(F.col(size) / self.shard_rows))
-        return Blocks.of(rows, F.xxhash64(group, shard), F.lit(n_blocks), group, n_blocks)
+        return self._blocks(rows, n_rows, F.xxhash64(group, shard), group)
 
-    def per_group(self, rows: DataFrame, n_rows: int, size: str) -> "Blocks":
-        """For groups that are only compared within themselves: each gets as many blocks as its own size needs."""
-        own_blocks = F.ceil(F.col(size) / self.block_rows)
-        return Blocks.of(rows, F.xxhash64("ticker"), own_blocks, "ticker", self.n_blocks(rows, n_rows))
-
-
-@dataclass(frozen=True)
-class Blocks:
-    """Rows with their ``block`` out of ``n_blocks``. Tasks see each block sorted by ``order``."""
-
-    rows: DataFrame
-    order: str
-    count: int
-
-    @classmethod
-    def of(cls, rows: DataFrame, hashed: Column, n_blocks: Column, order: str, count: int) -> "Blocks":
-        placed = rows.withColumns({"block": F.pmod(hashed, n_blocks).cast("int"), "n_blocks": n_blocks.cast("int")})
-        return cls(placed, order, count)
+    def _blocks(self, rows: DataFrame, n_rows: int, hashed: Column, order: str) -> Blocks:
+        for_two_tiles_per_core = math.ceil(math.sqrt(4 * _cores(rows)))
+        count = self.n_pieces(n_rows, for_two_tiles_per_core)
+        return Blocks(_placed(rows, hashed, F.lit(count)), order, count)
 
 
 def series_matrix(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -131,6 +132,7 @@ class Correlations(Tile):
         return self.once(np.ones(self.common.shape, dtype=bool))
 
 
+# Turns a tile into dictionaries of equally long columns that match the schema given with it.
 Summary = Callable[[Tile], Iterable[dict]]
 
 
@@ -155,20 +157,15 @@ def _run(
         return pa.concat_tables(tables)
 
     # A tile is much work for few bytes, so tiles are dealt out in turn and not left to hashing and coalescing.
-    cores = copies.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(n_tiles, cores), n_tiles // _TILES_PER_TASK)
+    n_tasks = max(min(n_tiles, _cores(copies)), n_tiles // _TILES_PER_TASK)
     first_task = F.hash(*scope) if scope else F.lit(0)
     dealt = copies.withColumn("task", F.pmod(F.col("tile") + first_task, F.lit(n_tasks)).cast("int"))
     return dealt.repartitionById(n_tasks, "task").groupBy(*scope, "tile", "task").applyInArrow(run_tile, output)
 
 
-def map_tiles(blocks: Blocks, summarize: Summary, schema: str, scope: Sequence[str] = ()) -> DataFrame:
-    """Compare all rows with each other, separately for each value of ``scope``, whose columns lead the result.
-
-    ``summarize`` yields dictionaries of equally long columns that match ``schema``.
-    """
-    order = blocks.order
-
+def _run_within(
+    placed: DataFrame, scope: Sequence[str], n_tiles: int, order: str, summarize: Summary, schema: str
+) -> DataFrame:
     def make(rows: pa.Table) -> Tile | None:
         left = rows.filter(pc.equal(rows["block"], rows["left_block"])).sort_by(order)
         if rows["left_block"][0] == rows["right_block"][0]:
@@ -177,13 +174,27 @@ def map_tiles(blocks: Blocks, summarize: Summary, schema: str, scope: Sequence[s
         return Tile(left, right) if len(left) and len(right) else None
 
     copies = (
-        blocks.rows.withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        placed.withColumn("partner_block", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
         .withColumn("left_block", F.least("block", "partner_block"))
         .withColumn("right_block", F.greatest("block", "partner_block"))
         .withColumn("tile", F.expr("bigint(right_block) * (right_block + 1) div 2 + left_block"))
         .drop("partner_block", "n_blocks")
     )
-    return _run(copies, scope, blocks.count * (blocks.count + 1) // 2, make, summarize, schema)
+    return _run(copies, scope, n_tiles, make, summarize, schema)
+
+
+def map_tiles(blocks: Blocks, summarize: Summary, schema: str, scope: Sequence[str] = ()) -> DataFrame:
+    """Compare all rows with each other, separately for each value of ``scope``, whose columns lead the result."""
+    return _run_within(blocks.rows, scope, blocks.count * (blocks.count + 1) // 2, blocks.order, summarize, schema)
+
+
+def map_group_tiles(
+    rows: DataFrame, group: Sequence[str], size: str, summarize: Summary, schema: str, tiling: Tiling
+) -> DataFrame:
+    """Compare the tickers of each of many groups, in as many blocks as its ``size`` needs. Reads ``rows`` twice."""
+    placed = _placed(rows, F.xxhash64("ticker"), F.ceil(F.col(size) / tiling.block_rows))
+    (n_copies,) = placed.agg(F.sum("n_blocks")).first()
+    return _run_within(placed, group, tiling.n_pieces(n_copies or 0, _cores(rows)), "ticker", summarize, schema)
 
 
 def map_tiles_between(left: Blocks, right: Blocks, summarize: Summary, schema: str) -> DataFrame:

@@ -15,6 +15,9 @@ from themetide.sources.versions import VersionedFolder
 
 _PARTITION = "quarter"
 
+# Every append adds a folder. Beyond this many they are joined up, so that a stream does not slow down as it ages.
+MOST_PIECES = 100
+
 # The first days of some quarters, or None for the whole table.
 Quarters = Collection[date] | None
 
@@ -72,6 +75,7 @@ class Table:
         before, written = self.folder.current(), self._write(rows)
         if written:
             self.folder.publish(before, [*before.parts, *written])
+            self.compact(MOST_PIECES)
         return self._scan(written)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], quarters: Quarters = None) -> None:
@@ -109,11 +113,11 @@ class Table:
             keys = broadcast_if_small(changed.select(*key))
             self._swap(keys, changed, self._quarters_of(stored.join(keys, key, "left_semi")))
 
-    def compact(self) -> None:
-        """Rewrite the quarters that appends have left in several pieces."""
-        pieces = Counter(map(_quarter_of, self.folder.current().parts))
-        if scattered := {first for first, n_pieces in pieces.items() if n_pieces > 1}:
-            self.rewrite(lambda stored: stored, scattered)
+    def compact(self, most_pieces: int = 1) -> None:
+        """Rewrite each quarter, or the undated table, that appends have left in more pieces than this."""
+        pieces = Counter(_quarter_of(part) if self.dated_by else None for part in self.folder.current().parts)
+        if scattered := {first for first, n_pieces in pieces.items() if n_pieces > most_pieces}:
+            self.rewrite(lambda stored: stored, scattered if self.dated_by else None)
 
     def _matching(self, keys: DataFrame) -> DataFrame:
         quarters = self._quarters_of(keys) if self.dated_by in keys.columns else None
@@ -122,6 +126,7 @@ class Table:
     def _swap(self, keys: DataFrame, rows: DataFrame, losing_rows: Quarters) -> None:
         """Only the quarters that lose a row are rewritten, so rows with new keys are simply appended."""
         self.rewrite(lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows), losing_rows)
+        self.compact(MOST_PIECES)
 
     def _quarter(self) -> Column:
         return F.trunc(self.dated_by, "quarter")
