@@ -110,11 +110,12 @@ def members_frame(spark: SparkSession, themes: Mapping[str, int]) -> DataFrame:
     return frame(spark, list(themes.items()), schemas.THEME_MEMBERS)
 
 
-def land(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
+def land(folder: Path | str, name: str, rows: Sequence[tuple]) -> Path:
     """Add one file to an input table."""
-    table = Path(folder, f"{name}.parquet")
-    table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(rows, schemas.INPUT_TABLES[name]), table / f"{next(_ids):09d}.parquet")
+    path = Path(folder, f"{name}.parquet", f"{next(_ids):09d}.parquet")
+    path.parent.mkdir(parents=True, exist_ok=True)
+    pq.write_table(arrow_table(rows, schemas.INPUT_TABLES[name]), path)
+    return path
 
 
 def write_market(folder: Path, **tables: Sequence[tuple]) -> str:

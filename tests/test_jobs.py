@@ -105,7 +105,8 @@ def test_the_stages_run_one_by_one(landed, workspace, tmp_path, capsys):
     assert run(f"top-up {folders}") == 0
     before = saved_versions(workspace)
     assert run(f"retrain {folders} --n-trees 2 --n-folds 1") == 0
-    assert {path.parts[-3] for path in saved_versions(workspace) - before} == {"signals", "model", "fold_report"}
+    replaced = {path.parts[-3] for path in saved_versions(workspace) - before}
+    assert replaced == {"signals", "signal_settings", "model", "fold_report"}
 
     deliveries = write_market(tmp_path / "deliveries", price_bars=[bar("000000", 260)])
     assert run(f"refresh {folders} --deliveries {deliveries}") == 0

@@ -1,5 +1,6 @@
 """The streams end at the batch result, however their rows are ordered, batched, repeated and interrupted."""
 
+import os
 import random
 from collections.abc import Callable
 from typing import NamedTuple
@@ -32,9 +33,9 @@ class Job(NamedTuple):
     stopped_at: str
     results: dict[str, Callable] = {}
 
-    def run(self, workspace, market):
+    def run(self, workspace, market, files_per_batch=None):
         members = [market.members()] if self.keep.__module__ == themes.__name__ else []
-        catch_up(self.keep(workspace, *map(market.feed, self.feeds), *members))
+        catch_up(self.keep(workspace, *(market.feed(name, files_per_batch) for name in self.feeds), *members))
 
 
 def from_responses(store):
@@ -54,6 +55,7 @@ def saved(name):
 
 
 ALERTS = Job(themes.keep_alerts, BOTH, "alert_log", {streams.STANDING_ALERTS_SQL: themes.standing_alerts})
+SCORES = Job(themes.keep_scores, BOTH, "surge_scores")
 JOBS = [
     Job(collect.collect_responses, ["vendor_responses"], "response_log", COLLECTED),
     Job(stocks.keep_bars, BARS, "price_bars", {streams.CURRENT_BARS_SQL: saved("price_bars")}),
@@ -107,14 +109,30 @@ def test_the_paths_for_large_batches_end_there_too(workspace, awkward_folder, tm
     assert_ends_at_the_batch_result(job, workspace, awkward_folder, tmp_path)
 
 
-def test_live_scores_equal_batch_scores(spark, workspace, awkward_folder, tmp_path):
-    market = Market(spark, awkward_folder)
-    signals = cluster_signals(market.bars(), market.flows(), market.members())
-    model = fit_model(training_set(signals), ModelSettings(n_trees=3))
+def test_live_scores_equal_those_of_the_saved_model(spark, workspace, awkward_folder, tmp_path):
+    def signals_of(market):
+        return cluster_signals(market.bars(), market.flows(), market.members())
+
+    signals, live = signals_of(Market(spark, awkward_folder)), Market(spark, tmp_path / "landing")
+    model, retrained = (fit_model(training_set(signals), ModelSettings(n_trees=n_trees)) for n_trees in (3, 1))
     workspace.save_model(model)
-    run_roughly(Job(themes.keep_scores, BOTH, "surge_scores"), workspace, awkward_folder, tmp_path / "landing")
+    run_roughly(SCORES, workspace, awkward_folder, live.folder)
     assert_rows(themes.score_table(workspace).read(), model.score(scoring_features(signals)))
 
+    workspace.save_model(retrained)
+    for ticker in ("*", "dead1"):
+        land(live.folder, "price_bars", [bar(ticker, 270)])
+    SCORES.run(workspace, live, files_per_batch=1)
+    assert_rows(themes.score_table(workspace).read(), retrained.score(scoring_features(signals_of(live))))
+
+
+def test_a_file_counts_however_old_its_timestamp(spark, workspace, tmp_path):
+    market, days = Market(spark, tmp_path / "landing"), [bar("A", 1), bar("A", 0)]
+    for day, stamp in zip(days, (1_700_000_000, 1_600_000_000)):
+        os.utime(land(market.folder, "price_bars", [day]), (stamp, stamp))
+        catch_up(stocks.keep_bars(workspace, market.feed("price_bars")))
+    assert_rows(workspace.bars.table.read(), days)
+
 
 def test_an_alert_is_raised_once_withdrawn_and_raised_again(spark, workspace, tmp_path):
     quiet_days = [bar("A", number) for number in range(19)]

@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from themetide.errors import ThemetideError
+from themetide.errors import MissingInput, ThemetideError
 from themetide.operators.responses import judge_responses
 from themetide.plans import collect, full_run, training
 from themetide.plans.dashboard import build_dashboard
@@ -36,6 +36,7 @@ from themetide.streaming import stocks, themes
 from themetide.streaming.collect import collect_responses
 from themetide.streaming.feeds import catch_up
 
+FEEDS = ("price_bars", "investor_flows")
 STREAMS = ("collect", "bars", "snapshot", "pairs", "intraday", "weekly-flows", "alerts", "scores")
 
 
@@ -106,7 +107,9 @@ class Jobs:
     def refresh(self) -> None:
         """Store new, late and corrected deliveries, and update the signals that they touch."""
         workspace, new = self.workspace, Market(self.spark, self.options.deliveries)
-        bars, flows = new.table("price_bars"), new.table("investor_flows")
+        if not any(map(new.has, FEEDS)):
+            raise MissingInput(f"There are no prices and no flows in {new.folder}.")
+        bars, flows = map(new.table_or_empty, FEEDS)
         refresh_signals(workspace, workspace.load_cluster_map(), bars, flows, self._settings(SignalSettings()))
 
     def train(self) -> None:
@@ -149,16 +152,16 @@ class Jobs:
         def feeds(*names: str) -> list[DataFrame]:
             return [self.market.feed(name, self.options.files_per_batch) for name in names]
 
-        both, members = ("price_bars", "investor_flows"), workspace.load_cluster_map
+        members = workspace.load_cluster_map
         stream = {
             "collect": lambda: collect_responses(workspace, *feeds("vendor_responses"), history),
             "bars": lambda: stocks.keep_bars(workspace, *feeds("price_bars")),
             "snapshot": lambda: stocks.keep_snapshot(workspace, *feeds("price_bars"), settings),
-            "pairs": lambda: stocks.keep_pairs(workspace, *feeds(*both)),
+            "pairs": lambda: stocks.keep_pairs(workspace, *feeds(*FEEDS)),
             "intraday": lambda: stocks.keep_intraday_surges(workspace, *feeds("price_bars"), settings),
             "weekly-flows": lambda: themes.keep_weekly_flows(workspace, *feeds("investor_flows"), members()),
-            "alerts": lambda: themes.keep_alerts(workspace, *feeds(*both), members(), settings),
-            "scores": lambda: themes.keep_scores(workspace, *feeds(*both), members(), settings),
+            "alerts": lambda: themes.keep_alerts(workspace, *feeds(*FEEDS), members(), settings),
+            "scores": lambda: themes.keep_scores(workspace, *feeds(*FEEDS), members(), settings),
         }[self.options.name]()
         if self.options.every:
             stream.trigger(processingTime=self.options.every).start().awaitTermination()

@@ -133,31 +133,32 @@ def refresh_signals(
 
     Only the themes that were touched are recomputed, from their earliest touched day. What to redo follows from the
     deliveries and from the first days, which are saved last, so a refresh that was stopped can simply be run again.
-    The saved signals must be those of the store so far, with the same ``members`` and ``settings``.
+    All signals are built afresh if none are saved, or if the settings, the saved map or the store have changed since.
 
     ``before_saving`` is told from which date the table is about to change, or None, and its new rows from then on.
     """
-
-    def save(start: date | None, rows: DataFrame) -> None:
-        before_saving(start, rows)
-        workspace.signals.overwrite_from(start, rows)
-        log.info("Saved the signals from %s on.", start or "the first day")
-
-    is_first = not workspace.signals.exists()
-    if not is_first:
+    is_current = workspace.signals_are_current(settings)
+    if is_current:
         take_stock(workspace)
     merges = [partial(workspace.bars.merge, new_bars), partial(workspace.flows.merge, new_flows)]
     run_side_by_side(workspace.spark, merges)
-    if is_first:
-        workspace.first_days.folder.clear()
-        save(None, cluster_signals(workspace.bars.current(), workspace.flows.current(), members, settings))
+    if not is_current:
+        signals = cluster_signals(workspace.bars.current(), workspace.flows.current(), members, settings)
+        before_saving(None, signals)
+        workspace.save_signals(signals, settings)
+        log.info("Built all signals afresh.")
         return
 
     days = new_bars.select(*DAY_KEY).unionByName(new_flows.select(*DAY_KEY))
     delivered = materialize(days.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-    if delivered_from := earliest_since(delivered):
-        now = materialize(first_days(workspace, delivered_from))
-        themes = materialize(_themes_to_redo(members, delivered, workspace.first_days.read(), now))
-        if start := earliest_since(themes):
-            save(*_redo(workspace, members.join(now, "ticker"), broadcast_if_small(themes), start, settings))
-        workspace.first_days.overwrite(now)
+    delivered_from = earliest_since(delivered)
+    if delivered_from is None:
+        return
+    now = materialize(first_days(workspace, delivered_from))
+    themes = materialize(_themes_to_redo(members, delivered, workspace.first_days.read(), now))
+    if start := earliest_since(themes):
+        start, signals = _redo(workspace, members.join(now, "ticker"), broadcast_if_small(themes), start, settings)
+        before_saving(start, signals)
+        workspace.signals.overwrite_from(start, signals)
+        log.info("Refreshed the signals from %s on.", start or "the first day")
+    workspace.first_days.overwrite(now)

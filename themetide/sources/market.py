@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from themetide.errors import MissingInput
 from themetide.operators.deliveries import current_days
 from themetide.sources import schemas
+from themetide.sources.frames import empty_frame
 from themetide.sources.versions import Folder
 
 
@@ -26,9 +27,13 @@ class Market:
             raise MissingInput(f"There is no {name}.parquet in {self.folder}.")
         return self.spark.read.schema(schemas.INPUT_TABLES[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def table_or_empty(self, name: str) -> DataFrame:
+        return self.table(name) if self.has(name) else empty_frame(self.spark, schemas.INPUT_TABLES[name])
+
     def feed(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of the files that land in it."""
-        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name])
+        # By default Spark ignores a file whose timestamp is a week older than the newest one that it has seen.
+        reader = self.spark.readStream.schema(schemas.INPUT_TABLES[name]).option("maxFileAge", "36500d")
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # A file stream refuses the path of a single file, but takes a pattern that matches one.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from themetide.errors import MissingInput
 from themetide.operators.deliveries import DAY_KEY, UNANALYSED_PRICES, current_days, latest_deliveries
 from themetide.operators.model import SurgeModel
-from themetide.settings import ModelSettings
+from themetide.settings import ModelSettings, SignalSettings
 from themetide.sources import csv_files, schemas
 from themetide.sources.frames import empty_frame
 from themetide.sources.market import Market
@@ -109,12 +109,35 @@ class Workspace:
             raise MissingInput(f"Nothing is saved in {result.path}. Run the '{made_by}' job first.")
         return result.current_paths()
 
+    def _write_settings(self, path: str, settings: SignalSettings | ModelSettings) -> None:
+        Folder(self.spark, path).add_text("settings.json", json.dumps(asdict(settings)))
+
+    def _read_settings(self, path: str) -> dict:
+        return json.loads(Folder(self.spark, path).read_text("settings.json"))
+
     def load_signals(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The saved signals. The date range includes both ends, and is ignored unless both are given."""
         self._saved("signals", made_by="signals")
         return self.signals.read(start, end) if start and end else self.signals.read()
 
+    def save_signals(self, signals: DataFrame, settings: SignalSettings) -> DataFrame:
+        """Replace all signals, note that they are up to date for these settings, and return them as saved."""
+        self.outdate_signals()
+        saved = self.signals.overwrite(signals)
+        self.result("signal_settings").replace_with(lambda path: self._write_settings(path, settings))
+        return saved
+
+    def outdate_signals(self, keep_first_days: bool = False) -> None:
+        """Call before changing the store or the map other than by a refresh, so that the next refresh rebuilds."""
+        self.result("signal_settings").clear()
+        if not keep_first_days:
+            self.first_days.folder.clear()
+
+    def signals_are_current(self, settings: SignalSettings) -> bool:
+        return asdict(settings) in map(self._read_settings, self.result("signal_settings").current_paths())
+
     def save_cluster_map(self, members: DataFrame) -> None:
+        self.outdate_signals()
         self.result("cluster_map").replace_with(lambda path: csv_files.write_cluster_map(members, path))
 
     def load_cluster_map(self) -> DataFrame:
@@ -131,14 +154,13 @@ class Workspace:
     def save_model(self, model: SurgeModel) -> None:
         def write(path: str) -> None:
             model.stages.save(path)
-            Folder(self.spark, path).add_text("settings.json", json.dumps(asdict(model.settings)))
+            self._write_settings(path, model.settings)
 
         self.result("model").replace_with(write)
 
     def load_model(self) -> SurgeModel:
         (path,) = self._saved("model", made_by="train")
-        settings = json.loads(Folder(self.spark, path).read_text("settings.json"))
-        return SurgeModel(PipelineModel.load(path), ModelSettings(**settings))
+        return SurgeModel(PipelineModel.load(path), ModelSettings(**self._read_settings(path)))
 
     def save_report(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named report, and return it as saved."""

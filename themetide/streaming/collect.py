@@ -44,6 +44,7 @@ def collect_responses(
     seen = response_log(workspace)
 
     def apply(batch: DataFrame) -> None:
+        workspace.outdate_signals()
         judged = materialize(judge_responses(batch, settings))
         winners = materialize(_new_winners(judged, seen.read()))
         stores = [partial(_store, store.table, winners, name, settings) for name, store in workspace.stores.items()]

@@ -27,7 +27,12 @@ _DELIVERY = "ticker string, trade_date date, received_at timestamp_ntz, delivery
 
 def keep_bars(workspace: Workspace, bar_feed: DataFrame) -> DataStreamWriter:
     """Keep the stored bars at the latest delivery of each ticker and day."""
-    return on_each_batch(workspace, "bars", bar_feed, workspace.bars.merge)
+
+    def apply(batch: DataFrame) -> None:
+        workspace.outdate_signals()
+        workspace.bars.merge(batch)
+
+    return on_each_batch(workspace, "bars", bar_feed, apply)
 
 
 def snapshot_table(workspace: Workspace) -> Table:
@@ -103,6 +108,7 @@ def keep_intraday_surges(
         start = earliest_since(delivered)
         if start is None:
             return
+        workspace.outdate_signals(keep_first_days=True)
         take_stock(workspace)
         # A repeated batch appends its rows again, which changes no flag.
         run_side_by_side(workspace.spark, [lambda: volumes.append(batch), lambda: workspace.bars.merge(batch)])

@@ -13,7 +13,7 @@ from themetide.operators.rotation import THEME_WEEK, weekly_flows, with_theme_we
 from themetide.operators.signals import THEME_DAY
 from themetide.plans.refresh import refresh_signals
 from themetide.settings import SignalSettings
-from themetide.sources.frames import broadcast_if_small
+from themetide.sources.frames import broadcast_if_small, narrowed_to
 from themetide.sources.schemas import INVESTOR_CLASSES
 from themetide.sources.scratch import materialize
 from themetide.sources.table import Table
@@ -33,9 +33,13 @@ def weekly_flow_table(workspace: Workspace) -> Table:
 
 
 def keep_weekly_flows(workspace: Workspace, flow_feed: DataFrame, members: DataFrame) -> DataStreamWriter:
-    """Keep the flows and each theme's weekly totals. Touched weeks are summed afresh, so corrections never add up."""
+    """Keep the flows and each theme's weekly totals. Touched weeks are summed afresh, so corrections never add up.
+
+    Other weeks stay as they are, so another cluster map needs another workspace.
+    """
 
     def apply(batch: DataFrame) -> None:
+        workspace.outdate_signals()
         workspace.flows.merge(batch)
         delivered = with_theme_week(batch.select(*DAY_KEY).distinct(), members)
         touched = materialize(delivered.select(*THEME_WEEK).distinct())
@@ -106,16 +110,24 @@ def keep_scores(
     members: DataFrame,
     settings: SignalSettings = SignalSettings(),
 ) -> DataStreamWriter:
-    """Keep bars, flows, signals and every theme's surge probability, with the model that is saved at the start."""
-    model, scores = workspace.load_model(), score_table(workspace)
+    """Keep bars, flows, signals and every theme's surge probability, with the model that is saved at the start.
+
+    That may be a new model, so the first batch scores all themes. Later ones score only the themes that they touch.
+    """
+    model, scores, all_are_scored = workspace.load_model(), score_table(workspace), False
+
+    def scored(signals: DataFrame) -> DataFrame:
+        return model.score(scoring_features(signals, model.settings))
 
     def apply(bars: DataFrame, flows: DataFrame) -> None:
+        nonlocal all_are_scored
         refresh_signals(workspace, members, bars, flows, settings)
-        signals = workspace.signals.read()
-        if scores.exists():
+        if all_are_scored:
             tickers = bars.select("ticker").unionByName(flows.select("ticker")).distinct()
             touched = materialize(members.join(tickers, "ticker").select("cluster_id").distinct())
-            signals = signals.join(broadcast_if_small(touched), "cluster_id", "left_semi")
-        scores.upsert(model.score(scoring_features(signals, model.settings)), ["cluster_id"])
+            scores.upsert(scored(narrowed_to(workspace.signals.read(), touched)), ["cluster_id"])
+        else:
+            scores.overwrite(scored(workspace.signals.read()))
+            all_are_scored = True
 
     return on_each_batch_of_both(workspace, "scores", bar_feed, flow_feed, apply)
