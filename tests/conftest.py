@@ -13,6 +13,10 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
+        # The tests run the same small plans many times, so compiling and describing them would dominate.
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         # Far from UTC and with summer time, so that any dependence on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),

@@ -8,7 +8,7 @@ from tests.comparing import assert_rows, rows_of
 from tests.failures import Stopped, stop_before_save
 from tests.markets import bar, bars_frame, flow, frame, payload_of, response, session
 from themetide.operators.responses import judge_responses, vendor_deliveries
-from themetide.plans.collect import collect, quarantine, stored_pairs
+from themetide.plans.collect import collect, quarantine, stored_pairs, top_up
 from themetide.settings import CollectSettings
 from themetide.sources import schemas
 
@@ -101,6 +101,22 @@ def test_only_the_history_range_is_stored(spark, workspace):
     assert_rows(workspace.bars.current().select("trade_date"), [(session(1),)])
 
 
+def test_a_top_up_takes_new_days_from_later_responses(spark, workspace):
+    first = response(1, "A", "ohlcv", BARS)
+    statuses(spark, workspace, "A", [first])
+    later = [
+        response(2, "A", "ohlcv", payload_of([bar("", number, 200) for number in (1, 2, 3)]), hour=1),
+        response(3, "A", "ohlcv", payload_of([bar("", 3, 300)]), hour=2),
+        response(4, "A", "ohlcv", payload_of([bar("", 4, 400)]) + "cut", hour=3),
+        response(5, "not stored", "ohlcv", BARS),
+    ]
+    responses = responses_frame(spark, [first, *later])
+    assert_rows(top_up(workspace, responses), [("A", "ohlcv", 2, session(2), session(3))])
+    assert top_up(workspace, responses).isEmpty()
+    closes = workspace.bars.current().select("trade_date", "close_price")
+    assert_rows(closes, [(session(number), close) for number, close in enumerate([100, 100, 200, 300])])
+
+
 def test_the_quarantine_holds_each_response_once_with_its_evidence(spark, workspace):
     failed = response(1, "A", "unknown dataset", "partial", error="reset\nby peer")
     for _ in range(2):

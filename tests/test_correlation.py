@@ -34,6 +34,18 @@ def test_gaps_return_zero_and_late_listings_nothing(spark):
     )
 
 
+def test_unfilled_gaps_have_no_return(spark, awkward_folder):
+    def unfilled(sql):
+        carried = "last_value(close_price IGNORE NULLS) OVER (PARTITION BY ticker ORDER BY trade_date)"
+        return sql.replace(carried, "close_price")
+
+    bars = Market(spark, awkward_folder).bars()
+    residuals = panel.market_residuals(bars, fill_gaps=False).by_day().drop("as_of")
+    assert_matches_sql(residuals, awkward_folder, unfilled(correlations.MARKET_RESIDUALS_SQL))
+    returns = panel.panel_returns(bars, fill_gaps=False)
+    assert_matches_sql(returns, awkward_folder, unfilled(correlations.PANEL_RETURNS_SQL))
+
+
 def test_the_window_reaches_back_past_dates_without_any_return(spark):
     bars = [bar("A", number, close) for number, close in enumerate([100, 110, 121, 0, 0, 0, 0, 50, 100])]
     days = panel.market_residuals(bars_frame(spark, bars), window=3).by_day()

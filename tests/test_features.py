@@ -11,7 +11,7 @@ from themetide.errors import BadSetting
 from themetide.operators import features, folds
 from themetide.operators.evaluation import classification_report
 from themetide.operators.ordering import with_running_total
-from themetide.operators.reports import weekly_heatmap
+from themetide.operators.reports import heatmap_matrix, weekly_heatmap
 from themetide.settings import ClusterSettings, CollectSettings, ModelSettings, SignalSettings
 from themetide.sources import schemas
 
@@ -97,7 +97,9 @@ def test_the_heatmap_keeps_empty_weeks(spark):
     days = [(7, date(2024, 1, day), surge) for day, surge in [(5, 1.0), (7, 3.0), (15, 4.0)]]
     days.append((8, date(2024, 3, 1), None))
     heatmap = weekly_heatmap(frame(spark, days, "cluster_id bigint, trade_date date, trading_value_surge double"))
-    assert_rows(heatmap, [(7, date(2024, 1, day), "클러스터 7", surge) for day, surge in [(7, 2.0), (14, None), (21, 4.0)]])
+    weeks = {date(2024, 1, 7): 2.0, date(2024, 1, 14): None, date(2024, 1, 21): 4.0}
+    assert_rows(heatmap, [(7, week, "클러스터 7", surge) for week, surge in weeks.items()])
+    assert_rows(heatmap_matrix(heatmap, [8, 7]), [(week, None, surge) for week, surge in weeks.items()])
 
 
 def test_running_totals_carry_over_between_ranges(spark, many_partitions):

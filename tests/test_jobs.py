@@ -91,6 +91,10 @@ def test_a_ticker_list_runs_end_to_end_and_the_page_does_without_names(landed, w
     picks = workspace.load_report("dashboard_picks").collect()
     assert len(picks) == 3 and all(pick.issuer_name == pick.ticker for pick in picks)
 
+    assert "Run 'retrain'" not in caplog.text
+    assert run(f"adopt-map {folders}") == run(f"dashboard {folders}") == 0
+    assert "Run 'retrain'" in caplog.text
+
 
 def test_the_stages_run_one_by_one(landed, workspace, tmp_path, capsys):
     folders = f"--market {landed} --workspace {workspace.folder}"

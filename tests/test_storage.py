@@ -155,10 +155,11 @@ def test_a_cache_needs_prices_but_no_flows(spark, tmp_path, name):
         read_bar_files(spark, str(tmp_path / name))
 
 
-def test_an_imported_cache_does_not_replace_real_deliveries(spark, workspace, tmp_path):
+def test_an_imported_cache_replaces_earlier_imports_but_no_real_delivery(spark, workspace, tmp_path):
     workspace.bars.merge(bars_frame(spark, [bar("A", 0, 100)._replace(trade_date=date(2024, 3, 10))]))
     (cache := tmp_path / "cache").mkdir()
-    for ticker in "AB":
-        write_cache_file(cache, f"{ticker}_ohlcv.parquet", 종가=[5], 거래량=[6])
-    import_ticker_files(workspace, str(cache))
+    for close in (9, 5):
+        for ticker in "AB":
+            write_cache_file(cache, f"{ticker}_ohlcv.parquet", 종가=[close], 거래량=[6])
+        import_ticker_files(workspace, str(cache))
     assert_rows(workspace.bars.current().select("ticker", "close_price"), [("A", 100), ("B", 5)])

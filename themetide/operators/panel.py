@@ -1,6 +1,7 @@
 """Returns on the calendar that all tickers share, and what is left of them once the market's move is removed.
 
-Prices are carried forward over gaps, so a ticker that is halted or has stopped trading returns 0.
+Prices are carried forward over gaps, so a ticker that is halted or has stopped trading returns 0. Without
+``fill_gaps``, a return needs the ticker's own closes on two sessions in a row.
 """
 
 from bisect import bisect_right
@@ -29,11 +30,18 @@ def session_numbers(spark: SparkSession, calendar: Sequence[date]) -> DataFrame:
     return lookup_frame(spark, list(enumerate(calendar)), "session int, trade_date date")
 
 
-def _align(bars: DataFrame, calendar: Sequence[date]) -> DataFrame:
+def _align(bars: DataFrame, calendar: Sequence[date], fill_gaps: bool = True) -> DataFrame:
     """One row per ticker and calendar date. Each bar also emits the gap behind it, so no grid is built and joined."""
     sessions = session_numbers(bars.sparkSession, calendar)
     history = history_of("ticker")
-    earlier_close = F.last("close_price", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+    is_own, is_listed = F.col("session") == F.col("own_session"), F.col("session") >= F.col("own_session")
+    own_close = F.when(is_own, F.col("close_price"))
+    if fill_gaps:
+        earlier_close = F.last("close_price", ignorenulls=True).over(history.rowsBetween(Window.unboundedPreceding, -1))
+        filled = F.when(is_listed, F.coalesce("close_price", "earlier_close"))
+    else:
+        follows_on = F.lag("session").over(history) == F.col("session") - 1
+        earlier_close, filled = F.when(follows_on, F.lag("close_price").over(history)), own_close
     spans = bars.join(sessions, "trade_date").select(
         "ticker",
         "close_price",
@@ -42,15 +50,13 @@ def _align(bars: DataFrame, calendar: Sequence[date]) -> DataFrame:
         F.when(F.row_number().over(history) == 1, 0).otherwise(F.col("session")).alias("first_session"),
         (F.lead("session", 1, len(calendar)).over(history) - 1).alias("last_session"),
     )
-    is_own, is_listed = F.col("session") == F.col("own_session"), F.col("session") >= F.col("own_session")
-    filled = F.when(is_listed, F.coalesce("close_price", "earlier_close"))
     return (
         spans.withColumn("session", F.explode(F.sequence("first_session", "last_session")))
         .join(sessions, "session")
         .select(
             "ticker",
             "trade_date",
-            F.when(is_own, F.col("close_price")).alias("close_price"),
+            own_close.alias("close_price"),
             filled.alias("filled_close"),
             growth(filled, F.when(is_own, F.col("earlier_close")).otherwise(filled)).alias("ret"),
             is_listed.alias("is_listed"),
@@ -58,9 +64,9 @@ def _align(bars: DataFrame, calendar: Sequence[date]) -> DataFrame:
     )
 
 
-def panel_returns(bars: DataFrame) -> DataFrame:
+def panel_returns(bars: DataFrame, fill_gaps: bool = True) -> DataFrame:
     """Every ticker's own close, carried close and return on every date on which some ticker has a return."""
-    panel = _align(bars, trading_calendar(bars))
+    panel = _align(bars, trading_calendar(bars), fill_gaps)
     return_dates = panel.where(F.col("ret").isNotNull()).select("trade_date").distinct()
     kept = panel.join(F.broadcast(return_dates), "trade_date", "left_semi")
     return kept.select("ticker", "trade_date", "close_price", "filled_close", "ret")
@@ -153,11 +159,13 @@ class Residuals:
         )
 
 
-def _packed_returns(bars: DataFrame, calendar: Sequence[date]) -> DataFrame:
+def _packed_returns(bars: DataFrame, calendar: Sequence[date], fill_gaps: bool) -> DataFrame:
     """One array of returns per ticker over a final stretch of the calendar, with the date from which it has bars.
 
     All earlier history shrinks to each ticker's last price before it is sorted or filled.
     """
+    if not fill_gaps:
+        bars = bars.withColumn("close_price", F.when(F.col("trade_date") >= calendar[0], F.col("close_price")))
     recent = (
         bars.where(F.col("trade_date") <= calendar[-1])
         .groupBy("ticker", F.greatest("trade_date", F.lit(calendar[0])).alias("day"))
@@ -165,7 +173,7 @@ def _packed_returns(bars: DataFrame, calendar: Sequence[date]) -> DataFrame:
         .withColumnRenamed("day", "trade_date")
     )
     return (
-        _align(recent, calendar)
+        _align(recent, calendar, fill_gaps)
         .groupBy("ticker")
         .agg(
             F.min(F.when(F.col("is_listed"), F.col("trade_date"))).alias("listed_on"),
@@ -188,6 +196,7 @@ def market_residuals(
     bars: DataFrame,
     window: int = ClusterSettings.correlation_window,
     choose_dates: Callable[[list[date]], Sequence[date]] = lambda calendar: calendar[-1:],
+    fill_gaps: bool = True,
 ) -> Residuals:
     """Returns minus each date's mean return, over the last ``window`` dates on which any ticker has a return.
 
@@ -203,7 +212,7 @@ def market_residuals(
     reach = window + 1
     while True:
         stretch = calendar[max(first_end - reach, 0) : last_end]
-        returns = materialize(_packed_returns(bars, stretch))
+        returns = materialize(_packed_returns(bars, stretch, fill_gaps))
         sessions = _market_sessions(returns, stretch)
         lookbacks = [Lookback.at(as_of, sessions, window) for as_of in as_of_dates]
         if reach >= first_end or len(lookbacks[0].sessions) == window:

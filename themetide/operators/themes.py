@@ -39,7 +39,8 @@ def _cluster(residuals: Residuals, settings: ClusterSettings) -> DataFrame:
 
 def residuals_as_of(bars: DataFrame, settings: ClusterSettings, as_of: date | None = None) -> Residuals:
     """The residuals up to the last session, or up to the last one on or before ``as_of``."""
-    return market_residuals(bars.where(F.col("trade_date") <= as_of) if as_of else bars, settings.correlation_window)
+    known = bars.where(F.col("trade_date") <= as_of) if as_of else bars
+    return market_residuals(known, settings.correlation_window, fill_gaps=not settings.keep_gaps)
 
 
 def find_themes(residuals: Residuals, settings: ClusterSettings = ClusterSettings()) -> DataFrame:
@@ -55,7 +56,7 @@ def rolling_themes(
     bars: DataFrame, settings: ClusterSettings = ClusterSettings(), min_dates: int = MIN_DATES
 ) -> DataFrame:
     """A fresh cluster map at the end of every quarter that has enough tickers and returns behind it."""
-    quarters = market_residuals(bars, settings.correlation_window, period_ends)
+    quarters = market_residuals(bars, settings.correlation_window, period_ends, fill_gaps=not settings.keep_gaps)
     usable = quarters.only(lambda past: past.n_tickers >= settings.n_clusters and len(past.sessions) >= min_dates)
     return _cluster(usable, settings)
 

@@ -137,7 +137,7 @@ def refresh_signals(
 
     ``before_saving`` is told from which date the table is about to change, or None, and its new rows from then on.
     """
-    is_current = workspace.signals_are_current(settings)
+    is_current = workspace.signal_settings() == settings
     if is_current:
         take_stock(workspace)
     merges = [partial(workspace.bars.merge, new_bars), partial(workspace.flows.merge, new_flows)]

@@ -209,9 +209,13 @@ WITH {_RESPONSE_TABLES},
 store AS (
     SELECT ticker, 'ohlcv' AS dataset, trade_date FROM price_bars
     UNION SELECT ticker, 'investor', trade_date FROM investor_flows
+),
+offered AS (
+    SELECT DISTINCT ticker, dataset, trade_date FROM judged JOIN data_lines USING (response_id)
+    WHERE reason IS NULL AND year(trade_date) BETWEEN 2022 AND 2024
 )
 SELECT ticker, dataset, count(*) AS rows_loaded, min(trade_date) AS first_date, max(trade_date) AS last_date
-FROM loaded SEMI JOIN store USING (ticker, dataset) ANTI JOIN store AS days USING (ticker, dataset, trade_date)
+FROM offered SEMI JOIN store USING (ticker, dataset) ANTI JOIN store AS days USING (ticker, dataset, trade_date)
 GROUP BY ALL
 """
 

@@ -31,12 +31,14 @@ class ClusterSettings:
     """Sessions to correlate over, themes to form, and the fewest members a theme needs to be kept.
 
     Exact linkage compares all tickers with each other; ``approximate`` takes time in proportion to their number.
+    With ``keep_gaps``, a day without a price has no return instead of a return of 0.
     """
 
     correlation_window: int = 60
     n_clusters: int = 15
     min_size: int = 2
     approximate: bool = False
+    keep_gaps: bool = False
 
     def __post_init__(self) -> None:
         _require(self.correlation_window >= 2, "correlation_window must be at least 2")

@@ -133,8 +133,10 @@ class Workspace:
         if not keep_first_days:
             self.first_days.folder.clear()
 
-    def signals_are_current(self, settings: SignalSettings) -> bool:
-        return asdict(settings) in map(self._read_settings, self.result("signal_settings").current_paths())
+    def signal_settings(self) -> SignalSettings | None:
+        """The settings of the saved signals, or None if there are none or they are out of date."""
+        paths = self.result("signal_settings").current_paths()
+        return SignalSettings(**self._read_settings(paths[0])) if paths else None
 
     def save_cluster_map(self, members: DataFrame) -> None:
         self.outdate_signals()
