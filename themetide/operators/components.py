@@ -9,6 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from themetide.functions.graphs import smallest_reachable
 from themetide.operators.correlation import StrongLink, ticker_blocks, ticker_series
 from themetide.operators.panel import Residuals
 from themetide.operators.skew import salted_join, with_group_size
@@ -16,18 +17,6 @@ from themetide.operators.tiles import Tile, Tiling, map_tiles
 from themetide.sources.scratch import materialize, save_pass
 
 
-def _smallest_reachable(n_nodes: int, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    """For each node of one tile, the smallest node that the given links connect it to."""
-    root = np.arange(n_nodes)
-    while len(first):
-        np.minimum.at(root, np.maximum(first, second), np.minimum(first, second))
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[first] != root[second]
-        first, second = root[first[apart]], root[second[apart]]
-    return root
-
-
 def _stars(link: StrongLink, tile: Tile) -> Iterator[dict]:
     """One row per linked ticker instead of one per link, so that a dense theme stays linear in size."""
     tickers = pa.chunked_array(tile.left["ticker"].chunks + tile.right["ticker"].chunks).unique().sort()
@@ -36,7 +25,7 @@ def _stars(link: StrongLink, tile: Tile) -> Iterator[dict]:
     second = pc.index_in(tile.right["ticker"], tickers).to_numpy()[columns]
     n_links = np.bincount(np.concatenate([first, second]), minlength=len(tickers))
     linked = np.flatnonzero(n_links)
-    anchors = _smallest_reachable(len(tickers), first, second)[linked]
+    anchors = smallest_reachable(len(tickers), first, second)[linked]
     yield {"ticker": tickers.take(linked), "anchor": tickers.take(anchors), "n_links": n_links[linked]}
 
 

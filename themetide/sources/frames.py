@@ -25,15 +25,11 @@ def lookup_frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> Dat
     return F.broadcast(spark.createDataFrame(table, fields))
 
 
-def _fits_broadcast(keys: DataFrame) -> bool:
-    return keys.count() <= BROADCAST_ROWS
-
-
-def broadcast_if_small(keys: DataFrame) -> DataFrame:
+def broadcast_if_small(keys: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Count a materialized table of keys, whose size Spark can only guess at, and broadcast it if it is small."""
-    return F.broadcast(keys) if _fits_broadcast(keys) else keys
+    return F.broadcast(keys) if keys.count() <= (BROADCAST_ROWS if max_rows is None else max_rows) else keys
 
 
 def narrowed_to(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Spare later steps the rows with other keys, if that takes no shuffle. Otherwise all rows stay."""
-    return rows.join(F.broadcast(keys), keys.columns, "left_semi") if _fits_broadcast(keys) else rows
+    """The rows that have one of the materialized keys. While these are few, that takes no shuffle."""
+    return rows.join(broadcast_if_small(keys), keys.columns, "left_semi")

@@ -26,6 +26,11 @@ class Folder:
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The path with its scheme. A path without one means Spark's default file system, not the local disk."""
+        return self._files.makeQualified(self._at("")).toUri().toASCIIString()
+
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._at(name))
 
