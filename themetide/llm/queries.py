@@ -1,6 +1,7 @@
 """Each corpus operator as one call, ``query(spark, folder)``, on a folder of corpus tables with default settings.
 
-Where plain SQL can state a result, or its fixed part, the DuckDB statement is in ``sql/`` under the same name.
+Where plain SQL can state the result, a DuckDB statement follows the function, and the tests hold the two against each
+other.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -56,6 +57,13 @@ def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     return exact_copies(docs, keep="largest").join(digests, "doc_id")
 
 
+EXACT_COPY_GROUPS_SQL = """
+SELECT doc_id, max(doc_id) OVER equal AS keep_id, count(*) OVER equal AS group_size, doc_id = keep_id AS kept,
+    sha256(coalesce(text, '')) AS text_sha256
+FROM documents WINDOW equal AS (PARTITION BY coalesce(text, ''))
+"""
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near copies: chains of texts that share three quarters of their shingles."""
     return near_copies(Corpus(spark, folder).table("documents"))
@@ -116,6 +124,24 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+DEDUPLICATED_LINES_SQL = r"""
+WITH lines AS (
+    SELECT doc_id, generate_subscripts(parts, 1) AS place, unnest(parts) AS line
+    FROM (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents)
+),
+keyed AS (
+    SELECT *,
+        translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM lines
+),
+judged AS (SELECT *, length(key) >= 10 AND doc_id > min(doc_id) OVER (PARTITION BY key) AS dropped FROM keyed)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY place) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id
+"""
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, how many, and how closely."""
     corpus = Corpus(spark, folder)
