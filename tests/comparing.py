@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 TOLERANCE = 1e-9
@@ -30,6 +31,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _tuples(frame.toArrow())
 
 
+def written_rows(table) -> dict[Path, int]:
+    """How many rows each file of a saved table holds, superseded files included."""
+    return {path: pq.read_metadata(path).num_rows for path in Path(table.folder.path).rglob("*.parquet")}
+
+
 def _same(actual, expected) -> bool:
     if isinstance(actual, float) and isinstance(expected, (int, float)):
         return math.isclose(actual, expected, rel_tol=1e-12, abs_tol=TOLERANCE)

@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from tests import markets
 from themetide.session import start_session
@@ -32,16 +33,22 @@ def workspace(spark, tmp_path) -> Workspace:
     return Workspace(spark, tmp_path / "workspace")
 
 
+def supplied(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The supplied market of 50 tickers over three years."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return supplied("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_folder() -> str:
     """The supplied market of 500 tickers."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return supplied("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -71,3 +78,11 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def scanned(monkeypatch) -> list[str]:
+    """Grows by every Parquet folder that is opened for reading."""
+    paths, scan = [], DataFrameReader.parquet
+    monkeypatch.setattr(DataFrameReader, "parquet", lambda reader, *some: paths.extend(some) or scan(reader, *some))
+    return paths

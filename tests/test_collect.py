@@ -9,6 +9,7 @@ from tests.failures import Stopped, stop_before_save
 from tests.markets import bar, bars_frame, flow, frame, payload_of, response, session
 from themetide.operators.responses import judge_responses, vendor_deliveries
 from themetide.plans.collect import collect, quarantine, stored_pairs, top_up
+from themetide.plans.signals import build_signals
 from themetide.settings import CollectSettings
 from themetide.sources import schemas
 
@@ -123,3 +124,13 @@ def test_the_quarantine_holds_each_response_once_with_its_evidence(spark, worksp
         responses = responses_frame(spark, [failed, failed, response(2, "A", "ohlcv", BARS)])
         held = quarantine(workspace, judge_responses(responses))
         assert_rows(held, [(*failed, "failed", None)])
+
+
+def test_collecting_nothing_leaves_the_signals_up_to_date(spark, workspace):
+    tickers = frame(spark, [("A",)], "ticker string")
+    responses = frame(spark, [response(1, "A", "ohlcv", BARS)], schemas.VENDOR_RESPONSES)
+    collect(workspace, tickers, responses)
+    build_signals(workspace, frame(spark, [("A", 1)], schemas.THEME_MEMBERS))
+    collect(workspace, tickers, responses)
+    top_up(workspace, responses)
+    assert workspace.signal_settings() is not None

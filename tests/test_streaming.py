@@ -8,9 +8,9 @@ from typing import NamedTuple
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.comparing import assert_rows, connect, sql_rows
+from tests.comparing import assert_rows, connect, sql_rows, written_rows
 from tests.failures import stop_before_save
-from tests.markets import bar, flow, land, write_market
+from tests.markets import bar, bars_frame, flow, land, payload_of, response, session, write_market
 from themetide.operators.features import scoring_features, training_set
 from themetide.operators.model import fit_model
 from themetide.operators.signals import cluster_signals
@@ -105,7 +105,6 @@ def test_a_rough_feed_ends_at_the_batch_result(workspace, folder, tmp_path, job)
 @pytest.mark.parametrize("job", JOBS[:-1], ids=lambda job: job.keep.__name__)
 def test_the_paths_for_large_batches_end_there_too(workspace, awkward_folder, tmp_path, monkeypatch, job):
     monkeypatch.setattr("themetide.sources.frames.BROADCAST_ROWS", 0)
-    monkeypatch.setattr("themetide.operators.skew.HOT_ROWS", 500)
     assert_ends_at_the_batch_result(job, workspace, awkward_folder, tmp_path)
 
 
@@ -144,3 +143,37 @@ def test_an_alert_is_raised_once_withdrawn_and_raised_again(spark, workspace, tm
     log = themes.alert_log(workspace).read()
     assert_rows(log.select("revision", "event"), [(1, "raised"), (2, "withdrawn"), (3, "raised")])
     assert_rows(themes.standing_alerts(workspace).select("volume_surge"), [(4.8,)])
+
+
+def test_collecting_replaces_only_what_a_superseded_response_gave(spark, workspace, tmp_path):
+    market = Market(spark, tmp_path / "landing")
+    workspace.bars.merge(bars_frame(spark, [bar("A", 0, 7), bar("A", 1, 7)]))
+    for hour, days in [(2, [0, 2]), (1, [0, 3])]:
+        payload = payload_of([bar("A", number, hour) for number in days])
+        land(market.folder, "vendor_responses", [response(hour, "A", "ohlcv", payload, hour=hour)])
+        JOBS[0].run(workspace, market)
+        stored = workspace.bars.current().select("trade_date", "close_price")
+        assert_rows(stored, [(session(0), 7), (session(1), 7), (session(days[1]), hour)])
+
+
+def test_collecting_a_new_ticker_reads_neither_the_store_nor_the_log(spark, workspace, tmp_path, scanned):
+    market, earlier_parts = Market(spark, tmp_path / "landing"), []
+    for number, ticker in enumerate("AB"):
+        earlier_parts = [path for name in ("price_bars", "response_log") for path in workspace.result(name).current_paths()]
+        scanned.clear()
+        land(market.folder, "vendor_responses", [response(number, ticker, "ohlcv", payload_of([bar(ticker, 0)]))])
+        JOBS[0].run(workspace, market)
+    assert len(earlier_parts) == 2 and not set(earlier_parts) & set(scanned)
+    assert_rows(workspace.bars.tickers(), [("A",), ("B",)])
+
+
+def test_an_old_correction_redoes_only_the_intraday_flags_in_its_reach(spark, workspace, tmp_path):
+    market, flags = Market(spark, tmp_path / "landing"), stocks.intraday_table(workspace)
+    totals = []
+    for batch in ([bar("A", n, volume=100 if n % 25 else 900) for n in range(250)], [bar("A", 40, 1, 9999, 400)]):
+        land(market.folder, "price_bars", batch)
+        catch_up(stocks.keep_intraday_surges(workspace, market.feed("price_bars")))
+        totals.append(sum(written_rows(flags).values()))
+    # The corrected day is a surge itself, and lifts the baseline of day 50 so far that this no longer is one.
+    assert totals == [9, 9 + 2]
+    assert_rows(flags.read().select("trade_date"), [(session(n),) for n in [25, 40, *range(75, 250, 25)]])

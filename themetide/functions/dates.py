@@ -1,11 +1,16 @@
 """Calendar buckets."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from datetime import date
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# The first days of some quarters, or None for all of time.
+Quarters = Collection[date] | None
+
 
 def week_start(day: Column | str) -> Column:
     """The Monday on or before the day."""
@@ -21,6 +26,24 @@ def quarter_start(day: date) -> date:
     return date(day.year, day.month - (day.month - 1) % 3, 1)
 
 
+def quarters_between(start: date, end: date) -> list[date]:
+    firsts = (date(year, month, 1) for year in range(start.year, end.year + 1) for month in (1, 4, 7, 10))
+    return [first for first in firsts if quarter_start(start) <= first <= end]
+
+
+def quarters_of(rows: DataFrame, day: str = "trade_date") -> set[date]:
+    """The quarters in which the rows lie: four a year, however many rows there are."""
+    return {row[0] for row in rows.select(F.trunc(day, "quarter")).distinct().collect()}
+
+
+def in_quarters(quarters: Quarters, day: str = "trade_date") -> Column:
+    """Written as ranges, which a Parquet scan can skip by."""
+    if quarters is None:
+        return F.lit(True)
+    spans = ((F.col(day) >= first) & (F.col(day) < F.add_months(F.lit(first), 3)) for first in quarters)
+    return reduce(or_, spans, F.lit(False))
+
+
 def period_ends(calendar: Iterable[date], months: int = 3) -> list[date]:
     """The last session of every quarter, or of every period of ``months`` months, in a sorted calendar."""
     return list({(day.year * 12 + day.month - 1) // months: day for day in calendar}.values())

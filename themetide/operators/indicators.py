@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from themetide.functions.numeric import as_double, full_sum, growth, history_of, round_half_even, surge
 from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER
-from themetide.operators.skew import has_hot_key, salted_join
+from themetide.operators.skew import salted_join
 from themetide.settings import SignalSettings
 from themetide.sources.schemas import INVESTOR_CLASSES
 
@@ -103,12 +103,9 @@ def intraday_surges(deliveries: DataFrame, bars: DataFrame, settings: SignalSett
     days = bars.withColumn("earlier_volume", earlier)
     days = days.select(*DAY_KEY, "earlier_volume", confirmed.alias("is_confirmed"))
     first = F.min_by(F.struct("delivery_id", "volume_surge", "is_confirmed"), F.struct(*DELIVERY_ORDER))
-    if has_hot_key(deliveries, "ticker"):
-        measured = salted_join(deliveries.distinct(), days, DAY_KEY, "delivery_id")
-    else:
-        measured = deliveries.join(days, DAY_KEY)
     return (
-        measured.withColumn("volume_surge", surge_of("volume"))
+        salted_join(deliveries.distinct(), days, DAY_KEY, "delivery_id")
+        .withColumn("volume_surge", surge_of("volume"))
         .where(F.col("volume_surge") >= settings.energy_threshold)
         .groupBy(*DAY_KEY)
         .agg(first.alias("first"))

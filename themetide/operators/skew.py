@@ -10,17 +10,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# A key with more rows than this is too much for one task.
-HOT_ROWS = 1_000_000
-
 _SALT = "_salt"
 
 
-def has_hot_key(rows: DataFrame, key: str) -> bool:
-    """Salting costs two more shuffles, so for a large table it is worth a count to see whether it is needed."""
-    return not rows.groupBy(key).count().where(F.col("count") > HOT_ROWS).isEmpty()
-
-
 def _salted(rows: DataFrame, spread_by: str) -> DataFrame:
     n_salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
     return rows.withColumn(_SALT, F.pmod(F.xxhash64(spread_by), F.lit(max(n_salts, 1024))))

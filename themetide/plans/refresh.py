@@ -1,17 +1,19 @@
 """Keeping the saved signals up to date as deliveries arrive, without reading the history that they cannot affect.
 
-Two things reach back over a ticker's whole history: whether its theme has any bars and flows at all, and whether it has
-older bars to fill a window with. The workspace's ``first_days`` table, one row per ticker, answers both.
+A flow moves only its own day, and a bar also the next rows of its ticker, whose windows hold it. Two things reach over a
+ticker's whole history: whether its theme has any bars and flows at all, and whether it has further bars to fill a window
+with. The workspace's ``extents`` table, one row per ticker, answers both.
 """
 
 import logging
 from collections.abc import Callable
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from themetide.functions.dates import quarters_between, quarters_of
+from themetide.functions.numeric import history_of
 from themetide.operators.deliveries import DAY_KEY
 from themetide.operators.indicators import is_usable_flow
 from themetide.operators.signals import (
@@ -25,100 +27,122 @@ from themetide.operators.signals import (
 )
 from themetide.session import run_side_by_side
 from themetide.settings import SignalSettings
-from themetide.sources.frames import broadcast_if_small
+from themetide.sources.frames import broadcast_if_small, narrowed_to
 from themetide.sources.scratch import materialize
 from themetide.sources.workspace import DeliveryStore, Workspace
 
 log = logging.getLogger(__name__)
 
-_FIRST_DAYS = ["first_bar", "first_flow"]
+_EXTENTS = {"first_bar": F.min, "last_bar": F.max, "first_flow": F.min, "last_flow": F.max}
 
 
-def first_days(workspace: Workspace, changed_from: date | None = None) -> DataFrame:
-    """Each ticker's first bar and first usable flow. Days before ``changed_from`` come from the saved answer."""
-    bars = workspace.bars.current(changed_from).select("ticker", F.col("trade_date").alias("first_bar"))
-    flows = workspace.flows.current(changed_from).where(is_usable_flow())
-    days = bars.unionByName(flows.select("ticker", F.col("trade_date").alias("first_flow")), allowMissingColumns=True)
-    if changed_from:
-        unchanged = {name: F.when(F.col(name) < changed_from, F.col(name)) for name in _FIRST_DAYS}
-        days = days.unionByName(workspace.first_days.read().withColumns(unchanged))
-    return days.groupBy("ticker").agg(*(F.min(name).alias(name) for name in _FIRST_DAYS))
+def _extents(bar_days: DataFrame, flow_days: DataFrame, known: DataFrame) -> DataFrame:
+    for kind, days in (("bar", bar_days), ("flow", flow_days)):
+        ends = days.select("ticker", *(F.col("trade_date").alias(f"{end}_{kind}") for end in ("first", "last")))
+        known = known.unionByName(ends, allowMissingColumns=True)
+    return known.groupBy("ticker").agg(*(outermost(name).alias(name) for name, outermost in _EXTENTS.items()))
 
 
 def take_stock(workspace: Workspace) -> None:
-    """Save the first days of the whole store, unless they are being kept already."""
-    if not workspace.first_days.folder.current().parts:
-        workspace.first_days.overwrite(first_days(workspace))
+    """Save the dates of each ticker's first and last bar and usable flow, unless they are being kept already."""
+    if not workspace.extents.folder.current().parts:
+        flows = workspace.flows.current().where(is_usable_flow())
+        workspace.extents.overwrite(_extents(workspace.bars.current(), flows, workspace.extents.read()))
 
 
-def earliest_since(scope: DataFrame) -> date | None:
-    return scope.agg(F.min("since")).first()[0]
+def widened_extents(workspace: Workspace, bar_days: DataFrame, flow_days: DataFrame | None = None) -> DataFrame:
+    """The saved extents, brought up to date for the days that have just been stored.
 
-
-def not_redone(saved: DataFrame, scope: DataFrame, key: str) -> DataFrame:
-    """The saved rows that lie before their key's ``since`` in ``scope``, or whose key is not in it."""
-    return saved.join(scope, (saved[key] == scope[key]) & (saved.trade_date >= scope.since), "left_anti")
-
-
-def bars_with_warm_up(store: DeliveryStore, scope: DataFrame, start: date, n_earlier: int) -> DataFrame:
-    """The bars of each ``ticker`` in ``scope`` from its ``since`` on, and ``n_earlier`` before them if it has those.
-
-    Windows count rows, so no margin of days is enough for every ticker. Older history is read only if the margin leaves
-    a ticker short whose ``first_bar`` lies further back.
+    A correction can make a flow unusable. Only if that was a ticker's first are its other flows read to find the next.
+    ``last_flow`` stays as it is then, which does no harm to a bound.
     """
-    margin = 3 * n_earlier + 7
-    reach = F.date_sub("since", margin)
-    near = store.current(start - timedelta(margin)).join(scope, "ticker").where(F.col("trade_date") >= reach)
-    is_earlier = F.col("trade_date") < F.col("since")
-    short = materialize(
-        near.where(F.col("first_bar") < reach)
-        .groupBy(*scope.columns)
-        .agg(((F.count_if(is_earlier) < n_earlier) & ~F.every(is_earlier)).alias("is_short"))
-        .where("is_short")
-        .drop("is_short")
-    )
-    if not short.isEmpty():
-        older = store.current().join(broadcast_if_small(short), "ticker").where(F.col("trade_date") < reach)
-        near = near.unionByName(older)
-    return near.select(*DAY_KEY, "close_price", "volume")
-
-
-def _themes_to_redo(members: DataFrame, delivered: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
-    """The themes that the deliveries touch, their coverage, and the date ``since`` which their rows may change.
-
-    That is a theme's whole history if it gains its first bar, or gains its first or loses its last usable flow.
+    saved = workspace.extents.read()
+    if flow_days is None:
+        return _extents(bar_days, bar_days.limit(0), saved)
+    flows = materialize(workspace.flows.on(flow_days))
+    firsts = saved.select("ticker", F.col("first_flow").alias("trade_date"))
+    lost = materialize(flows.where(~is_usable_flow()).join(firsts, DAY_KEY).select("ticker"))
+    if not lost.isEmpty():
+        flows = flows.unionByName(narrowed_to(workspace.flows.current(), lost))
+        forgotten = narrowed_to(saved, lost).drop("first_flow")
+        saved = saved.join(lost, "ticker", "left_anti").unionByName(forgotten, allowMissingColumns=True)
+    return _extents(bar_days, flows.where(is_usable_flow()), saved)
+
+
+def bars_around(store: DeliveryStore, days: DataFrame, extents: DataFrame, n_earlier: int, n_later: int) -> DataFrame:
+    """The bars on the materialized ``days``, marked ``is_wanted``, and at least that many before and after each.
+
+    Windows count rows, so no margin of days is enough for every ticker. A ticker's other history is read only if the
+    margin leaves it short and its ``extents`` say that there is more.
     """
-    for facts in (delivered, now, before.withColumnsRenamed({"first_bar": "had_bar", "first_flow": "had_flow"})):
-        members = members.join(facts, "ticker", "left")
+    back, forth = (3 * n_rows + 7 if n_rows else 0 for n_rows in (n_earlier, n_later))
+    earliest, latest = F.date_sub("trade_date", back), F.date_add("trade_date", forth)
+    month = F.explode(F.sequence(F.trunc(earliest, "month"), latest, F.expr("interval 1 month"))).alias("month")
+    months = materialize(days.select("ticker", month).distinct())
+    marks = broadcast_if_small(days.select(*DAY_KEY, F.lit(True).alias("is_wanted")))
+
+    def marked(bars: DataFrame) -> DataFrame:
+        return bars.select(*DAY_KEY, "close_price", "volume").join(marks, DAY_KEY, "left").fillna(False, ["is_wanted"])
+
+    stored = store.current(quarters_of(months, "month")).withColumn("month", F.trunc("trade_date", "month"))
+    near, history = materialize(marked(narrowed_to(stored, months))), history_of("ticker")
+    enough = {
+        "enough_earlier": (F.lag("trade_date", n_earlier).over(history) >= earliest).eqNullSafe(True),
+        "enough_later": (F.lead("trade_date", n_later).over(history) <= latest).eqNullSafe(True),
+    }
+    lacks_earlier = ~F.col("enough_earlier") & (F.col("first_bar") < earliest)
+    lacks_later = ~F.col("enough_later") & (F.col("last_bar") > latest)
+    wanted = near.withColumns(enough).where("is_wanted").join(extents, "ticker")
+    short = materialize(wanted.where(lacks_earlier | lacks_later).select("ticker").distinct())
+    if short.isEmpty():
+        return near
+    return materialize(near.join(short, "ticker", "left_anti").unionByName(marked(narrowed_to(store.current(), short))))
+
+
+def days_moved(bars: DataFrame, surge_window: int) -> DataFrame:
+    """The days among ``bars_around`` whose window holds a wanted bar."""
+    is_moved = F.max("is_wanted").over(history_of("ticker").rowsBetween(1 - surge_window, 0))
+    return bars.withColumn("is_moved", is_moved).where("is_moved").select(*DAY_KEY)
+
+
+def _coverage(members: DataFrame, before: DataFrame, now: DataFrame) -> DataFrame:
+    """Per theme: whether it has ``any_bars`` and ``any_flows``, whether either has ``changed``, and its dates."""
+    had = before.select("ticker", F.col("first_bar").alias("had_bar"), F.col("first_flow").alias("had_flow"))
     any_bars, any_flows = F.count("first_bar") > 0, F.count("first_flow") > 0
-    same_coverage = (F.count("had_bar") > 0) & ((F.count("had_flow") > 0) == any_flows)
-    since = F.when(same_coverage, F.min("since")).otherwise(F.min(F.least("since", *_FIRST_DAYS)))
+    changed = any_bars & ((F.count("had_bar") == 0) | ((F.count("had_flow") > 0) != any_flows))
     return (
-        members.groupBy("cluster_id")
-        .agg(any_bars.alias("any_bars"), any_flows.alias("any_flows"), since.alias("since"))
-        .where(F.col("any_bars") & F.col("since").isNotNull())
+        members.join(now, "ticker")
+        .join(had, "ticker", "left")
+        .groupBy("cluster_id")
+        .agg(
+            any_bars.alias("any_bars"),
+            any_flows.alias("any_flows"),
+            changed.alias("changed"),
+            F.min(F.least(*_EXTENTS)).alias("first_date"),
+            F.max(F.greatest(*_EXTENTS)).alias("last_date"),
+        )
     )
 
 
-def _redo(
-    workspace: Workspace, members: DataFrame, themes: DataFrame, start: date, settings: SignalSettings
-) -> tuple[date | None, DataFrame]:
-    """The date from which the signal table changes, None for all of it, and all its new rows from then on."""
-    scope = members.join(themes, "cluster_id").select("ticker", "cluster_id", "since", "first_bar")
-    scope, is_due = broadcast_if_small(materialize(scope)), F.col("trade_date") >= F.col("since")
-    bars = bars_with_warm_up(workspace.bars, scope, start, settings.surge_window - 1)
-    flows = workspace.flows.current(start).join(scope.select("ticker", "since"), "ticker").where(is_due)
-    days = theme_days(bars, flows, scope, settings.surge_window).join(themes, "cluster_id").where(is_due)
-    redone = materialize(apply_coverage(days))
+def _days_due(workspace: Workspace, members: DataFrame, moved: DataFrame, themes: DataFrame) -> DataFrame:
+    """The theme-days of the moved days, and all days of the themes whose coverage has changed."""
+    changed = themes.where("changed")
+    first_date, last_date = changed.agg(F.min("first_date"), F.max("last_date")).first()
+    if first_date:
+        tickers = broadcast_if_small(materialize(members.join(changed, "cluster_id").select("ticker")))
+        for store in workspace.stores.values():
+            stored = store.current(quarters_between(first_date, last_date))
+            moved = moved.unionByName(stored.join(tickers, "ticker", "left_semi").select(*DAY_KEY))
+    return moved.join(members, "ticker").select(*THEME_DAY).distinct()
 
-    def metrics_from(day: date | None) -> DataFrame:
-        kept = not_redone(workspace.signals.read(day), themes, "cluster_id")
-        return kept.select(*THEME_DAY, *METRICS).unionByName(redone)
 
-    # The quality test applies to all rows or to none, so switching it changes the whole table.
-    test_quality = has_buying_data(redone) or has_buying_data(metrics_from(None))
-    changed_from = start if test_quality == has_buying_data(workspace.signals.read()) else None
-    return changed_from, with_flags(metrics_from(changed_from), settings, test_quality)
+def _recompute(
+    workspace: Workspace, members: DataFrame, due: DataFrame, themes: DataFrame, extents: DataFrame, surge_window: int
+) -> DataFrame:
+    member_days = materialize(members.join(broadcast_if_small(due), "cluster_id").select(*DAY_KEY))
+    bars = bars_around(workspace.bars, member_days, extents, surge_window - 1, 0)
+    days = theme_days(bars, workspace.flows.on(member_days), members, surge_window)
+    return apply_coverage(days.join(due, THEME_DAY, "left_semi").join(themes, "cluster_id"))
 
 
 def refresh_signals(
@@ -127,17 +151,17 @@ def refresh_signals(
     new_bars: DataFrame,
     new_flows: DataFrame,
     settings: SignalSettings = SignalSettings(),
-    before_saving: Callable[[date | None, DataFrame], None] = lambda start, rows: None,
+    before_saving: Callable[[DataFrame | None, DataFrame], None] = lambda days, rows: None,
 ) -> None:
     """Store new, late and corrected deliveries, and bring the saved signals to what a full build would give.
 
-    Only the themes that were touched are recomputed, from their earliest touched day. What to redo follows from the
-    deliveries and from the first days, which are saved last, so a refresh that was stopped can simply be run again.
+    Only the theme-days that the deliveries can move are recomputed and written. Which these are follows from the
+    deliveries and from the extents, which are saved last, so a refresh that was stopped can simply be run again.
     All signals are built afresh if none are saved, or if the settings, the saved map or the store have changed since.
 
-    ``before_saving`` is told from which date the table is about to change, or None, and its new rows from then on.
+    ``before_saving`` is told which theme-days are about to be replaced, None for all, and the rows that replace them.
     """
-    is_current = workspace.signal_settings() == settings
+    is_current, window = workspace.signal_settings() == settings, settings.surge_window
     if is_current:
         take_stock(workspace)
     merges = [partial(workspace.bars.merge, new_bars), partial(workspace.flows.merge, new_flows)]
@@ -149,16 +173,26 @@ def refresh_signals(
         log.info("Built all signals afresh.")
         return
 
-    days = new_bars.select(*DAY_KEY).unionByName(new_flows.select(*DAY_KEY))
-    delivered = materialize(days.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-    delivered_from = earliest_since(delivered)
-    if delivered_from is None:
+    bar_days, flow_days = (materialize(rows.select(*DAY_KEY).distinct()) for rows in (new_bars, new_flows))
+    if bar_days.isEmpty() and flow_days.isEmpty():
         return
-    now = materialize(first_days(workspace, delivered_from))
-    themes = materialize(_themes_to_redo(members, delivered, workspace.first_days.read(), now))
-    if start := earliest_since(themes):
-        start, signals = _redo(workspace, members.join(now, "ticker"), broadcast_if_small(themes), start, settings)
-        before_saving(start, signals)
-        workspace.signals.overwrite_from(start, signals)
-        log.info("Refreshed the signals from %s on.", start or "the first day")
-    workspace.first_days.overwrite(now)
+    extents = materialize(widened_extents(workspace, bar_days, flow_days))
+    themes = materialize(_coverage(members, workspace.extents.read(), extents))
+    moved = days_moved(bars_around(workspace.bars, bar_days, extents, 0, window - 1), window).unionByName(flow_days)
+    due = materialize(_days_due(workspace, members, moved, themes))
+    redone = materialize(_recompute(workspace, members, due, themes, extents, window))
+
+    saved = workspace.signals.read()
+    kept = saved.join(broadcast_if_small(due), THEME_DAY, "left_anti").select(*THEME_DAY, *METRICS)
+    test_quality = has_buying_data(redone) or has_buying_data(kept)
+    if test_quality == has_buying_data(saved):
+        signals = with_flags(redone, settings, test_quality)
+        before_saving(due, signals)
+        workspace.signals.replace(due, signals)
+    else:
+        # The quality test applies to all rows or to none, so switching it changes the whole table.
+        signals = with_flags(kept.unionByName(redone), settings, test_quality)
+        before_saving(None, signals)
+        workspace.signals.overwrite(signals)
+    log.info("Recomputed %d signal rows.", redone.count())
+    workspace.extents.overwrite(extents)

@@ -1,25 +1,27 @@
 """A saved Parquet table in which every write happens wholly or not at all."""
 
 from collections import Counter
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from themetide.functions.dates import quarter_start
-from themetide.sources.frames import broadcast_if_small, empty_frame
+from themetide.functions.dates import Quarters, quarter_start, quarters_of
+from themetide.sources.frames import broadcast_if_small, empty_frame, narrowed_to
 from themetide.sources.scratch import materialize
 from themetide.sources.versions import VersionedFolder
 
 _PARTITION = "quarter"
 
-# Every append adds a folder. Beyond this many they are joined up, so that a stream does not slow down as it ages.
-MOST_PIECES = 100
+# A folder named ``removed.ticker.trade_date`` holds values of these columns. They hide the rows with the same values
+# that were added to an earlier version of the table.
+_REMOVED = "removed."
+_ADDED_TO = "_added_to"
 
-# The first days of some quarters, or None for the whole table.
-Quarters = Collection[date] | None
+# Every change adds folders. Beyond this many they are joined up, so that a stream does not slow down as it ages.
+MOST_PIECES = 100
 
 
 def _quarter_of(part: str) -> date:
@@ -30,13 +32,23 @@ def _within(parts: Iterable[str], quarters: Quarters) -> list[str]:
     return [part for part in parts if quarters is None or _quarter_of(part) in quarters]
 
 
+def _removed_by(part: str) -> str:
+    """The dotted columns by which a part removes rows. Empty for a part that holds rows."""
+    return part.partition(f"/{_REMOVED}")[2].partition("/")[0]
+
+
 class Table:
-    """With ``dated_by``, rows are filed by the quarter of that column, and a change rewrites only its own quarters."""
+    """With ``dated_by``, rows are filed by the quarter of that column, and a change writes only what it changes.
+
+    That is the new rows and the keys of those that they replace, which readers then leave out. Compacting folds them in.
+    A table without dates holds state per ticker or theme, and a change rewrites it.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, dated_by: str | None = None):
         self.spark = spark
         self.folder = VersionedFolder(spark, path)
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = StructType([field for field in fields if field.name != _ADDED_TO])
         self.columns = self.schema.names
         self.dated_by = dated_by
 
@@ -44,51 +56,35 @@ class Table:
         """Whether the table was ever saved, even without rows."""
         return self.folder.current().number > 0
 
-    def read(self, start: date | None = None, end: date | None = None) -> DataFrame:
-        """The rows as they stand now, optionally within dates, both included. Later writes do not alter the frame."""
-        parts = self.folder.current().parts
-        wanted = F.lit(True)
-        if start:
-            parts = [part for part in parts if _quarter_of(part) >= quarter_start(start)]
-            wanted &= F.col(self.dated_by) >= start
-        if end:
-            parts = [part for part in parts if _quarter_of(part) <= end]
-            wanted &= F.col(self.dated_by) <= end
-        return self._scan(parts).where(wanted)
+    def read(self, quarters: Quarters = None) -> DataFrame:
+        """The rows as they stand now, optionally of some quarters only. Later writes do not alter the frame."""
+        return self._scan(_within(self.folder.current().parts, quarters))
+
+    def read_between(self, start: date, end: date) -> DataFrame:
+        """The rows within two dates, both included."""
+        quarters = {first for first in map(_quarter_of, self.folder.current().parts) if quarter_start(start) <= first <= end}
+        return self.read(quarters).where(F.col(self.dated_by).between(start, end))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return them as saved."""
-        before, written = self.folder.current(), self._write(rows)
+        before, written = self.folder.current(), self._write(rows.select(*self.columns))
         self.folder.publish(before, written)
         return self._scan(written)
 
-    def overwrite_from(self, start: date | None, rows: DataFrame) -> None:
-        """Replace the rows from that date on, or all rows."""
-        if start is None:
-            self.overwrite(rows)
-            return
-        quarters = {first for first in map(_quarter_of, self.folder.current().parts) if first >= quarter_start(start)}
-        self.rewrite(lambda stored: stored.where(F.col(self.dated_by) < start).unionByName(rows), quarters)
-
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added ones as saved."""
-        before, written = self.folder.current(), self._write(rows)
-        if written:
-            self.folder.publish(before, [*before.parts, *written])
-            self.compact(MOST_PIECES)
-        return self._scan(written)
+        return self._scan(self._add(rows))
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame], quarters: Quarters = None) -> None:
         """Replace the rows of the given quarters by what ``change`` makes of them. It may add rows to any quarter."""
         before = self.folder.current()
         touched = _within(before.parts, quarters)
-        written = self._write(change(self._scan(touched)))
+        written = self._write(change(self._scan(touched)).select(*self.columns), before.number)
         self.folder.publish(before, [*(part for part in before.parts if part not in touched), *written])
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
         """Remove the stored rows that equal one of the materialized ``keys`` in its columns, and add ``rows``."""
-        keys = broadcast_if_small(keys)
-        self._swap(keys, rows, self._quarters_of(self._matching(keys)))
+        self._swap(self._matching(keys), keys.columns, rows)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
         """Add the rows in place of the stored ones with the same key."""
@@ -107,45 +103,60 @@ class Table:
             self.overwrite(resolve(batch))
             return
         offered = materialize(resolve(batch))
-        stored = materialize(self._matching(broadcast_if_small(offered.select(*key))))
+        stored = materialize(self._matching(offered.select(*key)))
         changed = materialize(resolve(stored.unionByName(offered)).select(*stored.columns).subtract(stored))
         if not changed.isEmpty():
-            keys = broadcast_if_small(changed.select(*key))
-            self._swap(keys, changed, self._quarters_of(stored.join(keys, key, "left_semi")))
+            self._swap(stored.join(changed, key, "left_semi"), key, changed)
 
     def compact(self, most_pieces: int = 1) -> None:
-        """Rewrite each quarter, or the undated table, that appends have left in more pieces than this."""
+        """Rewrite each quarter, or the undated table, that changes have left in more pieces than this."""
         pieces = Counter(_quarter_of(part) if self.dated_by else None for part in self.folder.current().parts)
         if scattered := {first for first, n_pieces in pieces.items() if n_pieces > most_pieces}:
             self.rewrite(lambda stored: stored, scattered if self.dated_by else None)
 
     def _matching(self, keys: DataFrame) -> DataFrame:
-        quarters = self._quarters_of(keys) if self.dated_by in keys.columns else None
-        return self._scan(_within(self.folder.current().parts, quarters)).join(keys, keys.columns, "left_semi")
-
-    def _swap(self, keys: DataFrame, rows: DataFrame, losing_rows: Quarters) -> None:
-        """Only the quarters that lose a row are rewritten, so rows with new keys are simply appended."""
-        self.rewrite(lambda stored: stored.join(keys, keys.columns, "left_anti").unionByName(rows), losing_rows)
-        self.compact(MOST_PIECES)
-
-    def _quarter(self) -> Column:
-        return F.trunc(self.dated_by, "quarter")
-
-    def _quarters_of(self, rows: DataFrame) -> Quarters:
-        return {row[0] for row in rows.select(self._quarter()).distinct().collect()} if self.dated_by else None
+        return narrowed_to(self.read(quarters_of(keys, self.dated_by) if self.dated_by in keys.columns else None), keys)
 
-    def _scan(self, parts: Iterable[str]) -> DataFrame:
-        paths = [f"{self.folder.path}/{part}" for part in parts]
-        return self.spark.read.schema(self.schema).parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+    def _swap(self, leaving: DataFrame, key: list[str], rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows ``leaving``, which their ``key`` tells from those that stay."""
+        if self.dated_by:
+            self._add(rows, leaving.select(*sorted({*key, self.dated_by})).distinct())
+        else:
+            keys = broadcast_if_small(leaving.select(*key).distinct())
+            self.rewrite(lambda stored: stored.join(keys, key, "left_anti").unionByName(rows))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        part = self.folder.new_part()
+    def _add(self, rows: DataFrame, removed: DataFrame | None = None) -> list[str]:
+        before = self.folder.current()
+        written = self._write(rows.select(*self.columns), before.number)
+        if removed is not None:
+            written += self._write(removed, before.number, f"/{_REMOVED}{'.'.join(removed.columns)}")
+        if written:
+            self.folder.publish(before, [*before.parts, *written])
+            self.compact(MOST_PIECES)
+        return written
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        def read(removed_by: str) -> DataFrame:
+            schema = StructType([*self.schema, StructField(_ADDED_TO, LongType())])
+            paths = [f"{self.folder.path}/{part}" for part in parts if _removed_by(part) == removed_by]
+            return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+
+        rows = read("")
+        for columns in set(map(_removed_by, parts)) - {""}:
+            removed = read(columns)
+            is_older = F.coalesce(rows[_ADDED_TO], F.lit(0)) < removed[_ADDED_TO]
+            rows = rows.join(removed, [is_older, *(rows[name] == removed[name] for name in columns.split("."))], "anti")
+        return rows.drop(_ADDED_TO)
+
+    def _write(self, rows: DataFrame, added_to: int | None = None, subfolder: str = "") -> list[str]:
+        part = self.folder.new_part() + subfolder
         path = f"{self.folder.path}/{part}"
-        rows = rows.select(*self.columns)
         if not self.dated_by:
             rows.write.parquet(path)
             return [part]
+        if added_to:
+            rows = rows.withColumn(_ADDED_TO, F.lit(added_to).cast("bigint"))
         # Rebalancing splits a large quarter over many tasks and gives a small one a single file.
-        filed = rows.withColumn(_PARTITION, self._quarter()).hint("rebalance", _PARTITION)
+        filed = rows.withColumn(_PARTITION, F.trunc(self.dated_by, "quarter")).hint("rebalance", _PARTITION)
         filed.write.partitionBy(_PARTITION).parquet(path)
         return [f"{part}/{name}" for name in self.folder.names_in(part) if name.startswith(f"{_PARTITION}=")]

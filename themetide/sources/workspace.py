@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.errors import MissingInput
+from themetide.functions.dates import Quarters, in_quarters, quarters_of
 from themetide.operators.deliveries import DAY_KEY, UNANALYSED_PRICES, current_days, latest_deliveries
 from themetide.operators.model import SurgeModel
 from themetide.settings import ModelSettings, SignalSettings
 from themetide.sources import csv_files, schemas
-from themetide.sources.frames import empty_frame
+from themetide.sources.frames import empty_frame, narrowed_to
 from themetide.sources.market import Market
 from themetide.sources.scratch import scratch_folder
 from themetide.sources.table import Table
@@ -28,13 +29,16 @@ class DeliveryStore:
         self.table = table
         self._history = history
 
-    def current(self, start: date | None = None) -> DataFrame:
-        """The delivery that counts for each ticker and day as the analyses read it, from ``start`` on if given."""
-        own = self.table.read(start)
+    def current(self, quarters: Quarters = None) -> DataFrame:
+        """The delivery that counts for each ticker and day as the analyses read it, optionally in some quarters only."""
+        own = self.table.read(quarters)
         if self._history is None:
             return own.drop(*UNANALYSED_PRICES)
-        history = self._history.where(F.col("trade_date") >= start) if start else self._history
-        return current_days(history.unionByName(own))
+        return current_days(self._history.where(in_quarters(quarters)).unionByName(own))
+
+    def on(self, days: DataFrame) -> DataFrame:
+        """The same for a materialized table of tickers and dates."""
+        return narrowed_to(self.current(quarters_of(days)), days)
 
     def tickers(self) -> DataFrame:
         return self.current().select("ticker").distinct()
@@ -100,8 +104,8 @@ class Workspace:
         return self.table("signals", schemas.SIGNALS, "trade_date")
 
     @cached_property
-    def first_days(self) -> Table:
-        return self.table("first_days", "ticker string, first_bar date, first_flow date")
+    def extents(self) -> Table:
+        return self.table("extents", "ticker string, first_bar date, last_bar date, first_flow date, last_flow date")
 
     def _saved(self, name: str, made_by: str) -> list[str]:
         result = self.result(name)
@@ -118,7 +122,7 @@ class Workspace:
     def load_signals(self, start: date | None = None, end: date | None = None) -> DataFrame:
         """The saved signals. The date range includes both ends, and is ignored unless both are given."""
         self._saved("signals", made_by="signals")
-        return self.signals.read(start, end) if start and end else self.signals.read()
+        return self.signals.read_between(start, end) if start and end else self.signals.read()
 
     def save_signals(self, signals: DataFrame, settings: SignalSettings) -> DataFrame:
         """Replace all signals, note that they are up to date for these settings, and return them as saved."""
@@ -127,11 +131,11 @@ class Workspace:
         self.result("signal_settings").replace_with(lambda path: self._write_settings(path, settings))
         return saved
 
-    def outdate_signals(self, keep_first_days: bool = False) -> None:
+    def outdate_signals(self, keep_extents: bool = False) -> None:
         """Call before changing the store or the map other than by a refresh, so that the next refresh rebuilds."""
         self.result("signal_settings").clear()
-        if not keep_first_days:
-            self.first_days.folder.clear()
+        if not keep_extents:
+            self.extents.folder.clear()
 
     def signal_settings(self) -> SignalSettings | None:
         """The settings of the saved signals, or None if there are none or they are out of date."""
@@ -173,4 +177,4 @@ class Workspace:
         paths = self.result(name).current_paths()
         if not paths:
             raise MissingInput(f"No rows are saved in {self.folder}/{name}.")
-        return self.spark.read.parquet(*paths)
+        return Table(self.spark, f"{self.folder}/{name}", self.spark.read.parquet(paths[0]).schema).read()

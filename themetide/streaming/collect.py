@@ -6,52 +6,79 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from themetide.operators.deliveries import DAY_KEY
 from themetide.operators.responses import PAIR, RESPONSE_ORDER, best_responses, judge_responses, parse_responses
 from themetide.plans.collect import quarantine, stored_pairs
 from themetide.session import run_side_by_side
 from themetide.settings import CollectSettings
+from themetide.sources.frames import broadcast_if_small
 from themetide.sources.schemas import DATASETS
 from themetide.sources.scratch import materialize
 from themetide.sources.table import Table
-from themetide.sources.workspace import Workspace
+from themetide.sources.versions import Folder
+from themetide.sources.workspace import DeliveryStore, Workspace
 from themetide.streaming.feeds import on_each_batch
 
+_RESPONSE = "response_id bigint, ticker string, dataset string, fetched_at timestamp_ntz"
+
 
 def response_log(workspace: Workspace) -> Table:
-    """Every response seen so far, once and without its payload."""
-    schema = "response_id bigint, ticker string, dataset string, fetched_at timestamp_ntz, reason string"
-    return workspace.table("response_log", schema)
+    """Every response seen so far, without its payload, once for each batch that held it."""
+    return workspace.table("response_log", f"{_RESPONSE}, reason string")
 
 
-def _new_winners(judged: DataFrame, seen: DataFrame) -> DataFrame:
-    """The batch's usable responses that are earlier than any seen before."""
+def _new_winners(judged: DataFrame, known_pairs: DataFrame) -> DataFrame:
+    """The batch's usable responses that are earlier than the one ``in_use``, and whether their pair ``is_stored``."""
     order = F.struct(*RESPONSE_ORDER)
-    in_use = seen.where(F.col("reason").isNull()).groupBy(*PAIR).agg(F.min(order).alias("in_use"))
-    usable = best_responses(judged).where(F.col("response_id").isNotNull()).join(in_use, PAIR, "left")
+    in_use = F.min(F.when(F.col("response_id").isNotNull(), order)).alias("in_use")
+    known = known_pairs.groupBy(*PAIR).agg(in_use, F.lit(True).alias("is_stored"))
+    usable = best_responses(judged).where(F.col("response_id").isNotNull()).join(known, PAIR, "left")
     return usable.where(F.col("in_use").isNull() | (order < F.col("in_use")))
 
 
-def _store(table: Table, winners: DataFrame, dataset: str, settings: CollectSettings) -> None:
-    """Put the winners' rows in place of anything stored for their tickers. Usually that is a plain append."""
-    tickers = winners.where(F.col("dataset") == dataset).select("ticker")
-    table.replace(tickers, parse_responses(winners, dataset, settings))
+def _store(store: DeliveryStore, winners: DataFrame, dataset: str, settings: CollectSettings) -> None:
+    """Put each winner's rows in place of those of the response that it supersedes. Days stored by other jobs stay."""
+    rows = parse_responses(winners, dataset, settings)
+    returning = winners.where((F.col("dataset") == dataset) & F.col("is_stored"))
+    superseded = returning.select("ticker", F.col("in_use.response_id").alias("superseded_id"))
+    if superseded.isEmpty():
+        store.table.append(rows)
+        return
+    stored = store.current().join(broadcast_if_small(superseded), "ticker")
+    staying = stored.where(~F.col("delivery_id").eqNullSafe(F.col("superseded_id")))
+    store.table.replace(superseded.toDF("ticker", "delivery_id"), rows.join(staying, DAY_KEY, "left_anti"))
 
 
 def collect_responses(
     workspace: Workspace, feed: DataFrame, settings: CollectSettings = CollectSettings()
 ) -> DataStreamWriter:
-    """Keep each ticker's bars and flows at its earliest usable response, and quarantine the unusable ones."""
-    seen = response_log(workspace)
+    """Keep each ticker's bars and flows at its earliest usable response, and quarantine the unusable ones.
+
+    The stream lists the pairs that are stored, so that new tickers are appended without reading the store. It notes the
+    store's version after each batch, and takes stock again only if another job, or a stopped batch, has changed it.
+    """
+    known_pairs = workspace.table("collected_pairs", _RESPONSE)
+    notes = Folder(workspace.spark, workspace.stream_checkpoint("collect_notes"))
+
+    def store_version() -> str:
+        return "-".join(str(store.table.folder.current().number) for store in workspace.stores.values())
 
     def apply(batch: DataFrame) -> None:
-        workspace.outdate_signals()
+        if not notes.exists(store_version()):
+            found = stored_pairs(workspace).select(*PAIR).join(known_pairs.read(), PAIR, "left_anti")
+            known_pairs.rewrite(lambda known: known.unionByName(found, allowMissingColumns=True))
         judged = materialize(judge_responses(batch, settings))
-        winners = materialize(_new_winners(judged, seen.read()))
-        stores = [partial(_store, store.table, winners, name, settings) for name, store in workspace.stores.items()]
-        run_side_by_side(workspace.spark, [*stores, partial(quarantine, workspace, judged)])
-        # Logged last: a batch that is repeated after a stop then finds the same winners again.
-        verdicts = judged.select(*PAIR, *RESPONSE_ORDER, "reason").distinct()
-        seen.append(verdicts.join(seen.read(), "response_id", "left_anti"))
+        winners = materialize(_new_winners(judged, known_pairs.read()))
+        if not winners.isEmpty():
+            workspace.outdate_signals()
+            stores = [partial(_store, store, winners, name, settings) for name, store in workspace.stores.items()]
+            run_side_by_side(workspace.spark, stores)
+            # Listed after they are stored: a batch that is repeated after a stop then finds the same winners again.
+            known_pairs.append(winners)
+        if not notes.exists(store_version()):
+            notes.add_text(store_version(), "")
+        quarantine(workspace, judged)
+        response_log(workspace).append(judged.select(*PAIR, *RESPONSE_ORDER, "reason").distinct())
 
     return on_each_batch(workspace, "collect", feed, apply)
 
@@ -62,6 +89,7 @@ def collection_status(workspace: Workspace) -> DataFrame:
         response_log(workspace)
         .read()
         .where(F.col("dataset").isin(*DATASETS))
+        .distinct()
         .groupBy(*PAIR)
         .agg(F.count("*").alias("n_responses"), F.count("reason").alias("n_rejected"))
     )

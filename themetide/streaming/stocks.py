@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from themetide.functions.dates import quarters_of
 from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER, latest_deliveries
 from themetide.operators.indicators import (
     intraday_surges,
@@ -13,10 +14,10 @@ from themetide.operators.indicators import (
     ticker_snapshot,
     trading_value,
 )
-from themetide.plans.refresh import bars_with_warm_up, earliest_since, first_days, not_redone, take_stock
+from themetide.plans.refresh import bars_around, days_moved, take_stock, widened_extents
 from themetide.session import run_side_by_side
 from themetide.settings import SignalSettings
-from themetide.sources.frames import broadcast_if_small, narrowed_to
+from themetide.sources.frames import narrowed_to
 from themetide.sources.scratch import materialize
 from themetide.sources.table import Table
 from themetide.sources.workspace import Workspace
@@ -98,26 +99,23 @@ def keep_intraday_surges(
 ) -> DataStreamWriter:
     """Keep the bars, and flag each day's first delivery whose running volume already makes a surge.
 
-    A late bar moves the baseline of the days after it, so superseded volumes are kept and those days are redone.
+    A late bar moves the baseline of its next rows, so superseded volumes are kept and just those days are redone.
     """
     volumes = workspace.table("running_volumes", f"{_DELIVERY}, volume bigint", "trade_date")
-    flags = intraday_table(workspace)
+    flags, window = intraday_table(workspace), settings.surge_window
 
     def apply(batch: DataFrame) -> None:
-        delivered = materialize(batch.groupBy("ticker").agg(F.min("trade_date").alias("since")))
-        start = earliest_since(delivered)
-        if start is None:
+        days = materialize(batch.select(*DAY_KEY).distinct())
+        if days.isEmpty():
             return
-        workspace.outdate_signals(keep_first_days=True)
+        workspace.outdate_signals(keep_extents=True)
         take_stock(workspace)
         # A repeated batch appends its rows again, which changes no flag.
         run_side_by_side(workspace.spark, [lambda: volumes.append(batch), lambda: workspace.bars.merge(batch)])
-        firsts = workspace.first_days.overwrite(first_days(workspace, start))
+        extents = workspace.extents.overwrite(widened_extents(workspace, days))
 
-        scope = broadcast_if_small(delivered.join(firsts, "ticker"))
-        bars = bars_with_warm_up(workspace.bars, scope, start, settings.surge_window - 1)
-        surges = intraday_surges(narrowed_to(volumes.read(start), delivered.select("ticker")), bars, settings)
-        redone = surges.join(scope, "ticker").where(F.col("trade_date") >= F.col("since")).select(*flags.columns)
-        flags.overwrite_from(start, not_redone(flags.read(start), scope, "ticker").unionByName(redone))
+        bars = bars_around(workspace.bars, days, extents, window - 1, window - 1)
+        moved = materialize(days_moved(bars, window))
+        flags.replace(moved, intraday_surges(narrowed_to(volumes.read(quarters_of(moved)), moved), bars, settings))
 
     return on_each_batch(workspace, "intraday", bar_feed, apply)

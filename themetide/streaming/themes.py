@@ -1,19 +1,19 @@
 """Live tables about themes. The cluster map stays fixed while a stream runs."""
 
-from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from themetide.functions.dates import quarters_of, week_start
 from themetide.operators.deliveries import DAY_KEY
 from themetide.operators.features import FEATURES, scoring_features
 from themetide.operators.rotation import THEME_WEEK, weekly_flows, with_theme_week
 from themetide.operators.signals import THEME_DAY
 from themetide.plans.refresh import refresh_signals
 from themetide.settings import SignalSettings
-from themetide.sources.frames import broadcast_if_small, narrowed_to
+from themetide.sources.frames import narrowed_to
 from themetide.sources.schemas import INVESTOR_CLASSES
 from themetide.sources.scratch import materialize
 from themetide.sources.table import Table
@@ -43,10 +43,9 @@ def keep_weekly_flows(workspace: Workspace, flow_feed: DataFrame, members: DataF
         workspace.flows.merge(batch)
         delivered = with_theme_week(batch.select(*DAY_KEY).distinct(), members)
         touched = materialize(delivered.select(*THEME_WEEK).distinct())
-        (first_week,) = touched.agg(F.min("week_end")).first()
-        if first_week is not None:
-            flows = workspace.flows.current(first_week - timedelta(6))
-            totals = weekly_flows(flows, members).join(broadcast_if_small(touched), THEME_WEEK, "left_semi")
+        ends = touched.select(F.explode(F.array(week_start("week_end"), "week_end")).alias("trade_date"))
+        if quarters := quarters_of(ends):
+            totals = narrowed_to(weekly_flows(workspace.flows.current(quarters), members), touched)
             weekly_flow_table(workspace).upsert(totals, THEME_WEEK)
 
     return on_each_batch(workspace, "weekly_flows", flow_feed, apply)
@@ -58,8 +57,9 @@ def alert_log(workspace: Workspace) -> Table:
     return workspace.table("alert_log", f"{event}, {_doubles(_ALERT_VALUES)}", "trade_date")
 
 
-def _last_events(workspace: Workspace, start: date | None = None) -> DataFrame:
-    events = alert_log(workspace).read(start).groupBy(*THEME_DAY)
+def _last_events(workspace: Workspace, days: DataFrame | None = None) -> DataFrame:
+    table = alert_log(workspace)
+    events = (table.read() if days is None else narrowed_to(table.read(quarters_of(days)), days)).groupBy(*THEME_DAY)
     return events.agg(F.max("revision").alias("revision"), (F.max_by("event", "revision") == "raised").alias("stands"))
 
 
@@ -69,10 +69,10 @@ def standing_alerts(workspace: Workspace) -> DataFrame:
     return workspace.signals.read().join(standing, THEME_DAY, "left_semi").select(*THEME_DAY, *_ALERT_VALUES)
 
 
-def _log_alert_changes(workspace: Workspace, start: date | None, signals: DataFrame) -> None:
+def _log_alert_changes(workspace: Workspace, days: DataFrame | None, signals: DataFrame) -> None:
     """Log the difference between what fires and what stands. Run twice, it finds none the second time."""
     firing = signals.where("combined_signal")
-    compared = firing.join(_last_events(workspace, start), THEME_DAY, "full").fillna(False).fillna(0, ["revision"])
+    compared = firing.join(_last_events(workspace, days), THEME_DAY, "full").fillna(False).fillna(0, ["revision"])
     events = compared.where(F.col("combined_signal") != F.col("stands")).withColumns(
         {
             "revision": F.col("revision") + 1,
