@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, written_rows
 from tests.failures import Stopped, stop_before_save
 from tests.markets import AWKWARD_NAMES, AWKWARD_TICKERS, bar, bars_frame, frame, members_frame
 from themetide.errors import ConcurrentWrite, MissingInput, ThemetideError
@@ -21,16 +21,28 @@ from themetide.sources.scratch import scratch_folder
 from themetide.sources.ticker_files import read_bar_files, read_flow_files
 
 
-def test_a_correction_rewrites_only_its_quarter_and_a_new_day_none(spark, workspace):
-    table, winter, spring = workspace.bars.table, bar("A", 0), bar("A", 70)
-    corrected, next_day = bar("A", 70, None, days_late=9), bar("A", 71)
-    versions = []
-    for batch in ([winter, spring], [corrected, winter], [next_day]):
+def test_a_correction_writes_one_row_and_one_key_and_a_new_day_one_row(spark, workspace):
+    table, stored = workspace.bars.table, [bar(ticker, number) for ticker in "ABC" for number in range(71)]
+    corrected, next_day = bar("C", 70, None, days_late=9), bar("A", 71)
+    totals = []
+    for batch in (stored, [corrected, stored[0]], [next_day]):
         workspace.bars.merge(bars_frame(spark, batch))
-        versions.append(set(table.folder.current().parts))
-    assert [part[-10:] for part in versions[0] & versions[1]] == ["2024-01-01"]
-    assert versions[1] < versions[2]
-    assert_rows(table.read(), [winter, corrected, next_day])
+        totals.append(sum(written_rows(table).values()) - len(stored))
+    assert totals == [0, 2, 3]
+    assert_rows(table.read(), [*stored[:-1], corrected, next_day])
+
+
+def test_a_row_can_be_removed_and_added_again_before_and_after_compacting(spark, workspace):
+    table, first, second, other = workspace.bars.table, bar("A", 0, 1), bar("A", 0, 2), bar("B", 0)
+    table.append(bars_frame(spark, [first, other]))
+    for row in (second, first):
+        table.replace(frame(spark, [("A",)], "ticker string"), bars_frame(spark, []))
+        assert_rows(table.read(), [other])
+        table.append(bars_frame(spark, [row]))
+        assert_rows(workspace.load_report("price_bars"), [row, other])
+    table.compact()
+    assert len(table.folder.current().parts) == 1
+    assert_rows(table.read(), [first, other])
 
 
 def test_replayed_and_stale_deliveries_write_nothing(spark, workspace):
@@ -142,6 +154,13 @@ def test_price_files_are_read_in_either_time_unit(spark, tmp_path):
     assert_rows(read_bar_files(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("kind", [pa.date32(), *map(pa.timestamp, ("s", "ms", "us", "ns"))], ids=str)
+def test_dates_are_right_in_every_unit(spark, tmp_path, kind):
+    days = [date(1975, 1, 2), date(2024, 1, 2), date(2024, 1, 3)]
+    pq.write_table(pa.table({"날짜": pa.array(days).cast(kind)}), tmp_path / "A_ohlcv.parquet")
+    assert_rows(read_bar_files(spark, str(tmp_path)).select("trade_date"), [(day,) for day in days])
+
+
 def test_flow_files_may_lack_columns(spark, tmp_path):
     write_cache_file(tmp_path, "A_investor.parquet", 개인=[-3], 외국인합계=[2], 기관합계=[1])
     write_cache_file(tmp_path, "B_investor.parquet", 기관합계=[1], 개인=[-1])

@@ -17,14 +17,16 @@ from themetide.sources.versions import Folder
 
 EMPTY_TICKER = "%"
 
-_MICROS_PER_DAY = 86_400_000_000
-# As microseconds this is in the year 2286, and as nanoseconds in April 1970. No trading date is near either.
-_NANOS_FROM = 10**16
+# A raw date below each bound counts days, milliseconds, microseconds, and otherwise nanoseconds. Each bound is later
+# than the year 2286 in its own unit and earlier than May 1970 in the next, so no trading date can be misread.
+_UNITS_PER_DAY = {10**6: 1, 10**13: 86_400 * 10**3, 10**16: 86_400 * 10**6}
+_NANOS_PER_DAY = 86_400 * 10**9
 
 
 def _day_of(stamp: Column) -> Column:
-    """The date of a raw timestamp in either unit. Whole-number arithmetic keeps the time zone out of it."""
-    per_day = F.when(F.abs(stamp) >= _NANOS_FROM, _MICROS_PER_DAY * 1000).otherwise(_MICROS_PER_DAY)
+    """The date of a raw value in any unit that Parquet has. Whole-number arithmetic keeps the time zone out of it."""
+    units = (F.when(F.abs(stamp) < bound, per_day) for bound, per_day in _UNITS_PER_DAY.items())
+    per_day = F.coalesce(*units, F.lit(_NANOS_PER_DAY))
     return F.date_from_unix_date(F.call_function("div", stamp - F.pmod(stamp, per_day), per_day).cast("int"))
 
 
