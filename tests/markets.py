@@ -129,6 +129,16 @@ def closes_from(returns: np.ndarray, start: int = 1_000_000) -> list[int]:
     return np.rint(start * np.cumprod(1 + returns)).astype(int).tolist()
 
 
+def sector_returns(seed: int, late_share: float = 0) -> dict[str, np.ndarray]:
+    """1,200 tickers in 12 themes within 3 sectors, and 30 of pure noise. A share of them lists late."""
+    random = np.random.default_rng(seed)
+    sectors, themes, noise = (random.normal(size=(n_rows, 61)) for n_rows in (3, 12, 1230))
+    members = np.arange(1200)
+    noise[members] = 0.35**0.5 * sectors[members % 3] + 0.4**0.5 * themes[members % 12] + 0.5 * noise[members]
+    starts = random.integers(1, 60, len(noise)) * (random.random(len(noise)) < late_share)
+    return {f"{number:06d}": 0.01 * noise[number, start:] for number, start in enumerate(starts)}
+
+
 def market_of(folder: Path, returns: Mapping[str, np.ndarray]) -> str:
     """A market in which every ticker trades up to the last session, so that shorter series start later."""
     longest = max(map(len, returns.values()))

@@ -5,9 +5,10 @@ import pytest
 
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows, rows_of, sql_rows
-from tests.markets import bar, bars_frame, frame, market_of, residuals_of, session
+from tests.markets import bar, bars_frame, frame, market_of, residuals_of, sector_returns, session
 from themetide.errors import NotEnoughData
 from themetide.operators import approximate, components, correlation, panel, rotation, theme_quality
+from themetide.operators.micro_clusters import approx_themes
 from themetide.operators.signals import cluster_signals
 from themetide.operators.tiles import Tiling
 from themetide.queries import correlations, studies, themes
@@ -125,12 +126,12 @@ def test_approximate_themes_of_a_small_market(spark, folder):
     assert_nearly_as_coherent(themes.approx_theme_clusters(spark, folder), folder)
 
 
-def test_approximate_themes_grown_from_seeds_do_not_depend_on_the_partitioning(spark, large_folder):
+def test_approximate_themes_do_not_depend_on_the_partitioning(spark, large_folder):
     found = themes.approx_theme_clusters(spark, large_folder)
     assert_nearly_as_coherent(found, large_folder)
     reshuffled = panel.market_residuals(Market(spark, large_folder).bars().repartition(5))
     repacked = panel.Residuals(reshuffled.returns.repartition(3), reshuffled.lookbacks)
-    assert_rows(approximate.approx_themes(repacked), found)
+    assert_rows(approx_themes(repacked), found)
 
 
 def test_approximate_themes_do_not_cut_up_large_themes(spark, tmp_path):
@@ -138,9 +139,26 @@ def test_approximate_themes_do_not_cut_up_large_themes(spark, tmp_path):
     factors = random.normal(0, 0.01, (4, 61))
     returns = {f"{n:06d}": factors[n % 4] * (n >= 12) + random.normal(0, 0.02, 61) for n in range(600)}
     folder = market_of(tmp_path, returns)
-    assert_nearly_as_coherent(approximate.approx_themes(residuals_of(spark, folder), n_seeds=48), folder)
+    assert_nearly_as_coherent(approx_themes(residuals_of(spark, folder), n_centres=48), folder)
+
+
+@pytest.mark.parametrize("seed, late_share", [(1, 0), (2, 0), (3, 0), (4, 0.4)])
+def test_approximate_themes_keep_sectors_together_and_outliers_apart(spark, tmp_path, seed, late_share):
+    folder = market_of(tmp_path, sector_returns(seed, late_share))
+    assert_nearly_as_coherent(themes.approx_theme_clusters(spark, folder), folder)
+
+
+def test_approximate_themes_of_a_market_without_any_return(spark):
+    found = approx_themes(panel.market_residuals(bars_frame(spark, [bar(f"{n:02d}", 0) for n in range(20)])))
+    assert (found.count(), found.select("cluster_id").distinct().count()) == (20, 15)
+
+
+def test_hashing_ships_fewer_copies_than_exact_tiles_in_a_large_market():
+    for n_tickers in (50_000, 5_000_000):
+        _, n_bands = approximate.hashing_plan(n_tickers, approximate.BUCKET_ROWS, 0.7, miss_rate=0.01)
+        assert n_bands < Tiling().n_pieces(n_tickers, 1)
 
 
 def test_approximate_themes_need_enough_tickers(spark):
     with pytest.raises(NotEnoughData):
-        approximate.approx_themes(panel.market_residuals(bars_frame(spark, [bar("A", 0), bar("B", 0)])))
+        approx_themes(panel.market_residuals(bars_frame(spark, [bar("A", 0), bar("B", 0)])))

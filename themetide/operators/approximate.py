@@ -1,46 +1,40 @@
-"""Pairs and themes for markets in which even a tiled comparison of all tickers costs too much."""
+"""Strongly correlated pairs in markets where even a tiled comparison of all tickers costs too much."""
 
 import math
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themetide.functions.matrices import lowest_cells, unit_rows
+from themetide.functions.matrices import unit_rows
 from themetide.operators.correlation import PAIR_SCHEMA, StrongLink, pair_columns, ticker_series
-from themetide.operators.linkage import build_tree
 from themetide.operators.panel import Residuals
 from themetide.operators.skew import with_group_size
-from themetide.operators.tiles import Tile, Tiling, map_group_tiles, map_tiles, map_tiles_between, series_matrix
-from themetide.operators.tree import cut_tree
-from themetide.settings import ClusterSettings
-from themetide.sources.frames import lookup_frame
+from themetide.operators.tiles import (
+    Tile,
+    Tiling,
+    as_lists,
+    map_group_tiles,
+    map_tiles,
+    map_tiles_between,
+    series_matrix,
+)
 from themetide.sources.scratch import materialize
 
 _SEED = 42
 
-# Centres are summed as whole multiples of one over this, so that they do not depend on the order of the rows.
-_FIXED_POINT = 2**24
-
-# Reassigning tickers stops once it raises the score by less than this share.
-_CLEAR_GAIN = 0.005
-
-
-def _directions(series: pa.Array) -> np.ndarray:
-    return np.nan_to_num(unit_rows(series_matrix(series)))
-
-
-def _as_lists(matrix: np.ndarray) -> pa.Array:
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+# A little less than a block holds, since buckets are not all of one size.
+BUCKET_ROWS = 1600
 
 
 def hashing_plan(n_tickers: int, bucket_rows: int, min_correlation: float, miss_rate: float) -> tuple[int, int]:
-    """Bits per band to get buckets of about ``bucket_rows``, and bands to miss the weakest wanted pair that rarely."""
-    n_bits = math.ceil(math.log2(max(n_tickers / bucket_rows, 1)))
+    """Bits per band to get buckets of at most ``bucket_rows``, and bands to miss the weakest wanted pair that rarely.
+
+    Each band ships a series once, so buckets that nearly fill a block need the least shuffle.
+    """
+    n_bits = math.ceil(math.log2(max(n_tickers / bucket_rows, 2)))
     same_bucket = (1 - math.acos(min_correlation) / math.pi) ** n_bits
     return n_bits, 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
@@ -57,10 +51,12 @@ def _hashed_pairs(series: DataFrame, n_bits: int, n_bands: int, link: StrongLink
 
     @F.arrow_udf("array<int>")
     def buckets_of(values: pa.Array) -> pa.Array:
-        directions = _directions(values)
-        planes = np.random.default_rng(_SEED).standard_normal((directions.shape[1], n_bands * n_bits))
+        directions = np.nan_to_num(unit_rows(series_matrix(values)))
+        # Planes at right angles to each other cut buckets of even size.
+        drawn = np.random.default_rng(_SEED).standard_normal((n_bands, max(directions.shape[1], n_bits), n_bits))
+        planes = np.hstack(np.linalg.qr(drawn)[0])[: directions.shape[1]]
         sides = (directions @ planes > 0).reshape(len(directions), n_bands, n_bits)
-        return _as_lists((sides @ 2 ** np.arange(n_bits)).astype(np.int32))
+        return as_lists((sides @ 2 ** np.arange(n_bits)).astype(np.int32))
 
     def first_meetings(tile: Tile) -> Iterator[dict]:
         """A pair is reported only by the first band in which it shares a bucket, so no shuffle has to drop repeats."""
@@ -85,7 +81,7 @@ def approx_correlated_pairs(
     residuals: Residuals,
     link: StrongLink = StrongLink(),
     miss_rate: float = 0.01,
-    bucket_rows: int = 256,
+    bucket_rows: int = BUCKET_ROWS,
     tiling: Tiling = Tiling(),
 ) -> DataFrame:
     """Strongly correlated pairs with their true values. One right at the threshold is missed with ``miss_rate``.
@@ -111,73 +107,3 @@ def approx_correlated_pairs(
     direct = tiling.scatter(series.where(is_direct), n_direct, "ticker")
     with_hashed = map_tiles_between(direct, tiling.scatter(hashed, n_hashed, "ticker"), strong_pairs, PAIR_SCHEMA)
     return pairs.unionByName(with_hashed).unionByName(map_tiles(direct, strong_pairs, PAIR_SCHEMA))
-
-
-def _seed_themes(residuals: Residuals, n_clusters: int, n_seeds: int) -> DataFrame:
-    """Exact linkage on a fixed number of tickers, chosen by hash, as ``ticker``, ``seed`` and ``is_anchor``."""
-    chosen = residuals.returns.orderBy(F.xxhash64("ticker"), "ticker").limit(n_seeds)
-    lookbacks = [replace(each, n_tickers=min(each.n_tickers, n_seeds)) for each in residuals.lookbacks]
-    seeds = cut_tree(build_tree(Residuals(chosen, lookbacks)), [n_clusters])
-    anchors = seeds.groupBy("cluster_id").agg(F.min("ticker").alias("anchor"))
-    is_anchor = (F.col("ticker") == F.col("anchor")).alias("is_anchor")
-    return seeds.join(anchors, "cluster_id").select("ticker", F.col("cluster_id").alias("seed"), is_anchor)
-
-
-def _theme_sums(tickers: DataFrame, theme: Column, shape: tuple[int, int]) -> np.ndarray:
-    """The sum of each theme's directions: one number per theme and session, whatever the size of the market."""
-    cells = tickers.select(theme.alias("theme"), "direction").select("theme", F.posexplode("direction")).dropna()
-    sums = np.zeros(shape)
-    for theme_no, session, total in cells.groupBy("theme", "pos").sum("col").collect():
-        sums[theme_no, session] = total / _FIXED_POINT
-    return sums
-
-
-def _nearest_theme(sums: np.ndarray) -> Column:
-    """The theme that pulls hardest. Each theme's anchor stays put, so that no theme runs empty.
-
-    The pull grows with the square root of a theme's length. Going by direction alone would cut a large theme into
-    pieces, and going by the full sum would let a few themes swallow the market.
-    """
-    lengths = np.linalg.norm(sums, axis=1, keepdims=True)
-    centres = sums / np.where(lengths > 0, np.sqrt(lengths), 1) / _FIXED_POINT
-
-    @F.arrow_udf("bigint")
-    def nearest(direction: pa.Array) -> pa.Array:
-        return pa.array(lowest_cells(-series_matrix(direction) @ centres.T)[1], pa.int64())
-
-    return F.when(F.col("is_anchor"), F.col("seed")).otherwise(nearest("direction"))
-
-
-def approx_themes(
-    residuals: Residuals, n_clusters: int = ClusterSettings.n_clusters, n_seeds: int = 256, max_passes: int = 8
-) -> DataFrame:
-    """Exactly ``n_clusters`` themes at a cost linear in the number of tickers.
-
-    Linkage on a few tickers proposes the themes. Every ticker then joins the theme that it moves with most, and the
-    themes are recomputed, for as long as that clearly raises the summed correlation within themes. That sum is known
-    without any pairs: it grows with the squared length of each theme's summed unit vectors.
-    """
-    residuals.require_tickers(n_clusters)
-    n_seeds = max(n_seeds, n_clusters)
-
-    @F.arrow_udf("array<bigint>")
-    def direction_of(values: pa.Array) -> pa.Array:
-        return _as_lists(np.rint(_directions(values) * _FIXED_POINT).astype(np.int64))
-
-    directions = ticker_series(residuals).select("ticker", direction_of("series").alias("direction"))
-    tickers = materialize(directions.join(F.broadcast(_seed_themes(residuals, n_clusters, n_seeds)), "ticker", "left"))
-    theme, score = F.col("seed"), 0.0
-    if residuals.n_tickers > n_seeds:
-        sums = _theme_sums(tickers, theme, (n_clusters, len(residuals.lookbacks[0].sessions)))
-        for pass_no in range(max_passes):
-            proposal = _nearest_theme(sums)
-            sums = _theme_sums(tickers, proposal, sums.shape)
-            if pass_no and (sums**2).sum() <= (1 + _CLEAR_GAIN) * score:
-                break
-            theme, score = proposal, (sums**2).sum()
-
-    members = materialize(tickers.select("ticker", theme.alias("theme")))
-    themes = sorted(members.groupBy("theme").agg(F.min("ticker"), F.count("*")).collect(), key=lambda row: row[1])
-    numbered = [(theme_no, cluster_id, size) for cluster_id, (theme_no, _, size) in enumerate(themes)]
-    lookup = lookup_frame(members.sparkSession, numbered, "theme bigint, cluster_id bigint, n_members bigint")
-    return members.join(lookup, "theme").drop("theme")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from themetide.functions.dates import period_ends
-from themetide.operators.approximate import approx_themes
 from themetide.operators.correlation import MIN_DATES
 from themetide.operators.linkage import build_tree
+from themetide.operators.micro_clusters import approx_themes
 from themetide.operators.panel import Residuals, market_residuals
 from themetide.operators.skew import with_group_size
 from themetide.operators.tree import cut_tree

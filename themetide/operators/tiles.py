@@ -82,6 +82,12 @@ def series_matrix(series: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return values.reshape(len(series), len(values) // max(len(series), 1))
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """The rows of a matrix as arrays, with null for masked values."""
+    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
+    return pa.ListArray.from_arrays(offsets, pa.array(matrix.ravel()))
+
+
 def groups_of(block: pa.Table, key: str, weight: str | None = None) -> Groups:
     """The series of a block in which equal values of ``key`` are neighbours."""
     changes = pc.not_equal(block[key][1:], block[key][:-1]).to_numpy(zero_copy_only=False)
