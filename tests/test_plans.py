@@ -1,15 +1,19 @@
 """What the physical plans must look like for the jobs to scale."""
 
+import re
+from datetime import date
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.markets import residuals_of
-from themetide.operators import linkage
+from themetide.operators import linkage, panel
 from themetide.operators.skew import salted_join, with_group_size
 from themetide.operators.tiles import Tiling, map_group_tiles, map_tiles
-from themetide.queries import collecting, reports, signals, stocks
+from themetide.queries import collecting, correlations, reports, signals, stocks
+from themetide.sources.market import Market
 
 
 @pytest.fixture
@@ -73,6 +77,22 @@ def test_filters_reach_the_scan(spark, sample_folder, plan_of):
     assert {path.split("/")[-2] for path in files} == {"quarter=2024-07-01", "quarter=2024-10-01"}
 
 
+def test_a_snapshot_drops_old_days_before_the_first_shuffle(spark, sample_folder, plan_of):
+    plan = plan_of(stocks.ticker_snapshot(spark, sample_folder))
+    assert re.search(r"dense_rank\(.*\), 20, Partial", plan[: plan.index("hashpartitioning")])
+
+
+def test_a_lookback_shuffles_old_bars_only_for_tickers_without_a_close_at_its_start(spark, sample_folder, plan_of):
+    plan = plan_of(panel.recent_closes(Market(spark, sample_folder).bars(), date(2024, 10, 2), date(2024, 12, 30)))
+    older = plan[plan.index("LessThan(trade_date,2024-10-02)") :]
+    assert "GreaterThanOrEqual(trade_date,2024-10-02)" in plan
+    assert older.index("LeftAnti") < older.index("hashpartitioning")
+
+
+def test_the_panel_is_built_once(spark, sample_folder, plan_of):
+    assert plan_of(correlations.panel_returns(spark, sample_folder)).count("ReadSchema") == 1
+
+
 def test_a_theme_is_trimmed_to_its_top_stocks_before_the_shuffle(spark, sample_folder, plan_of):
     assert "row_number(), 5, Partial" in plan_of(reports.theme_top_stocks(spark, sample_folder))
 

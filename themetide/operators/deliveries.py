@@ -1,6 +1,6 @@
 """From a log of deliveries to one row per ticker and day."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DAY_KEY = ["ticker", "trade_date"]
@@ -24,6 +24,16 @@ def current_days(deliveries: DataFrame) -> DataFrame:
     return latest_deliveries(deliveries.drop(*UNANALYSED_PRICES))
 
 
+def without_old_days(deliveries: DataFrame, n_days: int) -> DataFrame:
+    """Drop, before any shuffle, the deliveries that cannot be of a ticker's last ``n_days`` dates, however old these are.
+
+    Each task ranks only the rows that it has read, so a ticker that is polled all day is not gathered in one place.
+    """
+    newest_first = Window.partitionBy("ticker", "task").orderBy(F.desc("trade_date"))
+    ranked = deliveries.withColumn("task", F.spark_partition_id()).withColumn("age", F.dense_rank().over(newest_first))
+    return ranked.where(F.col("age") <= n_days).select(*deliveries.columns)
+
+
 def arrived_before(moment: str, column: str = "received_at") -> Column:
     """Whether a row had arrived before an exchange-local date or time in ISO form."""
     return F.col(column) < F.lit(moment).cast("timestamp_ntz")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from themetide.errors import NotEnoughData
 from themetide.functions.numeric import growth, history_of, latest_known
 from themetide.settings import ClusterSettings
-from themetide.sources.frames import lookup_frame
+from themetide.sources.frames import broadcast_if_small, lookup_frame
 from themetide.sources.scratch import materialize
 
 
@@ -64,11 +64,25 @@ def _align(bars: DataFrame, calendar: Sequence[date], fill_gaps: bool = True) ->
     )
 
 
+def return_calendar(bars: DataFrame, fill_gaps: bool = True) -> dict[date, bool]:
+    """For each date in order, whether some ticker has a return on it.
+
+    With carried prices, any close other than zero gives a return on the next date. The panel is built only if that leaves
+    a date in doubt.
+    """
+    priced = sorted(bars.groupBy("trade_date").agg(F.count_if(F.col("close_price") != 0) > 0).collect())
+    calendar = [day for day, _ in priced]
+    found = {day for (_, has_price), day in zip(priced, calendar[1:]) if has_price and fill_gaps}
+    if len(found) < len(calendar) - 1:
+        found = set(trading_calendar(_align(bars, calendar, fill_gaps).where(F.col("ret").isNotNull())))
+    return {day: day in found for day in calendar}
+
+
 def panel_returns(bars: DataFrame, fill_gaps: bool = True) -> DataFrame:
     """Every ticker's own close, carried close and return on every date on which some ticker has a return."""
-    panel = _align(bars, trading_calendar(bars), fill_gaps)
-    return_dates = panel.where(F.col("ret").isNotNull()).select("trade_date").distinct()
-    kept = panel.join(F.broadcast(return_dates), "trade_date", "left_semi")
+    calendar = return_calendar(bars, fill_gaps)
+    without_returns = [day for day, has_return in calendar.items() if not has_return]
+    kept = _align(bars, list(calendar), fill_gaps).where(~F.col("trade_date").isin(without_returns))
     return kept.select("ticker", "trade_date", "close_price", "filled_close", "ret")
 
 
@@ -159,19 +173,26 @@ class Residuals:
         )
 
 
-def _packed_returns(bars: DataFrame, calendar: Sequence[date], fill_gaps: bool) -> DataFrame:
-    """One array of returns per ticker over a final stretch of the calendar, with the date from which it has bars.
+def recent_closes(bars: DataFrame, start: date, end: date, fill_gaps: bool = True) -> DataFrame:
+    """The closes from ``start`` to ``end``. A ticker with only earlier ones gets the last of these on ``start``.
 
-    All earlier history shrinks to each ticker's last price before it is sorted or filled.
+    Older bars are needed only for the tickers without a close on that day, and shrink to one row each.
     """
-    if not fill_gaps:
-        bars = bars.withColumn("close_price", F.when(F.col("trade_date") >= calendar[0], F.col("close_price")))
-    recent = (
-        bars.where(F.col("trade_date") <= calendar[-1])
-        .groupBy("ticker", F.greatest("trade_date", F.lit(calendar[0])).alias("day"))
+    day = F.col("trade_date")
+    recent = bars.where(day.between(start, end))
+    priced = materialize(bars.where((day == start) & F.col("close_price").isNotNull()).select("ticker"))
+    older = bars.where(day < start).join(broadcast_if_small(priced), "ticker", "left_anti")
+    return (
+        recent.unionByName(older if fill_gaps else older.drop("close_price"), allowMissingColumns=True)
+        .groupBy("ticker", F.greatest(day, F.lit(start)).alias("day"))
         .agg(latest_known("close_price").alias("close_price"))
         .withColumnRenamed("day", "trade_date")
     )
+
+
+def _packed_returns(bars: DataFrame, calendar: Sequence[date], fill_gaps: bool) -> DataFrame:
+    """One array of returns per ticker over a final stretch of the calendar, with the date from which it has bars."""
+    recent = recent_closes(bars, calendar[0], calendar[-1], fill_gaps)
     return (
         _align(recent, calendar, fill_gaps)
         .groupBy("ticker")

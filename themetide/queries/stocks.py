@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from themetide.operators import breadth, indicators
+from themetide.operators.deliveries import current_days, without_old_days
+from themetide.settings import SignalSettings
 from themetide.sources.market import Market
 
 _IS_LATEST = "row_number() OVER (PARTITION BY ticker, trade_date ORDER BY received_at DESC, delivery_id DESC) = 1"
@@ -45,7 +47,8 @@ WHERE institution IS NOT NULL AND foreigner IS NOT NULL
 
 def ticker_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Every ticker's latest surges, five-day return and price, for screening."""
-    return indicators.ticker_snapshot(Market(spark, folder).bars())
+    depth = indicators.snapshot_depth(SignalSettings.surge_window)
+    return indicators.ticker_snapshot(current_days(without_old_days(Market(spark, folder).table("price_bars"), depth)))
 
 
 TICKER_SNAPSHOT_SQL = f"""
