@@ -83,6 +83,13 @@ def test_price_anomalies(spark):
     assert_rows(anomalies, [(session(number), anomaly) for number, anomaly in found])
 
 
+def test_a_jump_is_a_move_that_the_sessions_between_do_not_allow(spark):
+    closes = {"gap": [100, None, 169], "far": [100, None, 170], "tick": [100, 1000, 101], "split": [100, 50, 51, 100]}
+    bars = [bar(ticker, number, close) for ticker, own in closes.items() for number, close in enumerate(own) if close]
+    expected = [("far", session(2)), ("tick", session(1)), ("split", session(1)), ("split", session(3))]
+    assert_rows(price_anomalies(bars_frame(spark, bars)).select("ticker", "trade_date"), expected)
+
+
 def test_an_intraday_surge_stays_on_record_when_the_final_bar_undoes_it(spark):
     running = [bar("A", 19, volume=volume, days_late=hour / 24) for hour, volume in enumerate([100, 190, 500, 95])]
     deliveries = bars_frame(spark, with_volumes("A", [90] * 19) + running)

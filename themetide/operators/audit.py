@@ -79,25 +79,38 @@ def compare_with_vendor(bars: DataFrame, vendor_bars: DataFrame) -> DataFrame:
     )
 
 
+def _beyond_limit(earlier: Column, later: Column, daily_limit: float) -> Column:
+    """Whether no run of legal moves, one per session, leads from one close to the other."""
+    n_sessions = later["session"] - earlier["session"]
+    daily_move = F.pow(later["close_price"] / earlier["close_price"], 1 / n_sessions) - 1
+    return comparable(F.abs(daily_move)) > daily_limit
+
+
 def price_anomalies(bars: DataFrame, daily_limit: float = DAILY_PRICE_LIMIT) -> DataFrame:
     """One row per bar and rule that it breaks. A single such bar can dominate a ticker's correlations for months.
 
-    ``move`` is measured from the last positive close, so a jump points to a split, a bad tick or a long gap. Halted
-    days carry no range and are not checked for one.
+    ``move`` is measured from the last positive close. It is a jump, which points to a split or a bad tick, if the daily
+    limit does not allow it in the sessions between the two. The return from a bad tick to a price that fits the close
+    before it is none. Halted days carry no range and are not checked for one.
     """
     close, high, low = F.col("close_price"), F.col("high_price"), F.col("low_price")
     before = history_of("ticker").rowsBetween(Window.unboundedPreceding, -1)
+    own, last, before_last = F.when(close > 0, F.struct("session", close)), F.col("last"), F.col("before_last")
+    comes_back = _beyond_limit(before_last, last, daily_limit) & ~_beyond_limit(before_last, own, daily_limit)
     traded = F.col("volume") > 0
     rules = {
         "close_not_positive": close <= 0,
         "volume_negative": F.col("volume") < 0,
         "high_below_low": traded & (high < low),
         "close_outside_range": traded & (close > 0) & (high >= low) & ~close.between(low, high),
-        "jump": (close > 0) & (comparable(F.abs("move")) > daily_limit),
+        "jump": _beyond_limit(last, own, daily_limit) & ~comes_back.eqNullSafe(True),
     }
     broken = F.array(*(F.when(condition, name) for name, condition in rules.items()))
     return (
-        bars.withColumn("move", growth(close, F.last(F.when(close > 0, close), ignorenulls=True).over(before)))
+        bars.join(session_numbers(bars.sparkSession, trading_calendar(bars)), "trade_date")
+        .withColumn("last", F.last(own, ignorenulls=True).over(before))
+        .withColumn("before_last", F.last(F.when(close > 0, last), ignorenulls=True).over(before))
+        .withColumn("move", growth(close, last["close_price"]))
         .select(*DAY_KEY, F.explode(broken).alias("anomaly"), "delivery_id", "close_price", "move")
         .where(F.col("anomaly").isNotNull())
     )

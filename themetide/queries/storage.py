@@ -143,9 +143,22 @@ def price_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 PRICE_ANOMALIES_SQL = f"""
-WITH moves AS (
+WITH bars AS (SELECT *, dense_rank() OVER (ORDER BY trade_date) AS session FROM ({LATEST_BARS_SQL})),
+steps AS (
+    SELECT ticker, trade_date,
+        round(abs((close_price / lag(close_price) OVER own) ** (1 / (session - lag(session) OVER own)) - 1), 9) > 0.3
+            AS leaves_last,
+        round(abs((close_price / lag(close_price, 2) OVER own) ** (1 / (session - lag(session, 2) OVER own)) - 1), 9)
+            <= 0.3 AS fits_before_last
+    FROM bars WHERE close_price > 0 WINDOW own AS (PARTITION BY ticker ORDER BY trade_date)
+),
+jumps AS (
+    SELECT ticker, trade_date, leaves_last AND (fits_before_last AND lag(leaves_last) OVER own) IS NOT TRUE AS is_jump
+    FROM steps WINDOW own AS (PARTITION BY ticker ORDER BY trade_date)
+),
+moves AS (
     SELECT *, close_price / last_value(if(close_price > 0, close_price, NULL) IGNORE NULLS) OVER earlier - 1 AS move
-    FROM ({LATEST_BARS_SQL})
+    FROM bars LEFT JOIN jumps USING (ticker, trade_date)
     WINDOW earlier AS (PARTITION BY ticker ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 ),
 checked AS (
@@ -156,7 +169,7 @@ checked AS (
             if(volume > 0 AND high_price < low_price, 'high_below_low', NULL),
             if(volume > 0 AND close_price > 0 AND high_price >= low_price
                 AND close_price NOT BETWEEN low_price AND high_price, 'close_outside_range', NULL),
-            if(close_price > 0 AND round(abs(move), 9) > 0.3, 'jump', NULL)
+            if(is_jump, 'jump', NULL)
         ]) AS anomaly,
         delivery_id, close_price, move
     FROM moves
