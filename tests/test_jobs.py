@@ -1,19 +1,22 @@
 """The jobs from the command line, on a market with planted themes that has to be collected first."""
 
 import shlex
+from collections import Counter
 from itertools import count, groupby
 from pathlib import Path
 
 import pytest
 
 from tests.comparing import assert_rows, rows_of, sql_rows
-from tests.markets import PLANTED_THEMES, bar, payload_of, planted_market, response, session, write_market
+from tests.markets import PLANTED_THEMES, bar, members_frame, payload_of, planted_market, response, session, write_market
 from themetide.cli import STREAMS, main
 from themetide.plans.dashboard import build_dashboard
 from themetide.plans.training import predict
+from themetide.plans.update import update_run
 from themetide.queries import all_queries
 from themetide.queries.reports import MEMBER_LISTS_SQL, SIGNAL_TIMELINE_SQL, THEME_TOP_STOCKS_SQL
 from themetide.queries.signals import CLUSTER_SIGNALS_SQL
+from themetide.sources.market import Market
 from themetide.sources.workspace import Workspace
 
 
@@ -118,6 +121,26 @@ def test_the_stages_run_one_by_one(landed, workspace, tmp_path, capsys):
     assert (workspace.load_signals().count(), workspace.quarantine.read().count()) == (5 * 260 + 1, 1)
 
 
+def test_an_update_adds_days_and_members_once_and_keeps_the_model(finished, landed, workspace, planted_folder):
+    market, early = Market(workspace.spark, landed), dict(list(PLANTED_THEMES.items())[:-1])
+    inputs = market.table("listings"), market.table("vendor_responses")
+    folders = f"--market {landed} --workspace {workspace.folder}"
+    assert run(f"collect {folders} --history-end {session(199)} --tickers {' '.join(early)}") == 0
+    workspace.save_cluster_map(members_frame(workspace.spark, early))
+    assert run(f"signals {folders}") == 0 and run(f"update {folders}") == 1
+    workspace.save_model(finished.load_model())
+    before = dict(rows_of(predict(workspace).select("cluster_id", "surge_prob")))
+    fired = set(rows_of(workspace.load_signals().where("combined_signal").select("cluster_id", "trade_date")))
+
+    updated = update_run(workspace, *inputs)
+    news = Counter(row[0] for row in sql_rows(planted_folder, SIGNAL_TIMELINE_SQL) if row[:2] not in fired)
+    joined = Counter(theme for ticker, theme in PLANTED_THEMES.items() if ticker not in early)
+    assert_rows(updated, [(n, 6, joined[n], 260, news[n], *rest, before[n]) for n, *rest in rows_of(predict(finished))])
+    saved = saved_versions(workspace)
+    assert run(f"update {folders}") == 0
+    assert {path.parts[-3] for path in saved_versions(workspace) - saved} == {"collect_report", "top_up_report"}
+
+
 @pytest.mark.parametrize("name", STREAMS)
 def test_every_stream_catches_up(finished, workspace, awkward_folder, name):
     folders = f"--market {awkward_folder} --workspace {workspace.folder}"

@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import accumulate, permutations
 from statistics import fmean
 
 import pytest
@@ -14,6 +15,7 @@ from themetide.errors import MissingInput, NotEnoughData
 from themetide.operators import evaluation, folds
 from themetide.operators.features import FEATURES, scoring_features, training_set, with_labels
 from themetide.operators.model import cross_validate, feature_importance, fit_model, rank_themes, top_themes
+from themetide.operators.monitoring import score_reasons
 from themetide.operators.signals import cluster_signals
 from themetide.plans.training import predict, train
 from themetide.queries import models
@@ -84,6 +86,39 @@ def test_the_same_rows_in_any_order_give_the_same_model(training, model):
     assert_rows(fit_model(training.orderBy(F.rand(1)).repartition(7), FEW_TREES).score(training), model.score(training))
 
 
+def test_the_number_of_cores_does_not_change_a_model_whose_rows_are_sampled(spark, monkeypatch):
+    noise = {name: F.xxhash64("id", F.lit(name)) / 2.0**63 for name in FEATURES}
+    rows = spark.range(80_000).withColumns({"cluster_id": F.col("id"), "trade_date": F.lit(session(0)), **noise})
+    rows = rows.withColumn("label", (sum(noise.values()) > 1).cast("int"))
+    scores = []
+    for cores in (2, 4):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        scores.append(rows_of(fit_model(rows.repartition(cores), FEW_TREES).score(rows.where("id < 2000"))))
+    assert_rows(*scores)
+
+
+def test_contributions_are_the_mean_gains_over_all_orders(spark, signals, training, model):
+    typical = training.agg(*map(F.avg, FEATURES)).first()
+    own = scoring_features(signals).where("cluster_id = 2").select(*FEATURES).first()
+    mixes = [(mix, *((own if mix >> bit & 1 else typical)[bit] for bit in range(6))) for mix in range(64)]
+    mixed = frame(spark, mixes, ", ".join(["mix int", *(f"{name} double" for name in FEATURES)]))
+    chance, gains = dict(rows_of(model.score(mixed).select("mix", "surge_prob"))), defaultdict(list)
+    for order in permutations(range(6)):
+        for bit, mix in zip(order, accumulate(1 << bit for bit in order)):
+            gains[bit].append(chance[mix] - chance[mix - (1 << bit)])
+    expected = [(2, name, own[n], typical[n], chance[0], chance[63], fmean(gains[n])) for n, name in enumerate(FEATURES)]
+    assert len(set(chance.values())) > 1
+    assert_rows(score_reasons(signals, model).where("cluster_id = 2"), expected)
+
+
+def test_training_without_validation_clears_the_old_report(spark, workspace, signals):
+    workspace.signals.overwrite(signals)
+    workspace.save_report("fold_report", spark.range(1))
+    train(workspace, ModelSettings(n_trees=1), validate=False)
+    with pytest.raises(MissingInput):
+        workspace.load_report("fold_report")
+
+
 def test_a_saved_model_scores_as_before_and_outlives_a_failed_training(workspace, signals):
     workspace.signals.overwrite(signals)
     with pytest.raises(MissingInput, match="'train' job"):

@@ -59,6 +59,7 @@ def test_a_stock_can_only_be_bought_on_a_day_when_it_trades(spark):
     assert_rows(holding_returns(bars_frame(spark, bars), MID_YEAR), [("halted", None), ("delisted", -0.6)])
 
 
-def test_dates_with_too_little_data_are_left_out(spark, tmp_path):
+def test_a_date_with_too_little_data_says_why_it_has_no_picks(spark, tmp_path):
     tables = {"price_bars": [bar("A", number) for number in range(140)], "listings": [(session(0), "KOSPI", "A")]}
-    assert replay(spark, write_market(tmp_path, **tables)).isEmpty()
+    skipped = replay(spark, write_market(tmp_path, **tables)).select("as_of", "ticker", "skip_reason")
+    assert_rows(skipped, [(MID_YEAR.as_of, None, "Cannot form 5 themes from 1 tickers.")])

@@ -17,6 +17,7 @@ from themetide.plans.refresh import refresh_signals
 from themetide.plans.replay import replay_history
 from themetide.plans.signals import build_signals
 from themetide.plans.themes import adopt_cluster_map, cluster
+from themetide.plans.update import update_run
 from themetide.queries import all_queries
 from themetide.session import start_session
 from themetide.settings import (
@@ -138,10 +139,16 @@ class Jobs:
         ranked = full_run.run_watchlist(self.workspace, tickers, responses, self._run_settings(BROAD_THEMES))
         return ranked.orderBy("cluster_rank")
 
+    def update(self) -> DataFrame:
+        """Add new listings and days to a saved run, place the unmapped tickers, and rank the themes with its model."""
+        inputs = map(self.market.table, ("listings", "vendor_responses"))
+        return update_run(self.workspace, *inputs, self._run_settings()).orderBy("cluster_rank")
+
     def backtest(self) -> DataFrame:
         """Replay the method at past dates on what was known then, and save the picks with their returns."""
         inputs = map(self.market.table, ("price_bars", "investor_flows", "listings"))
-        picks = replay_history(*inputs, self._run_settings(), self.options.every_months)
+        options = self.options
+        picks = replay_history(*inputs, self._run_settings(), options.every_months, dates_at_once=options.dates_at_once)
         return self.workspace.save_report("backtest", picks).orderBy("as_of", "pick_rank")
 
     def stream(self) -> None:
@@ -169,10 +176,10 @@ class Jobs:
             catch_up(stream)
 
     def compact(self) -> None:
-        """Join up the stored bars and flows that arrived in pieces, and print the folders that are no longer used."""
+        """Fold appends and corrections into the stored bars, flows and signals; print the folders no longer used."""
         workspace = self.workspace
-        for store in workspace.stores.values():
-            store.table.compact()
+        for table in (workspace.bars.table, workspace.flows.table, workspace.signals):
+            table.compact()
         for path in workspace.superseded_paths():
             print(path)
 
@@ -215,6 +222,7 @@ def build_parser() -> ArgumentParser:
         choice = own.add_mutually_exclusive_group()
         choice.add_argument("--tickers", nargs="+", help="collect these instead of the listed market")
         choice.add_argument("--watchlist", action="store_true", help="collect the watchlist table instead")
+    command(Jobs.update, CollectSettings, ClusterSettings, SignalSettings)
     command(Jobs.top_up, CollectSettings)
     command(Jobs.quarantine, CollectSettings)
     command(Jobs.import_files, folders=("cache", "workspace"))
@@ -238,7 +246,9 @@ def build_parser() -> ArgumentParser:
     for end in ("--start", "--end"):
         own.add_argument(end, type=date.fromisoformat, help="range of the heatmap and timeline; needs both ends")
 
-    command(Jobs.backtest, *analysis).add_argument("--every-months", type=int, default=3, help="time between decisions")
+    own = command(Jobs.backtest, *analysis)
+    own.add_argument("--every-months", type=int, default=3, help="time between decisions")
+    own.add_argument("--dates-at-once", type=int, default=6, help="how many decisions are worked out side by side")
 
     own = command(Jobs.stream, CollectSettings, SignalSettings)
     own.add_argument("name", choices=STREAMS)

@@ -25,9 +25,10 @@ from themetide.sources.frames import empty_frame
 _SPLIT_CANDIDATES = 128
 
 # Boosting passes over its rows once per tree level. Tasks with fewer rows cost more to start than to run; tasks with
-# more would not stay cached.
+# more would not stay cached. In between, tasks grow once there are this many.
 _MIN_ROWS_PER_TASK = 25_000
 _MAX_ROWS_PER_TASK = 2_000_000
+_AMPLE_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -58,13 +59,14 @@ def fit_model(
 ) -> SurgeModel:
     """Fit on all given rows. Pass their ``balance`` if it is known, to save counting them.
 
-    MLlib draws its split candidates from a seeded sample. The rows are therefore put in a fixed order, free of
-    floating-point noise, so that the same training set gives the same trees however it was computed.
+    MLlib draws its split candidates from a seeded sample of each partition. The rows are therefore dealt out and ordered
+    by the data alone, and freed of floating-point noise, so that the same training set gives the same trees however it
+    was computed and on however many cores.
     """
     balance = balance or ClassBalance.of(training)
     require_both_labels(balance)
-    cores = training.sparkSession.sparkContext.defaultParallelism
-    n_tasks = max(min(math.ceil(balance.n_rows / _MIN_ROWS_PER_TASK), cores), balance.n_rows // _MAX_ROWS_PER_TASK)
+    n_small_tasks = min(math.ceil(balance.n_rows / _MIN_ROWS_PER_TASK), _AMPLE_TASKS)
+    n_tasks = max(n_small_tasks, balance.n_rows // _MAX_ROWS_PER_TASK)
     rows = (
         training.repartition(n_tasks, *THEME_DAY)
         .sortWithinPartitions(*THEME_DAY)

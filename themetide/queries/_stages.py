@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from themetide.operators.panel import Residuals, market_residuals
 from themetide.operators.signals import cluster_signals
 from themetide.plans.signals import build_signals
+from themetide.plans.themes import adopt_cluster_map
 from themetide.sources.market import Market
 from themetide.sources.workspace import Workspace
 
@@ -20,6 +21,14 @@ def theme_signals(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_signals(market.bars(), market.flows(), market.members())
 
 
+def workspace_with_map(spark: SparkSession, folder: str) -> Workspace:
+    """A new workspace on top of the folder's history, with the hand-kept themes saved as its cluster map."""
+    market = Market(spark, folder)
+    workspace = Workspace.scratch(spark, market)
+    adopt_cluster_map(workspace, market.members())
+    return workspace
+
+
 def workspace_with_signals(spark: SparkSession, folder: str) -> Workspace:
     """A new workspace on top of the folder's history, with the signals of the hand-kept themes saved in it."""
     market = Market(spark, folder)

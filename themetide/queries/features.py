@@ -1,8 +1,11 @@
 """The model's inputs: labels, features and folds."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from themetide.operators import evaluation, features, folds
+from themetide.operators import evaluation, features, folds, monitoring
 from themetide.operators.signals import THEME_DAY
 from themetide.queries._stages import theme_signals
 from themetide.queries.signals import CLUSTER_SIGNALS_SQL
@@ -139,3 +142,34 @@ SELECT fold, 'weighted avg', sum(p * support) / sum(support), sum(r * support) /
     sum(f * support) / sum(support), sum(support)::BIGINT, max(accuracy)
 FROM classes GROUP BY fold
 """
+
+
+def feature_drift(spark: SparkSession, folder: str, baseline_end: date = date(2024, 9, 30)) -> DataFrame:
+    """How far each month's features lie from those up to ``baseline_end``, to decide when to retrain."""
+    return monitoring.feature_drift(training_set(spark, folder), F.col("trade_date") <= baseline_end)
+
+
+FEATURE_DRIFT_SQL = f"""
+WITH long AS (
+    SELECT feature, date_trunc('month', trade_date)::DATE AS month_start, amount, trade_date <= '2024-09-30' AS is_early
+    FROM ({TRAINING_SET_SQL})
+    UNPIVOT (amount FOR feature IN (volume_surge, trading_value_surge, net_institutional, surge_ma5, tv_surge_ma5, inst_ma5))
+),
+baseline AS (SELECT feature, list(round(amount, 9) ORDER BY amount) AS sorted FROM long WHERE is_early GROUP BY feature),
+binned AS (
+    SELECT long.*, len([cut FOR cut IN cuts IF cut < round(amount, 9)]) AS bin
+    FROM long JOIN (SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM baseline)
+    USING (feature)
+),
+slots AS (SELECT *, unnest(range(10)) AS slot FROM binned),
+months AS (
+    SELECT feature, month_start, slot, count(*) AS n_rows, avg(amount) AS mean_value,
+        (count(*) FILTER (bin = slot) + 0.5) / (count(*) + 5) AS p
+    FROM slots GROUP BY ALL
+),
+usual AS (
+    SELECT feature, slot, (count(*) FILTER (bin = slot) + 0.5) / (count(*) + 5) AS q FROM slots WHERE is_early GROUP BY ALL
+)
+SELECT feature, month_start, max(n_rows) AS n_rows, max(mean_value) AS mean_value, sum((p - q) * ln(p / q)) AS drift
+FROM months JOIN usual USING (feature, slot) GROUP BY ALL
+"""

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.operators import evaluation, features, folds, model
+from themetide.operators import evaluation, features, folds, model, monitoring
 from themetide.operators.signals import THEME_DAY
 from themetide.plans import full_run
 from themetide.plans.collect import build_names
 from themetide.plans.dashboard import build_dashboard
 from themetide.plans.replay import replay_history
-from themetide.plans.themes import adopt_cluster_map
+from themetide.plans.signals import build_signals
 from themetide.plans.training import predict, rebuild_and_train, train
-from themetide.queries._stages import theme_signals, workspace_with_signals
+from themetide.plans.update import update_run
+from themetide.queries._stages import theme_signals, workspace_with_map, workspace_with_signals
 from themetide.queries.features import training_set
 from themetide.sources.market import Market
 from themetide.sources.scratch import materialize
@@ -26,9 +27,7 @@ def train_surge_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def retrain(spark: SparkSession, folder: str) -> DataFrame:
     """From the saved cluster map, rebuild the signals and replace the model; sum up the run in one row."""
-    market = Market(spark, folder)
-    workspace = Workspace.scratch(spark, market)
-    adopt_cluster_map(workspace, market.members())
+    workspace = workspace_with_map(spark, folder)
     training = rebuild_and_train(workspace)
     return training.scored_rows().agg(
         F.lit(workspace.load_signals().count()).cast("bigint").alias("signal_rows"),
@@ -49,13 +48,28 @@ def predict_surge(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """Save the five tables of the recommendation page, and return its stock picks."""
-    market, workspace = Market(spark, folder), workspace_with_signals(spark, folder)
-    adopt_cluster_map(workspace, market.members())
+    market, workspace = Market(spark, folder), workspace_with_map(spark, folder)
+    build_signals(workspace)
     build_names(workspace, market.table("security_names"))
     train(workspace, validate=False)
     return build_dashboard(workspace).picks
 
 
+def surge_score_reasons(spark: SparkSession, folder: str) -> DataFrame:
+    """Save signals and a model, then say how much each feature raises or lowers each theme's surge probability."""
+    workspace = workspace_with_signals(spark, folder)
+    train(workspace, validate=False)
+    return monitoring.score_reasons(workspace.load_signals(), workspace.load_model())
+
+
+def daily_update_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Save a run, then add new listings and days, place the unmapped tickers and rank the themes with the same model."""
+    market, workspace = Market(spark, folder), workspace_with_map(spark, folder)
+    build_signals(workspace)
+    train(workspace, validate=False)
+    return update_run(workspace, market.table("listings"), market.table("vendor_responses"))
+
+
 def full_market_run(spark: SparkSession, folder: str) -> DataFrame:
     """Collect the listed market, cluster it, build signals and train; say per theme what each stage made."""
     market = Market(spark, folder)

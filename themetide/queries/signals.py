@@ -5,10 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.operators import signals
+from themetide.operators import hindsight, signals
 from themetide.operators.deliveries import split_at
 from themetide.plans.refresh import refresh_signals
-from themetide.queries._stages import workspace_with_signals
+from themetide.queries._stages import theme_signals, workspace_with_signals
 from themetide.queries.stocks import INSTITUTIONAL_RATIO_SQL, TICKER_INDICATORS_SQL
 from themetide.sources.market import Market
 from themetide.sources.workspace import Workspace
@@ -87,3 +87,74 @@ first_saved AS (
 SELECT signals.*, first_saved.cluster_id IS NULL AS is_new
 FROM ({CLUSTER_SIGNALS_SQL}) AS signals LEFT JOIN first_saved USING (cluster_id, trade_date)
 """
+
+
+def signals_as_known(spark: SparkSession, folder: str) -> DataFrame:
+    """Every theme's signal as it stood each evening, to tell those that could be acted on from those of hindsight."""
+    market = Market(spark, folder)
+    deliveries = market.table("price_bars"), market.table("investor_flows")
+    return hindsight.signals_as_known(*deliveries, market.members(), theme_signals(spark, folder))
+
+
+SIGNALS_AS_KNOWN_SQL = f"""
+WITH evenings AS (SELECT DISTINCT ticker, trade_date AS evening FROM price_bars WHERE received_at::DATE <= trade_date),
+seen AS (
+    SELECT ticker, evening, trade_date, arg_max_null(volume, (received_at, delivery_id)) AS volume
+    FROM evenings JOIN price_bars USING (ticker) WHERE trade_date <= evening AND received_at::DATE <= evening
+    GROUP BY ticker, evening, trade_date
+    QUALIFY row_number() OVER (PARTITION BY ticker, evening ORDER BY trade_date DESC) <= 20
+),
+measures AS (
+    SELECT ticker, evening AS trade_date,
+        if(count(volume) = 20, arg_max(volume, seen.trade_date) / nullif(sum(volume) / 20, 0), NULL) AS volume_surge
+    FROM seen GROUP BY ticker, evening
+    UNION ALL BY NAME (
+        WITH investor_flows AS (FROM main.investor_flows WHERE received_at::DATE <= trade_date)
+        FROM ({INSTITUTIONAL_RATIO_SQL})
+    )
+),
+known AS (
+    SELECT cluster_id, trade_date, avg(volume_surge) AS known_volume_surge,
+        avg(net_institutional) AS known_net_institutional
+    FROM measures JOIN theme_members USING (ticker) GROUP BY ALL
+)
+SELECT cluster_id, trade_date, known_volume_surge, known_net_institutional,
+    coalesce(round(known_volume_surge, 9) >= 2
+        AND (round(known_net_institutional, 9) >= 0.05 OR count(nullif(net_institutional, 0)) OVER () = 0), false)
+        AS known_signal,
+    combined_signal AS final_signal,
+    if(known_signal, if(final_signal, 'confirmed', 'withdrawn'), if(final_signal, 'hindsight', 'none')) AS outcome
+FROM ({CLUSTER_SIGNALS_SQL}) LEFT JOIN known USING (cluster_id, trade_date)
+"""
+
+
+def stock_pick_skill(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a stock's surges and institutional buying rank its next week's return, outright and within its theme."""
+    market = Market(spark, folder)
+    return hindsight.stock_pick_skill(market.bars(), market.flows(), market.members())
+
+
+def _mean_rank_sql(value: str) -> str:
+    ranking = f"PARTITION BY trade_date, metric ORDER BY round({value}, 9)"
+    return f"(rank() OVER ({ranking}) + count(*) OVER ({ranking})) / 2"
+
+
+PICK_SKILL_SQL = f"""
+WITH outcomes AS (
+    SELECT *, fwd_return - avg(fwd_return) OVER theme AS excess_return
+    FROM ({MEMBER_METRICS_SQL}) JOIN (
+        SELECT ticker, trade_date, lead(ret_5d, 5) OVER (PARTITION BY ticker ORDER BY trade_date) AS fwd_return
+        FROM ({TICKER_INDICATORS_SQL})
+    ) USING (ticker, trade_date)
+    WHERE fwd_return IS NOT NULL WINDOW theme AS (PARTITION BY cluster_id, trade_date) QUALIFY count(*) OVER theme > 1
+),
+ranks AS (
+    SELECT trade_date, metric, {_mean_rank_sql("own")} AS own_rank, {_mean_rank_sql("fwd_return")} AS return_rank,
+        {_mean_rank_sql("excess_return")} AS excess_rank
+    FROM outcomes UNPIVOT (own FOR metric IN (volume_surge, trading_value_surge, net_institutional))
+)
+SELECT trade_date, metric, count(*) AS n_tickers,
+    nullif(corr(own_rank, return_rank), 'NaN'::DOUBLE) AS rank_correlation,
+    nullif(corr(own_rank, excess_rank), 'NaN'::DOUBLE) AS excess_correlation
+FROM ranks GROUP BY ALL
+"""
