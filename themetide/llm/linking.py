@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from themetide.functions.graphs import smallest_reachable
 from themetide.llm.batches import Columns, map_batches
+from themetide.sources import frames
 from themetide.sources.scratch import save_pass
 
 
@@ -30,14 +31,16 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         pointers = save_pass(map_batches(pointers.repartition("node"), _contract, "node bigint, parent bigint"))
         targets = pointers.select(F.col("parent").alias("node"), F.lit(1).alias("pointed_at"))
-        unsettled = save_pass(
+        unsettled = (
             pointers.unionByName(targets, allowMissingColumns=True)
             .groupBy("node")
             .agg(F.min("parent").alias("onward"), F.count("parent").alias("n_out"), F.max("pointed_at").alias("n_in"))
             .where("n_out + coalesce(n_in, 0) > 1")
             .select(F.col("node").alias("parent"), "onward")
         )
-        if unsettled.isEmpty():
+        if not (n_unsettled := unsettled.count()):
             return pointers.toDF("doc_id", "component_id")
-        followed = pointers.join(unsettled, "parent", "left")
+        # Most pointers may lead to one node. Spark splits such a join only if both sides are plain tables.
+        onward = F.broadcast(unsettled) if n_unsettled <= frames.BROADCAST_ROWS else save_pass(unsettled)
+        followed = pointers.join(onward, "parent", "left")
         pointers = followed.select("node", F.coalesce("onward", "parent").alias("parent"))

@@ -33,7 +33,6 @@ from themetide.sources.scratch import save_pass
 
 # A document counts towards the size of a block once for every so many shingles, so that a block is bounded in bytes.
 _SHINGLES_PER_SEAT = 4096
-_VISITORS_PER_SEAT = 4
 _ANCHORS = 16
 
 
@@ -72,7 +71,8 @@ def _sketch_texts(settings: NearDedupSettings, piece: pa.RecordBatch) -> Columns
 
 
 class _Document(NamedTuple):
-    doc_id: int
+    """``group`` is its own id, or that of a document which it is known to be connected to."""
+
     group: int
     shingles: np.ndarray
     registers: np.ndarray
@@ -85,13 +85,13 @@ class _Block:
     def __init__(self, settings: NearDedupSettings):
         self._settings = settings
         self._least, self._out_of = Fraction(str(settings.threshold)).as_integer_ratio()
-        self._residents: list[tuple[int, np.ndarray]] = []
+        self._sets: list[np.ndarray] = []
         self._groups, self._sizes = np.empty(0, np.int64), np.empty(0, np.int64)
         self._registers = np.empty((0, settings.sketch.n_registers), np.uint16)
         self._buckets = np.empty((0, settings.sketch.n_bands), np.int64)
 
     def house(self, document: _Document) -> None:
-        self._residents.append((document.doc_id, document.shingles.copy()))
+        self._sets.append(document.shingles.copy())
         self._groups = np.append(self._groups, document.group)
         self._sizes = np.append(self._sizes, len(document.shingles))
         self._registers = np.vstack([self._registers, document.registers])
@@ -110,13 +110,14 @@ class _Block:
         common = int(np.count_nonzero(second.take(second.searchsorted(first), mode="clip") == first))
         return common * self._out_of >= (len(first) + len(second) - common) * self._least
 
-    def link(self, document: _Document) -> Iterator[int]:
-        """One similar resident from each group that has any. These groups become the document's."""
+    def link(self, document: _Document) -> set[int]:
+        """The document's group and all that have a similar resident. They go on under the smallest of these names."""
+        joined = {document.group}
         for place in self._candidates(document):
-            doc_id, shingle_set = self._residents[place]
-            if self._groups[place] != document.group and self._similar(document.shingles, shingle_set):
-                self._groups[self._groups == self._groups[place]] = document.group
-                yield doc_id
+            if self._groups[place] not in joined and self._similar(document.shingles, self._sets[place]):
+                joined.add(int(self._groups[place]))
+        self._groups[np.isin(self._groups, list(joined))] = min(joined)
+        return joined
 
 
 def _link_in_blocks(settings: NearDedupSettings, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -125,16 +126,16 @@ def _link_in_blocks(settings: NearDedupSettings, batches: Iterator[pa.RecordBatc
     for piece in in_pieces(batches):
         sets = settings.sets(piece["text"])
         registers = settings.sketch.registers(sets)
-        buckets, links = settings.sketch.bands(registers), {"doc_id": [], "partner_id": []}
+        buckets, links = settings.sketch.bands(registers), {"group": [], "other_group": []}
         for row, seat in enumerate(piece.drop_columns("text").to_pylist()):
             if seat["meeting"] != current:
                 current, block = seat["meeting"], _Block(settings)
-            document = _Document(seat["doc_id"], seat["group"], sets[row], registers[row], buckets[row])
-            for partner_id in block.link(document):
-                links["doc_id"].append(document.doc_id)
-                links["partner_id"].append(partner_id)
+            document = _Document(seat["group"], sets[row], registers[row], buckets[row])
+            smallest, *others = sorted(block.link(document))
+            links["group"] += [smallest] * len(others)
+            links["other_group"] += others
             if seat["resident"]:
-                block.house(document)
+                block.house(document._replace(group=smallest))
         yield links
 
 
@@ -148,8 +149,8 @@ def _meet(texts: DataFrame, residents: DataFrame, visitors: DataFrame, settings:
     seat = ["doc_id", "block", F.coalesce("group", "doc_id").alias("group")]
     seats = residents.select(*seat, F.lit(True).alias("resident")).union(visitors.select(*seat, F.lit(False)))
     seats = save_pass(seats)
-    n_copies = F.ceil(F.count_if(~F.col("resident")) / (_VISITORS_PER_SEAT * settings.block_size))
-    busy = save_pass(seats.groupBy("block").agg(n_copies.alias("n_copies")).where("n_copies > 1"))
+    n_copies = F.ceil(F.count_if(~F.col("resident")) / settings.block_size)
+    busy = seats.groupBy("block").agg(n_copies.alias("n_copies")).where("n_copies > 1")
     every_copy, one_copy = F.sequence(F.lit(0), F.col("n_copies") - 1), F.array(_share(F.col("n_copies"), "copy"))
     meetings = (
         seats.join(broadcast_if_small(busy), "block", "left")
@@ -160,7 +161,7 @@ def _meet(texts: DataFrame, residents: DataFrame, visitors: DataFrame, settings:
         .repartition("meeting")
         .sortWithinPartitions("meeting", F.desc("resident"), "doc_id")
     )
-    return map_batches(meetings, partial(_link_in_blocks, settings), "doc_id bigint, partner_id bigint")
+    return map_batches(meetings, partial(_link_in_blocks, settings), "group bigint, other_group bigint")
 
 
 def _plan_visits(sets: DataFrame) -> DataFrame:
@@ -201,7 +202,7 @@ def _link_groups(texts: DataFrame, visits: DataFrame, groups: DataFrame, setting
     residents = visits.where("lives")
     n_blocks = F.ceil(F.sum("seats") / settings.block_size)
     quarters = residents.groupBy("home", "quarter", "group").agg(n_blocks)
-    quarters = broadcast_if_small(save_pass(quarters.toDF("home", "host", "host_group", "n_blocks")))
+    quarters = broadcast_if_small(quarters.toDF("home", "host", "host_group", "n_blocks"))
 
     apart = F.coalesce(F.col("group") != F.col("host_group"), F.lit(True))
     at_home = F.col("lives") & (F.col("quarter") == F.col("host"))
@@ -224,16 +225,17 @@ def near_copies(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings
     texts = texts_of(docs)
     schema = "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>"
     sketched = save_pass(map_texts(texts, partial(_sketch_texts, settings), schema))
-    alike = [F.first(name).alias(name) for name in ("n_shingles", "buckets")]
-    sets = sketched.where("n_shingles > 0").groupBy("set_digest")
-    sets = save_pass(sets.agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_rows"), *alike))
-    leaders = sets.where("n_rows > 1").select("set_digest", F.col("doc_id").alias("leader_id"))
-    same_set = sketched.join(broadcast_if_small(leaders), "set_digest").select("doc_id", "leader_id")
+    worded, key = sketched.where("n_shingles > 0"), ["doc_id", "set_digest"]
+    sets = worded.groupBy("set_digest").agg(F.min("doc_id").alias("leader_id"), F.count("*").alias("n_rows"))
+    leaders = sets.where("n_rows > 1")
+    copies = worded.join(broadcast_if_small(leaders), "set_digest").where("doc_id != leader_id")
+    copies = save_pass(copies.select(*key, "leader_id"))
 
-    visits = _plan_visits(sets)
+    visits = _plan_visits(worded.join(broadcast_if_small(copies), key, "left_anti"))
     contested = save_pass(narrowed_to(texts, visits.where("lives").select("doc_id")).distinct())
     groups = _group_crowds(contested, visits, settings)
-    classes = components(same_set.union(groups).union(_link_groups(contested, visits, groups, settings)))
+    links = _link_groups(contested, visits, groups, settings)
+    classes = components(links.union(groups).union(copies.drop("set_digest")))
     return sketched.join(classes, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
