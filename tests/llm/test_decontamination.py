@@ -23,7 +23,8 @@ def test_the_supplied_documents_without_any_python(spark, sample_folder, capsys)
         return [(key, runs_of(re.findall(r"\w+", text.upper()))) for key, text, *_ in sql_rows(sample_folder, table)]
 
     items = [own for _, own in shingled("FROM benchmark")]
-    counts = [(key, sum(len(own & item) >= 0.75 * len(item) for item in items)) for key, own in shingled("FROM documents")]
+    docs = shingled("FROM documents")
+    counts = [(key, sum(len(own & item) >= 0.75 * len(item) for item in items)) for key, own in docs]
     found = queries.benchmark_leaks(spark, sample_folder)
     assert any(count for _, count in counts)
     assert_rows(found.drop("similarity"), [(doc_id, count > 0, count) for doc_id, count in counts])

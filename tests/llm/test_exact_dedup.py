@@ -28,7 +28,8 @@ def test_the_filter_returns_one_whole_row_per_text(spark):
     docs = docs_frame(spark, ODD_ROWS)
     kept = drop_exact_copies(docs)
     assert kept.columns == docs.columns
-    assert_rows(kept, docs_frame(spark, [(1, None), (3, " "), (4, "a"), (5, "b"), (-6, "A"), (7, LONG), (8, LONG + ".")]))
+    expected = [(1, None), (3, " "), (4, "a"), (5, "b"), (-6, "A"), (7, LONG), (8, LONG + ".")]
+    assert_rows(kept, docs_frame(spark, expected))
 
 
 @pytest.mark.parametrize("keep, best", [("smallest", min), ("largest", max)])

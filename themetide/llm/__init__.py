@@ -2,7 +2,7 @@
 
 The operators take documents with the columns ``doc_id`` (an integer) and ``text``, and share these rules for odd rows:
 
-* A null text is the empty text. Texts of any length are processed whole.
+* A null text is the empty text, and bytes that are not UTF-8 read as U+FFFD. Texts of any length are processed whole.
 * A row without an id cannot be named in a result. Operators leave it out, and filters drop it.
 * Rows that share an id are one document that was delivered more than once. Each operator says how it counts them.
 * Other columns are never read, so their names cannot clash. Filters (``drop_*``) return them unchanged.

@@ -25,7 +25,9 @@ _ROW_BYTES = 256
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
-def map_batches(rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str) -> DataFrame:
+def map_batches(
+    rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
+) -> DataFrame:
     """Turn the batches of each partition into dictionaries of equally long columns that match ``schema``."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)

@@ -51,7 +51,8 @@ def _messages(conversations: DataFrame) -> DataFrame:
     digest = F.xxhash64(turn, role, text).alias("digest")
     message = F.struct(turn.isNull().alias("unplaced"), turn.alias("turn"), digest).alias("message")
     identified = conversations.where(F.col("conv_id").isNotNull())
-    return identified.select("conv_id", message, role.alias("role"), F.regexp_replace(text, _ATTRIBUTION, "").alias("text"))
+    body = F.regexp_replace(text, _ATTRIBUTION, "")
+    return identified.select("conv_id", message, role.alias("role"), body.alias("text"))
 
 
 def _passages(messages: DataFrame) -> DataFrame:
@@ -98,7 +99,7 @@ def _quoted_parents(messages: DataFrame) -> DataFrame:
 
 
 def _previous_turns(messages: DataFrame) -> DataFrame:
-    """For each ``turn``, the first message of the turn before it. Windows span a block of turns, or one row per block."""
+    """For each ``turn``, the first message of the turn before. A window spans one block, or one row per block."""
     turns = (
         messages.where(~F.col("message.unplaced"))
         .groupBy("conv_id", F.col("message.turn").alias("turn"))

@@ -42,7 +42,8 @@ def require(condition: bool, message: str) -> None:
 
 
 def or_empty(text: Column | str) -> Column:
-    return F.coalesce(text, F.lit(""))
+    """The text as the operators read it: empty for null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
 def texts_of(docs: DataFrame, *more: Column) -> DataFrame:

@@ -27,7 +27,7 @@ _BITS = 64
 
 @dataclass(frozen=True)
 class LeakSettings:
-    """Benchmark tables of up to ``broadcast_rows`` rows, a few numbers each, are broadcast. Larger ones are shuffled."""
+    """Benchmark tables of up to ``broadcast_rows`` rows, a few numbers each, are broadcast; larger ones shuffled."""
 
     shingle_words: int = 5
     threshold: float = 0.75
@@ -84,7 +84,7 @@ def _blocks(fingerprint: Column, settings: LeakSettings) -> list[Column]:
 
 
 def within_radius(windows: DataFrame, items: DataFrame, settings: LeakSettings) -> DataFrame:
-    """Each window once with every ``item`` of its ``size`` whose ``fingerprint`` is near its own, and the ``distance``."""
+    """Each window once with every ``item`` of its ``size`` whose ``fingerprint`` is near, and their ``distance``."""
     flips = F.array(*(F.lit(settings.block_flips(block)).cast("array<bigint>") for block in range(settings.n_blocks)))
     index = (
         items.select("item", "size", F.col("fingerprint").alias("item_fingerprint"))
@@ -180,7 +180,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, settings: LeakSettings = L
 
 
 def contamination(docs: DataFrame, leaks: DataFrame) -> DataFrame:
-    """For each row with an id: ``doc_id``, ``contaminated``, ``n_items`` leaked into it and their best ``similarity``."""
+    """For each row with an id: ``doc_id``, ``contaminated``, ``n_items`` in it and their best ``similarity``."""
     found = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.max("similarity").alias("similarity"))
     report = texts_of(docs).join(found, "doc_id", "left").fillna(0, ["n_items", "similarity"])
     return report.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "similarity")

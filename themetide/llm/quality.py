@@ -61,7 +61,7 @@ class TextClassifier:
         return carried | {"log_odds": self.logistic.log_odds(_measure(piece["text"]))}
 
     def judge(self, docs: DataFrame, *carried: Column) -> DataFrame:
-        """For each row with an id: ``doc_id``, the ``carried`` expressions and the ``log_odds`` that the text is good."""
+        """For each row with an id: ``doc_id``, the ``carried`` expressions and the ``log_odds`` of being good."""
         texts = texts_of(docs, *carried)
         fields = [f"{name} {kind}" for name, kind in texts.drop("text").dtypes]
         return map_texts(texts, self._judge_piece, ", ".join([*fields, "log_odds double"]))
@@ -117,7 +117,7 @@ def _prior_strength(groups: DataFrame) -> float:
 def score_quality(
     docs: DataFrame, classifier: TextClassifier, labels: DataFrame, host: Column, path: Column
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``text_score``, ``host_prior``, ``path_prior`` and ``score``, all chances of being good.
+    """For each row: ``doc_id``, and as chances of being good ``text_score``, ``host_prior``, ``path_prior``, ``score``.
 
     ``host`` and ``path`` are expressions on ``docs`` for the site and its section. Every document counts towards them,
     with its label if ``labels`` has one and else with its ``text_score``. No evidence counts twice: a document's

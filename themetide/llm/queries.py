@@ -107,8 +107,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's number of byte-level BPE tokens, with digests of the ids and of the bytes that they decode to."""
-    tokens = byte_bpe.encode(Corpus(spark, folder).table("documents"), default_vocabulary(), offsets=False, decoded=True)
+    """Every document's number of byte-level BPE tokens, with digests of the ids and of the bytes they decode to."""
+    docs = Corpus(spark, folder).table("documents")
+    tokens = byte_bpe.encode(docs, default_vocabulary(), offsets=False, decoded=True)
     return tokens.select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

@@ -62,7 +62,8 @@ class TemplateSettings:
 
 def url_host(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, with A-Z in lower case. Empty if there is none."""
-    return F.translate(F.regexp_extract(or_empty(url), "://([^/?#]*)", 1), string.ascii_uppercase, string.ascii_lowercase)
+    host = F.regexp_extract(or_empty(url), "://([^/?#]*)", 1)
+    return F.translate(host, string.ascii_uppercase, string.ascii_lowercase)
 
 
 def url_path(url: Column) -> Column:
@@ -88,7 +89,8 @@ def _fitting_rule(rules: Sequence[Rule]) -> Column:
 
 def _shape(max_depth: int) -> Column:
     segments = F.array_remove(F.split("path", "/"), "")
-    upper = F.transform(F.slice(segments, 1, max_depth), lambda part: F.when(part.rlike(_VARIABLE), "*").otherwise(part))
+    masked = F.transform(segments, lambda part: F.when(part.rlike(_VARIABLE), "*").otherwise(part))
+    upper = F.slice(masked, 1, max_depth)
     return F.when(F.size(segments) > max_depth, F.array_append(upper, "**")).otherwise(upper)
 
 
@@ -107,7 +109,8 @@ def _name_branches(branches: DataFrame, settings: TemplateSettings) -> DataFrame
     branches = branches.withColumn("camp", F.when(tested, 2 * F.col("n_bad") > F.col("n_labelled")))
     key = ["host", "template", "camp"]
     pooled = (F.sum("n_bad") / F.sum("n_labelled")).alias("pooled")
-    camps = branches.where(tested).groupBy(*key).agg(pooled, F.min("segment").alias("first"), F.count("*").alias("size"))
+    first, size = F.min("segment").alias("first"), F.count("*").alias("size")
+    camps = branches.where(tested).groupBy(*key).agg(pooled, first, size)
 
     expected = F.col("n_labelled") * F.col("pooled")
     alike = (F.col("n_bad") - expected) ** 2 <= settings.max_z**2 * expected * (1 - F.col("pooled"))
@@ -150,9 +153,9 @@ def judge_urls(
 ) -> DataFrame:
     """For each row of ``page_id`` and ``url``: ``host``, ``path``, ``rule``, ``verdict``, ``template`` and ``purity``.
 
-    ``labels`` (``page_id``, ``bad``) may cover any part of the pages. Null labels are ignored, and a page that is marked
-    both ways is bad. The verdict, ``allow`` or ``block``, is that of the longest fitting rule, or else the template's.
-    ``rules`` is a hand-kept list: each is tried on every URL.
+    ``labels`` (``page_id``, ``bad``) may cover any part of the pages. Null labels are ignored, and a page that is
+    marked both ways is bad. The verdict, ``allow`` or ``block``, is that of the longest fitting rule, or else the
+    template's. ``rules`` is a hand-kept list: each is tried on every URL.
 
     A URL that is null or has no ``://`` has an empty host and path. Without labels, only rules block. Repeated rows
     each count and each get a verdict. Rows without a ``page_id`` are left out, and other columns are not read.
@@ -162,7 +165,8 @@ def judge_urls(
     located = located.withColumn("shape", _shape(settings.max_depth))
     known = labels.groupBy("page_id").agg(F.max(F.col("bad").cast("boolean")).alias("bad"))
     counts = F.count("*"), F.count("bad"), F.count_if("bad")
-    shapes = located.join(known, "page_id", "left").groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
+    labelled = located.join(known, "page_id", "left")
+    shapes = labelled.groupBy("host", "shape").agg(*counts).toDF("host", "shape", *_COUNTS)
 
     learned = _with_purity(_grow_templates(shapes, settings), settings.smoothing)
     by_template = F.when(F.col("purity") >= settings.reject_purity, "block").otherwise("allow")
