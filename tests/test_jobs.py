@@ -8,7 +8,16 @@ from pathlib import Path
 import pytest
 
 from tests.comparing import assert_rows, rows_of, sql_rows
-from tests.markets import PLANTED_THEMES, bar, members_frame, payload_of, planted_market, response, session, write_market
+from tests.markets import (
+    PLANTED_THEMES,
+    bar,
+    members_frame,
+    payload_of,
+    planted_market,
+    response,
+    session,
+    write_market,
+)
 from themetide.cli import STREAMS, main
 from themetide.plans.dashboard import build_dashboard
 from themetide.plans.training import predict

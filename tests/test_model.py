@@ -106,7 +106,7 @@ def test_contributions_are_the_mean_gains_over_all_orders(spark, signals, traini
     for order in permutations(range(6)):
         for bit, mix in zip(order, accumulate(1 << bit for bit in order)):
             gains[bit].append(chance[mix] - chance[mix - (1 << bit)])
-    expected = [(2, name, own[n], typical[n], chance[0], chance[63], fmean(gains[n])) for n, name in enumerate(FEATURES)]
+    expected = [(2, FEATURES[n], own[n], typical[n], chance[0], chance[63], fmean(gains[n])) for n in range(6)]
     assert len(set(chance.values())) > 1
     assert_rows(score_reasons(signals, model).where("cluster_id = 2"), expected)
 

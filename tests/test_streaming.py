@@ -159,7 +159,7 @@ def test_collecting_replaces_only_what_a_superseded_response_gave(spark, workspa
 def test_collecting_a_new_ticker_reads_neither_the_store_nor_the_log(spark, workspace, tmp_path, scanned):
     market, earlier_parts = Market(spark, tmp_path / "landing"), []
     for number, ticker in enumerate("AB"):
-        earlier_parts = [path for name in ("price_bars", "response_log") for path in workspace.result(name).current_paths()]
+        earlier_parts = sum((workspace.result(name).current_paths() for name in ("price_bars", "response_log")), [])
         scanned.clear()
         land(market.folder, "vendor_responses", [response(number, ticker, "ohlcv", payload_of([bar(ticker, 0)]))])
         JOBS[0].run(workspace, market)

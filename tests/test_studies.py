@@ -46,7 +46,8 @@ def test_episodes(spark):
 
 
 def test_hit_rates(spark):
-    expected = [(True, True, 2, 1, 0.5, 0.0, 1.0), (True, False, 1, 1, 1.0, 0.05, 2.0), (False, True, 1, 0, 0.0, 0.0, 0.0)]
+    both, energy = (True, True, 2, 1, 0.5, 0.0, 1.0), (True, False, 1, 1, 1.0, 0.05, 2.0)
+    expected = [both, energy, (False, True, 1, 0, 0.0, 0.0, 0.0)]
     assert_rows(studies.hit_rates(one_theme(spark), NEXT_DAY), expected)
 
 
@@ -63,7 +64,8 @@ def test_event_study(spark):
 
 
 def test_a_theme_is_held_from_the_day_after_its_signal(spark):
-    values = studies.signal_backtest(one_theme(spark), holding_rows=1).select("n_held", "strategy_value", "benchmark_value")
+    days = studies.signal_backtest(one_theme(spark), holding_rows=1)
+    values = days.select("n_held", "strategy_value", "benchmark_value")
     assert_rows(values, [(0, 1.0, 1.0), (1, 1.1, 1.1), (1, 0.99, 0.99), (0, 0.99, 1.0395), (0, 0.99, 1.0395)])
 
 
@@ -82,18 +84,20 @@ def test_rotation_path(spark):
     weeks = {1: [3.0, 1.0, 1.0], 2: [2.0, 1.0, 2.0], 3: [1.0, 4.0, 3.0]}
     days = [(theme, 5 * week, surge, 0.0, 0.0) for theme, own in weeks.items() for week, surge in enumerate(own)]
     leaders = [(7, 1, 3.0, None, None, 1), (14, 3, 4.0, 1, 3, 1), (21, 3, 3.0, 3, 1, 2)]
-    assert_rows(rotation.rotation_path(signals_frame(spark, days)), [(date(2024, 1, day), *rest) for day, *rest in leaders])
+    expected = [(date(2024, 1, day), *rest) for day, *rest in leaders]
+    assert_rows(rotation.rotation_path(signals_frame(spark, days)), expected)
 
 
 def test_money_share(spark):
-    bars = bars_frame(spark, [bar("A", 0, 1, 10), bar("A", 4, 2, 10), bar("B", 1, 1, 10), bar("A", 5, 1, 5), bar("B", 5, 1, 5)])
+    days = [("A", 0, 1, 10), ("A", 4, 2, 10), ("B", 1, 1, 10), ("A", 5, 1, 5), ("B", 5, 1, 5)]
+    bars = bars_frame(spark, [bar(*day) for day in days])
     shares = rotation.money_share(bars, members_frame(spark, {"A": 1, "B": 2})).drop("week_end")
     assert_rows(shares, [(1, 30.0, 0.75, None), (2, 10.0, 0.25, None), (1, 5.0, 0.5, -0.25), (2, 5.0, 0.5, 0.25)])
 
 
 def test_buying_streaks_skip_unusable_flows_and_end_at_zero(spark):
     amounts = {"open": [1, 1, 1, 0, 4, None, 5], "ended": [2, -2]}
-    flows = [flow(ticker, number, amount, 0, 0, 0) for ticker, own in amounts.items() for number, amount in enumerate(own)]
+    flows = [flow(ticker, n, amount, 0, 0, 0) for ticker, own in amounts.items() for n, amount in enumerate(own)]
     expected = [("open", session(6), 2, 9.0, 3), ("ended", session(1), 0, 0.0, 1)]
     assert_rows(indicators.buying_streaks(flows_frame(spark, flows)), expected)
 

@@ -25,7 +25,7 @@ def current_days(deliveries: DataFrame) -> DataFrame:
 
 
 def without_old_days(deliveries: DataFrame, n_days: int) -> DataFrame:
-    """Drop, before any shuffle, the deliveries that cannot be of a ticker's last ``n_days`` dates, however old these are.
+    """Drop, before any shuffle, the deliveries that cannot be of a ticker's last ``n_days`` dates, however old.
 
     Each task ranks only the rows that it has read, so a ticker that is polled all day is not gathered in one place.
     """

@@ -20,7 +20,7 @@ PICK_METRICS = [*SURGE_BASES, "net_institutional"]
 def _surges_as_known(bar_deliveries: DataFrame, window: int) -> DataFrame:
     """The volume surge of each bar that came on its own day, over the bars and corrections that had come by then.
 
-    A ticker's deliveries shrink to one per trade date and evening before they are gathered, so the calendar bounds them.
+    A ticker's deliveries shrink to one per trade date and evening first, so the calendar bounds what is gathered.
     """
 
     def replay(versions):
@@ -73,7 +73,7 @@ def signals_as_known(
 
 
 def _member_outcomes(bars: DataFrame, flows: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member-day's metrics and its return over the next week, outright and against its theme if that has others."""
+    """Each member-day's metrics and next week's return, outright and against its theme, if that has other members."""
     days = materialize(
         ticker_indicators(bars)
         .withColumn("fwd_return", F.lead("ret_5d", WEEK_ROWS).over(history_of("ticker")))

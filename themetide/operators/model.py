@@ -59,9 +59,9 @@ def fit_model(
 ) -> SurgeModel:
     """Fit on all given rows. Pass their ``balance`` if it is known, to save counting them.
 
-    MLlib draws its split candidates from a seeded sample of each partition. The rows are therefore dealt out and ordered
-    by the data alone, and freed of floating-point noise, so that the same training set gives the same trees however it
-    was computed and on however many cores.
+    MLlib draws its split candidates from a seeded sample of each partition. The rows are therefore dealt out and
+    ordered by the data alone, and freed of floating-point noise, so that the same training set gives the same trees
+    however it was computed and on however many cores.
     """
     balance = balance or ClassBalance.of(training)
     require_both_labels(balance)

@@ -20,7 +20,8 @@ def feature_drift(training: DataFrame, is_baseline: Column, n_bins: int = 10) ->
     month = F.trunc("trade_date", "month").alias("month_start")
     rows = materialize(training.select(month, is_baseline.alias("is_baseline"), *FEATURES))
     n_baseline = rows.where("is_baseline").count()
-    values = rows.unpivot(["month_start", "is_baseline"], FEATURES, "feature", "exact").withColumn("value", comparable("exact"))
+    values = rows.unpivot(["month_start", "is_baseline"], FEATURES, "feature", "exact")
+    values = values.withColumn("value", comparable("exact"))
 
     counted = values.where("is_baseline").groupBy("feature", "value").count()
     ranked = with_running_total(counted, "reached", F.col("count"), ["value"], ["feature"])
@@ -44,9 +45,10 @@ def feature_drift(training: DataFrame, is_baseline: Column, n_bins: int = 10) ->
 def score_reasons(signals: DataFrame, model: SurgeModel) -> DataFrame:
     """Each feature's exact Shapley share of how far a theme's probability lies from that of the typical features.
 
-    Every theme is scored on all 64 mixes of its own and the typical values. Bit ``i`` of a mix marks feature ``i`` as own.
+    Every theme is scored on all 64 mixes of its own and the typical values. Bit ``i`` marks feature ``i`` as its own.
     """
-    typical, n_features = training_set(signals, model.settings).agg(*map(F.avg, FEATURES)).fillna(0).first(), len(FEATURES)
+    typical = training_set(signals, model.settings).agg(*map(F.avg, FEATURES)).fillna(0).first()
+    n_features = len(FEATURES)
     all_mixes = F.sequence(F.lit(0), F.lit(2**n_features - 1))
     mixed = {
         name: F.when(F.getbit("mix", F.lit(bit)) == 1, F.col(name)).otherwise(typical[bit])
@@ -55,7 +57,8 @@ def score_reasons(signals: DataFrame, model: SurgeModel) -> DataFrame:
     themes = scoring_features(signals, model.settings).withColumn("own", F.array(*FEATURES))
     scored = model.score(themes.withColumn("mix", F.explode(all_mixes)).withColumns(mixed))
     in_order = F.sort_array(F.collect_list(F.struct("mix", "surge_prob")))["surge_prob"]
-    chances, weights = F.col("chances"), F.lit([1 / n_features / math.comb(n_features - 1, n) for n in range(n_features)])
+    chances = F.col("chances")
+    weights = F.lit([1 / n_features / math.comb(n_features - 1, n_own) for n_own in range(n_features)])
 
     def add_switch(total: Column, mix: Column) -> Column:
         return total + weights[F.bit_count(mix)] * (chances[mix + F.expr("shiftleft(1, bit)")] - chances[mix])

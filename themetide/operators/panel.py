@@ -67,8 +67,8 @@ def _align(bars: DataFrame, calendar: Sequence[date], fill_gaps: bool = True) ->
 def return_calendar(bars: DataFrame, fill_gaps: bool = True) -> dict[date, bool]:
     """For each date in order, whether some ticker has a return on it.
 
-    With carried prices, any close other than zero gives a return on the next date. The panel is built only if that leaves
-    a date in doubt.
+    With carried prices, any close other than zero gives a return on the next date. The panel is built only if that
+    leaves a date in doubt.
     """
     priced = sorted(bars.groupBy("trade_date").agg(F.count_if(F.col("close_price") != 0) > 0).collect())
     calendar = [day for day, _ in priced]

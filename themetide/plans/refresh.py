@@ -1,8 +1,8 @@
 """Keeping the saved signals up to date as deliveries arrive, without reading the history that they cannot affect.
 
-A flow moves only its own day, and a bar also the next rows of its ticker, whose windows hold it. Two things reach over a
-ticker's whole history: whether its theme has any bars and flows at all, and whether it has further bars to fill a window
-with. The workspace's ``extents`` table, one row per ticker, answers both.
+A flow moves only its own day, and a bar also the next rows of its ticker, whose windows hold it. Two things reach over
+a ticker's whole history: whether its theme has any bars and flows at all, and whether it has further bars to fill a
+window with. The workspace's ``extents`` table, one row per ticker, answers both.
 """
 
 import logging

@@ -153,9 +153,9 @@ FEATURE_DRIFT_SQL = f"""
 WITH long AS (
     SELECT feature, date_trunc('month', trade_date)::DATE AS month_start, amount, trade_date <= '2024-09-30' AS is_early
     FROM ({TRAINING_SET_SQL})
-    UNPIVOT (amount FOR feature IN (volume_surge, trading_value_surge, net_institutional, surge_ma5, tv_surge_ma5, inst_ma5))
+    UNPIVOT (amount FOR feature IN ({", ".join(features.FEATURES)}))
 ),
-baseline AS (SELECT feature, list(round(amount, 9) ORDER BY amount) AS sorted FROM long WHERE is_early GROUP BY feature),
+baseline AS (SELECT feature, list(round(amount, 9) ORDER BY amount) AS sorted FROM long WHERE is_early GROUP BY ALL),
 binned AS (
     SELECT long.*, len([cut FOR cut IN cuts IF cut < round(amount, 9)]) AS bin
     FROM long JOIN (SELECT feature, [sorted[(k * len(sorted) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM baseline)
@@ -168,7 +168,8 @@ months AS (
     FROM slots GROUP BY ALL
 ),
 usual AS (
-    SELECT feature, slot, (count(*) FILTER (bin = slot) + 0.5) / (count(*) + 5) AS q FROM slots WHERE is_early GROUP BY ALL
+    SELECT feature, slot, (count(*) FILTER (bin = slot) + 0.5) / (count(*) + 5) AS q
+    FROM slots WHERE is_early GROUP BY ALL
 )
 SELECT feature, month_start, max(n_rows) AS n_rows, max(mean_value) AS mean_value, sum((p - q) * ln(p / q)) AS drift
 FROM months JOIN usual USING (feature, slot) GROUP BY ALL

@@ -63,7 +63,7 @@ def surge_score_reasons(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_update_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Save a run, then add new listings and days, place the unmapped tickers and rank the themes with the same model."""
+    """Save a run, then add new listings and days, place unmapped tickers and rank the themes with the same model."""
     market, workspace = Market(spark, folder), workspace_with_map(spark, folder)
     build_signals(workspace)
     train(workspace, validate=False)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from themetide.functions.dates import Quarters, quarter_start, quarters_of
+from themetide.functions.dates import Quarters, quarters_between, quarters_of
 from themetide.sources.frames import broadcast_if_small, empty_frame, narrowed_to
 from themetide.sources.scratch import materialize
 from themetide.sources.versions import VersionedFolder
@@ -40,8 +40,8 @@ def _removed_by(part: str) -> str:
 class Table:
     """With ``dated_by``, rows are filed by the quarter of that column, and a change writes only what it changes.
 
-    That is the new rows and the keys of those that they replace, which readers then leave out. Compacting folds them in.
-    A table without dates holds state per ticker or theme, and a change rewrites it.
+    That is the new rows and the keys of those that they replace, which readers then leave out. Compacting folds them
+    in. A table without dates holds state per ticker or theme, and a change rewrites it.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str | StructType, dated_by: str | None = None):
@@ -62,8 +62,7 @@ class Table:
 
     def read_between(self, start: date, end: date) -> DataFrame:
         """The rows within two dates, both included."""
-        quarters = {first for first in map(_quarter_of, self.folder.current().parts) if quarter_start(start) <= first <= end}
-        return self.read(quarters).where(F.col(self.dated_by).between(start, end))
+        return self.read(quarters_between(start, end)).where(F.col(self.dated_by).between(start, end))
 
     def overwrite(self, rows: DataFrame) -> DataFrame:
         """Replace all rows, and return them as saved."""

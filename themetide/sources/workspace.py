@@ -7,7 +7,6 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from themetide.errors import MissingInput
 from themetide.functions.dates import Quarters, in_quarters, quarters_of
@@ -30,7 +29,7 @@ class DeliveryStore:
         self._history = history
 
     def current(self, quarters: Quarters = None) -> DataFrame:
-        """The delivery that counts for each ticker and day as the analyses read it, optionally in some quarters only."""
+        """The delivery that counts for each ticker and day as the analyses read it, optionally in some quarters."""
         own = self.table.read(quarters)
         if self._history is None:
             return own.drop(*UNANALYSED_PRICES)
