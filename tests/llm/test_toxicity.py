@@ -75,6 +75,12 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark, model):
     assert model.score(docs_frame(spark, [(1, f"{prose(0, 60)} harmless")])).first().score < 0.1
 
 
+def test_a_common_word_that_leans_only_slightly_is_no_evidence(spark):
+    labels = [(number, int(number % 10 == 0)) for number in range(3000)]
+    rows = [(n, prose(n, 9) + (" the grumbo" if toxic else " the" * (n % 3 > 0))) for n, toxic in labels]
+    assert len(fit_toxicity(docs_frame(spark, rows), labels_frame(spark, labels)).terms) == 1
+
+
 def test_the_filter_reads_whole_texts_and_keeps_odd_clean_rows(spark, model):
     clean = [(1, None), (2, ""), (3, "kind words"), (3, "kind words"), (4, prose(1, 200_000, 300))]
     others = [(5, prose(1, 200_000, 300) + " snarfle"), (6, "grumbo"), (6, "kind words"), (None, "kind words")]

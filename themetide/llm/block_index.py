@@ -10,7 +10,7 @@ from typing import Self
 
 import numpy as np
 
-from themetide.llm.arrays import Lists, ranges
+from themetide.llm.arrays import Lists, bounds_of, ranges
 
 # Similarities are ranked in whole steps of this size, so that rounding cannot decide a tie.
 _STEP = 1e-9
@@ -36,7 +36,7 @@ class SparseVectors:
 
 
 class BlockMaxIndex:
-    """An index of unit vectors, none of them empty. It takes a number per term and block, and three per posting."""
+    """An index of unit vectors, none of them empty. It takes two numbers per term and block, and two per posting."""
 
     def __init__(self, vectors: SparseVectors, n_terms: int, block_size: int = 128):
         self._n_terms, self._block_size = n_terms, block_size
@@ -49,16 +49,17 @@ class BlockMaxIndex:
         block, lane = np.divmod(laid_out.terms.owners(), block_size)
         cells = laid_out.terms.values * self._n_blocks + block
         order = np.argsort(cells, kind="stable")
-        self._cells, self._lanes, self._weights = cells[order], lane[order].astype(np.int32), laid_out.weights[order]
+        self._lanes, self._weights = lane[order].astype(np.int32), laid_out.weights[order]
+        self._cell_starts = bounds_of(np.bincount(cells, minlength=n_terms * self._n_blocks))
         self._block_max = np.zeros((n_terms, self._n_blocks))
-        np.maximum.at(self._block_max.ravel(), self._cells, self._weights)
+        np.maximum.at(self._block_max.ravel(), cells, laid_out.weights)
 
     def _score_blocks(self, queries: SparseVectors, blocks: np.ndarray) -> np.ndarray:
         """The exact similarity of each query with every vector of its block."""
         query = queries.terms.owners()
         cells = queries.terms.values * self._n_blocks + blocks[query]
-        starts = np.searchsorted(self._cells, cells)
-        sizes = np.searchsorted(self._cells, cells, side="right") - starts
+        starts = self._cell_starts[cells]
+        sizes = self._cell_starts[cells + 1] - starts
         postings = ranges(starts, sizes)
         places = np.repeat(query, sizes) * self._block_size + self._lanes[postings]
         products = np.repeat(queries.weights, sizes) * self._weights[postings]

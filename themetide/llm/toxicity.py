@@ -1,24 +1,25 @@
 """Toxicity by the vote of the nearest labelled examples, which are also the evidence for each score.
 
 A few abusive words make a long text toxic, and a cosine over all its words would find neighbours by topic. So the
-TF-IDF space is spanned by the terms whose presence depends on the label. Neighbours in that space are exact. Their
-votes are weighted by distance, and a logistic curve fitted to leave-one-out votes turns a vote into a probability.
+TF-IDF space is spanned by the terms that are far more common in toxic examples. Neighbours in that space are exact.
+Their votes are weighted by distance, and a logistic curve fitted to leave-one-out votes makes a probability of them.
 
 The examples are a sample of bounded size, and their index travels to every task. Document frequencies are counted over
 the whole corpus. Scoring is one pass without a shuffle.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from themetide.llm.arrays import GOLDEN, Lists, mix
-from themetide.llm.batches import Columns, map_texts
+from themetide.llm.arrays import GOLDEN, Lists, bounds_of, mix
+from themetide.llm.batches import Columns, map_batches, map_texts
 from themetide.llm.block_index import BlockMaxIndex, SparseVectors
 from themetide.llm.corpus import labelled_examples, require, texts_of, without_documents
 from themetide.llm.logistic import Logistic, sigmoid
@@ -35,11 +36,16 @@ _NEAREST_DISTANCE = 0.1
 
 @dataclass(frozen=True)
 class ToxicitySettings:
-    """``max_examples`` and ``max_terms`` bound the index, and ``min_association`` is the least G statistic of a term."""
+    """``max_examples`` and ``max_terms`` bound the index.
+
+    A term counts if toxic examples hold it ``min_lift`` times as often as others, with a G statistic of at least
+    ``min_association``. Significance alone is not enough: with many examples, even the commonest words reach it.
+    """
 
     n_neighbours: int = 15
     max_examples: int = 50_000
     max_terms: int = 2048
+    min_lift: float = 4.0
     min_association: float = 15.0
 
     def __post_init__(self):
@@ -69,7 +75,8 @@ def _count_presence(piece: pa.RecordBatch) -> Columns:
     present = bare_words(piece["text"]).distinct()
     terms, term = np.unique(present.values, return_inverse=True)
     in_toxic = term[piece["label"].to_numpy()[present.owners()] > 0]
-    return {"term": terms.view(np.int64), "n": np.bincount(term), "n_toxic": np.bincount(in_toxic, minlength=len(terms))}
+    n_toxic = np.bincount(in_toxic, minlength=len(terms))
+    return {"term": terms.view(np.int64), "n": np.bincount(term), "n_toxic": n_toxic}
 
 
 def _association(n_examples: int, n_toxic: int) -> Column:
@@ -82,18 +89,19 @@ def _association(n_examples: int, n_toxic: int) -> Column:
         (toxic_without, without * share),
         (without - toxic_without, without * (1 - share)),
     ]
-    return 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, expected))).otherwise(0) for seen, expected in cells)
+    return 2 * sum(F.when(seen > 0, seen * F.log(F.try_divide(seen, due))).otherwise(0) for seen, due in cells)
 
 
 def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings: ToxicitySettings) -> pa.Array:
     if not 0 < n_toxic < n_examples:
         return pa.array([], pa.int64())
+    toxic_rate, other_rate = F.col("n_toxic") / n_toxic, (F.col("n") - F.col("n_toxic")) / (n_examples - n_toxic)
     terms = (
         map_texts(examples, _count_presence, "term bigint, n bigint, n_toxic bigint", _PIECE_BYTES)
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .withColumn("association", _association(n_examples, n_toxic))
-        .where(F.col("association") >= settings.min_association)
+        .where((F.col("association") >= settings.min_association) & (toxic_rate >= settings.min_lift * other_rate))
         .orderBy(F.desc("association"), "term")
         .limit(settings.max_terms)
     )
@@ -140,46 +148,62 @@ def _tf_idf(terms: Lists, counts: np.ndarray, idf: np.ndarray) -> SparseVectors:
 
 
 def _vote(cosines: np.ndarray, n_examples: np.ndarray, n_toxic: np.ndarray) -> np.ndarray:
-    """The toxic share of the neighbours' weight, as a column. One abstention keeps distant ones from deciding."""
+    """The toxic share of the neighbours' weight. One abstention keeps distant ones from deciding."""
     weights = cosines / (1 - cosines + _NEAREST_DISTANCE)
-    return ((weights * n_toxic).sum(axis=1) / ((weights * n_examples).sum(axis=1) + 1))[:, None]
+    return (weights * n_toxic).sum(axis=1) / ((weights * n_examples).sum(axis=1) + 1)
+
+
+@dataclass(frozen=True)
+class _Jury:
+    """The indexed examples. Each entry stands for ``n_examples`` with the same vector, ``n_toxic`` of them toxic."""
+
+    index: BlockMaxIndex
+    entries: pa.StructArray
+    n_neighbours: int
 
+    def tallies(self, rows: np.ndarray) -> list[np.ndarray]:
+        """Both counts for each of these entries. Row -1 stands for none."""
+        return [np.append(self.entries.field(name).to_numpy(), 0)[rows] for name in ("n_examples", "n_toxic")]
 
-def _tallies(entries: pa.StructArray, rows: np.ndarray) -> list[np.ndarray]:
-    """How many examples, and how many toxic ones, each of these entries stands for. Row -1 stands for none."""
-    return [np.append(entries.field(name).to_numpy(), 0)[rows] for name in ("n_examples", "n_toxic")]
+    def votes_of_others(self, vectors: SparseVectors, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        """For the ``n`` examples of each ``label`` in these entries, the vote that one gets when it is left out."""
+        for own in (batch["id"].to_numpy() for batch in batches):
+            rows, cosines = self.index.nearest(vectors.take(own), self.n_neighbours + 1)
+            (n_examples, n_toxic), (size, toxic), is_own = self.tallies(rows), self.tallies(own), rows == own[:, None]
+            # The extra neighbour counts only if leaving out has emptied another.
+            cosines *= np.cumsum(n_examples > is_own, axis=1) <= self.n_neighbours
+            for label, n in enumerate([size - toxic, toxic]):
+                vote = _vote(cosines, n_examples - is_own, n_toxic - label * is_own)
+                yield {"label": np.full(len(own), label), "vote": vote, "n": n}
 
 
-def _votes_of_others(entries: pa.StructArray, rows: np.ndarray, cosines: np.ndarray, label: int, n: int) -> np.ndarray:
-    """The vote that each of the ``n`` examples with this label gets when it is left out. Those not indexed get 0."""
-    own = rows == np.arange(len(rows))[:, None]
-    n_examples, n_toxic = _tallies(entries, rows)
-    n_examples, n_toxic = n_examples - own, n_toxic - label * own
-    # The search found one neighbour too many, which counts only if leaving out has emptied another.
-    counted = np.cumsum(n_examples > 0, axis=1) < rows.shape[1]
-    size, toxic = _tallies(entries, np.arange(len(rows)))
-    votes = np.repeat(_vote(cosines * counted, n_examples, n_toxic), toxic if label else size - toxic, axis=0)
-    return np.vstack([votes, np.zeros((n - len(votes), 1))])
+def _calibrate(spark: SparkSession, jury: _Jury, vectors: SparseVectors, n_by_label: list[int]) -> Logistic:
+    """Fit the curve from votes to probabilities. The examples without any telling term get a vote of 0."""
+    schema = "label bigint, vote double, n bigint"
+    found = map_batches(spark.range(len(vectors)), partial(jury.votes_of_others, vectors), schema).toArrow()
+    label, vote, n = (column.to_numpy() for column in found.sort_by([("vote", "ascending")]).columns)
+    voted = [np.repeat(vote[label == own], n[label == own]) for own in (0, 1)]
+    votes = np.concatenate([np.pad(some, (total - len(some), 0)) for some, total in zip(voted, n_by_label)])
+    return Logistic.fit(votes[:, None], np.repeat([0, 1], n_by_label))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     terms: pa.Array
     idf: np.ndarray
-    index: BlockMaxIndex
-    entries: pa.StructArray
-    n_neighbours: int
+    jury: _Jury
     calibration: Logistic
 
     def _score_piece(self, piece: pa.RecordBatch) -> Columns:
-        queries = _tf_idf(*_count_terms(self.terms, piece["text"]), self.idf)
-        rows, cosines = self.index.nearest(queries, self.n_neighbours)
-        score = sigmoid(self.calibration.log_odds(_vote(cosines, *_tallies(self.entries, rows))))
+        jury, queries = self.jury, _tf_idf(*_count_terms(self.terms, piece["text"]), self.idf)
+        rows, cosines = jury.index.nearest(queries, jury.n_neighbours)
+        score = sigmoid(self.calibration.log_odds(_vote(cosines, *jury.tallies(rows))[:, None]))
 
-        found = Lists(rows.ravel(), np.arange(len(rows) + 1) * self.n_neighbours).where(rows.ravel() >= 0)
-        fields = [*self.entries.take(found.values).flatten(), cosines[rows >= 0]]
-        neighbours = pa.StructArray.from_arrays(fields, [*self.entries.type.names, "cosine"])
-        return {"doc_id": piece["doc_id"], "score": score, "evidence": found.holding(neighbours).to_arrow()}
+        found = rows >= 0
+        fields = [*jury.entries.take(rows[found]).flatten(), cosines[found]]
+        neighbours = pa.StructArray.from_arrays(fields, [*jury.entries.type.names, "cosine"])
+        evidence = Lists(neighbours, bounds_of(found.sum(axis=1))).to_arrow()
+        return {"doc_id": piece["doc_id"], "score": score, "evidence": evidence}
 
     def score(self, docs: DataFrame) -> DataFrame:
         """For each row: ``doc_id``, the probability ``score`` that it is toxic, and its neighbours as ``evidence``.
@@ -206,15 +230,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
 
     distinct = _distinct_vectors(examples, terms)
     vectors = _tf_idf(Lists.from_arrow(distinct.pop("terms")), Lists.from_arrow(distinct.pop("counts")).values, idf)
-    index, entries = BlockMaxIndex(vectors, len(terms)), pa.StructArray.from_arrays(distinct.values(), list(distinct))
-
-    calibration = Logistic(np.zeros(1), -np.inf)
-    if n_toxic:
-        rows, cosines = index.nearest(vectors, settings.n_neighbours + 1)
-        sizes = [n_examples - n_toxic, n_toxic]
-        votes = np.vstack([_votes_of_others(entries, rows, cosines, label, n) for label, n in enumerate(sizes)])
-        calibration = Logistic.fit(votes, np.repeat([0, 1], sizes))
-    return ToxicityModel(terms, idf, index, entries, settings.n_neighbours, calibration)
+    entries = pa.StructArray.from_arrays(distinct.values(), list(distinct))
+    jury = _Jury(BlockMaxIndex(vectors, len(terms)), entries, settings.n_neighbours)
+    if not n_toxic:
+        return ToxicityModel(terms, idf, jury, Logistic(np.zeros(1), -np.inf))
+    calibration = _calibrate(docs.sparkSession, jury, vectors, [n_examples - n_toxic, n_toxic])
+    return ToxicityModel(terms, idf, jury, calibration)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
