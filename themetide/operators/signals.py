@@ -68,6 +68,13 @@ def apply_coverage(days: DataFrame) -> DataFrame:
     return days.where("any_bars").withColumn("net_institutional", buying).select(*THEME_DAY, *METRICS)
 
 
+def theme_metrics(bars: DataFrame, flows: DataFrame, members: DataFrame, surge_window: int) -> DataFrame:
+    """The four metrics of every theme and day."""
+    theme = Window.partitionBy("cluster_id")
+    coverage = {"any_bars": F.max("has_bar").over(theme), "any_flows": F.max("has_flow").over(theme)}
+    return apply_coverage(theme_days(bars, flows, members, surge_window).withColumns(coverage))
+
+
 def has_buying_data(metrics: DataFrame) -> bool:
     """Whether any theme ever shows net buying or selling. If none does, the quality test is waived."""
     return not metrics.where(F.col("net_institutional") != 0).isEmpty()
@@ -98,9 +105,5 @@ def cluster_signals(
     The quality flag depends on the whole table, so the metrics are materialized. That also makes the result cheap to
     use more than once.
     """
-    theme = Window.partitionBy("cluster_id")
-    days = theme_days(bars, flows, members, settings.surge_window).withColumns(
-        {"any_bars": F.max("has_bar").over(theme), "any_flows": F.max("has_flow").over(theme)}
-    )
-    metrics = materialize(apply_coverage(days))
+    metrics = materialize(theme_metrics(bars, flows, members, settings.surge_window))
     return with_flags(metrics, settings, has_buying_data(metrics))

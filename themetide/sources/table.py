@@ -64,11 +64,17 @@ class Table:
         """The rows within two dates, both included."""
         return self.read(quarters_between(start, end)).where(F.col(self.dated_by).between(start, end))
 
-    def overwrite(self, rows: DataFrame) -> DataFrame:
-        """Replace all rows, and return them as saved."""
+    def overwrite(self, rows: DataFrame, revise: Callable[[DataFrame], DataFrame] = lambda draft: draft) -> DataFrame:
+        """Replace all rows, and return them as saved.
+
+        ``revise`` sees them once they are written but not yet in force, and may return others or raise an error.
+        """
         before, written = self.folder.current(), self._write(rows.select(*self.columns))
+        draft = self._scan(written)
+        if (revised := revise(draft)) is not draft:
+            return self.overwrite(revised)
         self.folder.publish(before, written)
-        return self._scan(written)
+        return draft
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add rows, and return the added ones as saved."""

@@ -1,6 +1,7 @@
 """The folder through which the jobs hand their results to each other."""
 
 import json
+from collections.abc import Callable
 from dataclasses import asdict
 from datetime import date
 from functools import cached_property
@@ -123,10 +124,12 @@ class Workspace:
         self._saved("signals", made_by="signals")
         return self.signals.read_between(start, end) if start and end else self.signals.read()
 
-    def save_signals(self, signals: DataFrame, settings: SignalSettings) -> DataFrame:
-        """Replace all signals, note that they are up to date for these settings, and return them as saved."""
+    def save_signals(
+        self, signals: DataFrame, settings: SignalSettings, revise: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """Replace all signals as ``Table.overwrite`` does, and note that they are up to date for these settings."""
         self.outdate_signals()
-        saved = self.signals.overwrite(signals)
+        saved = self.signals.overwrite(signals, revise)
         self.result("signal_settings").replace_with(lambda path: self._write_settings(path, settings))
         return saved
 
