@@ -5,6 +5,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the corpus folde
 text is the empty text, a row without a ``doc_id`` is dropped, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +17,7 @@ from themetide.llm.exact_dedup import drop_exact_copies
 from themetide.llm.near_dedup import drop_near_copies
 from themetide.llm.queries import default_vocabulary
 from themetide.llm.toxicity import drop_toxic, fit_toxicity
+from themetide.session import start_session
 from themetide.sources.scratch import save_pass
 
 
@@ -61,3 +64,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = save_pass(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("corpus", help="the folder with the input tables")
+    parser.add_argument("output", help="a new folder for the tokens, as Parquet")
+    options = parser.parse_args()
+    run(start_session("corpus-pipeline"), options.corpus).write.parquet(options.output)
