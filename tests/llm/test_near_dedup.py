@@ -84,7 +84,7 @@ def test_crowded_buckets_lose_no_link(spark, small_batches):
     assert_rows(near_copies(docs_frame(spark, rows), NearDedupSettings(block_size=8)), all_pairs_result(rows))
 
 
-def test_a_huge_group_of_near_copies_costs_linear_work(spark, monkeypatch):
+def test_a_huge_group_of_near_copies_and_a_passage_that_many_share_cost_linear_work(spark, monkeypatch):
     seats, meet = [], near_dedup._meet
 
     def counting_meet(texts, residents, visitors, settings):
@@ -93,9 +93,10 @@ def test_a_huge_group_of_near_copies_costs_linear_work(spark, monkeypatch):
 
     monkeypatch.setattr(near_dedup, "_meet", counting_meet)
     rows = [(number, edited(invented_words(1, 150), 1, number)) for number in range(1000)]
+    rows += [(number, f"{prose(2, 70)} {prose(number, 30)}") for number in range(1000, 2000)]
     found = near_copies(docs_frame(spark, rows), NearDedupSettings(block_size=10))
-    assert found.where("component_id = 0").count() == 1000
-    assert sum(seats) < 4 * 1000
+    assert_rows(found.select("doc_id", "component_id"), [(number, number * (number >= 1000)) for number, _ in rows])
+    assert sum(seats) < 6 * len(rows)
 
 
 def test_long_chains_and_large_stars_are_connected(spark, many_partitions):

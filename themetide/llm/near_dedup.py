@@ -7,7 +7,9 @@
 3. A task holds one block of a home, and the visitors stream past. Pairs with a common band are ranked by the joint
    likelihood estimate and verified on their full sets. Only links that join two groups leave the task.
 4. A home too full for one block is first compared with a few of its members. Documents that this connects never need
-   to meet each other, so a huge group of near copies costs linear work. The others still meet everyone.
+   to meet each other, so a huge group of near copies costs linear work.
+5. In such a home, the shingles that a document shares with no other bound its similarity exactly. That sends away those
+   that have only a passage in common. The rest still meet everyone whom they could be linked with.
 """
 
 from collections.abc import Iterator
@@ -22,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themetide.llm.arrays import Lists
+from themetide.llm.arrays import Lists, opens_run, sort_with_order
 from themetide.llm.batches import Columns, in_pieces, map_batches, map_texts
 from themetide.llm.corpus import require, texts_of, without_documents
 from themetide.llm.linking import components
@@ -185,26 +187,64 @@ def _plan_visits(sets: DataFrame) -> DataFrame:
     return save_pass(homes.select("doc_id", "seats", "own.*", F.lit(True).alias("lives")).unionByName(away))
 
 
-def _group_crowds(texts: DataFrame, visits: DataFrame, settings: NearDedupSettings) -> DataFrame:
+def _group_by_anchors(texts: DataFrame, crowds: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """``doc_id`` and ``group`` of the documents that a few members of each overfull home connect."""
-    crowds = visits.where(F.col("load") > settings.block_size)
-    if crowds.isEmpty():
-        return empty_frame(visits.sparkSession, "doc_id bigint, group bigint")
     crowds = crowds.withColumns({"block": F.col("home"), "group": F.col("doc_id")})
     is_anchor = F.col("lives") & (_share(F.ceil(F.col("load") / _ANCHORS), "anchor") == 0)
     return components(_meet(texts, crowds.where(is_anchor), crowds.where(~is_anchor), settings)).toDF("doc_id", "group")
 
 
-def _link_groups(texts: DataFrame, visits: DataFrame, groups: DataFrame, settings: NearDedupSettings) -> DataFrame:
-    """Let every pair with a common bucket meet, unless both are in one of the known ``groups``."""
+def _shingle_holders(settings: NearDedupSettings, piece: pa.RecordBatch) -> Columns:
+    """Each shingle of the piece once, with how many texts have it and one of these. A text also holds its own key."""
+    sets = settings.sets(piece["text"])
+    hashes, order = sort_with_order(np.append(sets.values, piece["key"].to_numpy().view(np.uint64)))
+    starts = np.flatnonzero(opens_run(hashes))
+    holder = np.append(sets.owners(), np.arange(len(sets)))[order[starts]]
+    held = {"shingle": hashes[starts].view(np.int64), "n_holders": np.diff(starts, append=len(hashes))}
+    return held | {name: piece[name].take(holder) for name in ("doc_id", "key")} | {"size": sets.sizes()[holder]}
+
+
+def _overlap_bounds(texts: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Per ``doc_id``, its set's ``size`` and how many shingles are ``shared`` with another text, or ``private``."""
+    schema = "shingle bigint, n_holders bigint, doc_id bigint, key bigint, size bigint"
+    holder, keyed = ["doc_id", "key", "size"], texts.withColumn("key", F.xxhash64("doc_id", "text"))
+    return (
+        map_texts(keyed, partial(_shingle_holders, settings), schema)
+        .groupBy("shingle")
+        .agg(F.sum("n_holders").alias("n_holders"), *(F.max(name).alias(name) for name in holder))
+        .where("n_holders = 1")
+        .groupBy(*holder)
+        .agg((F.count("*") - 1).alias("private"))
+        .groupBy("doc_id")
+        .agg(F.min("size").alias("size"), F.expr("max(size - private) AS shared"), F.min("private").alias("private"))
+    )
+
+
+def _study_crowds(texts: DataFrame, visits: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """The ``group`` and overlap bounds of each document that must see an overfull home."""
+    crowds = visits.where(F.col("load") > settings.block_size)
+    if crowds.isEmpty():
+        schema = "doc_id bigint, size bigint, shared bigint, private bigint, group bigint"
+        return empty_frame(visits.sparkSession, schema)
+    bounds = _overlap_bounds(narrowed_to(texts, crowds.select("doc_id")), settings)
+    return save_pass(bounds.join(_group_by_anchors(texts, crowds, settings), "doc_id", "left"))
+
+
+def _link_groups(texts: DataFrame, visits: DataFrame, known: DataFrame, settings: NearDedupSettings) -> DataFrame:
+    """Let every pair with a common bucket meet, unless it is ``known`` to be connected or too far apart."""
+
+    def may_link(partner_size: Column) -> Column:
+        ceiling = F.col("shared") / (F.col("private") + F.greatest("shared", partner_size))
+        return (F.col("load") <= settings.block_size) | (ceiling >= settings.threshold - 1e-9)
+
     # A quarter is the residents of a home that are in one group, or in none.
-    visits = save_pass(visits.join(groups, "doc_id", "left").withColumn("quarter", F.xxhash64("home", "group")))
-    residents = visits.where("lives")
+    visits = visits.join(broadcast_if_small(known), "doc_id", "left").where(may_link(F.lit(0)))
+    visits = save_pass(visits.withColumn("quarter", F.xxhash64("home", "group")))
     n_blocks = F.ceil(F.sum("seats") / settings.block_size)
-    quarters = residents.groupBy("home", "quarter", "group").agg(n_blocks)
-    quarters = broadcast_if_small(quarters.toDF("home", "host", "host_group", "n_blocks"))
+    quarters = visits.where("lives").groupBy("home", "quarter", "group").agg(n_blocks, F.min("size"))
+    quarters = broadcast_if_small(quarters.toDF("home", "host", "host_group", "n_blocks", "smallest_size"))
 
-    apart = F.coalesce(F.col("group") != F.col("host_group"), F.lit(True))
+    apart = F.coalesce(F.col("group") != F.col("host_group"), F.lit(True)) & may_link(F.col("smallest_size"))
     at_home = F.col("lives") & (F.col("quarter") == F.col("host"))
     own_block = _share(F.col("n_blocks"), "block")
     # Residents of one home visit only the blocks before their own, so that two of them meet once.
@@ -233,9 +273,9 @@ def near_copies(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings
 
     visits = _plan_visits(worded.join(broadcast_if_small(copies), key, "left_anti"))
     contested = save_pass(narrowed_to(texts, visits.where("lives").select("doc_id")).distinct())
-    groups = _group_crowds(contested, visits, settings)
-    links = _link_groups(contested, visits, groups, settings)
-    classes = components(links.union(groups).union(copies.drop("set_digest")))
+    known = _study_crowds(contested, visits, settings)
+    links = _link_groups(contested, visits, known, settings)
+    classes = components(links.union(known.select("doc_id", "group").dropna()).union(copies.drop("set_digest")))
     return sketched.join(classes, "doc_id", "left").select(
         "doc_id",
         "n_shingles",
