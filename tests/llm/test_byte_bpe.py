@@ -29,8 +29,8 @@ def vocabulary():
 
 
 @pytest.fixture(scope="module")
-def tokenizer(vocabulary):
-    return Tokenizer.from_str(vocabulary.definition)
+def encoder(vocabulary):
+    return byte_bpe._Encoder(vocabulary)
 
 
 @pytest.fixture(scope="module")
@@ -40,20 +40,26 @@ def tiktoken_ids():
     return tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
-def ids_in_task(tokenizer, vocabulary, texts):
-    return byte_bpe._encode(tokenizer, vocabulary, Lists.of_bytes(pa.array(texts))).to_arrow().to_pylist()
+def ids_in_task(encoder, texts):
+    return encoder.encode(Lists.of_bytes(pa.array(texts))).to_arrow().to_pylist()
 
 
 @settings(deadline=None, max_examples=500)
 @given(st.lists(st.text("aal's é1.\n\t\x1c\x85\xa0\u2003  ", max_size=20) | st.text(max_size=20), min_size=1))
-def test_encoding_word_by_word_equals_tiktoken(tokenizer, vocabulary, tiktoken_ids, texts):
-    assert ids_in_task(tokenizer, vocabulary, texts) == list(map(tiktoken_ids, texts))
+def test_encoding_word_by_word_equals_tiktoken(encoder, tiktoken_ids, texts):
+    assert ids_in_task(encoder, texts) == list(map(tiktoken_ids, texts))
 
 
-def test_characters_of_every_kind_split_as_in_tiktoken(tokenizer, vocabulary, tiktoken_ids):
+def test_characters_of_every_kind_split_as_in_tiktoken(encoder, tiktoken_ids):
     points = [*range(0x3100), *range(0x3100, 0xD800, 41), *range(0xE000, sys.maxunicode, 101)]
     texts = [f"a{chr(point)}'s {chr(point)} 1{chr(point)}  {chr(point)}" for point in points]
-    assert ids_in_task(tokenizer, vocabulary, texts) == list(map(tiktoken_ids, texts))
+    assert ids_in_task(encoder, texts) == list(map(tiktoken_ids, texts))
+
+
+def test_words_that_are_no_longer_remembered_are_encoded_again(encoder, tiktoken_ids, monkeypatch):
+    monkeypatch.setattr(byte_bpe, "_REMEMBERED_WORDS", 10)
+    for text in (prose(seed, 100, 30) for seed in range(3)):
+        assert ids_in_task(encoder, [text]) == [tiktoken_ids(text)]
 
 
 def test_the_supplied_documents(spark, sample_folder, tiktoken_ids):
@@ -66,7 +72,8 @@ def test_the_supplied_documents(spark, sample_folder, tiktoken_ids):
     assert_rows(queries.token_digests(spark, sample_folder), expected)
 
 
-def test_offsets_are_those_of_the_library(spark, vocabulary, tokenizer):
+def test_offsets_are_those_of_the_library(spark, vocabulary):
+    tokenizer = Tokenizer.from_str(vocabulary.definition)
     rows = encode(docs_frame(spark, enumerate(ODD_TEXTS)), vocabulary).orderBy("doc_id").collect()
     found = [(row.token_ids, list(zip(row.starts, row.ends))) for row in rows]
     assert found == [(whole.ids, whole.offsets) for whole in map(tokenizer.encode, ODD_TEXTS)]
@@ -78,6 +85,12 @@ def test_odd_rows_survive_the_round_trip(spark, vocabulary, small_batches):
     assert_rows(decoded, [(doc_id, (text or "").encode(), text or "", 0) for doc_id, text in rows])
 
 
+def test_bytes_that_are_not_utf8_are_replaced(spark, vocabulary):
+    # Deliberately corrupt text.
+    docs = spark.sql("SELECT 1 AS doc_id, string(X'61FF62') AS text")
+    assert decode(encode(docs, vocabulary), vocabulary).first().text == "a\ufffdb"
+
+
 def test_split_characters_and_unknown_ids_decode_to_something_defined(spark, vocabulary, tiktoken_ids):
     ids = tiktoken_ids("a𠜎")
     rows = [(1, ids[:-1]), (2, [-1, None, *ids, 10**6]), (3, None), (None, ids)]
@@ -89,7 +102,7 @@ def test_split_characters_and_unknown_ids_decode_to_something_defined(spark, voc
 def test_both_file_formats_give_the_same_tokens():
     from_json = Vocabulary.from_json(vocabulary_path("byte_bpe_50k.json"))
     from_ranks = Vocabulary.from_ranks(vocabulary_path("byte_bpe_50k.tiktoken"))
-    first, second = (ids_in_task(Tokenizer.from_str(own.definition), own, ODD_TEXTS) for own in (from_json, from_ranks))
+    first, second = (ids_in_task(byte_bpe._Encoder(own), ODD_TEXTS) for own in (from_json, from_ranks))
     assert first == second
 
 

@@ -30,9 +30,9 @@ _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 _CHARACTER_OF_BYTE = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
 
-# Each distinct word of a piece is encoded once, so large pieces pay.
 _PIECE_BYTES = 6 << 20
-_WORDS_PER_CALL = 2048
+_REMEMBERED_WORDS = 500_000
+_WORDS_PER_CALL = 512
 _ROWS_PER_DECODE = 512
 
 
@@ -103,18 +103,33 @@ def _cut_at_spaces(texts: Lists) -> Lists:
     return Lists(data, np.flatnonzero(cuts))
 
 
-def _encode(tokenizer: Tokenizer, vocabulary: Vocabulary, texts: Lists) -> Lists:
-    words = _cut_at_spaces(texts)
-    numbered = words.to_binaries().dictionary_encode()
-    distinct, found = numbered.dictionary.cast(pa.large_string()), [np.empty(0, np.int32)]
-    for start in range(0, len(distinct), _WORDS_PER_CALL):
-        some = distinct[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-        (encoding,) = tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
-        found.append(np.array(encoding.ids, np.int32))
-    ids = np.concatenate(found)
-    by_word = Lists(ids, np.searchsorted(vocabulary.byte_bounds(ids), Lists.of_bytes(distinct).bounds))
-    in_order = by_word.take(numbered.indices.to_numpy())
-    return Lists(in_order.values, in_order.bounds[np.searchsorted(words.bounds, texts.bounds)])
+class _Encoder:
+    """Encodes texts word by word, and remembers a bounded number of words so that the library sees each only once."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        # Spark runs one task per core, so the library must not start threads of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._vocabulary, self._tokenizer = vocabulary, Tokenizer.from_str(vocabulary.definition)
+        self._words, self._tokens = pa.array([], pa.large_binary()), Lists(np.empty(0, np.int32), np.zeros(1, np.int64))
+
+    def _encode_words(self, words: pa.Array) -> Lists:
+        spelled, found = words.cast(pa.large_string()), [np.empty(0, np.int32)]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = spelled[start : start + _WORDS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            (encoding,) = self._tokenizer.encode_batch_fast([some], is_pretokenized=True, add_special_tokens=False)
+            found.append(np.array(encoding.ids, np.int32))
+        ids = np.concatenate(found)
+        return Lists(ids, np.searchsorted(self._vocabulary.byte_bounds(ids), Lists.of_bytes(words).bounds))
+
+    def encode(self, texts: Lists) -> Lists:
+        words, known = _cut_at_spaces(texts), self._words[:_REMEMBERED_WORDS]
+        numbered = pa.concat_arrays([known, words.to_binaries()]).dictionary_encode()
+        bounds, new = self._tokens.bounds[: len(known) + 1], self._encode_words(numbered.dictionary[len(known) :])
+        ids = np.append(self._tokens.values[: bounds[-1]], new.values)
+        self._words, self._tokens = numbered.dictionary, Lists(ids, np.append(bounds, bounds[-1] + new.bounds[1:]))
+
+        in_order = Lists.from_arrow(self._tokens.to_arrow().take(numbered.indices[len(known) :]))
+        return Lists(in_order.values, in_order.bounds[np.searchsorted(words.bounds, texts.bounds)])
 
 
 def _character_offsets(vocabulary: Vocabulary, texts: Lists, tokens: Lists) -> Columns:
@@ -127,12 +142,10 @@ def _character_offsets(vocabulary: Vocabulary, texts: Lists, tokens: Lists) -> C
 def _encode_batches(
     vocabulary: Vocabulary, offsets: bool, decoded: bool, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    # Spark runs one task per core, so the library must not start threads of its own.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(vocabulary.definition)
+    encoder = _Encoder(vocabulary)
     for piece in in_pieces(batches, _PIECE_BYTES):
         texts = Lists.of_bytes(piece["text"])
-        tokens = _encode(tokenizer, vocabulary, texts)
+        tokens = encoder.encode(texts)
         columns = {"doc_id": piece["doc_id"], "token_ids": tokens.to_arrow()}
         if offsets:
             columns |= _character_offsets(vocabulary, texts, tokens)
