@@ -9,15 +9,34 @@ import pyarrow as pa
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, _FIRST, _SECOND = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# So many 64-bit values stay in the processor's cache from one step to the next.
+_CACHED_VALUES = 1 << 14
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit values one to one."""
-    mixed = values ^ (values >> 30)
-    mixed *= _FIRST
-    mixed ^= mixed >> 27
-    mixed *= _SECOND
-    mixed ^= mixed >> 31
-    return mixed
+    mixed = values.flatten()
+    for start in range(0, len(mixed), _CACHED_VALUES):
+        some = mixed[start : start + _CACHED_VALUES]
+        some ^= some >> 30
+        some *= _FIRST
+        some ^= some >> 27
+        some *= _SECOND
+        some ^= some >> 31
+    return mixed.reshape(values.shape)
+
+
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned 64-bit keys in ascending order, and where each of them was.
+
+    Sorting values is several times faster than sorting indices, so the places ride along in the lowest bits. That
+    leaves little for the exact sort to do.
+    """
+    place_mask = np.uint64((1 << len(keys).bit_length()) - 1)
+    rough = (np.sort(keys & ~place_mask | np.arange(len(keys), dtype=np.uint64)) & place_mask).view(np.int64)
+    nearly_sorted = keys[rough]
+    exact = np.argsort(nearly_sorted, kind="stable")
+    return nearly_sorted[exact], rough[exact]
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
