@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from themetide.functions.matrices import unit_rows
 from themetide.operators.correlation import PAIR_SCHEMA, StrongLink, pair_columns, ticker_series
 from themetide.operators.panel import Residuals
-from themetide.operators.skew import with_group_size
 from themetide.operators.tiles import (
     Tile,
     Tiling,
@@ -21,6 +20,7 @@ from themetide.operators.tiles import (
     map_tiles_between,
     series_matrix,
 )
+from themetide.sources.frames import broadcast_if_small
 from themetide.sources.scratch import materialize
 
 _SEED = 42
@@ -73,7 +73,8 @@ def _hashed_pairs(series: DataFrame, n_bits: int, n_bands: int, link: StrongLink
     bucket = ["band", "bucket"]
     hashed = materialize(series.withColumn("buckets", buckets_of("series")))
     copies = hashed.select("*", F.posexplode("buckets").alias(*bucket))
-    sized = with_group_size(copies, "count", bucket)
+    # There is one bucket per band for every thousand tickers or so. Their sizes come to the series, which move once.
+    sized = copies.join(broadcast_if_small(materialize(copies.groupBy(*bucket).count())), bucket)
     return map_group_tiles(sized, bucket, "count", first_meetings, PAIR_SCHEMA, tiling).drop(*bucket)
 
 
