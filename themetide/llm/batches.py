@@ -11,7 +11,6 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 import themetide
-from themetide.llm.arrays import bounds_of, opens_run
 
 # Task functions travel with the job, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(themetide)
@@ -22,19 +21,29 @@ PIECE_BYTES = 1 << 20
 # Each row is charged this much besides its text, which also bounds a piece of empty texts.
 _ROW_BYTES = 256
 
+# Spark's own batches hold 10,000 documents, several times over in the JVM and in Python.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "2m"
+
 Columns = dict[str, np.ndarray | pa.Array | list]
 
 
 def map_batches(
     rows: DataFrame, task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Turn the batches of each partition into dictionaries of equally long columns that match ``schema``."""
+    """Turn the batches of each partition into dictionaries of equally long columns that match ``schema``.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this gives it a small one.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches):
         for columns in task(batch for batch in batches if len(batch)):
             yield pa.RecordBatch.from_pydict(columns, arrow_schema)
+        # The worker lives on, and would keep its peak while the next stage needs the memory.
+        pa.default_memory_pool().release_unused()
 
     return rows.mapInArrow(run, fields)
 
@@ -52,12 +61,17 @@ def map_groups(rows: DataFrame, key: str, task: Callable[[int, pa.Table], Iterab
 
 
 def in_pieces(batches: Iterable[pa.RecordBatch], piece_bytes: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices of about ``piece_bytes`` of ``text``. A text is never cut, so a longer one makes a longer piece."""
+    """The rows in pieces of about ``piece_bytes`` of ``text``. No text is cut, so a long one makes a long piece."""
+    waiting, n_waiting = [], 0
     for batch in batches:
-        offsets = bounds_of(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES)[:-1]
-        starts = np.flatnonzero(opens_run(offsets // piece_bytes))
-        for start, size in zip(starts, np.diff(starts, append=len(batch))):
-            yield batch.slice(start, size)
+        ends, start = n_waiting + np.cumsum(pc.binary_length(batch["text"]).to_numpy() + _ROW_BYTES), 0
+        while ends[-1] >= piece_bytes:
+            last = int(np.searchsorted(ends, piece_bytes))
+            yield pa.concat_batches([*waiting, batch[start : last + 1]])
+            waiting, ends, start = [], ends - ends[last], last + 1
+        waiting, n_waiting = [*waiting, batch[start:]], ends[-1]
+    if n_waiting:
+        yield pa.concat_batches(waiting)
 
 
 def map_texts(

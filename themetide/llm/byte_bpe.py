@@ -30,8 +30,8 @@ _UNPRINTABLE = sorted(set(range(256)) - set(_PRINTABLE))
 _CHARACTER_OF_BYTE = {byte: 256 + place for place, byte in enumerate(_UNPRINTABLE)}
 _BYTE_OF_CHARACTER = {character: byte for byte, character in _CHARACTER_OF_BYTE.items()}
 
-_PIECE_BYTES = 6 << 20
-_REMEMBERED_WORDS = 500_000
+_PIECE_BYTES = 2 << 20
+_REMEMBERED_WORDS = 300_000
 _WORDS_PER_CALL = 512
 _ROWS_PER_DECODE = 512
 

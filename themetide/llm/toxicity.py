@@ -27,7 +27,6 @@ from themetide.llm.words import bare_words, shingles
 from themetide.sources.frames import narrowed_to
 from themetide.sources.scratch import save_pass
 
-_PIECE_BYTES = 4 << 20
 _COPY_MARKS, _COPY_SHINGLE_WORDS = 8, 5
 
 # Added to each distance, so that an identical example has a finite weight.
@@ -97,7 +96,7 @@ def _telling_terms(examples: DataFrame, n_examples: int, n_toxic: int, settings:
         return pa.array([], pa.int64())
     toxic_rate, other_rate = F.col("n_toxic") / n_toxic, (F.col("n") - F.col("n_toxic")) / (n_examples - n_toxic)
     terms = (
-        map_texts(examples, _count_presence, "term bigint, n bigint, n_toxic bigint", _PIECE_BYTES)
+        map_texts(examples, _count_presence, "term bigint, n bigint, n_toxic bigint")
         .groupBy("term")
         .agg(F.sum("n").alias("n"), F.sum("n_toxic").alias("n_toxic"))
         .withColumn("association", _association(n_examples, n_toxic))
@@ -119,7 +118,7 @@ def _inverse_frequencies(docs: DataFrame, terms: pa.Array) -> np.ndarray:
         holding = np.bincount(_count_terms(terms, piece["text"])[0].values, minlength=len(terms))
         return {"term": np.arange(len(terms)), "n_holding": holding, "n_texts": np.full(len(terms), len(piece))}
 
-    counts = map_texts(texts_of(docs), count, "term bigint, n_holding bigint, n_texts bigint", _PIECE_BYTES)
+    counts = map_texts(texts_of(docs), count, "term bigint, n_holding bigint, n_texts bigint")
     idf = counts.groupBy("term").agg((F.log((1 + F.sum("n_texts")) / (1 + F.sum("n_holding"))) + 1).alias("idf"))
     return np.array([row.idf for row in sorted(idf.collect())])
 
@@ -213,7 +212,7 @@ class ToxicityModel:
         """
         neighbour = "doc_id bigint, n_examples bigint, n_toxic bigint, cosine double"
         schema = f"doc_id bigint, score double, evidence array<struct<{neighbour}>>"
-        return map_texts(texts_of(docs), self._score_piece, schema, _PIECE_BYTES)
+        return map_texts(texts_of(docs), self._score_piece, schema)
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings = ToxicitySettings()) -> ToxicityModel:
