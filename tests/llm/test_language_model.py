@@ -88,10 +88,18 @@ def test_the_chances_of_all_next_tokens_add_up_to_one(spark):
     model = fit_ngram_model(docs_frame(spark, enumerate(texts)))
     for context in ([], ["wa"], ["wa", "we"], ["unknown", "we"], ["we", "unknown"]):
         following = [*{word for text in texts for word in text.split()}, "unknown", ""]
-        numbers, _ = language_model._look_up_words(model.vocabulary, pa.array(" ".join([*context, w]) for w in following))
+        continued = pa.array(" ".join([*context, word]) for word in following)
+        numbers, _ = language_model._look_up_words(model.vocabulary, continued)
         assert model._chances(numbers)[numbers.bounds[:-1] + len(context)].sum() == pytest.approx(1)
 
 
+def test_a_model_in_a_store_that_is_not_mounted_is_fetched_by_spark(spark, monkeypatch):
+    monkeypatch.setattr(HashArrays, "_is_mounted", False)
+    rows = [(number, prose(number, 20, 9)) for number in range(5)]
+    expected = PlainModel([text for _, text in rows], 3).rows(rows)
+    assert_rows(fit_ngram_model(docs_frame(spark, rows)).score(docs_frame(spark, rows)), list(expected))
+
+
 def test_no_rows(spark):
     model = fit_ngram_model(docs_frame(spark, []))
     assert model.score(docs_frame(spark, [])).isEmpty()

@@ -61,7 +61,7 @@ def test_lists_are_summed_and_counted_one_by_one(values):
 def test_parcels_give_back_their_numbers(groups):
     columns = np.array([row for rows in groups for row in rows], np.uint64).reshape(-1, 3).T
     sizes = np.array([len(rows) for rows in groups], np.int64)
-    assert np.array_equal(parcels.unpack(parcels.pack(columns, bounds_of(sizes)), sizes, 3), columns)
+    assert np.array_equal(parcels.unpack(parcels.pack(columns, bounds_of(sizes)), sizes, 3), columns.T)
 
 
 def test_pieces_are_bounded_and_keep_every_text_whole():

@@ -8,6 +8,7 @@ counts are distinct, an entry holds the number of its row.
 import posixpath
 import uuid
 from dataclasses import dataclass, field
+from functools import reduce
 from typing import Self
 from urllib.parse import unquote, urlparse
 
@@ -17,7 +18,7 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from themetide.llm.arrays import Lists, bounds_of, mix
+from themetide.llm.arrays import Lists, bounds_of, mix, opens_run
 from themetide.sources.scratch import scratch_folder
 from themetide.sources.versions import Folder
 
@@ -28,9 +29,14 @@ _RUN_BITS = 4
 _MAX_MAPPED = 8192
 
 
-def by_shard(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, Lists]:
+def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    """The remainder, by way of a division, which NumPy does much faster."""
+    return hashes - hashes // n_shards * n_shards
+
+
+def _by_shard(hashes: np.ndarray, n_shards: int) -> tuple[np.ndarray, Lists]:
     """The shards that occur, and for each the places of its hashes in their given order."""
-    shards = (hashes % n_shards).astype(np.min_scalar_type(n_shards))
+    shards = shard_of(hashes, n_shards).astype(np.min_scalar_type(n_shards))
     sizes = np.bincount(shards)
     return np.flatnonzero(sizes), Lists(np.argsort(shards, kind="stable"), bounds_of(sizes[sizes > 0]))
 
@@ -82,22 +88,18 @@ class HashArrays:
 
     def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
         """Store distinct ascending hashes with their columns of ``counts``. A repeated task writes the same file."""
+        # A row of zeros comes first, which makes it row 0: the one for absent hashes.
         counts = np.hstack([np.zeros((self.width, 1), np.uint64), counts])
-        # The row of zeros has the digest 0, which makes it row 0: the one for absent hashes.
-        digests = np.zeros(counts.shape[1], np.uint64)
-        for values in counts:
-            digests = mix(digests + values)
-        distinct = np.unique(digests)
-        row_numbers = np.searchsorted(distinct, digests)
-        examples = np.zeros(len(distinct), np.int64)
-        examples[row_numbers] = np.arange(len(digests))
+        digests = reduce(lambda digest, values: mix(digest) + values, counts)
+        row_numbers = pa.array(digests).dictionary_encode().indices.to_numpy()
+        examples = np.flatnonzero(opens_run(np.maximum.accumulate(row_numbers)))
 
         n_slots = 1 << max(len(hashes).bit_length() - _RUN_BITS, 1)
         slots, keys = _split(hashes, n_slots, np.dtype(f"uint{self.key_bits}"))
         arrays = {
             "directory": bounds_of(np.bincount(slots, minlength=n_slots)).astype(np.uint32),
             "keys": keys,
-            "row_numbers": row_numbers[1:].astype(np.min_scalar_type(len(distinct) - 1)),
+            "row_numbers": row_numbers[1:].astype(np.min_scalar_type(len(examples) - 1)),
             "rows": counts[:, examples].T.ravel().astype(np.float64),
         }
         batch = pa.record_batch({name: Lists(values, [0, len(values)]).to_arrow() for name, values in arrays.items()})
@@ -122,7 +124,7 @@ class HashArrays:
     def look_up(self, hashes: np.ndarray) -> np.ndarray:
         """The counts of the hashes as ``width`` columns, with zeros for those that are absent."""
         found = np.empty((len(hashes), self.width))
-        shards, places = by_shard(hashes, self.n_shards)
+        shards, places = _by_shard(hashes, self.n_shards)
         for nth, shard in enumerate(map(self._shard, shards)):
             found[places[nth]] = shard["rows"].reshape(-1, self.width).take(_find(shard, hashes[places[nth]]), axis=0)
         return found.T

@@ -8,7 +8,7 @@ tells the order below about each n-gram's suffix (one more distinct word precede
 Scoring shuffles nothing: workers memory-map the shards and share them through the page cache.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -18,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from themetide.llm import parcels
-from themetide.llm.arrays import GOLDEN, Lists, bounds_of, mix, opens_run, ranges
-from themetide.llm.batches import Columns, map_batches, map_groups, map_texts
+from themetide.llm.arrays import GOLDEN, Lists, bounds_of, mix, opens_run, ranges, sort_with_order
+from themetide.llm.batches import Columns, in_pieces, map_batches, map_groups, map_texts
 from themetide.llm.corpus import require, texts_of
-from themetide.llm.hash_arrays import HashArrays, by_shard
+from themetide.llm.hash_arrays import HashArrays, shard_of
 from themetide.llm.words import spaced_words
 
 # The hash that stands for the end of a text, and the numbers of an unknown word, of the start and of the first word.
@@ -34,7 +34,9 @@ _CONTEXT_FIELDS = 4
 # The customary discounts for a corpus too small or too odd to estimate them from.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_SLICE_BYTES = 1 << 17
 _PARCELS = "shard int, as_context boolean, n_rows bigint, parcel binary"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -55,8 +57,10 @@ class NgramSettings:
 
 
 def _tokens(texts: pa.Array) -> Lists:
-    words = spaced_words(texts)
-    return Lists(np.insert(words.values, words.bounds[1:], _END), bounds_of(words.sizes() + 1))
+    """The word hashes of each text and its end. They are worked out in slices that fit the processor's cache."""
+    slices = [spaced_words(some["text"]) for some in in_pieces([pa.record_batch({"text": texts})], _SLICE_BYTES)]
+    tokens = np.concatenate([np.insert(words.values, words.bounds[1:], _END) for words in slices])
+    return Lists(tokens, bounds_of(np.concatenate([words.sizes() for words in slices]) + 1))
 
 
 def _padded(numbers: Lists, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,48 +71,59 @@ def _padded(numbers: Lists, order: int) -> tuple[np.ndarray, np.ndarray]:
     return sequence, places
 
 
-def _extend(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    return mix(hashes + (numbers + 1) * GOLDEN)
+def _hash_grams(words: Iterable[np.ndarray]) -> np.ndarray:
+    return reduce(lambda hashes, numbers: mix(hashes + numbers), words, GOLDEN)
 
 
-def _hash_grams(grams: np.ndarray) -> np.ndarray:
-    return reduce(_extend, grams, np.zeros(grams.shape[1], np.uint64))
+def _add_up(rows: np.ndarray, n_words: int, opens: np.ndarray) -> np.ndarray:
+    """From rows of words and counts to columns, with the counts summed over each run of equal n-grams."""
+    summed, repeats = np.ascontiguousarray(rows.compress(opens, axis=0).T), np.flatnonzero(~opens)
+    for column in range(n_words, len(summed)):
+        np.add.at(summed[column], repeats - np.arange(1, len(repeats) + 1), rows[repeats, column])
+    return summed
 
 
-def _add_up(grams: np.ndarray, counts: np.ndarray, order: np.ndarray, hashes: np.ndarray) -> list[np.ndarray]:
-    """Sum the counts of equal n-grams that ``order`` makes neighbours. Returns hashes, n-grams and counts."""
-    starts = np.flatnonzero(opens_run(hashes[order]))
-    firsts = order[starts]
-    return [hashes[firsts], grams.take(firsts, axis=1), np.add.reduceat(counts.take(order, axis=1), starts, axis=1)]
+def _as_rows(words: Sequence[np.ndarray], counts: Sequence[np.ndarray]) -> np.ndarray:
+    """The columns side by side, in the narrowest type that also holds their sums. Moving rows is most of the work."""
+    largest = max(*(int(column.max(initial=0)) for column in words), *(int(column.sum()) for column in counts))
+    return np.stack([*words, *counts], axis=1, dtype=np.min_scalar_type(largest), casting="unsafe")
 
 
-def _send(grams: np.ndarray, counts: np.ndarray, n_shards: int, as_context: bool = False) -> Columns:
-    """Add up the counts of equal n-grams, both given as columns, and pack one parcel for each shard."""
-    hashes = _hash_grams(grams)
-    word_bits = max(int(grams[0].max(initial=0)).bit_length(), 1)
-    by_first_word = np.argsort(grams[0] << (64 - word_bits) | hashes >> (word_bits - 1) >> 1)
-    hashes, grams, counts = _add_up(grams, counts, by_first_word, hashes)
-    shards, places = by_shard(hashes, n_shards)
-    packed = parcels.pack(np.vstack([grams, counts]).take(places.values, axis=1), places.bounds)
-    return {"shard": shards, "as_context": [as_context] * len(shards), "n_rows": places.sizes(), "parcel": packed}
+def _send(
+    words: Sequence[np.ndarray], n_shards: int, counts: Sequence[np.ndarray] = (), as_context: bool = False
+) -> Columns:
+    """Add up the ``counts`` of equal n-grams, by default one for each, and pack one parcel for each shard."""
+    hashes, shard_bits = _hash_grams(words), n_shards.bit_length()
+    word_bits = max(int(words[0].max(initial=0)).bit_length(), 1)
+    within_shard = words[0] << (64 - word_bits) | hashes >> (word_bits - 1) >> 1
+    keys, order = sort_with_order(shard_of(hashes, n_shards) << (64 - shard_bits) | within_shard >> shard_bits)
+    rows = _as_rows(words, counts or [np.ones(len(hashes), np.uint8)]).take(order, axis=0)
 
+    opens = reduce(np.logical_or, map(opens_run, rows.T[: len(words)]))
+    shards = keys[opens] >> (64 - shard_bits)
+    bounds = np.append(np.flatnonzero(opens_run(shards)), len(shards))
+    return {
+        "shard": shards[bounds[:-1]],
+        "as_context": np.full(len(bounds) - 1, as_context),
+        "n_rows": np.diff(bounds),
+        "parcel": parcels.pack(_add_up(rows, len(words), opens), bounds),
+    }
 
-def _receive(arrived: pa.Table, n_words: int, as_context: bool = False) -> list[np.ndarray]:
+
+def _receive(arrived: pa.Table, n_words: int, as_context: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ascending distinct hashes, the n-grams and the summed counts in one kind of a shard's parcels."""
     arrived = arrived.filter((arrived["as_context"].to_numpy() == as_context) & (arrived["n_rows"].to_numpy() > 0))
     n_columns = n_words + (_CONTEXT_FIELDS if as_context else 1)
-    columns = parcels.unpack(arrived["parcel"].to_pylist(), arrived["n_rows"].to_numpy(), n_columns)
-    hashes = _hash_grams(columns[:n_words])
-    return _add_up(columns[:n_words], columns[n_words:], np.argsort(hashes), hashes)
-
-
-def _ones(grams: np.ndarray) -> np.ndarray:
-    return np.ones((1, grams.shape[1]), np.uint64)
+    rows = parcels.unpack(arrived["parcel"].to_pylist(), arrived["n_rows"].to_numpy(), n_columns)
+    hashes, order = sort_with_order(_hash_grams(rows.T[:n_words]))
+    opens = opens_run(hashes)
+    summed = _add_up(rows.take(order, axis=0), n_words, opens)
+    return hashes[opens], summed[:n_words], summed[n_words:]
 
 
 def _send_words(n_shards: int, piece: pa.RecordBatch) -> Columns:
-    words = _tokens(piece["text"]).values[None]
-    return _send(words, _ones(words), n_shards)
+    words, counts = np.unique(_tokens(piece["text"]).values, return_counts=True)
+    return _send([words], n_shards, [counts])
 
 
 def _store_words(vocabulary: HashArrays, shard: int, arrived: pa.Table) -> list[Columns]:
@@ -130,8 +145,7 @@ def _look_up_words(vocabulary: HashArrays, texts: pa.Array) -> tuple[Lists, np.n
 
 def _send_grams(vocabulary: HashArrays, order: int, piece: pa.RecordBatch) -> Columns:
     sequence, places = _padded(_look_up_words(vocabulary, piece["text"])[0], order)
-    grams = np.stack([sequence[places - back] for back in reversed(range(order))])
-    return _send(grams, _ones(grams), vocabulary.n_shards)
+    return _send([sequence[places - back] for back in reversed(range(order))], vocabulary.n_shards)
 
 
 def _store_grams(table: HashArrays, n_words: int, shard: int, arrived: pa.Table) -> Iterator[Columns]:
@@ -147,8 +161,9 @@ def _store_grams(table: HashArrays, n_words: int, shard: int, arrived: pa.Table)
         fields[1:, np.searchsorted(either, contexts)] = followers
         table.write_shard(shard, either, fields)
     if n_words > 1:
-        yield _send(grams[1:], _ones(grams), table.n_shards)
-        yield _send(grams[:-1], np.vstack([counts, counts == 1, counts == 2, counts >= 3]), table.n_shards, True)
+        (count,) = counts
+        yield _send(grams[1:], table.n_shards)
+        yield _send(grams[:-1], table.n_shards, [count, count == 1, count == 2, count >= 3], as_context=True)
 
 
 def _at_shards(sent: DataFrame, n_shards: int, store: Callable[[int, pa.Table], Iterable[Columns]]) -> DataFrame:
@@ -157,6 +172,17 @@ def _at_shards(sent: DataFrame, n_shards: int, store: Callable[[int, pa.Table],
     return map_groups(sent.union(sent.sparkSession.range(n_shards).select(*nothing)), "shard", store, _PARCELS)
 
 
+def _run_once(job: DataFrame) -> None:
+    """Run a job for the files that it writes. Its shuffles are larger than these, so Spark is told not to keep them."""
+    conf = job.sparkSession.conf
+    before = conf.get(_FREE_SHUFFLES)
+    conf.set(_FREE_SHUFFLES, "true")
+    try:
+        job.count()
+    finally:
+        conf.set(_FREE_SHUFFLES, before)
+
+
 @dataclass(frozen=True)
 class _Tally:
     """The sum of a table's counts, and how many of them are 1, 2, 3, 4 and more."""
@@ -197,7 +223,7 @@ def _tally(spark: SparkSession, tables: list[HashArrays]) -> list[_Tally]:
 
 @dataclass(frozen=True)
 class NgramModel:
-    """The files of a model, which stay in the shared folder, and the few numbers that go with them, lowest order first."""
+    """The files of a model, which stay in the shared folder, and a few numbers for each, lowest order first."""
 
     settings: NgramSettings
     vocabulary: HashArrays
@@ -208,17 +234,16 @@ class NgramModel:
     def _chances(self, numbers: Lists) -> np.ndarray:
         """Each order keeps its discounted counts and shares out what it took as the order below would."""
         sequence, places = _padded(numbers, self.settings.order)
-        hashes = np.zeros(len(sequence), np.uint64)
-        chances, context = np.full(len(places), 1 / (self.words.n_distinct + 1)), self.tallies[0].as_context()
+        hashes, chances = np.array([GOLDEN]), 1 / (self.words.n_distinct + 1)
+        context = self.tallies[0].as_context()
         for table, tally in zip(self.tables, self.tallies):
-            hashes, discounts = _extend(np.roll(hashes, 1), sequence), tally.discounts()
-            total, taken = context[0], discounts[1:] @ context[1:]
-            fields = table.look_up(hashes)
-            counts = fields[0][places]
-            kept = counts - discounts[np.minimum(counts, 3).astype(np.int64)]
+            # The context of each n-gram is the shorter one that ends a place earlier.
+            hashes, discounts = mix(np.roll(hashes, 1) + sequence), tally.discounts()
+            total, taken = np.roll(context[0], 1), np.roll(discounts[1:] @ context[1:], 1)
+            (counts,), context = np.split(table.look_up(hashes), [1])
+            kept = counts - discounts.take(counts.astype(np.int64), mode="clip")
             chances = np.where(total > 0, (kept + taken * chances) / np.maximum(total, 1), chances)
-            context = fields[1:].take(places - 1, axis=1)
-        return chances
+        return chances[places]
 
     def _score_piece(self, piece: pa.RecordBatch) -> Columns:
         numbers, counts = _look_up_words(self.vocabulary, piece["text"])
@@ -234,7 +259,7 @@ class NgramModel:
         }
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """For each row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
+        """Per row: ``doc_id``, ``n_tokens``, ``n_known``, ``train_tokens``, ``base_score``, ``score``, ``perplexity``.
 
         ``score`` is the log10 probability of the text, and ``base_score`` that under smoothed word counts alone. All
         unknown words count as one word. A null or empty text is just its end. Repeated rows score alike, and rows
@@ -258,14 +283,14 @@ def fit_ngram_model(docs: DataFrame, settings: NgramSettings = NgramSettings())
 
     vocabulary = HashArrays.create(spark, n_shards, width=2, key_bits=64)
     sent = map_texts(texts, partial(_send_words, n_shards), _PARCELS, settings.piece_bytes)
-    _at_shards(sent, n_shards, partial(_store_words, vocabulary)).count()
+    _run_once(_at_shards(sent, n_shards, partial(_store_words, vocabulary)))
     vocabulary.publish(spark)
 
     tables = [HashArrays.create(spark, n_shards, 1 + _CONTEXT_FIELDS * (n < order)) for n in range(1, order + 1)]
     sent = map_texts(texts, partial(_send_grams, vocabulary, order), _PARCELS, settings.piece_bytes)
     for n_words in range(order, 0, -1):
         sent = _at_shards(sent, n_shards, partial(_store_grams, tables[n_words - 1], n_words))
-    sent.count()
+    _run_once(sent)
     for table in tables:
         table.publish(spark)
 

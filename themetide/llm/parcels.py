@@ -1,13 +1,15 @@
 """Tables of small integers packed into a few binary rows, for shuffles that would otherwise move a row per token.
 
-A parcel holds its numbers column by column as variable-length integers, compressed. The first column must ascend and is
-stored as differences. An n-gram with its count then takes about four bytes, where a Spark row takes forty.
+A parcel holds its numbers column by column as variable-length integers, compressed. The first column is stored as
+differences, so it should ascend. An n-gram with its count then takes about four bytes, where a Spark row takes forty.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import zstandard
 
-from themetide.llm.arrays import Lists, bounds_of, ranges
+from themetide.llm.arrays import Lists, bounds_of
 
 
 def _to_varints(values: np.ndarray, bounds: np.ndarray) -> Lists:
@@ -49,13 +51,12 @@ def pack(columns: np.ndarray, bounds: np.ndarray) -> list[bytes]:
 
 
 def unpack(parcels: list[bytes], n_rows: np.ndarray, n_columns: int) -> np.ndarray:
-    """The columns of parcels with these numbers of rows, end to end."""
+    """The rows of parcels that hold so many each, end to end."""
     data = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels))
     values, bounds = _from_varints(np.frombuffer(data, np.uint8)), bounds_of(n_rows)
-    first, stride = ranges(bounds[:-1] * n_columns, n_rows), np.repeat(n_rows, n_rows)
-    columns = np.empty((n_columns, bounds[-1]), np.uint64)
-    for column in range(n_columns):
-        columns[column] = values[first + column * stride]
-    reached = np.cumsum(columns[0])
-    columns[0] = reached - np.repeat((reached - columns[0])[bounds[:-1]], n_rows)
-    return columns
+    rows = np.empty((bounds[-1], n_columns), np.uint64)
+    for start, end in pairwise(bounds.tolist()):
+        columns = values[start * n_columns : end * n_columns].reshape(n_columns, -1)
+        columns[0].cumsum(out=columns[0])
+        rows[start:end] = columns.T
+    return rows
