@@ -81,6 +81,17 @@ def test_a_common_word_that_leans_only_slightly_is_no_evidence(spark):
     assert len(fit_toxicity(docs_frame(spark, rows), labels_frame(spark, labels)).terms) == 1
 
 
+def test_one_stray_word_is_not_toxic_where_the_examples_need_several(spark):
+    random = np.random.default_rng(2)
+    # Made-up rude words. Toxic examples hold four of them, and a few clean ones hold one.
+    rude = [f"grumbo{letter}" for letter in "abcdefghijkl"]
+    rows = [(n, f"{prose(n, 30)} {' '.join(random.choice(rude, 4, replace=False))}") for n in range(60)]
+    rows += [(n, f"{prose(n, 30)} {rude[n - 60] if n < 68 else ''}") for n in range(60, 400)]
+    fitted = fit_toxicity(docs_frame(spark, rows), labels_frame(spark, [(n, int(n < 60)) for n, _ in rows]))
+    asked = docs_frame(spark, [(n_rude, f"{prose(999, 30)} {' '.join(rude[-n_rude:])}") for n_rude in (1, 4, 12)])
+    assert {row.doc_id: row.score >= 0.5 for row in fitted.score(asked).collect()} == {1: False, 4: True, 12: True}
+
+
 def test_the_filter_reads_whole_texts_and_keeps_odd_clean_rows(spark, model):
     clean = [(1, None), (2, ""), (3, "kind words"), (3, "kind words"), (4, prose(1, 200_000, 300))]
     others = [(5, prose(1, 200_000, 300) + " snarfle"), (6, "grumbo"), (6, "kind words"), (None, "kind words")]

@@ -3,6 +3,7 @@
 A few abusive words make a long text toxic, and a cosine over all its words would find neighbours by topic. So the
 TF-IDF space is spanned by the terms that are far more common in toxic examples. Neighbours in that space are exact.
 Their votes are weighted by distance, and a logistic curve fitted to leave-one-out votes makes a probability of them.
+A cosine cannot tell one stray word from a tirade, so the curve also learns how many terms a vote must rest on.
 
 The examples are a sample of bounded size, and their index travels to every task. Document frequencies are counted over
 the whole corpus. Scoring is one pass without a shuffle.
@@ -152,6 +153,11 @@ def _vote(cosines: np.ndarray, n_examples: np.ndarray, n_toxic: np.ndarray) -> n
     return (weights * n_toxic).sum(axis=1) / ((weights * n_examples).sum(axis=1) + 1)
 
 
+def _with_support(votes: np.ndarray, n_terms: np.ndarray) -> np.ndarray:
+    """What the calibration sees: each vote, plain and scaled by the number of distinct terms that it rests on."""
+    return np.column_stack([votes, votes * np.log1p(n_terms)])
+
+
 @dataclass(frozen=True)
 class _Jury:
     """The indexed examples. Each entry stands for ``n_examples`` with the same vector, ``n_toxic`` of them toxic."""
@@ -167,23 +173,26 @@ class _Jury:
     def votes_of_others(self, vectors: SparseVectors, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         """For the ``n`` examples of each ``label`` in these entries, the vote that one gets when it is left out."""
         for own in (batch["id"].to_numpy() for batch in batches):
-            rows, cosines = self.index.nearest(vectors.take(own), self.n_neighbours + 1)
+            queries = vectors.take(own)
+            rows, cosines = self.index.nearest(queries, self.n_neighbours + 1)
             (n_examples, n_toxic), (size, toxic), is_own = self.tallies(rows), self.tallies(own), rows == own[:, None]
             # The extra neighbour counts only if leaving out has emptied another.
             cosines *= np.cumsum(n_examples > is_own, axis=1) <= self.n_neighbours
             for label, n in enumerate([size - toxic, toxic]):
                 vote = _vote(cosines, n_examples - is_own, n_toxic - label * is_own)
-                yield {"label": np.full(len(own), label), "vote": vote, "n": n}
+                yield {"label": np.full(len(own), label), "vote": vote, "n_terms": queries.terms.sizes(), "n": n}
 
 
 def _calibrate(spark: SparkSession, jury: _Jury, vectors: SparseVectors, n_by_label: list[int]) -> Logistic:
     """Fit the curve from votes to probabilities. The examples without any telling term get a vote of 0."""
-    schema = "label bigint, vote double, n bigint"
+    schema = "label bigint, vote double, n_terms bigint, n bigint"
     found = map_batches(spark.range(len(vectors)), partial(jury.votes_of_others, vectors), schema).toArrow()
-    label, vote, n = (column.to_numpy() for column in found.sort_by([("vote", "ascending")]).columns)
-    voted = [np.repeat(vote[label == own], n[label == own]) for own in (0, 1)]
-    votes = np.concatenate([np.pad(some, (total - len(some), 0)) for some, total in zip(voted, n_by_label)])
-    return Logistic.fit(votes[:, None], np.repeat([0, 1], n_by_label))
+    found = found.sort_by([("vote", "ascending"), ("n_terms", "ascending")])
+    label, vote, n_terms, n = (column.to_numpy() for column in found.columns)
+    supported = _with_support(vote, n_terms)
+    voted = [np.repeat(supported[label == own], n[label == own], axis=0) for own in (0, 1)]
+    votes = np.vstack([np.pad(some, [(total - len(some), 0), (0, 0)]) for some, total in zip(voted, n_by_label)])
+    return Logistic.fit(votes, np.repeat([0, 1], n_by_label))
 
 
 @dataclass(frozen=True)
@@ -196,7 +205,8 @@ class ToxicityModel:
     def _score_piece(self, piece: pa.RecordBatch) -> Columns:
         jury, queries = self.jury, _tf_idf(*_count_terms(self.terms, piece["text"]), self.idf)
         rows, cosines = jury.index.nearest(queries, jury.n_neighbours)
-        score = sigmoid(self.calibration.log_odds(_vote(cosines, *jury.tallies(rows))[:, None]))
+        votes = _with_support(_vote(cosines, *jury.tallies(rows)), queries.terms.sizes())
+        score = sigmoid(self.calibration.log_odds(votes))
 
         found = rows >= 0
         fields = [*jury.entries.take(rows[found]).flatten(), cosines[found]]
@@ -232,7 +242,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, settings: ToxicitySettings
     entries = pa.StructArray.from_arrays(distinct.values(), list(distinct))
     jury = _Jury(BlockMaxIndex(vectors, len(terms)), entries, settings.n_neighbours)
     if not n_toxic:
-        return ToxicityModel(terms, idf, jury, Logistic(np.zeros(1), -np.inf))
+        return ToxicityModel(terms, idf, jury, Logistic(np.zeros(2), -np.inf))
     calibration = _calibrate(docs.sparkSession, jury, vectors, [n_examples - n_toxic, n_toxic])
     return ToxicityModel(terms, idf, jury, calibration)
 
