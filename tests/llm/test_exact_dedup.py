@@ -1,5 +1,7 @@
 """Exact copies."""
 
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -24,6 +26,11 @@ def test_odd_rows(spark):
     assert_rows(exact_copies(docs_frame(spark, ODD_ROWS)), expected)
 
 
+def test_rows_that_share_an_id_each_get_the_digest_of_their_own_text(spark):
+    expected = [(doc_id, sha256((text or "").encode()).hexdigest()) for doc_id, text in ODD_ROWS if doc_id is not None]
+    assert_rows(exact_copies(docs_frame(spark, ODD_ROWS), digests=True).select("doc_id", "text_sha256"), expected)
+
+
 def test_the_filter_returns_one_whole_row_per_text(spark):
     docs = docs_frame(spark, ODD_ROWS)
     kept = drop_exact_copies(docs)

@@ -53,6 +53,7 @@ def _runs_of_equals(batch: pa.RecordBatch) -> Columns:
     return {
         "doc_id": batch["doc_id"],
         "checksum": checksum,
+        "digest": batch["digest"],
         "run": batch["place"].take(starts[run]),
         "keep_id": batch["doc_id"].take(starts[run]),
         "group_size": np.diff(starts, append=len(batch))[run],
@@ -61,19 +62,20 @@ def _runs_of_equals(batch: pa.RecordBatch) -> Columns:
     }
 
 
-def _groups(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
+def _groups(docs: DataFrame, normalise: Normaliser, keep: Keep, digests: bool = False) -> DataFrame:
     require(keep in ("smallest", "largest"), "keep must be 'smallest' or 'largest'.")
     best_first = F.asc("doc_id") if keep == "smallest" else F.desc("doc_id")
+    digest = F.when(F.lit(digests), F.unhex(F.sha2("content", 256))).alias("digest")
     ordered = (
         texts_of(docs)
         .select("doc_id", _content(F.col("text"), normalise).alias("content"))
         .withColumns({"lead": F.substring("content", 1, _SPLITTER_BYTES), "checksum": _checksum(F.col("content"))})
         .repartitionByRange("lead", "checksum", best_first)
         .sortWithinPartitions("lead", "checksum", "content", best_first)
-        .select("doc_id", "checksum", "content", F.monotonically_increasing_id().alias("place"))
+        .select("doc_id", "checksum", digest, "content", F.monotonically_increasing_id().alias("place"))
     )
     schema = (
-        "doc_id bigint, checksum bigint, run bigint, keep_id bigint, group_size bigint, kept boolean, "
+        "doc_id bigint, checksum bigint, digest binary, run bigint, keep_id bigint, group_size bigint, kept boolean, "
         "edge_content binary"
     )
     runs = save_pass(map_batches(ordered, lambda batches: map(_runs_of_equals, batches), schema))
@@ -92,17 +94,22 @@ def _groups(docs: DataFrame, normalise: Normaliser, keep: Keep) -> DataFrame:
         F.coalesce("whole_size", "group_size").alias("group_size"),
         (F.col("kept") & (F.coalesce("first_run", "run") == F.col("run"))).alias("kept"),
         "checksum",
+        *([F.lower(F.hex("digest")).alias("text_sha256")] if digests else []),
     )
 
 
-def exact_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest") -> DataFrame:
+def exact_copies(
+    docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest", digests: bool = False
+) -> DataFrame:
     """For each row: ``doc_id``, the ``keep_id`` and ``group_size`` of its group of equal texts, and ``kept``.
 
+    With ``digests``, ``text_sha256`` follows: that of the normalised text, which names a group across runs.
+
     Null and empty texts are one group. Repeated rows all count towards the size, and exactly one row of a group is
     kept even if several have its ``keep_id``. Rows that share an id but not a text are judged apart. Rows without an id
     are left out.
     """
-    return _groups(docs, normalise, keep).drop("checksum")
+    return _groups(docs, normalise, keep, digests).drop("checksum")
 
 
 def drop_exact_copies(docs: DataFrame, normalise: Normaliser = unchanged, keep: Keep = "smallest") -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from themetide.llm import byte_bpe
 from themetide.llm.chat import format_threads
-from themetide.llm.corpus import Corpus, held_out, texts_of
+from themetide.llm.corpus import Corpus, held_out
 from themetide.llm.decontamination import contamination, find_leaks
 from themetide.llm.exact_dedup import exact_copies
 from themetide.llm.language_model import fit_ngram_model
@@ -52,9 +52,7 @@ def default_vocabulary(tokenizer_dir: str | None = None) -> byte_bpe.Vocabulary:
 
 def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of identical texts, of which the one with the largest id stays."""
-    docs = Corpus(spark, folder).table("documents")
-    digests = texts_of(docs).groupBy("doc_id").agg(F.min(F.sha2("text", 256)).alias("text_sha256"))
-    return exact_copies(docs, keep="largest").join(digests, "doc_id")
+    return exact_copies(Corpus(spark, folder).table("documents"), keep="largest", digests=True)
 
 
 EXACT_COPY_GROUPS_SQL = """
