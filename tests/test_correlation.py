@@ -1,5 +1,7 @@
 """Returns on the shared calendar, and the tiled comparisons when a market no longer fits one tile."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
 
@@ -89,13 +91,17 @@ def test_long_chains_are_connected(spark):
     assert_rows(roots, [(node, 0) for node in range(1, 300)] + [(node, 1000) for node in range(1001, 1101)])
 
 
-def assert_nearly_all_strong_pairs(found, folder):
-    wanted = {row[:2]: row for row in sql_rows(folder, STRONG_PAIRS_SQL)}
+def assert_nearly_all_of(found, pairs):
+    wanted = {row[:2]: row for row in pairs}
     rows = rows_of(found)
     assert_rows(rows, [wanted[pair] for pair in {row[:2] for row in rows}])
     assert len(rows) >= 0.9 * len(wanted) > 0
 
 
+def assert_nearly_all_strong_pairs(found, folder):
+    assert_nearly_all_of(found, sql_rows(folder, STRONG_PAIRS_SQL))
+
+
 def test_hashing_finds_nearly_all_strong_pairs(spark, large_folder):
     assert_nearly_all_strong_pairs(correlations.approx_correlated_pairs(spark, large_folder), large_folder)
 
@@ -112,6 +118,30 @@ def test_a_crowd_of_copies_is_paired_once(spark, tmp_path):
     assert_matches_sql(found, folder, STRONG_PAIRS_SQL)
 
 
+def test_tickers_that_share_their_gaps_are_hashed_on_the_sessions_that_each_pair_has(spark, tmp_path, monkeypatch):
+    """Of three large groups, one lists late and one misses a session. Five more tickers each list on their own day."""
+    random = np.random.default_rng(6)
+    factors, starts = random.normal(0, 0.02, (7, 61)), [0, 15, 0] * 50 + [3, 9, 20, 30, 50]
+    returns = {f"{n:06d}": (factors[n % 7] + random.normal(0, 0.01, 61))[start:] for n, start in enumerate(starts)}
+    bars = Market(spark, market_of(tmp_path, returns)).bars()
+    bars = bars.where(f"int(ticker) % 3 < 2 OR trade_date != '{session(40)}'")
+    residuals = panel.market_residuals(bars, fill_gaps=False)
+    planes = Mock(wraps=approximate.Hyperplanes)
+    monkeypatch.setattr(approximate, "Hyperplanes", planes)
+
+    found = approximate.approx_correlated_pairs(residuals, tiling=Tiling(block_rows=12))
+    assert sorted(len(call.args[2]) for call in planes.call_args_list) == [0, 2, 15, 17]
+    exact = correlation.pairwise_correlation(residuals).where("correlation >= 0.7 AND n_dates >= 20")
+    assert_nearly_all_of(found, rows_of(exact.drop("distance")))
+
+
+def test_buckets_follow_the_shape_of_a_series_and_not_its_batch():
+    series, planes = np.random.default_rng(7).integers(-9, 9, (300, 60)) / 64, approximate.Hyperplanes(5, 19)
+    series[0] = 0.5
+    assert np.array_equal(np.vstack([planes.buckets(row[None]) for row in series]), planes.buckets(series))
+    assert np.array_equal(planes.buckets(4 * series + 1), planes.buckets(series))
+
+
 def assert_nearly_as_coherent(found, folder):
     tickers, distances = brute_force.distance_matrix(folder)
     named, ids, sizes = zip(*sorted(rows_of(found)))

@@ -2,13 +2,14 @@
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from themetide.functions.matrices import unit_rows
 from themetide.operators.correlation import PAIR_SCHEMA, StrongLink, pair_columns, ticker_series
 from themetide.operators.panel import Residuals
 from themetide.operators.tiles import (
@@ -28,6 +29,12 @@ _SEED = 42
 # A little less than a block holds, since buckets are not all of one size.
 BUCKET_ROWS = 1600
 
+# Sums of products of whole numbers up to this size are exact in floating point.
+_WHOLE_STEPS = 2**20
+
+# The places in a series that hold no return.
+Gaps = tuple[int, ...]
+
 
 def hashing_plan(n_tickers: int, bucket_rows: int, min_correlation: float, miss_rate: float) -> tuple[int, int]:
     """Bits per band to get buckets of at most ``bucket_rows``, and bands to miss the weakest wanted pair that rarely.
@@ -39,6 +46,37 @@ def hashing_plan(n_tickers: int, bucket_rows: int, min_correlation: float, miss_
     return n_bits, 1 if same_bucket == 1 else math.ceil(math.log(miss_rate) / math.log1p(-same_bucket))
 
 
+@dataclass(frozen=True)
+class Hyperplanes:
+    """Random-hyperplane hashes (Charikar, 2002) of the sessions of a series outside ``gaps``."""
+
+    n_bits: int
+    n_bands: int
+    gaps: Gaps = ()
+
+    def buckets(self, series: np.ndarray) -> np.ndarray:
+        """Each row's bucket in each band.
+
+        The products are taken in whole numbers, so a row gets the same buckets in any batch and on any machine. A task
+        can then work them out again, which is cheaper than shipping them with every copy of the series.
+        """
+        values = np.delete(series, self.gaps, axis=1)
+        n_sessions = values.shape[1]
+        values = values - values[:, :1]
+        largest = np.abs(values).max(axis=1, keepdims=True, initial=np.finfo(float).tiny)
+
+        drawn = np.random.default_rng(_SEED).standard_normal((self.n_bands, max(n_sessions, self.n_bits), self.n_bits))
+        # Planes at right angles to each other cut buckets of even size, and centred ones ignore the mean of a series.
+        planes = np.hstack(np.linalg.qr(drawn)[0])[:n_sessions]
+        planes = planes - planes.mean(axis=0)
+        sides = np.rint(values / largest * _WHOLE_STEPS) @ np.rint(planes * _WHOLE_STEPS) > 0
+        return (sides.reshape(len(values), self.n_bands, self.n_bits) @ 2 ** np.arange(self.n_bits)).astype(np.int32)
+
+
+def _places(gaps: Gaps) -> Column:
+    return F.lit(list(gaps)).cast("array<int>")
+
+
 def _is_crowd(series: DataFrame, min_copies: float) -> Column:
     """Whether more than that many tickers have this very series, as all do that have stopped trading."""
     fingerprint = F.xxhash64("series")
@@ -46,24 +84,25 @@ def _is_crowd(series: DataFrame, min_copies: float) -> Column:
     return fingerprint.isin([row[0] for row in crowds])
 
 
-def _hashed_pairs(series: DataFrame, n_bits: int, n_bands: int, link: StrongLink, tiling: Tiling) -> DataFrame:
-    """Strong pairs among gap-free series that share a bucket of random-hyperplane hashes (Charikar, 2002)."""
+def _common_gaps(series: DataFrame, min_tickers: int) -> list[Gaps]:
+    """No gaps at all, and each pattern of gaps that more than so many tickers share."""
+    shared = series.groupBy("gaps").count().where(F.col("count") > min_tickers).collect()
+    return sorted({(), *(tuple(row.gaps) for row in shared)})
+
+
+def _hashed_pairs(series: DataFrame, planes: Hyperplanes, link: StrongLink, tiling: Tiling) -> DataFrame:
+    """The strong pairs that share a bucket and have just the hashed sessions in common."""
 
     @F.arrow_udf("array<int>")
     def buckets_of(values: pa.Array) -> pa.Array:
-        directions = np.nan_to_num(unit_rows(series_matrix(values)))
-        # Planes at right angles to each other cut buckets of even size.
-        drawn = np.random.default_rng(_SEED).standard_normal((n_bands, max(directions.shape[1], n_bits), n_bits))
-        planes = np.hstack(np.linalg.qr(drawn)[0])[: directions.shape[1]]
-        sides = (directions @ planes > 0).reshape(len(directions), n_bands, n_bits)
-        return as_lists((sides @ 2 ** np.arange(n_bits)).astype(np.int32))
+        return as_lists(planes.buckets(series_matrix(values)))
 
     def first_meetings(tile: Tile) -> Iterator[dict]:
         """A pair is reported only by the first band in which it shares a bucket, so no shuffle has to drop repeats."""
-        tile = tile.correlate()
-        cells = link.cells(tile)
+        tile, sides = tile.correlate(), [series_matrix(side["series"]) for side in (tile.left, tile.right)]
+        cells = link.cells(tile) & (tile.common == sides[0].shape[1] - len(planes.gaps))
         rows, columns = np.nonzero(cells)
-        left, right = series_matrix(tile.left["buckets"]), series_matrix(tile.right["buckets"])
+        left, right = map(planes.buckets, sides)
         for band in range(tile.left["band"][0].as_py()):
             met = left[rows, band] == right[columns, band]
             cells[rows[met], columns[met]] = False
@@ -71,8 +110,9 @@ def _hashed_pairs(series: DataFrame, n_bits: int, n_bands: int, link: StrongLink
         yield pair_columns(tile, cells)
 
     bucket = ["band", "bucket"]
-    hashed = materialize(series.withColumn("buckets", buckets_of("series")))
-    copies = hashed.select("*", F.posexplode("buckets").alias(*bucket))
+    covering = series.where(F.size(F.array_except("gaps", _places(planes.gaps))) == 0)
+    hashed = materialize(covering.select("ticker", "series", buckets_of("series").alias("buckets")))
+    copies = hashed.select("ticker", "series", F.posexplode("buckets").alias(*bucket))
     # There is one bucket per band for every thousand tickers or so. Their sizes come to the series, which move once.
     sized = copies.join(broadcast_if_small(materialize(copies.groupBy(*bucket).count())), bucket)
     return map_group_tiles(sized, bucket, "count", first_meetings, PAIR_SCHEMA, tiling).drop(*bucket)
@@ -87,24 +127,36 @@ def approx_correlated_pairs(
 ) -> DataFrame:
     """Strongly correlated pairs with their true values. One right at the threshold is missed with ``miss_rate``.
 
-    Two kinds of ticker are compared with all others directly, and miss nothing: those with gaps, because hashes
-    describe whole series, and large crowds of copies, which would meet again in every band. There are fewer such
-    crowds than bands.
+    A pair is hashed on the sessions that both tickers have, so each pattern of gaps ships its partners once per band.
+    That pays for a pattern that fills more blocks than there are bands, as when a whole exchange is added on one day.
+    Tickers with rarer gaps are compared with all others directly, and miss nothing. So are large crowds of copies,
+    which would meet again in every band; there are fewer such crowds than bands.
     """
     n_bits, n_bands = hashing_plan(residuals.n_tickers, bucket_rows, link.min_correlation, miss_rate)
-    n_known = F.size(F.array_compact("series"))
-    series = materialize(ticker_series(residuals).where(n_known >= link.min_dates))
-    is_direct = (n_known < F.size("series")) | _is_crowd(series, 2 * residuals.n_tickers / n_bands)
-    n_direct, n_hashed = series.agg(F.count_if(is_direct), F.count_if(~is_direct)).first()
+    gaps = F.array_compact(F.transform("series", lambda value, place: F.when(value.isNull(), place)))
+    series = ticker_series(residuals).withColumn("gaps", gaps)
+    series = materialize(series.where(F.size("series") - F.size("gaps") >= link.min_dates))
+
+    patterns = _common_gaps(series, n_bands * tiling.block_rows)
+    has_rare_gaps = ~F.array_contains(F.array(*map(_places, patterns)), F.col("gaps"))
+    is_direct = has_rare_gaps | _is_crowd(series, 2 * residuals.n_tickers / n_bands)
+    counts = F.count_if(is_direct), F.count_if(~is_direct), F.max(F.size("series"))
+    n_direct, n_hashed, n_sessions = series.agg(*counts).first()
+
     hashed = series.where(~is_direct)
-    pairs = _hashed_pairs(hashed, n_bits, n_bands, link, tiling)
-    if not n_direct:
-        return pairs
+    pairs = [
+        _hashed_pairs(hashed, Hyperplanes(n_bits, n_bands, joint), link, tiling)
+        for joint in sorted({tuple(sorted({*first, *second})) for first in patterns for second in patterns})
+        if not joint or n_sessions - len(joint) >= link.min_dates
+    ]
 
     def strong_pairs(tile: Tile) -> Iterator[dict]:
         tile = tile.correlate()
         yield pair_columns(tile, link.cells(tile))
 
-    direct = tiling.scatter(series.where(is_direct), n_direct, "ticker")
-    with_hashed = map_tiles_between(direct, tiling.scatter(hashed, n_hashed, "ticker"), strong_pairs, PAIR_SCHEMA)
-    return pairs.unionByName(with_hashed).unionByName(map_tiles(direct, strong_pairs, PAIR_SCHEMA))
+    if n_direct:
+        direct = tiling.scatter(series.where(is_direct).drop("gaps"), n_direct, "ticker")
+        others = tiling.scatter(hashed.drop("gaps"), n_hashed, "ticker")
+        pairs.append(map_tiles_between(direct, others, strong_pairs, PAIR_SCHEMA))
+        pairs.append(map_tiles(direct, strong_pairs, PAIR_SCHEMA))
+    return reduce(DataFrame.unionByName, pairs)
