@@ -4,10 +4,12 @@ import math
 from fractions import Fraction
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
+from themetide.functions import matrices
 from themetide.functions.matrices import Groups, lowest_cells, pearson, rolling_pearson, summed_correlations
 
 # Few distinct values make constant stretches common; the outlier invites cancellation.
@@ -59,3 +61,20 @@ def test_rolling_pearson(x, y, window):
 def test_lowest_cells_ignore_noise_and_missing_cells():
     costs = np.array([[0.5, 0.2 + 1e-13, 0.2], [np.nan, 3.0, np.nan], [np.nan, np.nan, np.nan]])
     assert list(zip(*lowest_cells(costs, per_row=2))) == [(0, 1), (1, 1), (0, 2)]
+
+
+@pytest.mark.parametrize("diagonal", [False, True])
+def test_the_highest_sums_are_found_piece_by_piece_with_ties_to_the_first(monkeypatch, diagonal):
+    monkeypatch.setattr(matrices, "_PIECE_SIDE", 4)
+    random, starts = np.random.default_rng(3), np.append(np.arange(20), np.arange(20, 50, 3))
+    series = np.where(np.arange(8) < random.choice([0, 0, 3, 6, 7], (2, 50, 1)), np.nan, random.normal(size=(2, 50, 8)))
+    left, other = (Groups(side, np.where(np.arange(50) < 20, 1, 1 / 3), starts) for side in series)
+    right, is_open = left if diagonal else other, np.arange(len(starts)) == 25
+    sums = left.total(right.total(pearson(right.series, left.series)[0]).T)
+
+    itself, cells = np.eye(len(starts), dtype=bool) & diagonal, np.logical_or.outer(is_open, is_open)
+    costs = np.where(cells | itself, np.nan, 1 - sums)
+    cells[lowest_cells(costs)] = cells.T[lowest_cells(costs.T)] = True
+    rows, columns, values = matrices.highest_sums(left, right, is_open, is_open)
+    np.testing.assert_array_equal([rows, columns], np.nonzero(np.triu(cells, 1) if diagonal else cells))
+    np.testing.assert_allclose(values, sums[rows, columns], rtol=0, atol=1e-9)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.comparing import assert_rows
 from tests.markets import residuals_of
-from themetide.operators import linkage, panel
+from themetide.operators import linkage, panel, tiles
 from themetide.operators.skew import salted_join, with_group_size
 from themetide.operators.tiles import Tiling, map_group_tiles, map_tiles
 from themetide.queries import collecting, correlations, reports, signals, stocks
@@ -58,6 +58,21 @@ def test_tiles_are_dealt_out_evenly(spark):
     assert max(per_task) - min(per_task) <= 1
 
 
+@pytest.mark.parametrize("n_rows", [6_000, 12_000])
+def test_a_larger_market_is_not_copied_more_often(spark, monkeypatch, n_rows):
+    shipped, run = [], tiles._run
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    monkeypatch.setattr(tiles, "_run", lambda copies, *rest: shipped.append(copies.count()) or run(copies, *rest))
+    rows, tiling = spark.range(n_rows).selectExpr("id AS ticker", "1 AS n"), Tiling(block_rows=256)
+
+    def count_pairs(tile):
+        return [{"n_pairs": [len(way.left) * len(way.right)]} for way in tile.both_ways()]
+
+    for blocks in (tiling.scatter(rows, n_rows, "ticker"), tiling.gather_bands(rows, n_rows, "ticker", "n")):
+        assert_rows(map_tiles(blocks, count_pairs, "n_pairs bigint").agg(F.sum("n_pairs")), [(n_rows**2,)])
+    assert shipped == [4 * n_rows, 3 * n_rows]
+
+
 def test_many_small_groups_get_tasks_by_their_rows_and_not_by_all_pairs(spark):
     rows = spark.range(2000).selectExpr("id AS ticker", "id % 1000 AS theme", "2 AS n")
     tiles = map_group_tiles(rows, ["theme"], "n", lambda tile: [], "n_rows bigint", Tiling(block_rows=10))
