@@ -7,6 +7,7 @@ import pytest
 
 from tests.comparing import assert_rows
 from tests.markets import bar, bars_frame, planted_market, session, write_market
+from themetide.operators.deliveries import day_versions, known_on
 from themetide.plans.replay import Trade, holding_returns, plan_trades, replay_history
 from themetide.settings import BROAD_THEMES, ModelSettings, RunSettings
 from themetide.sources.market import Market
@@ -54,6 +55,22 @@ def test_later_deliveries_and_listings_do_not_change_a_decision(spark, picks, tm
     assert_rows(replay(spark, write_market(tmp_path, **tables)).select(DECISION), picks.select(DECISION))
 
 
+def test_deliveries_are_resolved_once_for_all_evenings(spark):
+    arrivals = {
+        100: datetime(2024, 2, 1),
+        101: datetime(2024, 3, 29, 23, 59, 59),
+        102: datetime(2024, 6, 29),
+        103: datetime(2024, 10, 1),
+    }
+    corrected = [bar("A", 0, close)._replace(received_at=moment) for close, moment in arrivals.items()]
+    premature = bar("A", 100, 200)._replace(received_at=datetime(2024, 2, 1))
+    expected = {date(2024, 3, 29): [101], date(2024, 6, 28): [101, 200], date(2024, 9, 30): [102, 200]}
+    versions = day_versions(bars_frame(spark, [*corrected, *corrected, premature]), list(expected))
+    assert versions.count() == 3
+    for evening, closes in expected.items():
+        assert_rows(known_on(versions, evening).select("close_price"), [(close,) for close in closes])
+
+
 def test_a_stock_can_only_be_bought_on_a_day_when_it_trades(spark):
     bars = [bar("halted", 130, 100, 0), bar("halted", 135, 200), bar("delisted", 130, 100), bar("delisted", 132, 40)]
     assert_rows(holding_returns(bars_frame(spark, bars), MID_YEAR), [("halted", None), ("delisted", -0.6)])
