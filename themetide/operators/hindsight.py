@@ -2,20 +2,21 @@
 
 from bisect import insort
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from themetide.functions.numeric import comparable, history_of
+from themetide.functions.numeric import COMPARE_DECIMALS, history_of
 from themetide.operators.deliveries import DAY_KEY, DELIVERY_ORDER, current_days
 from themetide.operators.indicators import WEEK_ROWS, institutional_ratio, ticker_indicators
-from themetide.operators.ordering import with_running_total
 from themetide.operators.signals import THEME_DAY, has_buying_data, reaches
 from themetide.settings import SURGE_BASES, SignalSettings
-from themetide.sources.scratch import materialize
 
 PICK_METRICS = [*SURGE_BASES, "net_institutional"]
 
+_SKILL_SCHEMA = "trade_date date, metric string, n_tickers bigint, rank_correlation double, excess_correlation double"
+
 
 def _surges_as_known(bar_deliveries: DataFrame, window: int) -> DataFrame:
     """The volume surge of each bar that came on its own day, over the bars and corrections that had come by then.
@@ -73,42 +74,56 @@ def signals_as_known(
 
 
 def _member_outcomes(bars: DataFrame, flows: DataFrame, members: DataFrame) -> DataFrame:
-    """Each member-day's metrics and next week's return, outright and against its theme, if that has other members."""
-    days = materialize(
+    """Each member-day's theme, metrics and next week's return."""
+    return (
         ticker_indicators(bars)
         .withColumn("fwd_return", F.lead("ret_5d", WEEK_ROWS).over(history_of("ticker")))
-        .where(F.col("fwd_return").isNotNull())
         .join(members, "ticker")
+        .dropna(subset=[*THEME_DAY, "fwd_return"])
         .join(institutional_ratio(flows), DAY_KEY, "left")
-        .select("ticker", *THEME_DAY, *PICK_METRICS, "fwd_return")
+        .select(*THEME_DAY, *PICK_METRICS, "fwd_return")
     )
-    themes = days.groupBy(*THEME_DAY).agg(F.avg("fwd_return").alias("mean"), F.count("*").alias("n")).where("n > 1")
-    return days.join(themes, THEME_DAY).withColumn("excess_return", F.col("fwd_return") - F.col("mean"))
 
 
-def stock_pick_skill(bars: DataFrame, flows: DataFrame, members: DataFrame) -> DataFrame:
-    """Per date and metric, the rank correlation of the metric with the next week's return and with its excess."""
-    sides, ranking = ["own", "fwd_return", "excess_return"], ["trade_date", "metric", "side"]
-    values = (
-        _member_outcomes(bars, flows, members)
-        .unpivot([*DAY_KEY, *sides[1:]], PICK_METRICS, "metric", "own")
-        .dropna(subset="own")
-        .unpivot([*DAY_KEY, "metric"], sides, "side", "value")
-        .withColumn("value", comparable("value"))
+def _centred_ranks(values: np.ndarray) -> np.ndarray:
+    """Ranks minus their mean. Values that are equal once rounded share their mean rank."""
+    _, places, n_tied = np.unique(values.round(COMPARE_DECIMALS), return_inverse=True, return_counts=True)
+    return (n_tied.cumsum() - (n_tied + len(values)) / 2)[places]
+
+
+def _correlation(x: np.ndarray, y: np.ndarray) -> float | None:
+    scale = np.sqrt((x * x).sum() * (y * y).sum())
+    return (x * y).sum() / scale if scale else None
+
+
+def _skill_on(day: pa.Table) -> pa.Table:
+    _, themes, sizes = np.unique(day["cluster_id"].to_numpy(), return_inverse=True, return_counts=True)
+    returns = day["fwd_return"].to_numpy()
+    excess = returns - (np.bincount(themes, returns) / sizes)[themes]
+    counts, outright, within_theme = [], [], []
+    for metric in PICK_METRICS:
+        values = day[metric].to_numpy()
+        used = (sizes[themes] > 1) & ~np.isnan(values)
+        ranks = _centred_ranks(values[used])
+        counts.append(len(ranks))
+        outright.append(_correlation(ranks, _centred_ranks(returns[used])))
+        within_theme.append(_correlation(ranks, _centred_ranks(excess[used])))
+    return pa.table(
+        {
+            "trade_date": pa.repeat(day["trade_date"][0], len(PICK_METRICS)),
+            "metric": PICK_METRICS,
+            "n_tickers": counts,
+            "rank_correlation": pa.array(outright, pa.float64()),
+            "excess_correlation": pa.array(within_theme, pa.float64()),
+        }
     )
-    ties = with_running_total(values.groupBy(*ranking, "value").count(), "reached", F.col("count"), ["value"], ranking)
-    ranked = values.join(ties, [*ranking, "value"]).withColumn("rank", F.col("reached") - (F.col("count") - 1) / 2)
 
-    def correlation(side: str) -> Column:
-        return F.try_divide(F.covar_pop("own", side), F.stddev_pop("own") * F.stddev_pop(side))
 
-    return (
-        ranked.groupBy(*DAY_KEY, "metric")
-        .agg(*(F.max(F.when(F.col("side") == side, F.col("rank"))).alias(side) for side in sides))
-        .groupBy("trade_date", "metric")
-        .agg(
-            F.count("*").alias("n_tickers"),
-            correlation("fwd_return").alias("rank_correlation"),
-            correlation("excess_return").alias("excess_correlation"),
-        )
-    )
+def stock_pick_skill(bars: DataFrame, flows: DataFrame, members: DataFrame) -> DataFrame:
+    """Per date and metric, the rank correlation of the metric with the next week's return and with its excess.
+
+    The excess is over the mean of the theme, so a member that is alone in its theme that day is left out. All rankings
+    of a date share one shuffle, which brings five numbers per member to the date's task.
+    """
+    days = _member_outcomes(bars, flows, members).groupBy("trade_date")
+    return days.applyInArrow(_skill_on, _SKILL_SCHEMA).where(F.col("n_tickers") > 0)
