@@ -78,3 +78,17 @@ def test_the_highest_sums_are_found_piece_by_piece_with_ties_to_the_first(monkey
     rows, columns, values = matrices.highest_sums(left, right, is_open, is_open)
     np.testing.assert_array_equal([rows, columns], np.nonzero(np.triu(cells, 1) if diagonal else cells))
     np.testing.assert_allclose(values, sums[rows, columns], rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("remembered", [0, 2, 128])
+def test_spreads_are_worked_out_once_per_pattern_of_gaps(monkeypatch, remembered):
+    asked, scales = [], matrices._Piece.scales
+    monkeypatch.setattr(matrices, "_PIECE_SIDE", 17)
+    monkeypatch.setattr(matrices, "_REMEMBERED_PATTERNS", remembered)
+    monkeypatch.setattr(matrices._Piece, "scales", lambda piece, some: asked.extend(some) or scales(piece, some))
+    whole, late = np.random.default_rng(5).normal(size=(2, 64, 8))
+    late[np.arange(8) <= np.arange(64)[:, None] % 4] = np.nan
+    sums = summed_correlations(*(Groups(side, np.ones(64), np.arange(64)) for side in (late, whole)))
+    np.testing.assert_allclose(sums, pearson(late, whole)[0], rtol=0, atol=1e-12)
+    n_pieces, n_forgotten = 4, max(4 - remembered, 0)
+    assert len(asked) == n_pieces * (4 + (n_pieces - 1) * n_forgotten)
