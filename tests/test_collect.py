@@ -7,6 +7,7 @@ import pytest
 from tests.comparing import assert_rows, rows_of
 from tests.failures import Stopped, stop_before_save
 from tests.markets import bar, bars_frame, flow, frame, payload_of, response, session
+from themetide.operators.deliveries import DAY_KEY, current_days, without_stored_days
 from themetide.operators.responses import judge_responses, vendor_deliveries
 from themetide.plans.collect import collect, quarantine, stored_pairs, top_up
 from themetide.plans.signals import build_signals
@@ -134,3 +135,14 @@ def test_collecting_nothing_leaves_the_signals_up_to_date(spark, workspace):
     collect(workspace, tickers, responses)
     top_up(workspace, responses)
     assert workspace.signal_settings() is not None
+
+
+def test_stored_days_are_dropped_without_shuffling_them_one_by_one(spark, capsys):
+    days = [*range(-14_140, -14_040), *range(100)]
+    offered = bars_frame(spark, [bar(ticker, day) for ticker in "ABC" for day in days])
+    stored = bars_frame(spark, [bar("A", day) for day in days[::3] * 2] + [bar("B", day) for day in days[:-60]])
+    lacking = without_stored_days(offered, current_days(stored))
+    lacking.explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "hashpartitioning" in line]
+    assert shuffles and not any("trade_date" in line for line in shuffles)
+    assert_rows(lacking, offered.join(stored, DAY_KEY, "left_anti").select(*offered.columns))
