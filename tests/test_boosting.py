@@ -1,5 +1,6 @@
 """Boosting from histograms against MLlib's own fit."""
 
+import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import GBTClassifier
@@ -43,3 +44,38 @@ def test_rows_in_the_same_bins_are_held_once_and_all_are_counted(spark):
     rows = noisy_rows(spark, 20_000).withColumns({name: F.signum(name) for name in FEATURES})
     cells = counted_cells(rows, split_thresholds(rows, ClassBalance.of(rows), seed=42))
     assert_rows(cells.agg(F.count("*"), F.sum("count")), [(rows.select(*FEATURES, "label").distinct().count(), 20_000)])
+
+
+def test_a_pass_sweeps_its_cells_once_for_two_features(monkeypatch):
+    random, swept, bincount = np.random.default_rng(0), [], np.bincount
+    bins = random.integers(0, N_BINS, (len(FEATURES), 500), dtype=np.uint8)
+    counts, margins = random.integers(1, 256, 500, dtype=np.uint8), random.normal(size=500)
+    expected = [bincount(places, counts * (4 / (1 + np.exp(2 * margins))), N_BINS) for places in bins]
+    monkeypatch.setattr(np, "bincount", lambda places, *rest: swept.append(len(places)) or bincount(places, *rest))
+    (found,) = boosting._histograms(N_BINS, (), [()], [(1, bins, counts, margins)])
+    assert found[0, 1, 1] == pytest.approx(np.array(expected), abs=1e-9)
+    assert swept == [500] * 3
+
+
+def test_passes_read_their_blocks_without_unpacking_them(spark, monkeypatch):
+    levels, summed = [], boosting._summed
+
+    def watched(blocks, *rest):
+        levels.append(blocks.getStorageLevel())
+        return summed(blocks, *rest)
+
+    monkeypatch.setattr(boosting, "_summed", watched)
+    fit_model(noisy_rows(spark, 500), ModelSettings(n_trees=5, tree_depth=1))
+    assert [(level.deserialized, level.useDisk) for level in levels] == [(True, True)] * 5
+
+
+@pytest.mark.parametrize("n_leaves", [1, 2, 7, 300])
+def test_cells_find_their_leaf_in_a_tree_of_any_shape(n_leaves):
+    random, paths = np.random.default_rng(n_leaves), [()]
+    while len(paths) < n_leaves:
+        place, feature, last_bin = random.integers([len(paths), len(FEATURES), N_BINS]).tolist()
+        paths[place : place + 1] = [(*paths[place], (feature, last_bin, is_left)) for is_left in (True, False)]
+    leaves = dict(zip(paths, random.normal(size=n_leaves)))
+    bins = random.integers(0, N_BINS, (len(FEATURES), 2_000), dtype=np.uint8)
+    *_, margins = boosting._advanced([leaves], (1, bins, np.ones(2_000), np.zeros(2_000)))
+    assert margins.tolist() == sum(value * boosting._reaches(bins, path) for path, value in leaves.items()).tolist()
